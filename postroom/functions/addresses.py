@@ -33,6 +33,9 @@ _COMMENT_UP_TO_THREE_DEEP = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
 _PIECE_AROUND_ADDRESS = r"(?:[^,<]*+<)?+\s*+([^\s,>]++)[\s>]*+"
 _IP_PREFIX = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
 _LABELS_BEFORE_LAST_TWO = rf"(?<![^,])(?!{_IP_PREFIX})(?:[^.,]++\.(?=[^.,]++\.))++"
+_UNDER_GENERIC_SUFFIX = r"\.(?:ac|co|com|edu|gov|net|org)\.[^.]++\z"
+_NAME_IN_HEADER = r'(?s)\A\s*+(?:"((?:[^"\\]++|\\.)*+)"|([^<(]*+)<|[^(]*+\(([^()]*+)\))?.*+'
+_ENCODED_WORD = r"(?i)\A=\?utf-8\?b\?([^?]*+)\?=\z"
 
 
 def _parse(header: Column, address: str) -> Column:
@@ -93,6 +96,23 @@ def domain_list(hosts: ColumnOrName) -> Column:
     )
 
 
+def organisation(host: ColumnOrName) -> Column:
+    """The registered name of one host: two labels, or three under a suffix such as `co.uk`."""
+    host = as_column(host)
+    return (
+        F.when(is_ip_host(host), host)
+        .when(host.rlike(_UNDER_GENERIC_SUFFIX), F.substring_index(host, ".", -3))
+        .otherwise(F.substring_index(host, ".", -2))
+    )
+
+
+def display_name(header: ColumnOrName) -> Column:
+    """The name in a header with one address, '' if none. A base64 UTF-8 word is decoded."""
+    name = F.trim(F.regexp_replace(header, _NAME_IN_HEADER, "$1$2$3"))
+    encoded = F.try_to_binary(F.regexp_extract(name, _ENCODED_WORD, 1), F.lit("base64"))
+    return F.coalesce(F.nullif(F.try_validate_utf8(encoded.cast("string")), F.lit("")), name)
+
+
 def mailbox_list(addresses: ColumnOrName) -> Column:
     """Each address of a comma-joined list without its `+tag`."""
     return F.regexp_replace(addresses, r"\+[^@,]*+", "")

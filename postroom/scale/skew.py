@@ -24,6 +24,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never worth splitting."""
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     """The keys with more than half of a task's fair share of the rows, if there are any.
 
@@ -39,8 +44,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     largest = sizes.orderBy(F.desc("count"), "key_hash").limit(most + 1).collect()
     if not largest:
         return None
-    floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    allowed = max(floor, largest[0]["count"] / most)
+    allowed = max(min_hot_rows(spark), largest[0]["count"] / most)
     hot = [size for size in largest[1:] if size["count"] > allowed]
     if not hot:
         return None
