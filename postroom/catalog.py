@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 Query = Callable[..., DataFrame]
 
-PACKAGES = ("sources", "functions", "operators", "reports", "plans", "streaming")
+PACKAGES = ("sources", "functions", "operators", "reports", "graph", "models", "plans", "streaming")
 
 
 def named_queries() -> dict[str, Query]:
