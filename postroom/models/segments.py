@@ -33,7 +33,7 @@ def sender_segments(emails: DataFrame, segments: int = 5, seed: int = 7) -> Data
     """
     profiles = materialize(sender_profiles(emails))
     moments = profiles.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in _AXES)).first()
-    if moments[0][0] is None:
+    if not any(spread for _, spread in moments):
         return profiles.withColumn("segment", F.lit(0))
     scaled = (
         f"({axis} - {mean}D) / {spread}D" if spread else "0D"

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from postroom.scale.skew import MIN_HOT_ROWS_SETTING
 from postroom.session import build_session
+from postroom.sources.datasets import message_table
+from postroom.sources.table import StoredTable
 from tests.awkward import awkward_tables
 from tests.samples import write_snapshot
 
@@ -44,6 +46,18 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     yield
     for name in AS_IF_HUGE:
         spark.conf.unset(name)
+    spark.conf.set("spark.sql.shuffle.partitions", SETTINGS["spark.sql.shuffle.partitions"])
+
+
+@pytest.fixture
+def table(spark: SparkSession, tmp_path: Path) -> StoredTable:
+    """A message table that does not exist yet."""
+    return message_table(spark, str(tmp_path / "root"))
+
+
+@pytest.fixture
+def landing(tmp_path: Path) -> str:
+    return str(tmp_path / "landing")
 
 
 @pytest.fixture(scope="session")

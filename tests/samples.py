@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postroom import schemas
+from postroom.operators.enrich import enrich_addresses
+from postroom.sources.landing import Feed
 
 TABLES = {
     "emails": schemas.EMAILS,
@@ -79,6 +81,15 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | t
     return spark.createDataFrame(_arrow(schema, rows), schema)
 
 
+def enriched(spark: SparkSession, emails: Iterable[dict]) -> DataFrame:
+    return enrich_addresses(frame(spark, schemas.EMAILS, emails))
+
+
+def land(spark: SparkSession, feed: Feed, folder: str, *landed: dict) -> None:
+    """Land the rows as one file."""
+    feed.land(frame(spark, feed.schema, landed).coalesce(1), folder)
+
+
 def write_snapshot(folder: Path, **tables: list[dict]) -> str:
     """Write a snapshot; the tables that are not given are empty."""
     for name, schema in TABLES.items():
