@@ -1,8 +1,8 @@
 """Grouping the nodes of an undirected graph by merging neighbours, pass after pass.
 
-An edge is a row with its ends in `a` and `b`. In each pass every node picks a leader, itself or a
-neighbour, and nodes with the same leader become one. The graph shrinks by a constant factor per
-pass, so the work is a small multiple of its size and long chains take few passes.
+An edge is a row with its ends in `a` and `b`. In each pass every node picks a leader nearby, and
+nodes with the same leader become one. Their number falls by a constant factor per pass, so even a
+long chain takes few passes, and each pass works on a smaller graph than the one before.
 """
 
 from pyspark.sql import DataFrame
@@ -50,6 +50,22 @@ def _groups(passes: list[DataFrame]) -> DataFrame:
     return named.select("node", "group_id", "group_size")
 
 
+def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's `leader`: the first, in a hash order, of its first neighbour and that one's.
+
+    A star thus merges in one pass and a chain shrinks to a third. A fresh order in each pass keeps
+    any naming of the nodes from slowing this down.
+    """
+    adjacent = both_ways(edges)
+    first = adjacent.groupBy("node").agg(
+        F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS neighbour")
+    )
+    onward = first.toDF("neighbour", "next")
+    earlier = f"if(xxhash64({seed}, next) < xxhash64({seed}, neighbour), next, neighbour)"
+    two_steps = spread_join(first, onward, "neighbour", spread_by="node", keys_from=adjacent)
+    return two_steps.selectExpr("node", f"{earlier} AS leader")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` on an edge, with the smallest node (`group_id`) and size of its component.
 
@@ -57,16 +73,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes: list[DataFrame] = []
     while True:
-        # A fresh hash order in each pass keeps any naming of the nodes from slowing the merging.
-        first = f"if(xxhash64({len(passes)}, a) < xxhash64({len(passes)}, b), a, b) AS choice"
-        leader = F.expr(f"min_by(choice, xxhash64({len(passes)}, choice)) AS leader")
-        passes.append(materialize(both_ways(edges, first).groupBy("node").agg(leader)))
+        passes.append(materialize(_nearby_leaders(edges, seed=len(passes))))
         contracted = _between_leaders(edges, passes[-1]).where("a != b").distinct()
         edges, num_edges = materialize_counted(contracted)
         if num_edges == 0:
             return _groups(passes)
 
 
+def components_by_key(members: DataFrame) -> DataFrame:
+    """`connected_components` of the nodes that share a key, given as rows of (`node`, `key`).
+
+    A key ties its nodes to the smallest of them, never to one another in pairs. Nodes that share
+    no key are left out.
+    """
+    members = materialize(members.select("node", "key").distinct())
+    stars = with_group_values(members, "key", F.expr("min(node) AS a"), spread_by="node")
+    edges = stars.selectExpr("a", "node AS b").where("a != b").distinct()
+    return connected_components(materialize(edges))
+
+
 def _best_partners(edges: DataFrame, total_weight: float) -> DataFrame:
     """Each node's `leader`, and the modularity that joining it would `gain`.
 
@@ -75,7 +100,7 @@ def _best_partners(edges: DataFrame, total_weight: float) -> DataFrame:
     """
     strengths = both_ways(edges, "weight").groupBy("node").agg(F.expr("sum(weight) AS strength"))
     gain = f"(weight - strength_a / {2 * total_weight}D * strength_b) / {total_weight}D"
-    a_is_lighter = "strength_a < strength_b OR strength_a = strength_b AND xxhash64(a) < xxhash64(b)"
+    a_is_lighter = "if(strength_a = strength_b, xxhash64(a) < xxhash64(b), strength_a < strength_b)"
     options = both_ways(
         _at_both_ends(edges, strengths, "strength"),
         f"if(a = b, 0D, {gain}) AS gain",

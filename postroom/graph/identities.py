@@ -9,8 +9,7 @@ other evidence. Two addresses are merged if they
 - have the same personal name and local part at hosts of one organisation; or
 - have the same personal name and a mutual contact in common.
 
-Each piece of evidence is a key. Addresses are tied to the smallest address of each of their keys,
-never to one another in pairs, and the connected components are the identities.
+Each piece of evidence is a key, and the addresses that chains of keys connect form an identity.
 """
 
 from pyspark.sql import DataFrame
@@ -18,11 +17,11 @@ from pyspark.sql import functions as F
 
 from postroom.functions.addresses import display_name, host_list, mailbox_list, organisation
 from postroom.functions.labels import has_label
-from postroom.functions.text import ascii_lower, distinct_items, is_single_item
+from postroom.functions.text import ColumnOrName, ascii_lower, distinct_items, is_single_item
 from postroom.graph.contacts import contact_edges
-from postroom.graph.contraction import both_ways, connected_components
+from postroom.graph.contraction import both_ways, components_by_key
 from postroom.scale.filters import late_filter
-from postroom.scale.joins import spread_join, with_group_values
+from postroom.scale.joins import spread_join
 from postroom.scale.scratch import materialize
 from postroom.scale.windows import first_per_key
 
@@ -58,16 +57,20 @@ def _credible_names(emails: DataFrame) -> DataFrame:
 
 
 def _evidence(addresses: DataFrame, names: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Rows of (`address`, `key`); addresses with a key in common belong together."""
+    """Addresses, as `node`, with their keys; those with a `key` in common belong together."""
     people = names.where("NOT corporate")
     acquainted = spread_join(
         both_ways(contacts).toDF("address", "contact"), people, "address", spread_by="contact"
     )
+
+    def keyed(rows: DataFrame, kind: str, *parts: ColumnOrName) -> DataFrame:
+        return rows.select("address", F.concat_ws(" ", F.lit(kind), *parts)).toDF("node", "key")
+
     return (
-        addresses.select("address", mailbox_list("address").alias("key"))
-        .union(names.where("corporate").selectExpr("address", "'domain ' || organisation"))
-        .union(people.selectExpr("address", "concat_ws(' ', 'at', organisation, local_part, words)"))
-        .union(acquainted.selectExpr("address", "concat_ws(' ', 'knows', contact, words)"))
+        keyed(addresses, "mailbox", mailbox_list("address"))
+        .union(keyed(names.where("corporate"), "brand", "organisation"))
+        .union(keyed(people, "colleague", "organisation", "local_part", "words"))
+        .union(keyed(acquainted, "friend", "contact", "words"))
     )
 
 
@@ -79,11 +82,9 @@ def contact_identities(emails: DataFrame) -> DataFrame:
     everyone = F.explode(distinct_items("from_addr", "to_addr", "cc", "bcc")).alias("address")
     addresses = materialize(emails.select(everyone).distinct())
     names = materialize(_credible_names(emails))
-    evidence = materialize(_evidence(addresses, names, materialize(contact_edges(emails))))
-    stars = with_group_values(evidence, "key", F.expr("min(address) AS a"), spread_by="address")
-    edges = materialize(stars.selectExpr("a", "address AS b").where("a != b").distinct())
+    merged = components_by_key(_evidence(addresses, names, materialize(contact_edges(emails))))
     return (
-        addresses.join(connected_components(edges), F.expr("address = node"), "left")
+        addresses.join(merged, F.expr("address = node"), "left")
         .join(names.select("address", "display_name"), "address", "left")
         .selectExpr(
             "address",

@@ -37,7 +37,9 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = DAMPING) -> Dat
     those of a prolific source in several slices, and stay put; only numbered scores move in each
     step. Each step's scores are written down, which keeps the lineage short.
     """
-    edges = materialize(edges)
+    spark = edges.sparkSession
+    edges, num_edges = materialize_counted(edges)
+    partitions = min(shuffle_partitions(spark), num_edges // min_hot_rows(spark) + 1)
     nodes, count = _numbered_nodes(edges)
     even = 1 / max(count, 1)
     dangling = F.expr("sum(if(slices = 0, score, 0D))")
@@ -48,7 +50,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = DAMPING) -> Dat
     )
     placed = (
         _transitions(edges, nodes)
-        .repartition(shuffle_partitions(edges.sparkSession), "id", "slice")
+        .repartition(partitions, "id", "slice")
         .sortWithinPartitions("id", "slice")
     )
     with cached(placed) as transitions:

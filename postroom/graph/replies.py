@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.headers import any_case_header, first_id_token, id_tokens
-from postroom.graph.contraction import connected_components
+from postroom.graph.contraction import components_by_key
 from postroom.operators.messages import latest_fetches
 from postroom.scale.joins import spread_join, with_group_values
 from postroom.scale.scratch import materialize, materialize_measured
@@ -68,8 +68,8 @@ def reply_trees(fetches: DataFrame) -> DataFrame:
 def rethread_conversations(fetches: DataFrame) -> DataFrame:
     """Each message's whole conversation: all that shared threads and header ids connect.
 
-    The graph has one node per thread, and each header id joins its threads to the smallest of
-    them. Ids mentioned within one thread only, which most are, add no edge at all.
+    The graph has a node per thread, not per message, so the ids that are mentioned within one
+    thread only, which most are, add no edge at all.
     """
     mentioned = F.concat(
         F.slice(id_tokens(any_case_header("Message-ID")), 1, 1),
@@ -80,13 +80,11 @@ def rethread_conversations(fetches: DataFrame) -> DataFrame:
     messages = materialize(
         latest_fetches(fetches.select("msg_id", "fetch_id", node, mentioned.alias("tokens")))
     )
-    mentions = materialize(messages.selectExpr("node", "explode(tokens) AS token").distinct())
-    stars = with_group_values(mentions, "token", F.expr("min(node) AS a"), spread_by="node")
-    edges = materialize(stars.selectExpr("a", "node AS b").where("a != b").distinct())
+    joined = components_by_key(messages.selectExpr("node", "explode(tokens) AS key"))
     nodes = materialize(
         messages.groupBy("node")
         .agg(F.expr("min(msg_id) AS first_id"), F.expr("count(*) AS size"))
-        .join(connected_components(edges), "node", "left")
+        .join(joined, "node", "left")
         .selectExpr("node", "first_id", "size", "coalesce(group_id, node) AS component")
     )
     conversations = with_group_values(

@@ -25,6 +25,8 @@ SMOOTHING = 0.1
 OVERCONFIDENCE = 5
 MAX_CATEGORIES = 1000
 
+_CATEGORY_LABEL = "(?<![^,])CATEGORY_[^,]*+"
+
 
 def _train(
     examples: DataFrame, target: Column, classes: Sequence[str], path: str, num_features: int
@@ -35,7 +37,9 @@ def _train(
     priors = examples.sparkSession.range(0, len(classes), numPartitions=1).select(F.array(), "id")
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True),
+            HashingTF(
+                inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True
+            ),
             NaiveBayes(smoothing=SMOOTHING, probabilityCol=""),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes)),
         ]
@@ -68,7 +72,7 @@ def score_label(emails: DataFrame, path: str) -> DataFrame:
 
 def given_category() -> Column:
     """A message's `CATEGORY_` label if it has exactly one, otherwise null."""
-    found = F.array_distinct(F.regexp_extract_all("label_ids", F.lit("(?<![^,])CATEGORY_[^,]*+"), 0))
+    found = F.array_distinct(F.regexp_extract_all("label_ids", F.lit(_CATEGORY_LABEL), 0))
     return F.when(F.size(found) == 1, found[0])
 
 

@@ -31,9 +31,9 @@ _TRAITS = {
 
 
 def _traits() -> Column:
-    return F.array(
-        *(F.expr(f"concat_ws('=', '{name}:', string({sql}))") for name, sql in _TRAITS.items())
-    )
+    # Numbering the values keeps equal values of different traits apart.
+    values = ", ".join(f"string({sql})" for sql in _TRAITS.values())
+    return F.expr(f"transform(array({values}), (value, n) -> n || '=' || coalesce(value, '?'))")
 
 
 def with_tokens(emails: DataFrame) -> DataFrame:

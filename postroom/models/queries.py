@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from postroom.functions.times import DAY_MS, RECENT_DAYS
 from postroom.models import classifiers, forecast, segments, suggestions
 from postroom.models.features import FEATURE_HEADERS
+from postroom.operators.enrich import enrich_addresses
 from postroom.scale.scratch import scratch_path
+from postroom.scale.sizes import use_idle_cores
 from postroom.schemas import PARTICIPANT_HEADERS
 from postroom.snapshot import AS_OF_MS, Snapshot
 
@@ -15,11 +17,15 @@ TRAINING_CUTOFF_MS = AS_OF_MS - RECENT_DAYS * DAY_MS
 FORECAST_START = date(2024, 6, 3)
 
 
+def _with_feature_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich_addresses(use_idle_cores(Snapshot(spark, folder).emails()), FEATURE_HEADERS)
+
+
 def spam_classifier(
     spark: SparkSession, folder: str, cutoff_ms: int = TRAINING_CUTOFF_MS
 ) -> DataFrame:
     """Spam scores for the mail received since the cutoff, from a model of the mail before it."""
-    emails = Snapshot(spark, folder).enriched(*FEATURE_HEADERS)
+    emails = _with_feature_headers(spark, folder)
     return classifiers.learn_and_score(emails, "SPAM", cutoff_ms, scratch_path(spark))
 
 
@@ -27,7 +33,7 @@ def importance_scores(
     spark: SparkSession, folder: str, cutoff_ms: int = TRAINING_CUTOFF_MS
 ) -> DataFrame:
     """Priority inbox scores for the mail received since the cutoff."""
-    emails = Snapshot(spark, folder).enriched(*FEATURE_HEADERS)
+    emails = _with_feature_headers(spark, folder)
     return classifiers.learn_and_score(emails, "IMPORTANT", cutoff_ms, scratch_path(spark))
 
 
@@ -35,7 +41,7 @@ def category_classifier(
     spark: SparkSession, folder: str, cutoff_ms: int = TRAINING_CUTOFF_MS
 ) -> DataFrame:
     """A category for the mail received since the cutoff, and for older mail that lacks one."""
-    emails = Snapshot(spark, folder).enriched(*FEATURE_HEADERS)
+    emails = _with_feature_headers(spark, folder)
     return classifiers.learn_and_categorise(emails, cutoff_ms, scratch_path(spark))
 
 

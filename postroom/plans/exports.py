@@ -1,6 +1,5 @@
 """Jobs that write the message table out for others: as reports, as CSV, or laid out for lookups."""
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postroom.operators.enrich import enrich_addresses
 from postroom.reports.core import standard_reports
+from postroom.scale.sizes import use_idle_cores
 from postroom.schemas import ADDRESS_HEADERS, LONG, TEXT, derived_columns, record
 from postroom.sources.csv_files import read_csv, write_csv
 from postroom.sources.table import publish
@@ -37,7 +37,7 @@ def publish_reports(
     They are submitted together, so that one's last small stages overlap with another's scan.
     """
     reports = standard_reports(emails, as_of_ms)
-    write: Callable[[str], DataFrame] = inheritable_thread_target(emails.sparkSession)(
+    write = inheritable_thread_target(emails.sparkSession)(
         lambda name: publish(reports[name], f"{folder}/{name}")
     )
     with ThreadPoolExecutor(len(reports)) as pool:
@@ -59,7 +59,8 @@ def export_messages_csv(
 ) -> str:
     """Write every message as CSV into a new subfolder named by the run; return its path."""
     destination = f"{folder}/{run_id}"
-    write_csv(export_projection(emails, keep_subject).toDF(*EXPORT_TITLES.values()), destination)
+    records = export_projection(use_idle_cores(emails), keep_subject)
+    write_csv(records.toDF(*EXPORT_TITLES.values()), destination)
     return destination
 
 

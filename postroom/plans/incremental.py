@@ -12,7 +12,7 @@ from postroom.operators.summaries import Summary
 from postroom.plans.maintenance import ENRICH_TAG
 from postroom.reports.core import BY_DAY, BY_SENDER, domain_stats_of_senders
 from postroom.scale.scratch import materialize
-from postroom.sources.table import COMPACT_TAG, StoredTable, publish
+from postroom.sources.table import COMPACT_TAG, MAX_REPORT_COMMITS, StoredTable, publish
 
 _THROUGH = "through"
 
@@ -35,6 +35,7 @@ def catch_up(summary: Summary, state: StoredTable, messages: StoredTable) -> Dat
         appends = messages.appends_since(reflected, ignore=(ENRICH_TAG, COMPACT_TAG))
     if appends:
         added = materialize(summarise(messages.read_commits(appends)))
+        state.compact(beyond=MAX_REPORT_COMMITS)
         summary.fold(state, added, tag)
         return added
     whole = summarise(messages.read())

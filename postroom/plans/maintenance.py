@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from postroom.operators.enrich import enrich_addresses
 from postroom.operators.history import changed_rows, last_changes
-from postroom.operators.messages import flatten_messages, identified
+from postroom.operators.messages import flatten_messages, latest_fetches
 from postroom.operators.reconcile import combine_versions
-from postroom.scale.windows import first_per_key
+from postroom.scale.sizes import use_idle_cores
 from postroom.schemas import DERIVED_COLUMNS
 from postroom.sources.datasets import read_as_current
 from postroom.sources.table import StoredTable, publish
@@ -23,15 +23,16 @@ def enrich_table(table: StoredTable, everything: bool = False) -> None:
     last = max((c.version for c in table.live_commits() if c.tag == ENRICH_TAG), default=0)
     appends = None if everything else table.appends_since(last)
     if appends is None:
-        table.replace(enrich_addresses(table.read()), ENRICH_TAG)
+        table.replace(enrich_addresses(use_idle_cores(table.read())), ENRICH_TAG)
     elif appends:
-        table.replace(enrich_addresses(table.read_commits(appends)), ENRICH_TAG, keep_through=last)
+        appended = use_idle_cores(table.read_commits(appends))
+        table.replace(enrich_addresses(appended), ENRICH_TAG, keep_through=last)
 
 
 def _refetched_rows(fetches: DataFrame) -> DataFrame:
     # Flattening first leaves the headers that are not stored out of the shuffle.
-    rows = flatten_messages(identified(fetches), keep_history_id=True, carry=["fetch_id"])
-    return first_per_key(rows, ["msg_id"], [rows["fetch_id"].desc()]).drop("fetch_id")
+    rows = flatten_messages(fetches, keep_history_id=True, carry=["fetch_id"])
+    return latest_fetches(rows).drop("fetch_id")
 
 
 def upsert_emails(table: StoredTable, fetches: DataFrame) -> None:
@@ -52,4 +53,5 @@ def apply_history(table: StoredTable, records: DataFrame) -> None:
 
 def merge_datasets(newer: StoredTable, older: StoredTable, destination: str) -> DataFrame:
     """Write the messages of both tables, each once and enriched, to a third, and return it."""
-    return publish(combine_versions(read_as_current(newer), read_as_current(older)), destination)
+    combined = combine_versions(use_idle_cores(read_as_current(newer)), read_as_current(older))
+    return publish(combined, destination)

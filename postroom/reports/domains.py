@@ -106,9 +106,12 @@ def lookalike_domains(emails: DataFrame, min_known: int = 10) -> DataFrame:
         .where("NOT domain RLIKE '^[0-9]'")
     )
     known = _one_edit_patterns(domains.where(F.col("count") >= min_known))
+    others = _one_edit_patterns(domains).toDF("pattern", "lookalike", "lookalike_count")
     return (
         known.toDF("pattern", "known_domain", "known_count")
-        .join(_one_edit_patterns(domains).toDF("pattern", "lookalike", "lookalike_count"), "pattern")
+        # Spark's size estimate overlooks the many patterns per domain, so rule out a broadcast.
+        .hint("merge")
+        .join(others, "pattern")
         .where("lookalike_count < known_count AND levenshtein(known_domain, lookalike, 1) = 1")
         .select("known_domain", "lookalike", "known_count", "lookalike_count")
         .distinct()

@@ -19,24 +19,22 @@ def header_census(fetches: DataFrame) -> DataFrame:
     read_by_ingest = list(STORED_HEADERS.values())
     messages = latest_fetches(fetches.select("msg_id", "fetch_id", "payload.headers.name"))
     # Mail software writes the same headers in the same order, so there are few distinct layouts.
-    layouts = messages.groupBy(F.col("name").alias("spellings")).count()
-    per_layout = (
-        layouts.withColumn("names", F.transform("spellings", lambda name: ascii_lower(name)))
-        .selectExpr("*", "posexplode(spellings) AS (pos, spelling)")
-        .where("spelling IS NOT NULL")
-        .selectExpr(
-            "spelling",
-            "names[pos] AS header_name",
-            "if(array_position(names, names[pos]) = pos + 1, count, 0) AS messages",
-            "filter(spellings, (other, at) -> names[at] = names[pos]) AS alike",
-        )
+    layouts = messages.groupBy("name").agg(
+        F.expr("min(msg_id) AS layout"), F.expr("count(*) AS messages")
     )
-    missed = F.col("header_name").isin([name.lower() for name in read_by_ingest]) & ~(
-        F.arrays_overlap("alike", F.lit(read_by_ingest))
+    per_spelling = (
+        layouts.withColumn("spelling", F.explode("name"))
+        .where("spelling IS NOT NULL")
+        .groupBy("layout", "messages", ascii_lower("spelling").alias("header_name"))
+        .agg(F.expr("count(*) AS times"), F.expr("collect_set(spelling) AS spellings"))
+        .selectExpr("*", "posexplode(spellings) AS (pos, spelling)")
+        .withColumn("messages", F.expr("if(pos = 0, messages, 0)"))
     )
-    return per_layout.groupBy("header_name").agg(
+    wanted = F.col("header_name").isin([name.lower() for name in read_by_ingest])
+    missed = wanted & ~F.arrays_overlap("spellings", F.lit(read_by_ingest))
+    return per_spelling.groupBy("header_name").agg(
         F.expr("sum(messages) AS num_messages"),
-        F.expr("sum(if(size(alike) > 1, messages, 0)) AS num_repeated"),
+        F.expr("sum(if(times > 1, messages, 0)) AS num_repeated"),
         F.expr("count(DISTINCT spelling) AS num_spellings"),
         F.sum(F.when(missed, F.col("messages")).otherwise(0)).alias("num_missed"),
     )

@@ -5,17 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postroom.scale.skew import find_hot_keys
+from postroom.scale.sizes import fits_broadcast
+from postroom.scale.skew import find_hot_keys, shuffle_partitions
 
 _SALT = "_salt"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast limit."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -54,7 +49,9 @@ def sliced_join(
     """
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), slices).cast("int"))
     repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices.cast("int") - 1)))
-    return dealt.join(repeated, [on, _SALT], how).drop(_SALT)
+    # Spark foresees neither the repeats nor the output, so it must not broadcast or coalesce here.
+    spread = dealt.repartition(shuffle_partitions(rows.sparkSession), on, _SALT)
+    return spread.join(repeated.hint("merge"), [on, _SALT], how).drop(_SALT)
 
 
 def with_group_values(rows: DataFrame, key: str, *values: Column, spread_by: str) -> DataFrame:
@@ -67,7 +64,8 @@ def with_group_values(rows: DataFrame, key: str, *values: Column, spread_by: str
 
 def _join_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = other.select(*key).toDF(*(f"_other_{name}" for name in key))
-    return rows.join(keys, F.expr(" AND ".join(f"`{name}` <=> `_other_{name}`" for name in key)), how)
+    same_key = " AND ".join(f"`{name}` <=> `_other_{name}`" for name in key)
+    return rows.join(keys, F.expr(same_key), how)
 
 
 def having_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

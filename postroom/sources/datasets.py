@@ -33,7 +33,7 @@ def ensure_datasets(spark: SparkSession, root: str) -> DataFrame:
     for scope, version in product(SCOPES, EMAILS_BY_VERSION):
         table = message_table(spark, root, scope, version)
         created = table.create()
-        emails = table.read()
+        emails = StoredTable(spark, table.path).read()
         descriptions.append(
             emails.agg(
                 F.lit(scope).alias("scope"),

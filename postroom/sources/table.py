@@ -30,6 +30,11 @@ DELETED = "_deleted"
 APPEND_TAG = "append"
 COMPACT_TAG = "compact"
 
+# Jobs that commit again and again compact their table beyond so many commits. Rewriting all
+# messages costs far more than rewriting a report, so it is put off far longer.
+MAX_REPORT_COMMITS = 32
+MAX_MESSAGE_COMMITS = 1000
+
 _MANIFEST = "_manifest.json"
 _FOLDER = re.compile(r"commit=(\d+)-(rows|changes|link)-on(\d+)-(\w+)")
 
@@ -158,9 +163,10 @@ class StoredTable:
         """Replace the table's rows, or only those added after the version `keep_through`."""
         return self._write(rows, "rows", keep_through, tag)
 
-    def compact(self) -> Commit:
-        """Rewrite the table as one commit, so that reading it is a plain scan again."""
-        return self.replace(self.read(), tag=COMPACT_TAG)
+    def compact(self, beyond: int = 1) -> None:
+        """Rewrite a table of more than `beyond` commits as one, making it a plain scan again."""
+        if len(self.live_commits()) > beyond:
+            self.replace(self.read(), tag=COMPACT_TAG)
 
     def _attempts(self) -> list[Commit]:
         matches = filter(None, map(_FOLDER.fullmatch, self._location.names()))
@@ -186,7 +192,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, parent: int, tag: str) -> Commit:
         given = dict(rows.dtypes)
-        unfit = [f.name for f in self.schema or () if given.get(f.name) != f.dataType.simpleString()]
+        declared = {field.name: field.dataType.simpleString() for field in self.schema or ()}
+        unfit = [name for name, kind in declared.items() if given.get(name) != kind]
         if unfit:
             raise ValueError(f"columns missing or of the wrong type for {self.path}: {unfit}")
         commit = self._next_commit(kind, parent, tag)

@@ -116,8 +116,8 @@ def sender_bursts(spark: SparkSession, activity_path: str, min_emails: int = 3)
 
 def _alerts(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     strangers = not_stored(arrivals, known, ["from_addr"])
-    domains = having_keys(known.select("from_2ld").distinct(), arrivals, ["from_2ld"])
-    familiar = domains.withColumn("new_domain", F.lit(False))
+    stored, arrived = (rows.select("from_2ld").distinct() for rows in (known, arrivals))
+    familiar = stored.join(arrived, "from_2ld", "left_semi").withColumn("new_domain", F.lit(False))
     alerts = spread_join(strangers, familiar, "from_2ld", "left", spread_by="from_addr")
     return alerts.fillna({"new_domain": True}).drop("from_2ld")
 

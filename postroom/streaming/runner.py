@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postroom.scale.scratch import cached
 from postroom.scale.skew import shuffle_partitions
-from postroom.sources.table import StoredTable
+from postroom.sources.table import MAX_REPORT_COMMITS, StoredTable
 
 
 def _paced(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> DataStreamWriter:
@@ -68,6 +68,7 @@ def start_committing(
         if number == 0:
             first(batch, tag)
         elif table.live_commits()[-1].tag != tag:
+            table.compact(beyond=MAX_REPORT_COMMITS)
             later(batch, tag)
 
     return start_batches(rows, commit, checkpoint, interval)

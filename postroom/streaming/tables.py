@@ -8,7 +8,7 @@ from postroom.plans.sync import append_new_messages
 from postroom.scale.joins import having_keys
 from postroom.schemas import LONG, TEXT, record
 from postroom.sources.responses import batch_parts
-from postroom.sources.table import StoredTable
+from postroom.sources.table import MAX_MESSAGE_COMMITS, StoredTable
 from postroom.streaming.runner import start_batches
 
 
@@ -19,12 +19,12 @@ def sync_stream(
 
     The table is the only state: input that comes again is found there and adds nothing.
     """
-    return start_batches(
-        batch_parts(responses),
-        lambda parts, _: append_new_messages(parts, table, enrich=True),
-        checkpoint,
-        interval,
-    )
+
+    def append(parts: DataFrame, _: int) -> None:
+        append_new_messages(parts, table, enrich=True)
+        table.compact(beyond=MAX_MESSAGE_COMMITS)
+
+    return start_batches(batch_parts(responses), append, checkpoint, interval)
 
 
 def stream_apply_history(
@@ -48,5 +48,6 @@ def stream_apply_history(
         starts = having_keys(at_start.read(), changes, table.key)
         rows = changed_rows(emails.join(starts, "msg_id", "left"), changes, "start_history_id")
         table.merge(rows.drop("start_history_id"))
+        table.compact(beyond=MAX_MESSAGE_COMMITS)
 
     return start_batches(last_changes(records), merge, checkpoint, interval)

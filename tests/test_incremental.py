@@ -3,8 +3,8 @@
 import pytest
 
 from postroom.functions.times import DAY_MS
-from postroom.operators import summaries
 from postroom.operators.enrich import enrich_addresses
+from postroom.plans import incremental
 from postroom.plans.incremental import refresh_domain_stats, restate_daily_counts
 from postroom.plans.maintenance import apply_history, enrich_table
 from postroom.reports import core
@@ -63,11 +63,12 @@ def test_deletions_rebuild_the_report(spark, table, report):
 
 
 def test_a_long_chain_of_commits_is_rewritten(spark, table, report, monkeypatch):
-    monkeypatch.setattr(summaries, "MAX_LIVE_COMMITS", 2)
-    for number in range(3):
+    monkeypatch.setattr(incremental, "MAX_REPORT_COMMITS", 2)
+    for number in range(4):
         add(table, email(f"m{number}", date_ts=number % 2 * DAY_MS))
         restate_daily_counts(table, report)
-    assert len(StoredTable(spark, report).live_commits()) == 1
+    tags = [commit.tag for commit in StoredTable(spark, report).live_commits()]
+    assert tags == ["compact", "through4"]
     assert_daily_report_is_current(table, report)
 
 
