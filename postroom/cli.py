@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from postroom.catalog import named_queries
 from postroom.plans import exports, incremental, maintenance, scheduled, sync
 from postroom.session import build_session
-from postroom.sources.csv_files import write_csv
+from postroom.sources.csv_files import read_database_dump, write_csv
 from postroom.sources.datasets import SCOPES, ensure_datasets, message_table
-from postroom.sources.landing import BATCHES, FETCHES, HISTORY
+from postroom.sources.landing import BATCHES, FETCHES, HISTORY, THREADS
 from postroom.sources.table import StoredTable
 from postroom.streaming.tables import sync_stream
 
@@ -25,6 +25,11 @@ _OPTIONS = {
     "--scope": {"choices": SCOPES, "default": "all"},
     "--schema-version": {"type": int, "choices": (1, 2), "default": 2},
     "--landing": {"required": True, "help": "folder of landed files"},
+    "--source": {"required": True, "help": "file or folder to take in"},
+    "--csv": {"action": "store_true", "help": "the source is CSV with a header, not Parquet"},
+    "--run-id": {"type": int, "required": True},
+    "--first-number": {"type": int, "required": True, "help": "above any number landed so far"},
+    "--whole-files": {"action": "store_true", "help": "one response per file, not per line"},
     "--output": {"required": True, "help": "folder to write to"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--interval": {"help": "keep running, with a micro-batch this often, such as '1 minute'"},
@@ -35,6 +40,7 @@ _OPTIONS = {
     "--keep-subject": {"action": "store_true", "help": "fill the SUBJECT column"},
     "--snapshot": {"required": True, "help": "folder of Parquet tables"},
     "--format": {"choices": ("parquet", "csv", "single-csv"), "default": "parquet"},
+    "feed": {"choices": ("batches", "threads")},
     "name": {"metavar": "name", "choices": list(named_queries()), "help": "see the list command"},
 }
 _TABLE = ("--root", "--scope", "--schema-version")
@@ -59,6 +65,25 @@ def _init(spark: SparkSession, args: Arguments) -> None:
     ensure_datasets(spark, args.root).show()
 
 
+@_command("import", "--source", *_TABLE, "--csv")
+def _import(spark: SparkSession, args: Arguments) -> None:
+    """Start a message table from existing Parquet data, or from a database's CSV dump."""
+    table = _table(spark, args)
+    if args.csv:
+        table.require_empty()
+        table.replace(read_database_dump(spark, args.source, table.schema))
+    else:
+        table.adopt(args.source)
+
+
+@_command("land", "feed", "--source", "--landing", "--run-id", "--first-number", "--whole-files")
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Number bare JSON responses and add them to a landing folder."""
+    feed = {"batches": BATCHES, "threads": THREADS}[args.feed]
+    numbering = args.run_id, args.first_number
+    feed.land(feed.wrap(spark, args.source, *numbering, whole_files=args.whole_files), args.landing)
+
+
 @_command("sync", "--landing", "--root", "--scope")
 def _sync(spark: SparkSession, args: Arguments) -> None:
     """Ingest landed message batches, then enrich the table."""
@@ -157,7 +182,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="postroom", description="Mail archive analytics on Spark.")
+    parser = argparse.ArgumentParser("postroom", description="Mail archive analytics on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     subparsers.add_parser("list", help="List the named queries.")
     for name, (run, options) in _commands.items():

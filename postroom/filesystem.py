@@ -13,6 +13,10 @@ class Location:
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
 
+    def absolute(self) -> str:
+        """The path with its file system, valid from any working directory. It must exist."""
+        return self._files.getFileStatus(self._path).getPath().toString()
+
     def names(self) -> list[str]:
         """Names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):

@@ -1,4 +1,4 @@
-"""CSV files as spreadsheets expect them: a header, doubled quotes, and blanks for missing values."""
+"""CSV files as spreadsheets expect them: a header, doubled quotes, blanks for missing values."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,3 +30,9 @@ def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read such files by position. A blank is '' in a text column and null in any other."""
     return spark.read.options(**_DIALECT, multiLine=True).csv(folder, schema).fillna("")
+
+
+def read_database_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a database's CSV dump by position. There, a blank is null and `""` is empty text."""
+    options = {"multiLine": True, "nullValue": "\0", "mode": "FAILFAST"}
+    return spark.read.options(**_DIALECT, **options).csv(path, schema)

@@ -8,9 +8,11 @@ still has a number under which to quarantine it. Records that are typed already
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postroom import schemas
+from postroom.scale.windows import running
 
 _MICROSECONDS_UTC = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -33,6 +35,34 @@ class Feed:
         writer = rows.select(*self.schema.names).write.options(**_MICROSECONDS_UTC)
         writer.save(folder, self.file_format, mode="append")
 
+    def wrap(
+        self,
+        spark: SparkSession,
+        path: str,
+        run_id: int,
+        first_number: int,
+        kind: str = "messages",
+        whole_files: bool = False,
+    ) -> DataFrame:
+        """Envelopes for bare JSON responses, one per line or with `whole_files` one per file.
+
+        They are numbered from `first_number` by the age of their file, its name, and their line.
+        `kind` says what listing pages list; their page tokens are unknown.
+        """
+        responses = spark.read.text(path, wholetext=whole_files).selectExpr(
+            "value AS doc",
+            "_metadata.file_modification_time AS landed_at",
+            "struct(_metadata.file_path, _metadata.file_block_start) AS block",
+            "monotonically_increasing_id() AS line",
+        )
+        numbered = running(responses, [], ["landed_at", "block", "line"], F.sum, {"n": F.lit(1)})
+        envelope = {
+            self.sequence: F.col("n") + (first_number - 1),
+            "run_id": F.lit(run_id),
+            "kind": F.lit(kind),
+        }
+        return numbered.withColumns(envelope).to(self.schema)
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Everything that has landed in a folder."""
         return spark.read.load(folder, self.file_format, self.schema)

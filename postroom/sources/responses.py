@@ -37,7 +37,8 @@ def _framed(schema: StructType) -> Column:
     # Spark ignores whatever follows the first JSON value. The closing field of this frame is
     # reached only if the text is one whole value.
     text = F.concat(F.lit('{"document":'), "doc", F.lit(',"whole":true}'))
-    return F.from_json(text, record(document=schema, whole=BooleanType(), faulty=TEXT), _STRICT_JSON)
+    frame = record(document=schema, whole=BooleanType(), faulty=TEXT)
+    return F.from_json(text, frame, _STRICT_JSON)
 
 
 def _element_by_element(schema: StructType) -> Column:
@@ -68,9 +69,10 @@ def _unnest(documents: DataFrame, array: str) -> DataFrame:
     """One row per `element` and `pos` of the array; one with position -1 where there is none."""
     elements = F.col(f"document.{array}")
     unreadable = elements.isNull()
+    padded = F.coalesce(elements, F.array(F.lit(None)))
     return (
         documents.withColumns({"unreadable": unreadable, "doc": F.when(unreadable, F.col("doc"))})
-        .select("*", F.posexplode(F.coalesce(elements, F.array(F.lit(None)))).alias("pos", "element"))
+        .select("*", F.posexplode(padded).alias("pos", "element"))
         .withColumn("pos", F.expr("if(unreadable, -1, pos)"))
     )
 
@@ -151,8 +153,9 @@ def listed_ids(pages: DataFrame, kind: str | None = None) -> DataFrame:
         "CASE kind WHEN 'messages' THEN document.messages.id"
         " WHEN 'threads' THEN document.threads.id END"
     )
+    entries = F.posexplode(ids).alias("pos", "listed_id")
     return (
         with_document(pages, LISTING)
-        .select("page_id", "run_id", "kind", "landed_at", F.posexplode(ids).alias("pos", "listed_id"))
+        .select("page_id", "run_id", "kind", "landed_at", entries)
         .where("listed_id != ''")
     )

@@ -138,12 +138,17 @@ class StoredTable:
         self.replace(self.spark.range(0).selectExpr(*nulls), tag="create")
         return True
 
+    def require_empty(self) -> None:
+        """Raise if the table holds any rows."""
+        if self.latest() and not self.read().isEmpty():
+            raise FileExistsError(f"the table at {self.path} has rows already")
+
     def adopt(self, parquet_path: str) -> Commit:
         """Start the table from existing Parquet data, which is neither copied nor changed."""
-        if self.latest():
-            raise FileExistsError(f"there is a table at {self.path} already")
+        self.require_empty()
         schema = self.schema or self.spark.read.parquet(parquet_path).schema
-        return self._finish(self._next_commit("link", 0, "adopt"), schema, target=parquet_path)
+        target = Location(self.spark, parquet_path).absolute()
+        return self._finish(self._next_commit("link", 0, "adopt"), schema, target=target)
 
     def append(self, rows: DataFrame, tag: str = APPEND_TAG) -> Commit:
         """Add rows whose keys are new. Extra columns are kept for `read_commits` only."""

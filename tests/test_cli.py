@@ -1,10 +1,13 @@
 """The command line."""
 
+import json
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from postroom.catalog import named_queries
 from postroom.cli import main
+from postroom.schemas import EMAILS_V1
 from postroom.sources.datasets import message_table
 from postroom.sources.landing import BATCHES, FETCHES, HISTORY, THREADS
 from postroom.sources.table import StoredTable
@@ -46,12 +49,32 @@ def test_from_landed_batches_to_reports_and_exports(spark, run, tmp_path, capsys
 
 def test_threads_can_be_filtered(spark, run, tmp_path, capsys):
     inbox = thread_document(1, "t1", message("m1", "t1", labelIds=["INBOX"], sizeEstimate=9))
-    land(spark, THREADS, f"{tmp_path}/threads", inbox, thread_document(2, "t2", message("m2", "t2")))
+    archived = thread_document(2, "t2", message("m2", "t2"))
+    land(spark, THREADS, f"{tmp_path}/threads", inbox, archived)
     run("init --root ~/root")
     run("sync-threads --landing ~/threads --root ~/root --label INBOX --where size_estimate>5")
     assert "0 threads skipped, 1 messages written" in capsys.readouterr().out
 
 
+def test_a_database_dump_and_bare_responses_are_taken_in(spark, run, tmp_path):
+    record = 'm1,t1,"",Ann <a@a.test>,,,,,,5,"two ""quoted""\nlines",7' + ',""' * 18
+    (tmp_path / "dump.csv").write_text(f"{','.join(EMAILS_V1.names).upper()}\n{record}\n")
+    document = {"id": "t2", "messages": [message("m2", "t2")]}
+    (tmp_path / "thread.json").write_text(json.dumps(document, indent=2))
+    run("init --root ~/root")
+    run("import --source ~/dump.csv --csv --root ~/root --schema-version 1")
+    with pytest.raises(FileExistsError):
+        run("import --source ~/dump.csv --csv --root ~/root --schema-version 1")
+    numbering = "--run-id 1 --first-number 1"
+    run(f"land threads --source ~/thread.json --whole-files --landing ~/threads {numbering}")
+    run("sync-report --landing ~/threads --root ~/root --output ~/reports")
+    emails = message_table(spark, f"{tmp_path}/root", version=1).read()
+    assert rows(emails, "msg_id", "label_ids", "raw_to", "raw_subject", "from_addr") == [
+        ("m1", "", None, 'two "quoted"\nlines', "a@a.test"),
+        ("m2", "", None, None, "ann@a.example"),
+    ]
+
+
 def test_a_named_query_is_written_as_csv(run, tmp_path, awkward):
     run(f"query message_count --snapshot {awkward} --output ~/out --format single-csv")
     assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ["num_emails\n400\n"]
@@ -59,7 +82,8 @@ def test_a_named_query_is_written_as_csv(run, tmp_path, awkward):
 
 def test_every_named_query_is_listed_on_one_line(run, capsys):
     run("list")
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(named_queries())
 
 
 def test_a_failing_job_is_not_swallowed(run):

@@ -1,6 +1,7 @@
 """Landed responses and fetch plans. The damaged documents are made up for the tests."""
 
 import json
+import os
 from datetime import timedelta
 
 from postroom.operators import listings
@@ -53,8 +54,9 @@ def test_a_misshapen_part_spoils_no_other(spark):
         '{"statusCode": "200", "body": {"id": "x", "payload": {"headers": [1, {}]}}}': "accepted",
     }
     parts = parts_of(spark, *(f'{{"parts": [{part}, {GOOD_PART}]}}' for part in misshapen))
-    assert rows(parts.where("pos = 0"), "batch_id", "outcome") == list(enumerate(misshapen.values()))
-    assert rows(parts.where("pos = 1"), "msg_id", "outcome") == [("ok", "accepted")] * len(misshapen)
+    first, second = parts.where("pos = 0"), parts.where("pos = 1")
+    assert rows(first, "batch_id", "outcome") == list(enumerate(misshapen.values()))
+    assert rows(second, "msg_id", "outcome") == [("ok", "accepted")] * len(misshapen)
 
 
 def test_landing_keeps_text_and_microseconds(spark, landing):
@@ -65,6 +67,16 @@ def test_landing_keeps_text_and_microseconds(spark, landing):
     assert rows(BATCHES.read(spark, landing)) == rows(original)
 
 
+def test_bare_responses_are_numbered_by_age_and_line(spark, tmp_path, as_if_huge):
+    docs = [f'{{"line": {number}}}' for number in range(30, 0, -1)]
+    for name, age, lines in [("b", 2, docs[:20]), ("a", 1, docs[20:])]:
+        (tmp_path / name).write_text("\n".join(lines))
+        os.utime(tmp_path / name, (0, LANDED.timestamp() - age))
+    pages = LISTINGS.wrap(spark, str(tmp_path), run_id=7, first_number=100, kind="threads")
+    assert pages.dtypes == frame(spark, LISTINGS.schema, []).dtypes
+    assert rows(pages, "page_id", "doc") == list(enumerate(docs, start=100))
+
+
 def test_new_ids_are_batched_by_hundreds_within_their_first_page(spark):
     ids = [f"m{number}" for number in range(250, 0, -1)]
     first = listing_page(1, *ids, *ids[:50])
