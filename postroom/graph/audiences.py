@@ -37,7 +37,8 @@ def _senders(reached: DataFrame, min_mailboxes: int) -> DataFrame:
 
 def _candidates(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of audiences, the smaller first, that share a mailbox early enough to be similar."""
-    counted = with_group_values(members, "mailbox", F.expr("count(*) AS reach"), spread_by="audience")
+    reach = F.expr("count(*) AS reach")
+    counted = with_group_values(members, "mailbox", reach, spread_by="audience")
     ranked = running(counted, ["audience"], ["reach", "mailbox"], F.sum, {"rank": F.lit(1)})
     fronts = materialize(
         ranked.selectExpr("mailbox", "reach", "audience", "size", "size - rank + 1 AS rest").where(
@@ -85,10 +86,11 @@ def _sender_pairs(matches: DataFrame, senders: DataFrame) -> DataFrame:
     within = audiences.where("senders > 1").selectExpr("audience", "audience", "size", "1D")
     other_sizes = audiences.selectExpr("audience AS other", "senders")
     matches = materialize(matches.union(within).join(other_sizes, "other"))
+    one_side = senders.select("audience", "sender")
     return (
         sliced_join(
             senders.selectExpr("audience AS other", "senders", "sender AS partner"),
-            spread_join(senders.select("audience", "sender"), matches, "audience", spread_by="sender"),
+            spread_join(one_side, matches, "audience", spread_by="sender"),
             "other",
             "inner",
             spread_by="partner",

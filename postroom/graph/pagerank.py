@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postroom.scale.joins import spread_join
-from postroom.scale.scratch import cached, materialize, materialize_counted, materialize_measured
+from postroom.scale.scratch import cached, materialize_counted, materialize_measured
 from postroom.scale.skew import min_hot_rows, shuffle_partitions
 
 DAMPING = 0.85

@@ -15,7 +15,7 @@ HALF_WEIGHT_DAYS = 180
 
 
 def _ties(emails: DataFrame, cutoff_ms: int) -> DataFrame:
-    """For both ends of each link before the cutoff, how much they wrote to and heard from the other."""
+    """How much each address wrote to and heard from each other one before the cutoff."""
     weight = f"1 / (1 + ({cutoff_ms}D - date_ts) / {HALF_WEIGHT_DAYS * DAY_MS})"
     return (
         message_links(emails.where(F.col("date_ts") < cutoff_ms))
@@ -57,4 +57,5 @@ def recipient_suggestions(emails: DataFrame, cutoff_ms: int, count: int = 5) ->
         )
     )
     order = [*map(F.desc_nulls_last, ["affinity", "heard", "writers"]), "suggestion"]
-    return top_per_key(candidates, ["address"], order, count).select("address", "place", "suggestion")
+    best = top_per_key(candidates, ["address"], order, count)
+    return best.select("address", "place", "suggestion")

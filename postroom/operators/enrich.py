@@ -49,3 +49,30 @@ def extract_addresses(emails: DataFrame, pattern: str = ADDRESS_PATTERN) -> Data
 def discarded_headers(emails: DataFrame, pattern: str = ADDRESS_PATTERN) -> DataFrame:
     """The address headers that hold text and yet give no address."""
     return _filled_headers(emails).where(address_list("raw_value", pattern) == "")
+
+
+def enrichment_audit(emails: DataFrame) -> DataFrame:
+    """Per address header, how the stored derived columns compare with freshly computed ones.
+
+    `num_pending` counts the rows that enrichment has yet to fill, `num_wrong` those that hold
+    other values than it would give, and `num_discarded` the headers that it cannot use.
+    """
+    cells = ", ".join(
+        f"'{header}', raw_{header}, array({', '.join(derived_columns(header))})"
+        for header in ADDRESS_HEADERS
+    )
+    # Stacked under the name of one header, all six are parsed by the same expressions.
+    stacked = emails.selectExpr(
+        f"stack({len(ADDRESS_HEADERS)}, {cells}) AS (header, raw_from, stored)"
+    )
+    differs = "stored != array(from_addr, from_host, from_2ld)"
+    return (
+        enrich_addresses(stacked, ["from"])
+        .groupBy("header")
+        .agg(
+            F.expr("count_if(raw_from != '') AS num_present"),
+            F.expr("count_if(raw_from != '' AND from_addr = '') AS num_discarded"),
+            F.expr(f"count_if({differs} AND array_max(stored) = '') AS num_pending"),
+            F.expr(f"count_if({differs} AND array_max(stored) != '') AS num_wrong"),
+        )
+    )

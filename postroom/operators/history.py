@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postroom.functions.labels import join_labels
 from postroom.functions.text import list_items
 from postroom.scale.scratch import materialize
-from postroom.scale.windows import running
+from postroom.scale.windows import exact_percentiles, running
 from postroom.sources.table import DELETED
 
 MESSAGE_ADDED = "messageAdded"
@@ -94,3 +94,11 @@ def label_intervals(records: DataFrame) -> DataFrame:
             "closed.micros - opened.micros AS held_micros",
         )
     )
+
+
+def label_dwell_times(intervals: DataFrame) -> DataFrame:
+    """How long each label typically stays, such as UNREAD, over the closed `label_intervals`."""
+    closed = intervals.where("held_micros >= 0")
+    percents = {"median_micros": 50, "p90_micros": 90, "max_micros": 100}
+    dwell = exact_percentiles(closed, "label_id", "held_micros", percents)
+    return dwell.withColumnRenamed("count", "num_intervals")

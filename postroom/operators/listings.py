@@ -30,7 +30,9 @@ def listing_index(pages: DataFrame) -> DataFrame:
     return (
         listed_ids(pages)
         .groupBy("kind", "listed_id")
-        .agg(F.count_distinct("page_id").alias("num_pages"), F.min("page_id").alias("first_page_id"))
+        .agg(
+            F.count_distinct("page_id").alias("num_pages"), F.min("page_id").alias("first_page_id")
+        )
     )
 
 
@@ -124,8 +126,9 @@ def listing_run_audit(pages: DataFrame) -> DataFrame:
         .distinct()
     )
     # The token '' stands before a first page and after a final one; unreadable pages hand on null.
+    both_tokens = "stack(2, asked_with, true, hands_on, false) AS (token, asked)"
     tokens = (
-        checked.selectExpr("run_id", "stack(2, asked_with, true, hands_on, false) AS (token, asked)")
+        checked.selectExpr("run_id", both_tokens)
         .groupBy("run_id", "token")
         .agg(F.expr("count_if(asked) AS asked"), F.expr("count_if(NOT asked) AS handed_on"))
     )

@@ -52,6 +52,11 @@ def validate_addresses(
     return publish(discarded, scratch_path(spark))
 
 
+def enrichment_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per address header, the stored rows whose derived columns are missing or wrong."""
+    return enrich.enrichment_audit(Snapshot(spark, folder).emails())
+
+
 def filter_by_label(spark: SparkSession, folder: str, label: str = "INBOX") -> DataFrame:
     """The fetched threads, whole, in which some message now carries the label."""
     current = messages.latest_fetches(Snapshot(spark, folder).feed(FETCHES))
@@ -89,6 +94,11 @@ def label_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return publish(intervals, scratch_path(spark))
 
 
+def label_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long messages stay unread, in the inbox, or under any other label."""
+    return history.label_dwell_times(history.label_intervals(Snapshot(spark, folder).feed(HISTORY)))
+
+
 def new_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The written plan of the next message fetch: unstored listed ids, in batches of 100."""
     snapshot = Snapshot(spark, folder)

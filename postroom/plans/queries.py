@@ -41,8 +41,8 @@ def resume_message_sync(
     early = (F.col("landed_at") < F.lit(stopped_at).cast("timestamp")).eqNullSafe(True)
 
     def attempt(number: int) -> DataFrame:
-        added = sync.added_messages(table, sync.sync_messages(landing, table).commit)
-        return added.selectExpr("msg_id", f"{number} AS attempt", "batch_id", "label_ids", "date_ts")
+        rows = sync.added_messages(table, sync.sync_messages(landing, table).commit)
+        return rows.selectExpr("msg_id", f"{number} AS attempt", "batch_id", "label_ids", "date_ts")
 
     BATCHES.land(responses.where(early), landing)
     first = attempt(1)

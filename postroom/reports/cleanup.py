@@ -1,16 +1,27 @@
 """Reports that show where the storage goes and which mail could go."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import itemgetter, or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.headers import any_case_header, first_id_token
 from postroom.functions.labels import has_label, is_received
 from postroom.functions.text import ascii_lower, distinct_items, is_single_item
-from postroom.functions.times import RECENT_DAYS, recent_cutoff
-from postroom.operators.messages import latest_fetches
+from postroom.functions.times import DAY_MS, RECENT_DAYS, recent_cutoff, whole_units
+from postroom.operators.enrich import enrich_addresses
+from postroom.operators.messages import flatten_messages, latest_fetches
+from postroom.operators.threads import known_threads
 from postroom.scale.filters import late_filter
+from postroom.scale.joins import spread_join
 from postroom.scale.windows import running, top_per_key
 
+# The default retention policy: days for which mail with a label is kept, and what exempts a thread.
+KEEP_DAYS = {"SPAM": 30, "TRASH": 30, "CATEGORY_PROMOTIONS": 365, "CATEGORY_SOCIAL": 365}
+PROTECTING_LABELS = ("STARRED", "IMPORTANT", "SENT")
+
 
 def storage_by_sender(emails: DataFrame) -> DataFrame:
     """All senders ranked by the bytes of their mail, with the running sum and its share."""
@@ -62,6 +73,59 @@ def unsubscribe_candidates(
     return ignored.join(written_to, "from_addr", "left_anti")
 
 
+def unsubscribe_links(fetches: DataFrame) -> DataFrame:
+    """For each sender that offers to unsubscribe, its newest web and mail link for doing so.
+
+    Spam is left out: following its links only confirms that the address is read.
+    """
+
+    def newest(scheme: str) -> Column:
+        link = F.regexp_extract("offer", f"(?i)<({scheme}:[^<>]++)>", 1)
+        return F.max(F.when(link != "", F.struct("date_ts", "msg_id", link.alias("link"))))["link"]
+
+    offers = fetches.withColumn("offer", any_case_header("List-Unsubscribe"))
+    messages = latest_fetches(flatten_messages(offers, carry=["fetch_id", "offer"]))
+    offering = enrich_addresses(messages.where(F.isnotnull("offer") & ~has_label("SPAM")), ["from"])
+    return (
+        late_filter(offering, is_single_item("from_addr"))
+        .groupBy("from_addr")
+        .agg(
+            F.expr("count(*) AS num_offers"),
+            newest("https?").alias("web_link"),
+            newest("mailto").alias("mail_link"),
+        )
+        .where("web_link IS NOT NULL OR mail_link IS NOT NULL")
+    )
+
+
+def retention_plan(
+    emails: DataFrame,
+    as_of_ms: int,
+    keep_days: Mapping[str, int] = KEEP_DAYS,
+    protected: Sequence[str] = PROTECTING_LABELS,
+) -> DataFrame:
+    """The messages that have outlived the days allowed for one of their labels; none is deleted.
+
+    A thread with a `protected` label on any message is spared whole. `expired_label` is the label
+    with the shortest allowance that has run out.
+    """
+    age = F.try_subtract(F.lit(as_of_ms), "date_ts")
+    expiries = (
+        F.when(has_label(label) & (age >= days * DAY_MS), label)
+        for label, days in sorted(keep_days.items(), key=itemgetter(1, 0))
+    )
+    protects = reduce(or_, map(has_label, protected), F.lit(False))
+    expired = (
+        emails.withColumn("expired_label", F.coalesce(*expiries))
+        .where(F.isnotnull("expired_label") & ~protects)
+        .withColumn("age_days", whole_units(age, DAY_MS))
+    )
+    spared = known_threads(emails.where(protects))
+    return spread_join(expired, spared, "msg_thread_id", "left_anti", spread_by="msg_id").select(
+        "msg_id", "msg_thread_id", "expired_label", "age_days", "size_est"
+    )
+
+
 def attachment_stats(fetches: DataFrame) -> DataFrame:
     """Attachments, the messages that hold them and their bytes, by MIME type and extension."""
     named = "filter(payload.sections, section -> section.filename != '') AS attachments"
@@ -85,9 +149,9 @@ def attachment_stats(fetches: DataFrame) -> DataFrame:
 def duplicate_deliveries(fetches: DataFrame) -> DataFrame:
     """The Message-IDs held under several ids, the copy to keep, and the bytes of the others."""
     header_id = first_id_token(any_case_header("Message-ID")).alias("header_id")
-    sized = fetches.select("msg_id", "fetch_id", header_id, F.zeroifnull("size_estimate").alias("size"))
+    size = F.zeroifnull("size_estimate").alias("size")
     return (
-        latest_fetches(sized)
+        latest_fetches(fetches.select("msg_id", "fetch_id", header_id, size))
         .where("header_id IS NOT NULL")
         .groupBy("header_id")
         .agg(

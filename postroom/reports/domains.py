@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postroom.functions.addresses import display_name, host_list, organisation
 from postroom.functions.labels import has_label
-from postroom.functions.text import distinct_items, is_single_item, subject_template
+from postroom.functions.text import ascii_lower, distinct_items, is_single_item, subject_template
 from postroom.scale.filters import late_filter
 from postroom.scale.joins import spread_join, with_group_values
 from postroom.scale.scratch import materialize
@@ -81,6 +82,35 @@ def reply_to_mismatch(emails: DataFrame) -> DataFrame:
     return totalled.withColumn("domain_share", F.expr("num_emails / total")).drop("total")
 
 
+def borrowed_names(emails: DataFrame, min_known: int = 10, min_percent: int = 80) -> DataFrame:
+    """The senders that write under a display name which belongs to another organisation.
+
+    A name belongs to the organisation that sent at least `min_known` of its messages outside spam,
+    and at least `min_percent` of them. Names that many organisations use belong to none.
+    """
+    uses = materialize(
+        late_filter(emails, is_single_item("from_addr"))
+        .groupBy("from_addr", "raw_from")
+        .agg(F.expr("count(*) AS num_emails"), F.count_if(has_label("SPAM")).alias("num_spam"))
+        .groupBy("from_addr", ascii_lower(display_name("raw_from")).alias("display_name"))
+        .agg(F.expr("sum(num_emails) AS num_emails"), F.expr("sum(num_spam) AS num_spam"))
+        .withColumn("organisation", organisation(host_list("from_addr")))
+    ).where("display_name != ''")
+    owners = (
+        uses.groupBy("display_name", "organisation")
+        .agg(F.expr("sum(num_emails - num_spam) AS trusted"))
+        .groupBy("display_name")
+        .agg(F.expr("max(struct(trusted, organisation)) AS top"), F.expr("sum(trusted) AS total"))
+        .where(f"top.trusted >= {min_known} AND top.trusted * 100 >= total * {min_percent}")
+        .selectExpr("display_name", "top.organisation AS owner")
+    )
+    return (
+        spread_join(uses, owners, "display_name", spread_by="from_addr")
+        .where("organisation != owner")
+        .select("from_addr", "display_name", "owner", "num_emails", "num_spam")
+    )
+
+
 def _one_edit_patterns(domains: DataFrame) -> DataFrame:
     """Each domain once per way of putting a wildcard in place of a character or between two."""
     return (

@@ -162,6 +162,16 @@ def unsubscribe_candidates(spark: SparkSession, folder: str, as_of_ms: int = AS_
     return cleanup.unsubscribe_candidates(_with_participants(spark, folder), as_of_ms)
 
 
+def unsubscribe_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sender's newest links for unsubscribing."""
+    return cleanup.unsubscribe_links(Snapshot(spark, folder).feed(FETCHES))
+
+
+def retention_plan(spark: SparkSession, folder: str, as_of_ms: int = AS_OF_MS) -> DataFrame:
+    """The old spam, trash and bulk mail that the default retention policy would delete."""
+    return cleanup.retention_plan(Snapshot(spark, folder).emails(), as_of_ms)
+
+
 def attachment_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The number and bytes of attachments by type and file extension."""
     return cleanup.attachment_stats(Snapshot(spark, folder).feed(FETCHES))
@@ -202,6 +212,11 @@ def reply_to_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return domains.reply_to_mismatch(Snapshot(spark, folder).enriched("from", "reply_to"))
 
 
+def borrowed_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The senders that write under another organisation's display name."""
+    return domains.borrowed_names(_with_senders(spark, folder))
+
+
 def lookalike_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The sender domains that are one typo away from a busier one."""
     return domains.lookalike_domains(_with_senders(spark, folder))

@@ -10,4 +10,5 @@ def late_filter(rows: DataFrame, condition: Column) -> DataFrame:
     Spark pushes a filter down by copying into it the expressions of the columns that it reads,
     which would parse a header or a document twice. It moves nothing past a generator.
     """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+    one_or_none = F.when(condition, F.array(F.lit(True)))
+    return rows.withColumn("_kept", F.explode(one_or_none)).drop("_kept")

@@ -58,7 +58,8 @@ def running(
         # Range bounds come from a sample, so the slices are written down before two uses.
         ranges = part.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
         sliced = materialize(ranges).withColumns(dict(values))
-        totals = sliced.groupBy(*group, _SLICE).agg(*(aggregate(name).alias(name) for name in values))
+        per_slice = [aggregate(name).alias(name) for name in values]
+        totals = sliced.groupBy(*group, _SLICE).agg(*per_slice)
         carried = accumulate(totals, Window.partitionBy(*group).orderBy(_SLICE), inclusive=False)
         seeded = sliced.unionByName(
             carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True

@@ -50,6 +50,7 @@ DATES = [
     None,
 ]
 FILES = [None, "", "a.PDF", "b.pdf", "archive.tar.gz", "README", "dot.", "É.ÉXT"]
+LINKS = ["<mailto:a@x>", "<MAILTO:b@x>", "<https://x.test/1>", "<http://x.test/2>", "<ftp:x>"]
 CHANGES = ["labelAdded", "labelRemoved"] * 6 + ["messageAdded", "messageDeleted", "other", None]
 UNREADABLE = [None, "", "{}", "null", "[]", "<html>", '{"error": {"code": 503}}', '{"error": null}']
 
@@ -119,6 +120,7 @@ class _Maker(Random):
             "Message-ID": self.often(ids(2), ["<0@x>", "<>"]),
             "In-Reply-To": self.often(ids(1), ["<0@x>", "none"], 0.6),
             "References": self.often("", [ids(3)], 0.9),
+            "List-Unsubscribe": ", ".join(self.some(LINKS, 2)),
             "X-Ünknown": "",
         }
         names = [*values, *self.some(list(values), 2)]
@@ -168,7 +170,8 @@ class _Maker(Random):
             {"statusCode": self.often("200", ["429", "500", "200 ", None]), "body": self.message()}
             for _ in range(self.randint(0, 6))
         ]
-        return {"batch_id": number, **self.landed({"parts": self.often(parts, [[None, 5, *parts]])})}
+        parts = self.often(parts, [[None, 5, *parts]])
+        return {"batch_id": number, **self.landed({"parts": parts})}
 
     def thread(self, number: int) -> dict:
         messages = [self.message() for _ in range(self.randint(0, 5))]

@@ -31,7 +31,8 @@ def area_under_curve(db: DuckDBPyConnection, truth: str) -> float:
 
 
 def category_accuracy(db: DuckDBPyConnection) -> float:
-    return one_row(db, "SELECT avg(CAST(given_category = predicted_category AS INT)) FROM result")[0]
+    right = "CAST(given_category = predicted_category AS INT)"
+    return one_row(db, f"SELECT avg({right}) FROM result")[0]
 
 
 def modularity(db: DuckDBPyConnection) -> float:
@@ -45,14 +46,16 @@ def modularity(db: DuckDBPyConnection) -> float:
             JOIN result AS a ON a.address = address_a
             JOIN result AS b ON b.address = address_b
         ), shares AS (SELECT *, weight / sum(weight) OVER () AS share FROM ends)
-        SELECT sum(term)
-        FROM (SELECT sum(if(inside, share, 0)) - sum(share) ** 2 AS term FROM shares GROUP BY community)
+        SELECT sum(term) FROM (
+            SELECT sum(if(inside, share, 0)) - sum(share) ** 2 AS term
+            FROM shares GROUP BY community
+        )
         """,
     )[0]
 
 
 def segment_fit(db: DuckDBPyConnection) -> tuple[float, float]:
-    """The share of senders nearest to their own segment's mean, and of variance left unexplained."""
+    """The share of senders nearest to their own segment's mean, and of unexplained variance."""
     return one_row(
         db,
         """

@@ -28,7 +28,8 @@ def csv_files(folder: Path) -> list[list[list[str]]]:
 def test_any_text_survives_csv(spark, tmp_path):
     # Made up for the test: every short mix of the characters that CSV treats specially.
     texts = sorted(set(map("".join, product([*'",\r\n \\#\té\ufeff', ""], repeat=3))))
-    original = frame(spark, "first string, id int, last string", [(t, n, t) for n, t in enumerate(texts)])
+    content = [(text, number, text) for number, text in enumerate(texts)]
+    original = frame(spark, "first string, id int, last string", content)
     write_csv(original.orderBy("id"), str(tmp_path / "out"), single_file=True)
     assert rows(read_csv(spark, str(tmp_path / "out"), original.schema)) == rows(original)
     (records,) = csv_files(tmp_path / "out")

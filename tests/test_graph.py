@@ -18,7 +18,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(node, node + 1) for node in range(999)]
     star = [(2999, leaf) for leaf in range(2000, 2999)]
     edges = frame(spark, "a int, b int", [*chain, *star, (5001, 5000), (5000, 5001)])
-    expected = [(first + n, first, size) for first, size in [(0, 1000), (2000, 1000), (5000, 2)] for n in range(size)]
+    sizes = {0: 1000, 2000: 1000, 5000: 2}
+    expected = [(first + n, first, size) for first, size in sizes.items() for n in range(size)]
     assert rows(connected_components(edges)) == expected
 
 
@@ -69,7 +70,8 @@ def test_reply_trees_reach_any_depth_and_give_up_on_loops(spark):
         fetch(number, name, Message_ID=f"<{name}>", In_Reply_To=f"<{parent}>")
         for number, (name, parent) in enumerate(parents.items())
     ]
-    found = {row[0]: row[1:] for row in rows(replies.reply_trees(frame(spark, FETCHED_MESSAGES, fetches)))}
+    trees = replies.reply_trees(frame(spark, FETCHED_MESSAGES, fetches))
+    found = {row[0]: row[1:] for row in rows(trees)}
     expected = {name: (parent, None, None) for name, parent in parents.items()}
     expected |= {f"c{n}": (f"c{n - 1}" if n else None, "c0", n) for n in range(130)}
     assert found == expected
@@ -79,7 +81,8 @@ def test_reply_trees_reach_any_depth_and_give_up_on_loops(spark):
 def test_similar_senders_are_all_found(spark, monkeypatch, percent):
     monkeypatch.setattr(audiences, "ROWS_PER_SLICE", 4)
     random = Random(percent)
-    reach = {f"s{n:03}@x": {0, *random.sample(range(16), random.randint(3, 11))} for n in range(120)}
+    sizes = [random.randint(3, 11) for _ in range(120)]
+    reach = {f"s{n:03}@x": {0, *random.sample(range(16), size)} for n, size in enumerate(sizes)}
     reach |= {f"twin{n}@x": set(range(5)) for n in range(10)}
     emails = [
         email(f"{sender}{box}", sender, raw_delivered_to=f"box{box}+{sender[:4]}@home.example")

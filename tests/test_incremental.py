@@ -3,7 +3,6 @@
 import pytest
 
 from postroom.functions.times import DAY_MS
-from postroom.operators.enrich import enrich_addresses
 from postroom.plans import incremental
 from postroom.plans.incremental import refresh_domain_stats, restate_daily_counts
 from postroom.plans.maintenance import apply_history, enrich_table
@@ -79,7 +78,7 @@ def test_the_domain_report_follows_backfill_across_enrichment(table, report, tmp
     add(table, email("m3", "A@x.test", date_ts=0, raw_subject="older"), email("m4", "b@x.test"))
     enrich_table(table)
     refreshed = refresh_domain_stats(table, state, report)
-    assert rows(refreshed.drop("num_added")) == rows(core.domain_stats(enrich_addresses(table.read())))
+    assert rows(refreshed.drop("num_added")) == rows(core.domain_stats(table.read()))
     assert rows(refreshed, "from_2ld", "num_senders", "first_raw_subject", "num_added") == [
         ("x.test", 2, "older", 2),
         ("y.test", 1, None, 0),

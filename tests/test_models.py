@@ -36,7 +36,8 @@ def test_a_saved_model_scores_any_mail_without_looking_at_its_labels(spark, awkw
     classifiers.train_label_model(emails, "SPAM", path)
     scores = rows(classifiers.score_label(emails, path), "msg_id", "score")
     assert len(scores) == emails.count() and all(0 <= score <= 1 for _, score in scores)
-    assert rows(classifiers.score_label(emails.drop("label_ids"), path), "msg_id", "score") == scores
+    unlabelled = emails.drop("label_ids")
+    assert rows(classifiers.score_label(unlabelled, path), "msg_id", "score") == scores
 
 
 def test_categories_are_predicted_for_new_and_uncategorised_mail(spark, archive):
@@ -70,7 +71,7 @@ def test_segments_are_compact(spark, request, snapshot):
     db = database(folder, queries.sender_segments(spark, folder))
     nearest, unexplained = quality.segment_fit(db)
     assert nearest > 0.99 and unexplained < 0.6
-    shares = ", ".join(f"avg(CAST('{label}' IN labels AS INT))" for label in segments.SHARES.values())
+    shares = ", ".join(f"avg(if('{label}' IN labels, 1, 0))" for label in segments.SHARES.values())
     named = f"({sql_text('mail_facts')}) WHERE from_addr != ''"
     assert_same_rows(
         db.sql("SELECT * EXCLUDE (segment) FROM result WHERE segment BETWEEN 0 AND 4").fetchall(),

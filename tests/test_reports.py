@@ -1,12 +1,11 @@
-"""The standard reports on seven messages that hold their edge cases."""
+"""Reports on a few messages that hold their edge cases."""
 
 import pytest
 
-from postroom.operators.enrich import enrich_addresses
-from postroom.reports import core
-from postroom.schemas import EMAILS
+from postroom.functions.times import DAY_MS
+from postroom.reports import cleanup, core, domains
 from postroom.snapshot import AS_OF_MS
-from tests.samples import email, frame, ordered_rows
+from tests.samples import email, enriched, ordered_rows, rows
 
 ANN, BOB, ME = "ann@mail.acme.example", "bob@acme.example", "me@home.example"
 CUTOFF = 1704240000000
@@ -26,7 +25,7 @@ NOBODY_SPAN = ("2030-01-01 00:00:00", "2030-01-01 00:00:00", "0.00", "future", "
 @pytest.fixture(scope="module")
 def reports(spark):
     stored = [email(*row[:3], date_ts=row[3], raw_subject=row[4]) for row in MESSAGES]
-    return core.standard_reports(enrich_addresses(frame(spark, EMAILS, stored)), AS_OF_MS)
+    return core.standard_reports(enriched(spark, stored), AS_OF_MS)
 
 
 def test_message_count(reports):
@@ -73,3 +72,39 @@ def test_recent_sender_stats_count_from_the_cutoff_but_date_all_mail(reports):
         (2, ANN, *ANN_SPAN),
         (1, "", *NOBODY_SPAN),
     ]
+
+
+def test_retention_spares_protected_threads_whole(spark):
+    def aged(msg_id, labels, days, thread=None):
+        return email(msg_id, label_ids=labels, date_ts=-days * DAY_MS, msg_thread_id=thread)
+
+    emails = [
+        aged("due", "SPAM", 30),
+        aged("young", "SPAM", 29),
+        aged("both", "CATEGORY_SOCIAL,TRASH", 400),
+        aged("starred", "SPAM,STARRED", 400),
+        aged("answered", "TRASH", 400, "t1"),
+        aged("answer", "SENT", 1, "t1"),
+        email("undated", label_ids="SPAM"),
+    ]
+    plan = cleanup.retention_plan(enriched(spark, emails), as_of_ms=0)
+    found = rows(plan, "msg_id", "expired_label", "age_days")
+    assert found == [("both", "TRASH", 400), ("due", "SPAM", 30)]
+
+
+def test_only_a_name_that_one_organisation_dominates_can_be_borrowed(spark, as_if_huge):
+    # Made up for the test, the impersonators too.
+    senders = {
+        ("Acme News <news@mail.acme.co.test>", ""): 10,
+        ("Acme News <offers@acme.co.test>", ""): 1,
+        ('"ACME news" <win@acne.co.test>', "SPAM"): 30,
+        ("Support <help@a.test>", ""): 12,
+        ("Support <help@b.test>", ""): 4,
+        ("bare@a.test", ""): 20,
+        ("bare@b.test", ""): 1,
+        (None, ""): 1,
+    }
+    copies = [sent for sent, count in senders.items() for _ in range(count)]
+    emails = [email(str(n), sender, label_ids=labels) for n, (sender, labels) in enumerate(copies)]
+    found = rows(domains.borrowed_names(enriched(spark, emails)))
+    assert found == [("win@acne.co.test", "acme news", "acme.co.test", 30, 30)]

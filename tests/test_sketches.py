@@ -14,7 +14,7 @@ def emails(request, spark, awkward):
         return Snapshot(spark, awkward).enriched(*ADDRESS_HEADERS)
     return spark.range(300_000).selectExpr(
         "string(int(log2(id + 1))) AS from_2ld",
-        "if(id % 3 = 0, string(int(1e6 / (pmod(hash(id), 1000000) + 1))), 'rare' || id) AS from_addr",
+        "string(if(id % 3 = 0, 1000000 div (pmod(hash(id), 1000000) + 1), -id)) AS from_addr",
         "'to' || id % 5000 AS to_addr",
         "'' AS cc",
         "'' AS bcc",

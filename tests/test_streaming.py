@@ -92,7 +92,8 @@ def test_a_late_message_joins_two_bursts(spark, run, output):
     run(*job, *map(at, [0, 1, 2, 2 + 2 * half_hour, 3 + 3 * half_hour]))
     assert rows(arrivals.sender_bursts(spark, output.path)) == [("a@a.test", 0, 2, 3)]
     run(*job, at(2 + half_hour))
-    assert rows(arrivals.sender_bursts(spark, output.path)) == [("a@a.test", 0, 2 + 2 * half_hour, 5)]
+    joined = ("a@a.test", 0, 2 + 2 * half_hour, 5)
+    assert rows(arrivals.sender_bursts(spark, output.path)) == [joined]
 
 
 def test_a_new_sender_raises_one_alert(spark, run, output):

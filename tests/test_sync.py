@@ -66,10 +66,12 @@ def test_half_written_messages_are_stored_by_the_next_attempt(spark, table, land
 def test_thread_sync_skips_known_threads_with_their_replies(spark, older, landing):
     store(older, STORED, email("m4", from_addr="reset"))
     land(spark, THREADS, landing, *DOCUMENTS, thread_document(3, None, {}))
-    assert sync.sync_threads(landing, older) == sync.ThreadSync(num_skipped_threads=1, num_written=2)
+    first = sync.sync_threads(landing, older)
+    assert (first.num_skipped_threads, first.num_written) == (1, 2)
     assert rows(older.read(), "msg_id", "from_addr") == [("m1", "kept"), ("m3", ""), ("m4", "")]
     assert rows(sync.quarantine_of(older).read(), "doc_id", "outcome") == [(3, "no_id")]
-    assert sync.sync_threads(landing, older) == sync.ThreadSync(num_skipped_threads=2, num_written=0)
+    second = sync.sync_threads(landing, older)
+    assert (second.num_skipped_threads, second.num_written) == (2, 0)
 
 
 def test_one_message_must_meet_both_the_label_and_the_condition(spark, older, landing):
@@ -108,15 +110,18 @@ def test_enrichment_rewrites_only_what_was_appended_since(spark, table):
 def test_replaced_rows_are_enriched_again(spark, table):
     store(table, STORED, email("m2", "b@b.example"))
     maintenance.enrich_table(table)
-    maintenance.upsert_emails(table, frame(spark, FETCHES.schema, [fetch(1, "m1", From="n@n.test")]))
+    refetched = frame(spark, FETCHES.schema, [fetch(1, "m1", From="n@n.test")])
+    maintenance.upsert_emails(table, refetched)
     assert rows(table.read(), "msg_thread_id", "from_addr") == [(None, ""), (None, "b@b.example")]
-    maintenance.apply_history(table, frame(spark, HISTORY.schema, [change(1, "m2", "messageDeleted")]))
+    deletion = frame(spark, HISTORY.schema, [change(1, "m2", "messageDeleted")])
+    maintenance.apply_history(table, deletion)
     maintenance.enrich_table(table)
     assert rows(table.read(), "from_addr") == [("n@n.test",)]
 
 
 def test_history_applies_only_what_is_newer_and_only_once(spark, table):
-    store(table, email("m1", label_ids="Z,B,B", history_id=5), email("m2"), email("m3", label_ids="Z,A"))
+    synced = email("m1", label_ids="Z,B,B", history_id=5)
+    store(table, synced, email("m2"), email("m3", label_ids="Z,A"))
     log = [
         change(5, "m1", "messageDeleted"),
         change(7, "m1", "labelRemoved", "B"),
