@@ -47,7 +47,8 @@ def sliced_join(
 
     `slices` is evaluated on both sides and must give the same number for the same key.
     """
-    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), slices).cast("int"))
+    # A salt that might be null would get a filter, in which Spark computes the key all over again.
+    dealt = rows.withColumn(_SALT, F.zeroifnull(F.pmod(F.xxhash64(spread_by), slices).cast("int")))
     repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices.cast("int") - 1)))
     # Spark foresees neither the repeats nor the output, so it must not broadcast or coalesce here.
     spread = dealt.repartition(shuffle_partitions(rows.sparkSession), on, _SALT)

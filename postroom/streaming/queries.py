@@ -10,20 +10,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postroom.reports.core import SENDER_COLUMNS
 from postroom.scale.scratch import scratch_path
+from postroom.scale.sizes import MIN_SCAN_BYTES, estimated_bytes
+from postroom.scale.skew import shuffle_partitions
 from postroom.snapshot import Snapshot
 from postroom.sources.landing import BATCHES, FETCHES, HISTORY, LISTINGS, Feed
 from postroom.sources.table import StoredTable
 from postroom.streaming import arrivals, health, tables
+from postroom.streaming.runner import state_partitions
 
 
 def _replay(
     snapshot: Snapshot, feeds: list[Feed], job: Callable[..., StreamingQuery], *arguments: object
 ) -> None:
     """Run `job(*streams, *arguments, checkpoint)` until it has seen all of the feeds."""
-    checkpoint = scratch_path(snapshot.spark)
+    spark, checkpoint = snapshot.spark, scratch_path(snapshot.spark)
+    # A replay knows all its input, so its state need not be laid out for growth.
+    needed = sum(estimated_bytes(snapshot.feed(feed)) for feed in feeds) // MIN_SCAN_BYTES
+    partitions = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, needed))
     for folders in zip(*map(snapshot.land_in_halves, feeds)):
-        streams = [feed.stream(snapshot.spark, landing) for feed, landing in zip(feeds, folders)]
-        job(*streams, *arguments, checkpoint).awaitTermination()
+        streams = [feed.stream(spark, landing) for feed, landing in zip(feeds, folders)]
+        with state_partitions(spark, partitions):
+            query = job(*streams, *arguments, checkpoint)
+        query.awaitTermination()
 
 
 def sync_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Starting streaming queries from a checkpoint."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postroom.scale.scratch import cached
@@ -10,6 +11,20 @@ from postroom.scale.skew import shuffle_partitions
 from postroom.sources.table import MAX_REPORT_COMMITS, StoredTable
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams first started in this block so many partitions of state.
+
+    Every micro-batch writes files for every partition, and a checkpoint keeps the number for good.
+    """
+    before = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", count)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def _paced(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> DataStreamWriter:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger)
