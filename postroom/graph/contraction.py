@@ -120,10 +120,10 @@ def communities(edges: DataFrame, max_passes: int = 20) -> DataFrame:
     Nodes are merged greedily for modularity, all at once in each pass. Edges within a community
     stay as loops, which keeps its strength. The same edges always give the same communities.
     """
-    edges, total_weight = materialize_measured(edges.select("a", "b", "weight"), F.sum("weight"))
+    edges, (total_weight,) = materialize_measured(edges.select("a", "b", "weight"), F.sum("weight"))
     passes: list[DataFrame] = []
     while True:
-        leaders, gain = materialize_measured(_best_partners(edges, total_weight), F.sum("gain"))
+        leaders, (gain,) = materialize_measured(_best_partners(edges, total_weight), F.sum("gain"))
         passes.append(leaders)
         if gain < MIN_MODULARITY_GAIN or len(passes) == max_passes:
             return _groups(passes)

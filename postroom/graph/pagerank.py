@@ -1,70 +1,82 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by power iteration.
+
+Dead ends, the nodes without outgoing edges, share their score among all nodes. Summing it up would
+cost an extra query per step, so one more node, the pool, stands for all of them: it receives a copy
+of whatever they receive and has an edge to every node. A step is then one join and one sum.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postroom.scale.joins import spread_join
-from postroom.scale.scratch import cached, materialize_counted, materialize_measured
+from postroom.scale.scratch import cached, materialize, materialize_counted, materialize_measured
 from postroom.scale.skew import min_hot_rows, shuffle_partitions
 
 DAMPING = 0.85
+# Scores are written down after so many steps, which bounds the plan and the work lost to a failure.
+STEPS_PER_WRITE = 5
+
+_POOL = -1
 
 
-def _numbered_nodes(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Each node's number, outgoing weight, and the slices that its outgoing edges need."""
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each node's `id`, its outgoing weight, and the slices that its outgoing edges need."""
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
     nodes = ends.groupBy("node").agg(
         F.expr("sum(weight) AS outflow"),
         F.expr(f"int(ceil(count(weight) / {min_hot_rows(edges.sparkSession)})) AS slices"),
     )
-    return materialize_counted(nodes.withColumn("id", F.monotonically_increasing_id()))
+    return nodes.withColumn("id", F.monotonically_increasing_id())
 
 
-def _transitions(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The edges between node numbers, each with its share of its source's outgoing weight."""
+def _numbered_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between ids, with their share of the source's weight and copies for the pool."""
     sources = nodes.withColumnRenamed("node", "source")
-    targets = nodes.selectExpr("node AS target", "id AS target_id")
+    targets = nodes.selectExpr("node AS target", "id AS target_id", "slices AS target_slices")
     sourced = spread_join(edges, sources, "source", spread_by="target")
     return spread_join(sourced, targets, "target", spread_by="id", keys_from=edges).selectExpr(
-        "id", "pmod(hash(target_id), slices) AS slice", "target_id", "weight / outflow AS share"
+        "id",
+        "pmod(hash(target), slices) AS slice",
+        f"explode(if(target_slices = 0, array(target_id, {_POOL}), array(target_id))) AS target_id",
+        "target_slices",
+        "weight / outflow AS share",
     )
 
 
+def _placed(transitions: DataFrame, num_edges: int) -> DataFrame:
+    """The edges partitioned and sorted for the join, those of a prolific source in slices."""
+    spark = transitions.sparkSession
+    partitions = min(shuffle_partitions(spark), num_edges // min_hot_rows(spark) + 1)
+    key = ["id", "slice"]
+    return materialize(transitions).repartition(partitions, *key).sortWithinPartitions(*key)
+
+
 def pagerank(edges: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
     """Each `node`'s `score` after so many steps over edges (`source`, `target`, `weight`).
 
-    Nodes without outgoing edges share their score among all. The edges are shuffled once, with
-    those of a prolific source in several slices, and stay put; only numbered scores move in each
-    step. Each step's scores are written down, which keeps the lineage short.
+    The edges are shuffled once and stay put; only numbered scores move in each step.
     """
     spark = edges.sparkSession
     edges, num_edges = materialize_counted(edges)
-    partitions = min(shuffle_partitions(spark), num_edges // min_hot_rows(spark) + 1)
-    nodes, count = _numbered_nodes(edges)
-    even = 1 / max(count, 1)
-    dangling = F.expr("sum(if(slices = 0, score, 0D))")
-    inflow = F.expr("max(slices) AS slices"), F.expr("sum(flow) AS inflow")
-    no_inflow = nodes.selectExpr("id", "slices", "0D AS flow")
-    scores, unplaced = materialize_measured(
-        nodes.selectExpr("id", "slices", f"{even}D AS score"), dangling
+    nodes, (count, dead_ends) = materialize_measured(
+        _numbered_nodes(edges), F.count("*"), F.expr("count_if(slices = 0)")
     )
-    placed = (
-        _transitions(edges, nodes)
-        .repartition(partitions, "id", "slice")
-        .sortWithinPartitions("id", "slice")
-    )
-    with cached(placed) as transitions:
-        for _ in range(iterations):
-            flows = (
+    pool_slices = count // min_hot_rows(spark) + 1
+    even = f"if(id = {_POOL}, {dead_ends}, 1) / {max(count, 1)}"
+    everyone = nodes.select("id", "slices").union(spark.sql(f"SELECT {_POOL}, {pool_slices}"))
+    from_pool = everyone.selectExpr(str(_POOL), f"pmod(hash(id), {pool_slices})", "*", even)
+    scores = everyone.withColumn("score", F.expr(even))
+    next_score = f"{1 - damping}D * {even} + {damping}D * inflow AS score"
+    with cached(_placed(_numbered_edges(edges, nodes).union(from_pool), num_edges)) as transitions:
+        for step in range(1, iterations + 1):
+            scores = (
                 scores.where("slices > 0")
                 .selectExpr("id", "score", "explode(sequence(0, slices - 1)) AS slice")
                 .join(transitions, ["id", "slice"])
-                .selectExpr("target_id AS id", "0 AS slices", "score * share AS flow")
-            )
-            base = (1 - damping + damping * unplaced) * even
-            summed = flows.union(no_inflow).groupBy("id").agg(*inflow)
-            scores, unplaced = materialize_measured(
-                summed.selectExpr("id", "slices", f"{base}D + {damping}D * inflow AS score"),
-                dangling,
+                .groupBy(F.expr("target_id AS id"))
+                .agg(F.expr("max(target_slices) AS slices"), F.expr("sum(score * share) AS inflow"))
+                .selectExpr("id", "slices", next_score)
             )
+            if step % STEPS_PER_WRITE == 0 or step == iterations:
+                scores = materialize(scores)
     return nodes.select("id", "node").join(scores, "id").select("node", "score")

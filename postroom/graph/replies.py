@@ -39,7 +39,7 @@ def reply_trees(fetches: DataFrame) -> DataFrame:
         "if(parent_msg_id IS NULL, 0L, 1L) AS depth",
         "parent_msg_id IS NULL AS rooted",
     )
-    current, progress = materialize_measured(start, count_rooted)
+    current, (progress,) = materialize_measured(start, count_rooted)
     finished: list[DataFrame] = []
     while progress:
         ancestors = reduce(DataFrame.union, finished, current).selectExpr(
@@ -47,7 +47,7 @@ def reply_trees(fetches: DataFrame) -> DataFrame:
         )
         finished.append(current.where("rooted"))
         jumped = spread_join(current.where("NOT rooted"), ancestors, "ancestor", spread_by="msg_id")
-        current, progress = materialize_measured(
+        current, (progress,) = materialize_measured(
             jumped.selectExpr(
                 "msg_id",
                 "parent_msg_id",

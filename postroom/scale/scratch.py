@@ -52,17 +52,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    """`materialize`, also giving an aggregate taken during the write (0 in place of null)."""
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """`materialize`, also giving aggregates taken during the write (0 in place of null)."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"] or 0
+    named = (measure.alias(f"measure{number}") for number, measure in enumerate(measures))
+    stored = materialize(rows.observe(observation, *named))
+    return stored, [value or 0 for value in observation.get.values()]
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, also giving the number of rows."""
-    stored, count = materialize_measured(rows, F.count("*"))
-    return stored, int(count)
+    stored, (count,) = materialize_measured(rows, F.count("*"))
+    return stored, count
 
 
 @contextmanager
