@@ -41,6 +41,7 @@ def new_messages(
 ) -> DataFrame:
     """The listed messages that are not stored, in batches within the page that first names them."""
     first_listed = first_per_key(_listed_messages(pages), ["msg_id"], ["page_id", "pos"])
+    # With its copies gone, a page holds no more ids than fit in one response.
     place = F.row_number().over(Window.partitionBy("page_id").orderBy("pos"))
     return first_listed.join(emails, "msg_id", "left_anti").select(
         "msg_id", "run_id", "page_id", ((place - 1) / batch_size).cast("int").alias("batch_no")

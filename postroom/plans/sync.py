@@ -50,7 +50,7 @@ def quarantine(unnested: DataFrame, rejects: StoredTable) -> None:
     if rejects.latest():
         rejects.compact(beyond=MAX_REPORT_COMMITS)
         response_number = rows.columns[0]
-        rows = not_stored(rows, rejects.read(), [response_number, "pos"])
+        rows = not_stored(rows, rejects.read(), [response_number, "pos", "doc"])
     rejects.append(rows)
 
 

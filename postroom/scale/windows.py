@@ -9,25 +9,30 @@ from postroom.functions.text import ColumnOrName
 from postroom.scale.scratch import materialize
 from postroom.scale.skew import find_hot_keys
 
+_PLACE = "_place"
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
 
 def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], count: int
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[ColumnOrName],
+    count: int,
+    place: str = "place",
 ) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in the column `place`.
 
     Spark applies the limit before the shuffle as well (for counts up to 1,000), so a key sends
     at most `count` rows from each input partition.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= count)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key."""
-    return top_per_key(rows, key, order, 1).drop("place")
+    return top_per_key(rows, key, order, 1, _PLACE).drop(_PLACE)
 
 
 def running(

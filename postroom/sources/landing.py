@@ -7,9 +7,10 @@ still has a number under which to quarantine it. Records that are typed already
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from postroom import schemas
 from postroom.scale.windows import running
@@ -65,12 +66,20 @@ class Feed:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Everything that has landed in a folder."""
-        return spark.read.load(folder, self.file_format, self.schema)
+        return self._load(spark.read, folder)
 
     def stream(self, spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
         """A folder's files as they land, oldest first, up to `max_files` per micro-batch."""
         pacing = {} if max_files is None else {"maxFilesPerTrigger": max_files}
-        return spark.readStream.load(folder, self.file_format, self.schema, **pacing)
+        return self._load(spark.readStream.options(**pacing), folder)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+        if self.file_format != "json":
+            return reader.load(folder, self.file_format, self.schema)
+        # A line whose very envelope is damaged goes on as an unreadable response.
+        schema = StructType([*self.schema, StructField("line", schemas.TEXT)])
+        rows = reader.json(folder, schema, columnNameOfCorruptRecord="line")
+        return rows.withColumn("doc", F.coalesce("doc", "line")).drop("line")
 
 
 LISTINGS = Feed("listing_pages", schemas.LISTING_PAGES, "json")

@@ -72,14 +72,15 @@ class StoredTable:
 
     def latest(self) -> Commit | None:
         """The newest finished commit; None if the table does not exist."""
-        return next(filter(self._is_finished, reversed(self._attempts())), None)
+        return self._newest_finished(self._attempts())
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
-        newest = self.latest()
+        attempts = self._attempts()
+        newest = self._newest_finished(attempts)
         if newest is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        by_version = {commit.version: commit for commit in self._attempts()}
+        by_version = {commit.version: commit for commit in attempts}
         chain = [newest]
         while parent := chain[-1].parent:
             if parent not in by_version:
@@ -90,8 +91,8 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """Folders that the table no longer needs, oldest first, for a retention policy."""
         live = self.live_commits()
-        dead = (commit for commit in self._attempts() if commit < live[-1] and commit not in live)
-        return [f"{self.path}/{commit.folder}" for commit in dead]
+        dead = sorted(set(self._attempts()).difference(live))
+        return [f"{self.path}/{commit.folder}" for commit in dead if commit < live[-1]]
 
     def read(self) -> DataFrame:
         """The table as it is now. The result is unaffected by later writes."""
@@ -180,6 +181,9 @@ class StoredTable:
     def _is_finished(self, commit: Commit) -> bool:
         return self._location.holds(f"{commit.folder}/{_MANIFEST}")
 
+    def _newest_finished(self, attempts: list[Commit]) -> Commit | None:
+        return next(filter(self._is_finished, reversed(attempts)), None)
+
     def _manifest(self, commit: Commit) -> dict:
         return json.loads(self._location.read_text(f"{commit.folder}/{_MANIFEST}"))
 

@@ -17,7 +17,9 @@ from tests.samples import write_snapshot
 # Results must not depend on the zone, so tests run in one with a half-hour offset and summer time.
 SETTINGS = {
     "spark.master": "local[4]",
-    "spark.driver.memory": "4g",
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.ui.showConsoleProgress": "false",

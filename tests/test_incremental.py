@@ -6,11 +6,12 @@ from postroom.functions.times import DAY_MS
 from postroom.plans import incremental
 from postroom.plans.incremental import refresh_domain_stats, restate_daily_counts
 from postroom.plans.maintenance import apply_history, enrich_table
+from postroom.plans.sync import sync_messages
 from postroom.reports import core
-from postroom.sources.landing import HISTORY
+from postroom.sources.landing import BATCHES, HISTORY
 from postroom.sources.table import StoredTable
 from tests.failures import crash_at_commit
-from tests.samples import change, email, frame, rows
+from tests.samples import batch, change, email, frame, land, message, rows
 
 
 @pytest.fixture
@@ -53,6 +54,17 @@ def test_a_crash_neither_loses_nor_doubles_mail(table, report, after):
     assert_daily_report_is_current(table, report)
 
 
+def test_batches_that_land_again_count_once(spark, table, report, landing, tmp_path):
+    state = str(tmp_path / "state")
+    add(table, email("m1", "ann@a.example"))
+    refresh_domain_stats(table, state, report)
+    for num_added in (1, 0):
+        land(spark, BATCHES, landing, batch(1, message("m1"), message("m2")))
+        sync_messages(landing, table)
+        refreshed = refresh_domain_stats(table, state, report)
+        assert rows(refreshed, "num_emails", "num_senders", "num_added") == [(2, 1, num_added)]
+
+
 def test_deletions_rebuild_the_report(spark, table, report):
     add(table, email("m1", date_ts=0), email("m2", date_ts=DAY_MS))
     restate_daily_counts(table, report)

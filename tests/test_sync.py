@@ -1,5 +1,6 @@
 """Ingest and enrichment jobs: what they store, reject and report, and how they restart."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -55,6 +56,17 @@ def test_message_sync_adds_first_copies_once_and_quarantines_once(spark, table,
         ]
 
 
+def test_a_landed_file_that_is_cut_off_loses_only_its_last_line(spark, table, landing):
+    Path(landing).mkdir()
+    # Made up for the test: each file ends in the middle of an envelope.
+    stumps = ['{"batch_id": 8, "do', '{"batch_id": 9, "doc": "{']
+    for number, stump in enumerate(stumps):
+        whole = json.dumps(batch(number, message(f"m{number}"), landed_at="2024-07-02T09:30:00Z"))
+        Path(landing, f"{number}.json").write_text(f"{whole}\n{stump}")
+        assert sync.sync_messages(landing, table).num_new == 1
+    assert rows(sync.quarantine_of(table).read(), "doc") == [(stump,) for stump in stumps]
+
+
 def test_half_written_messages_are_stored_by_the_next_attempt(spark, table, landing):
     land(spark, BATCHES, landing, batch(1, *INCOMING))
     with crash_at_commit(table.path, "append"):
