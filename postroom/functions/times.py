@@ -11,6 +11,7 @@ MINUTE_MS = 60_000
 DAY_MS = 86_400_000
 RECENT_DAYS = 180
 
+_LAST_MS = 2**63 // 1000
 # Month names as they stand in a Date header.
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 _DATE_HEADER = (
@@ -26,6 +27,11 @@ def whole_units(value: ColumnOrName, unit: int) -> Column:
     return F.call_function("div", value, F.lit(unit))
 
 
+def is_dated(epoch_ms: ColumnOrName = "date_ts") -> Column:
+    """Whether a time is known and within Spark's calendar of 292,000 years either way."""
+    return as_column(epoch_ms).between(-_LAST_MS, _LAST_MS)
+
+
 def utc_timestamp(epoch_ms: ColumnOrName) -> Column:
     """The zone-less UTC time, cut to whole seconds toward zero; null beyond Spark's range."""
     elapsed = F.try_multiply(F.expr("INTERVAL 1 SECOND"), whole_units(epoch_ms, 1000))
@@ -67,7 +73,7 @@ def days_span(latest_ms: ColumnOrName, earliest_ms: ColumnOrName) -> Column:
 def recent_cutoff(as_of_ms: Column | int | None = None, days: int = RECENT_DAYS) -> Column:
     """The time from which mail counts as recent: `days` before `as_of_ms`, by default now."""
     as_of = F.lit(time.time_ns() // 1_000_000 if as_of_ms is None else as_of_ms)
-    return whole_units(as_of, 1000) * 1000 - days * DAY_MS
+    return F.try_subtract(whole_units(as_of, 1000) * 1000, F.lit(days * DAY_MS))
 
 
 def header_time(value: ColumnOrName) -> Column:

@@ -1,8 +1,8 @@
 """Weighted PageRank by power iteration.
 
 Dead ends, the nodes without outgoing edges, share their score among all nodes. Summing it up would
-cost an extra query per step, so one more node, the pool, stands for all of them: it receives a copy
-of whatever they receive and has an edge to every node. A step is then one join and one sum.
+cost an extra query per step, so one more node, the pool, stands for all of them: it receives a
+copy of whatever they receive and has an edge to every node. A step is then one join and one sum.
 """
 
 from pyspark.sql import DataFrame

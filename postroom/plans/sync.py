@@ -10,8 +10,9 @@ from pyspark.sql.types import StructField, StructType
 from postroom.operators.enrich import enrich_addresses
 from postroom.operators.messages import flatten_messages
 from postroom.operators.threads import filter_threads, known_threads
-from postroom.scale.joins import not_stored, spread_join
+from postroom.scale.joins import lacking_keys, not_stored, spread_join
 from postroom.scale.scratch import cached
+from postroom.scale.sizes import fits_broadcast
 from postroom.scale.windows import first_per_key
 from postroom.schemas import LONG
 from postroom.sources.landing import BATCHES, THREADS
@@ -50,7 +51,7 @@ def quarantine(unnested: DataFrame, rejects: StoredTable) -> None:
     if rejects.latest():
         rejects.compact(beyond=MAX_REPORT_COMMITS)
         response_number = rows.columns[0]
-        rows = not_stored(rows, rejects.read(), [response_number, "pos", "doc"])
+        rows = lacking_keys(rows, rejects.read(), [response_number, "pos", "doc"])
     rejects.append(rows)
 
 
@@ -95,6 +96,16 @@ def sync_messages(landing: str, table: StoredTable) -> MessageSync:
     return result
 
 
+def _last_unskipped_copies(messages: DataFrame, known: DataFrame) -> DataFrame:
+    origin, last_first = ["doc_thread_id", "doc_id", "pos"], [F.desc("doc_id"), F.desc("pos")]
+    copies = flatten_messages(messages, version=1, carry=origin)
+    if not fits_broadcast(known):
+        # The join will shuffle, and no slicing could part the copies of one message.
+        copies = first_per_key(copies, ["doc_thread_id", "msg_id"], last_first)
+    unskipped = spread_join(copies, known, "doc_thread_id", "left_anti", spread_by="msg_id")
+    return first_per_key(unskipped, ["msg_id"], last_first).drop(*origin)
+
+
 def sync_threads(
     landing: str, table: StoredTable, label: str | None = None, condition: Column | None = None
 ) -> ThreadSync:
@@ -113,10 +124,7 @@ def sync_threads(
         stored = known_threads(table.read()).toDF("doc_thread_id")
         with cached(stored.join(offered, "doc_thread_id", "left_semi")) as known:
             num_skipped = known.count()
-            copies = flatten_messages(messages, 1, carry=["doc_thread_id", "doc_id", "pos"])
-            unskipped = spread_join(copies, known, "doc_thread_id", "left_anti", spread_by="msg_id")
-            last = first_per_key(unskipped, table.key, [F.desc("doc_id"), F.desc("pos")])
-            commit = table.merge(last.drop("doc_thread_id", "doc_id", "pos"))
+            commit = table.merge(_last_unskipped_copies(messages, known))
     result = ThreadSync(num_skipped, table.read_commits([commit]).count())
     log.info("%s: %s", table.path, result)
     return result

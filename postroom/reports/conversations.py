@@ -55,7 +55,7 @@ def reply_latency(emails: DataFrame) -> DataFrame:
         include_current=False,
     )
     replies = in_sequence.where("previous.from_addr != from_addr").selectExpr(
-        "from_addr", "date_ts - previous.date_ts AS latency"
+        "from_addr", "try_subtract(date_ts, previous.date_ts) AS latency"
     )
     percents = {"median_ms": 50, "p90_ms": 90, "max_ms": 100}
     latencies = exact_percentiles(replies, "from_addr", "latency", percents)
@@ -72,7 +72,7 @@ def awaiting_reply(emails: DataFrame, as_of_ms: int, days: int = 7) -> DataFrame
         .withColumn("raw_subject", F.expr("if(overdue, raw_subject, NULL)"))
     )
     last = first_per_key(messages, ["msg_thread_id"], [F.desc("date_ts"), "msg_id"])
-    waited = whole_units(as_of_ms - F.col("date_ts"), DAY_MS)
+    waited = whole_units(F.try_subtract(F.lit(as_of_ms), "date_ts"), DAY_MS)
     return last.where("overdue").select(
         "msg_thread_id", "msg_id", "raw_subject", waited.alias("days_waiting")
     )

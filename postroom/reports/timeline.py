@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postroom.functions.labels import has_label, is_received
-from postroom.functions.times import RECENT_DAYS, month_text, utc_day, utc_month, utc_timestamp
+from postroom.functions.times import (
+    RECENT_DAYS,
+    is_dated,
+    month_text,
+    utc_day,
+    utc_month,
+    utc_timestamp,
+)
 from postroom.scale.filters import late_filter
 from postroom.scale.scratch import materialize
 from postroom.scale.windows import running
@@ -18,12 +25,12 @@ _DAY_AS_TEXT = "CAST(date_from_unix_date(day) AS STRING) AS date"
 
 def _dated(emails: DataFrame) -> DataFrame:
     """The dated messages with their `day`, counted from 1970-01-01."""
-    return emails.where("date_ts IS NOT NULL").withColumn("day", F.unix_date(utc_day("date_ts")))
+    return emails.where(is_dated()).withColumn("day", F.unix_date(utc_day("date_ts")))
 
 
 def _monthly(emails: DataFrame) -> DataFrame:
     """The dated messages with the first day of their `month`."""
-    return emails.where("date_ts IS NOT NULL").withColumn("month", utc_month("date_ts"))
+    return emails.where(is_dated()).withColumn("month", utc_month("date_ts"))
 
 
 def daily_volume_trend(emails: DataFrame) -> DataFrame:

@@ -80,9 +80,10 @@ def lacking_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
 
 
 def not_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows, one per key, that a far larger table lacks.
+    """The incoming rows, one per non-null key, that a far larger table lacks.
 
     A plain anti join would shuffle every stored key. Narrowing the table to the incoming keys
     first lets Spark broadcast those when they are few, and only scan the table.
     """
-    return lacking_keys(incoming, having_keys(stored, incoming, key), key)
+    known = stored.select(*key).join(incoming.select(*key), list(key), "left_semi")
+    return incoming.join(known, list(key), "left_anti")

@@ -24,5 +24,6 @@ def use_idle_cores(rows: DataFrame) -> DataFrame:
     Any larger table is returned as it is, without a shuffle.
     """
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // MIN_WORK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * max(1, size / MIN_SCAN_BYTES) else rows
+    scan_tasks = max(1, size // MIN_SCAN_BYTES)
+    useful_tasks = min(cores, size // MIN_WORK_BYTES)
+    return rows.repartition(useful_tasks) if useful_tasks > 2 * scan_tasks else rows

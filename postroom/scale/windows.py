@@ -84,12 +84,13 @@ def running(
 def exact_percentiles(
     rows: DataFrame, key: str, value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per key, its row `count` and the named percentiles of a non-null value.
+    """Per key, the `count` of its non-null values and their named percentiles.
 
     Percentile p is the value at position ceil(p * count / 100) in ascending order. It is read
     from a running count over the key's histogram, so no task holds a key's values in memory.
     """
-    histogram = materialize(rows.groupingSets([[key, value], [key]], key, value).count())
+    known = rows.where(F.isnotnull(value))
+    histogram = materialize(known.groupingSets([[key, value], [key]], key, value).count())
     # A key's subtotal has a null value and sorts first, which hands the total to every bar.
     is_subtotal = F.isnull(value)
     counts = {

@@ -101,11 +101,11 @@ def sender_bursts(spark: SparkSession, activity_path: str, min_emails: int = 3)
     The window holds a sender's half hours, not their messages, so a flood cannot overload it.
     """
     slots = Window.partitionBy("from_addr").orderBy("slot")
-    previous = F.lag("last_date_ts").over(slots)
+    deadline = F.try_add(F.lag("last_date_ts").over(slots), F.lit(BURST_GAP_MS))
     return (
         StoredTable(spark, activity_path)
         .read()
-        .withColumn("starts_burst", F.col("first_date_ts") - BURST_GAP_MS > previous)
+        .withColumn("starts_burst", F.col("first_date_ts") > deadline)
         .withColumn("burst", F.count_if("starts_burst").over(slots))
         .groupBy("from_addr", "burst")
         .agg(*_BY_SENDER_AND_SLOT.aggregates())

@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postroom.operators.history import changed_rows, last_changes
 from postroom.plans.sync import append_new_messages
-from postroom.scale.joins import having_keys
 from postroom.schemas import LONG, TEXT, record
 from postroom.sources.responses import batch_parts
 from postroom.sources.table import MAX_MESSAGE_COMMITS, StoredTable
@@ -44,8 +43,8 @@ def stream_apply_history(
         at_start.replace(reflected.toDF(*schema.names))
 
     def merge(changes: DataFrame, _: int) -> None:
-        emails = having_keys(table.read(), changes, table.key)
-        starts = having_keys(at_start.read(), changes, table.key)
+        emails = table.read().join(changes, "msg_id", "left_semi")
+        starts = at_start.read().join(changes, "msg_id", "left_semi")
         rows = changed_rows(emails.join(starts, "msg_id", "left"), changes, "start_history_id")
         table.merge(rows.drop("start_history_id"))
         table.compact(beyond=MAX_MESSAGE_COMMITS)

@@ -30,10 +30,7 @@ def test_loosely_linked_teams_are_the_communities(spark):
     assert rows(communities(edges)) == [(node, team[0], 6) for team in teams for node in team]
 
 
-def test_communities_are_modular_and_repeatable(spark, archive, request):
-    found = queries.contact_communities(spark, archive)
-    db = database(archive, found)
-    assert modularity(db) > 0.75
+def assert_well_formed_communities(db):
     faults = f"""
         SELECT count(*) FROM (
             SELECT 1 FROM result FULL JOIN ({sql_text("contact_components")}) USING (address)
@@ -43,6 +40,17 @@ def test_communities_are_modular_and_repeatable(spark, archive, request):
         )
     """
     assert one_row(db, faults) == (0,)
+
+
+def test_communities_of_awkward_mail_cover_every_contact(spark, awkward):
+    assert_well_formed_communities(database(awkward, queries.contact_communities(spark, awkward)))
+
+
+def test_communities_are_modular_and_repeatable(spark, archive, request):
+    found = queries.contact_communities(spark, archive)
+    db = database(archive, found)
+    assert modularity(db) > 0.75
+    assert_well_formed_communities(db)
     request.getfixturevalue("as_if_huge")
     assert rows(queries.contact_communities(spark, archive)) == rows(found)
 
@@ -110,6 +118,9 @@ def test_identities_need_more_than_a_name(spark):
         ("Acme Billing <billing@acme.co.test>", None),
         ("Acme News <news@acne.co.test>", None),
         ("Acme News <news@acme-deals.co.test>", None),
+        ("Ann Lee <ann.lee@broken.example", ""),
+        ("Acme <pal@home.example>, news@acne.co.test", "Team:;"),
+        (None, None),
     ]
     emails = [email(str(number), *parties) for number, parties in enumerate(mail)]
     emails.append(email("forged", "Acme <prize@acme.co.test>", label_ids="SPAM"))

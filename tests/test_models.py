@@ -31,6 +31,19 @@ def test_scores_rank_labelled_mail_first(spark, archive, query, label, least):
     )
 
 
+def test_a_senders_record_and_the_subject_both_count(spark, tmp_path):
+    past = [("boss@h", "plan", "IMPORTANT"), ("shop@h", "sale", ""), (None, None, "")] * 5
+    later = [("boss@h", "plan"), ("new@h", "plan"), ("new@h", None), ("shop@h", "sale")]
+    emails = [
+        email(f"past{n}", sender, raw_subject=subject, label_ids=labels, date_ts=0)
+        for n, (sender, subject, labels) in enumerate(past)
+    ]
+    emails += [email(str(n), sender, raw_subject=text) for n, (sender, text) in enumerate(later)]
+    path = str(tmp_path / "model")
+    scored = classifiers.learn_and_score(enriched(spark, emails), "IMPORTANT", 1, path)
+    assert [msg_id for _, msg_id in rows(scored, "score", "msg_id")] == ["3", "2", "1", "0"]
+
+
 def test_a_saved_model_scores_any_mail_without_looking_at_its_labels(spark, awkward, tmp_path):
     emails, path = Snapshot(spark, awkward).enriched(*FEATURE_HEADERS), str(tmp_path / "model")
     classifiers.train_label_model(emails, "SPAM", path)
@@ -100,6 +113,7 @@ def test_forecasts_are_as_good_as_weekday_means(spark, archive):
 def test_a_weekly_rhythm_is_learned_from_the_past_alone(spark):
     past = [email(f"m{n}", "a@a.test", date_ts=-(n // 4 + 1) * 7 * DAY_MS) for n in range(400)]
     future = [email(f"f{n}", "a@a.test", date_ts=DAY_MS) for n in range(99)]
+    future += [email("undated", "a@a.test"), email("unsigned", date_ts=-DAY_MS)]
     week = forecast.domain_volume_forecast(enriched(spark, past + future), date(1970, 1, 1), days=7)
     found = rows(week.select("date", "actual", F.round("forecast")))
     assert found[:3] == [("1970-01-01", 0, 4), ("1970-01-02", 99, 0), ("1970-01-03", 0, 0)]
