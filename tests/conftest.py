@@ -7,32 +7,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from postroom.scale.skew import MIN_HOT_ROWS_SETTING
 from postroom.session import build_session
 from postroom.sources.datasets import message_table
 from postroom.sources.table import StoredTable
 from tests.awkward import awkward_tables
-from tests.samples import write_snapshot
+from tests.samples import AS_IF_HUGE, write_snapshot
 
 # Results must not depend on the zone, so tests run in one with a half-hour offset and summer time.
 SETTINGS = {
     "spark.master": "local[4]",
     "spark.driver.memory": "2g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Under these, a few rows take the paths meant for a great many: nothing is broadcast, common keys
-# count as hot, and shuffles keep their partitions.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    MIN_HOT_ROWS_SETTING: "2",
-}
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

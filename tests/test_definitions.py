@@ -1,39 +1,56 @@
 """Every query that SQL can state returns what its SQL definition returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from postroom.catalog import named_queries, sql_definitions
-from tests.samples import assert_same_rows, database, ordered_rows
+from tests.samples import AS_IF_HUGE, assert_same_rows, database, ordered_rows
 
 QUERIES = named_queries()
 DEFINITIONS = sql_definitions()
 
 
-def check_definition(spark, name: str, snapshot: str) -> int:
-    """Compare columns, rows and, if the definition sorts, their order; return the row count."""
-    result = QUERIES[name](spark, snapshot)
-    db = database(snapshot)
-    expected = db.sql(DEFINITIONS[name])
-    assert result.columns == expected.columns
-    actual = ordered_rows(result)
-    is_sorted = DEFINITIONS[name].splitlines()[-1].startswith("ORDER BY")
-    assert_same_rows(actual, expected.fetchall(), ordered=is_sorted)
-    return len(actual)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The coming columns and rows of each selected test's query.
 
+    Small queries spend their time being planned, so several run side by side. Those on the
+    awkward snapshot take the paths meant for huge data.
+    """
+    as_if_huge = spark.newSession()
+    for setting, value in AS_IF_HUGE.items():
+        as_if_huge.conf.set(setting, value)
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_realistic_mail(spark, archive, name):
-    assert check_definition(spark, name, archive) > 0
+    def run(name, session, folder):
+        result = QUERIES[name](session, folder)
+        return result.columns, ordered_rows(result)
 
+    pool, futures = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            name, snapshot = test.callspec.params["name"], test.callspec.params["snapshot"]
+            session = as_if_huge if snapshot == "awkward" else spark
+            folder = request.getfixturevalue(snapshot)
+            futures[name, snapshot] = pool.submit(run, name, session, folder)
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("snapshot", ["archive", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_awkward_mail_on_the_paths_for_huge_data(spark, awkward, as_if_huge, name):
-    assert check_definition(spark, name, awkward) > 0
+def test_a_query_equals_its_definition(request, results, name, snapshot):
+    db = database(request.getfixturevalue(snapshot))
+    expected = db.sql(DEFINITIONS[name])
+    is_sorted = DEFINITIONS[name].splitlines()[-1].startswith("ORDER BY")
+    columns, found = results[name, snapshot].result()
+    assert columns == expected.columns
+    assert_same_rows(found, expected.fetchall(), ordered=is_sorted)
+    assert found or snapshot == "empty"
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_mail(spark, empty, name):
-    if name in DEFINITIONS:
-        check_definition(spark, name, empty)
-    else:
-        assert QUERIES[name](spark, empty).collect() == []
+@pytest.mark.parametrize("snapshot", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
+def test_the_other_queries_give_nothing_for_no_mail(results, name, snapshot):
+    _, found = results[name, snapshot].result()
+    assert found == []
