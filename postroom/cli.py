@@ -2,10 +2,9 @@
 
 import argparse
 import logging
-import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postroom.catalog import named_queries
@@ -15,18 +14,23 @@ from postroom.sources.csv_files import read_database_dump, write_csv
 from postroom.sources.datasets import SCOPES, ensure_datasets, message_table
 from postroom.sources.landing import BATCHES, FETCHES, HISTORY, THREADS
 from postroom.sources.table import StoredTable
-from postroom.streaming.tables import sync_stream
+from postroom.streaming import arrivals, health, tables
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
+_LIVE_REPORTS = {
+    "daily-counts": (FETCHES, arrivals.stream_daily_counts),
+    "sender-stats": (FETCHES, arrivals.stream_sender_stats),
+    "fetch-errors": (BATCHES, health.stream_fetch_errors),
+}
 _OPTIONS = {
     "--root": {"required": True, "help": "folder that holds the message tables"},
     "--scope": {"choices": SCOPES, "default": "all"},
     "--schema-version": {"type": int, "choices": (1, 2), "default": 2},
     "--landing": {"required": True, "help": "folder of landed files"},
     "--source": {"required": True, "help": "file or folder to take in"},
-    "--csv": {"action": "store_true", "help": "the source is CSV with a header, not Parquet"},
+    "--csv": {"action": "store_true", "help": "CSV with a header instead of Parquet"},
     "--run-id": {"type": int, "required": True},
     "--first-number": {"type": int, "required": True, "help": "above any number landed so far"},
     "--whole-files": {"action": "store_true", "help": "one response per file, not per line"},
@@ -40,6 +44,8 @@ _OPTIONS = {
     "--keep-subject": {"action": "store_true", "help": "fill the SUBJECT column"},
     "--snapshot": {"required": True, "help": "folder of Parquet tables"},
     "--format": {"choices": ("parquet", "csv", "single-csv"), "default": "parquet"},
+    "report": {"choices": list(_LIVE_REPORTS)},
+    "statement": {"help": "Spark SQL, in which the table is called emails"},
     "feed": {"choices": ("batches", "threads")},
     "name": {"metavar": "name", "choices": list(named_queries()), "help": "see the list command"},
 }
@@ -59,6 +65,13 @@ def _table(spark: SparkSession, args: Arguments) -> StoredTable:
     return message_table(spark, args.root, args.scope, args.schema_version)
 
 
+def _write(result: DataFrame, args: Arguments) -> None:
+    if args.format == "parquet":
+        result.write.parquet(args.output)
+    else:
+        write_csv(result, args.output, single_file=args.format == "single-csv")
+
+
 @_command("init", "--root")
 def _init(spark: SparkSession, args: Arguments) -> None:
     """Create the message tables that are missing, and describe all four."""
@@ -96,7 +109,7 @@ def _sync_stream(spark: SparkSession, args: Arguments) -> None:
     """Ingest and enrich only the batch files that landed since the last run."""
     table = message_table(spark, args.root, args.scope)
     responses = BATCHES.stream(spark, args.landing)
-    sync_stream(responses, table, args.checkpoint, args.interval).awaitTermination()
+    tables.sync_stream(responses, table, args.checkpoint, args.interval).awaitTermination()
 
 
 @_command("sync-threads", "--landing", "--root", "--scope", "--label", "--where")
@@ -138,14 +151,18 @@ def _apply_history(spark: SparkSession, args: Arguments) -> None:
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a table as one commit, and print the folders that it no longer needs."""
     table = _table(spark, args)
-    table.compact()
+    maintenance.compact_table(table)
     print(*table.superseded(), sep="\n")
 
 
-@_command("report", *_TABLE, "--output", "--as-of-ms")
+@_command("report", *_TABLE, "--output", "--as-of-ms", "--csv")
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Publish the six standard reports of an enriched table."""
-    exports.publish_reports(_table(spark, args).read(), args.output, args.as_of_ms)
+    emails = _table(spark, args).read()
+    if args.csv:
+        print(exports.export_reports_csv(emails, args.output, as_of_ms=args.as_of_ms))
+    else:
+        exports.publish_reports(emails, args.output, args.as_of_ms)
 
 
 @_command("refresh", *_TABLE, "--output")
@@ -158,11 +175,19 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+@_command("follow", "report", "--landing", "--output", "--checkpoint", "--interval")
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Keep a stored report current from the files that land."""
+    feed, start = _LIVE_REPORTS[args.report]
+    landed = feed.stream(spark, args.landing)
+    start(landed, args.output, args.checkpoint, args.interval).awaitTermination()
+
+
 @_command("export", *_TABLE, "--output", "--keep-subject")
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write every message as CSV into a subfolder named by the time of the run."""
-    emails, run_id = _table(spark, args).read(), str(time.time_ns() // 1_000_000)
-    print(exports.export_messages_csv(emails, args.output, run_id, args.keep_subject))
+    emails = _table(spark, args).read()
+    print(exports.export_messages_csv(emails, args.output, keep_subject=args.keep_subject))
 
 
 @_command("cluster", *_TABLE, "--output")
@@ -174,11 +199,14 @@ def _cluster(spark: SparkSession, args: Arguments) -> None:
 @_command("query", "name", "--snapshot", "--output", "--format")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a snapshot, and write its result to a new folder."""
-    result = named_queries()[args.name](spark, args.snapshot)
-    if args.format == "parquet":
-        result.write.parquet(args.output)
-    else:
-        write_csv(result, args.output, single_file=args.format == "single-csv")
+    _write(named_queries()[args.name](spark, args.snapshot), args)
+
+
+@_command("sql", "statement", *_TABLE, "--output", "--format")
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run your own SQL on a message table, and write its result to a new folder."""
+    _table(spark, args).read().createOrReplaceTempView("emails")
+    _write(spark.sql(args.statement), args)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,5 +1,6 @@
 """Jobs that write the message table out for others: as reports, as CSV, or laid out for lookups."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -54,11 +55,28 @@ def export_projection(emails: DataFrame, keep_subject: bool = False) -> DataFram
     )
 
 
+def _run_folder(folder: str, run_id: str | None) -> str:
+    return f"{folder}/{run_id or time.time_ns() // 1_000_000}"
+
+
+def export_reports_csv(
+    emails: DataFrame, folder: str, run_id: str | None = None, as_of_ms: int | None = None
+) -> str:
+    """Write the six standard reports as sorted CSV into a run's subfolder; return its path."""
+    destination = _run_folder(folder, run_id)
+    for name, report in standard_reports(emails, as_of_ms).items():
+        write_csv(report, f"{destination}/{name}")
+    return destination
+
+
 def export_messages_csv(
-    emails: DataFrame, folder: str, run_id: str, keep_subject: bool = False
+    emails: DataFrame, folder: str, run_id: str | None = None, keep_subject: bool = False
 ) -> str:
-    """Write every message as CSV into a new subfolder named by the run; return its path."""
-    destination = f"{folder}/{run_id}"
+    """Write every message as CSV into a new subfolder, and return its path.
+
+    The subfolder is named by the run, by default its time in epoch milliseconds.
+    """
+    destination = _run_folder(folder, run_id)
     records = export_projection(use_idle_cores(emails), keep_subject)
     write_csv(records.toDF(*EXPORT_TITLES.values()), destination)
     return destination

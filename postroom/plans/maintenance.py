@@ -9,7 +9,7 @@ from postroom.operators.reconcile import combine_versions
 from postroom.scale.sizes import use_idle_cores
 from postroom.schemas import DERIVED_COLUMNS
 from postroom.sources.datasets import read_as_current
-from postroom.sources.table import StoredTable, publish
+from postroom.sources.table import MAX_MESSAGE_COMMITS, StoredTable, publish
 
 ENRICH_TAG = "enrich"
 
@@ -18,10 +18,11 @@ def enrich_table(table: StoredTable, everything: bool = False) -> None:
     """Fill the derived address columns of a table of either version.
 
     If the table has only been appended to since it was last enriched, just those rows are read
-    and rewritten. Otherwise, or with `everything`, all rows are.
+    and rewritten. Otherwise, or with `everything`, all rows are, which also compacts the table.
     """
-    last = max((c.version for c in table.live_commits() if c.tag == ENRICH_TAG), default=0)
-    appends = None if everything else table.appends_since(last)
+    live = table.live_commits()
+    last = max((commit.version for commit in live if commit.tag == ENRICH_TAG), default=0)
+    appends = None if everything or len(live) > MAX_MESSAGE_COMMITS else table.appends_since(last)
     if appends is None:
         table.replace(enrich_addresses(use_idle_cores(table.read())), ENRICH_TAG)
     elif appends:
@@ -29,6 +30,14 @@ def enrich_table(table: StoredTable, everything: bool = False) -> None:
         table.replace(enrich_addresses(appended), ENRICH_TAG, keep_through=last)
 
 
+def compact_table(table: StoredTable) -> None:
+    """Rewrite a message table as one commit. An enriched table stays known as enriched."""
+    if table.live_commits()[-1].tag == ENRICH_TAG:
+        table.compact(tag=ENRICH_TAG)
+    else:
+        table.compact()
+
+
 def _refetched_rows(fetches: DataFrame) -> DataFrame:
     # Flattening first leaves the headers that are not stored out of the shuffle.
     rows = flatten_messages(fetches, keep_history_id=True, carry=["fetch_id"])

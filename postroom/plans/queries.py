@@ -1,6 +1,5 @@
 """Named queries that give a batch job a trial run on a snapshot and return what it stored."""
 
-import time
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,8 +138,7 @@ def export_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_messages_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every message with its parsed addresses, written as CSV and read back."""
-    emails, run_id = Snapshot(spark, folder).emails(), str(time.time_ns() // 1_000_000)
-    exported = exports.export_messages_csv(emails, scratch_path(spark), run_id)
+    exported = exports.export_messages_csv(Snapshot(spark, folder).emails(), scratch_path(spark))
     return exports.read_exported_messages(spark, exported)
 
 

@@ -169,10 +169,10 @@ class StoredTable:
         """Replace the table's rows, or only those added after the version `keep_through`."""
         return self._write(rows, "rows", keep_through, tag)
 
-    def compact(self, beyond: int = 1) -> None:
+    def compact(self, beyond: int = 1, tag: str = COMPACT_TAG) -> None:
         """Rewrite a table of more than `beyond` commits as one, making it a plain scan again."""
         if len(self.live_commits()) > beyond:
-            self.replace(self.read(), tag=COMPACT_TAG)
+            self.replace(self.read(), tag)
 
     def _attempts(self) -> list[Commit]:
         matches = filter(None, map(_FOLDER.fullmatch, self._location.names()))

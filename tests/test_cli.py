@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+import shlex
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from tests.samples import batch, change, fetch, land, message, rows, thread_docu
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line in which `~` stands for the test's folder."""
-    return lambda line: main([word.replace("~", str(tmp_path)) for word in line.split()])
+    return lambda line: main([word.replace("~", str(tmp_path)) for word in shlex.split(line)])
 
 
 def test_from_landed_batches_to_reports_and_exports(spark, run, tmp_path, capsys):
@@ -36,6 +37,8 @@ def test_from_landed_batches_to_reports_and_exports(spark, run, tmp_path, capsys
         "refresh --output ~/current",
         "cluster --output ~/lookup",
         "export --output ~/csv",
+        "report --output ~/sheets --csv",
+        "sql 'SELECT max(msg_id) FROM emails' --output ~/own",
     ]:
         run(f"{command} --root ~/root --scope inbox")
     assert "0 known, 2 new, 2 stored" in capsys.readouterr().out
@@ -44,6 +47,8 @@ def test_from_landed_batches_to_reports_and_exports(spark, run, tmp_path, capsys
         assert rows(report, "from_2ld", "num_emails") == [("a.example", 2), ("b.example", 1)]
     assert StoredTable(spark, f"{tmp_path}/lookup/by_domain").read().count() == 3
     assert list(tmp_path.glob("csv/*/*.csv"))
+    assert len({file.parent for file in tmp_path.glob("sheets/*/*/*.csv")}) == 6
+    assert rows(spark.read.parquet(f"{tmp_path}/own")) == [("m4",)]
     assert message_table(spark, f"{tmp_path}/root", "all").latest() is None
 
 
@@ -75,6 +80,13 @@ def test_a_database_dump_and_bare_responses_are_taken_in(spark, run, tmp_path):
     ]
 
 
+def test_a_report_follows_landed_files(spark, run, tmp_path):
+    land(spark, FETCHES, f"{tmp_path}/fetches", fetch(1, "m1", 0))
+    run("follow daily-counts --landing ~/fetches --output ~/daily --checkpoint ~/checkpoint")
+    report = StoredTable(spark, f"{tmp_path}/daily").read()
+    assert rows(report, "date", "num_emails") == [("1970-01-01", 1)]
+
+
 def test_a_named_query_is_written_as_csv(run, tmp_path, awkward):
     run(f"query message_count --snapshot {awkward} --output ~/out --format single-csv")
     assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ["num_emails\n400\n"]

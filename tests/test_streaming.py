@@ -10,7 +10,7 @@ from postroom.plans.sync import quarantine_of
 from postroom.schemas import EMAILS
 from postroom.sources.landing import BATCHES, FETCHES, HISTORY, LISTINGS
 from postroom.sources.table import StoredTable
-from postroom.streaming import arrivals, health, tables
+from postroom.streaming import arrivals, health, runner, tables
 from tests.failures import crash_at_commit
 from tests.samples import (
     LANDED,
@@ -69,6 +69,31 @@ def test_a_repeated_micro_batch_counts_once(run, output, after):
     assert rows(output.read(), "date", "num_emails") == [(None, 1), ("1970-01-01", 2)]
 
 
+def test_compaction_between_micro_batches_changes_no_count(run, output, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_REPORT_COMMITS", 1)
+    job = arrivals.stream_daily_counts, FETCHES, [output.path]
+    run(*job, fetch(1, "m1"))
+    run(*job, fetch(2, "m2"))
+    with crash_at_commit(output.path, "compact", after=True):
+        run(*job, fetch(3, "m3"))
+    run(*job)
+    assert [commit.tag for commit in output.live_commits()] == ["compact", "batch2"]
+    assert rows(output.read(), "date", "num_emails") == [(None, 3)]
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, landing, output, tmp_path):
+    land(spark, FETCHES, landing, fetch(1, "m1"))
+    fetches, checkpoint = FETCHES.stream(spark, landing), str(tmp_path / "checkpoint")
+    query = arrivals.stream_daily_counts(fetches, output.path, checkpoint, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(spark, FETCHES, landing, fetch(2, "m1"), fetch(3, "m2"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(output.read(), "num_emails") == [(2,)]
+
+
 def test_sender_stats_do_not_depend_on_chunking(run, output):
     job = arrivals.stream_sender_stats, FETCHES, [output.path]
     columns = "num_emails", "first_raw_subject", "last_raw_subject"

@@ -114,9 +114,10 @@ def test_enrichment_rewrites_only_what_was_appended_since(spark, table):
     assert enriched_files < set(table.read().inputFiles())
     assert rows(table.read(), "from_addr") == [("b@b.example",), ("old@a.example",)]
 
-    latest = table.latest()
+    maintenance.compact_table(table)
+    (compacted,) = table.live_commits()
     maintenance.enrich_table(table)
-    assert table.latest() == latest
+    assert table.latest() == compacted
 
 
 def test_replaced_rows_are_enriched_again(spark, table):
