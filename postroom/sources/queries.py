@@ -59,5 +59,5 @@ def ensure_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """The four message tables, set up under a root that holds only the two for all mail."""
     snapshot, root = Snapshot(spark, folder), scratch_path(spark)
     for version in EMAILS_BY_VERSION:
-        snapshot.trial_table(version, root)
+        datasets.message_table(spark, root, "all", version).replace(snapshot.emails(version))
     return datasets.ensure_datasets(spark, root)
