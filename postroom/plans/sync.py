@@ -17,7 +17,7 @@ from postroom.scale.windows import first_per_key
 from postroom.schemas import LONG
 from postroom.sources.landing import BATCHES, THREADS
 from postroom.sources.responses import accepted, batch_parts, rejected, thread_messages
-from postroom.sources.table import MAX_REPORT_COMMITS, Commit, StoredTable
+from postroom.sources.table import MAX_MESSAGE_COMMITS, Commit, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ def quarantine(unnested: DataFrame, rejects: StoredTable) -> None:
     """Add the rejected rows of unnested responses to a table, unless it has them already."""
     rows = rejected(unnested)
     if rejects.latest():
-        rejects.compact(beyond=MAX_REPORT_COMMITS)
+        rejects.compact(beyond=MAX_MESSAGE_COMMITS)
         response_number = rows.columns[0]
         rows = lacking_keys(rows, rejects.read(), [response_number, "pos", "doc"])
     rejects.append(rows)

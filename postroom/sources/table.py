@@ -8,7 +8,8 @@ folder's name says which earlier commit it builds on:
     commit=00000002-rows-on00000001-append       more rows
     commit=00000003-changes-on00000002-merge     replaced and deleted rows, applied when reading
 
-Nothing is overwritten or deleted here. A table takes one writer at a time.
+Nothing is overwritten or deleted here. A table takes one writer at a time: a write that finds
+itself overtaken fails, but that check is no lock.
 """
 
 import json
@@ -123,10 +124,11 @@ class StoredTable:
     def appends_since(self, version: int, ignore: Collection[str] = ()) -> list[Commit] | None:
         """The appends after a version, or None if they do not tell all that has changed.
 
-        Commits tagged with one of `ignore` are taken to change nothing of interest.
+        Commits tagged with one of `ignore` are taken to change nothing of interest. A gap in the
+        numbers is a removed folder, which may have been an append.
         """
         attempts = [commit for commit in self._attempts() if commit.version >= version]
-        if not attempts or attempts[0].version != version:
+        if not attempts or len(attempts) <= attempts[-1].version - version:
             return None
         later = [c for c in attempts[1:] if c.tag not in ignore and self._is_finished(c)]
         return later if all(commit.tag == APPEND_TAG for commit in later) else None
@@ -205,8 +207,10 @@ class StoredTable:
         unfit = [name for name, kind in declared.items() if given.get(name) != kind]
         if unfit:
             raise ValueError(f"columns missing or of the wrong type for {self.path}: {unfit}")
-        commit = self._next_commit(kind, parent, tag)
+        before, commit = self.latest(), self._next_commit(kind, parent, tag)
         rows.write.parquet(self._data_path(commit))
+        if self.latest() != before:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")
         return self._finish(commit, rows.schema)
 
     def _finish(self, commit: Commit, schema: StructType, **details: str) -> Commit:

@@ -1,7 +1,12 @@
 """Stored tables."""
 
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from postroom.filesystem import Location
 from postroom.sources.datasets import ensure_datasets, message_table
 from postroom.sources.table import StoredTable, publish
 from tests.failures import crash_at_commit
@@ -62,6 +67,32 @@ def test_appends_tell_all_only_if_nothing_else_happened(spark, pairs):
     assert pairs.appends_since(0, ignore=["replace", "compact"]) is None
 
 
+def test_appends_cannot_tell_all_once_retention_has_removed_one(spark, pairs):
+    start = pairs.replace(values(spark, ("a", 1)))
+    pairs.append(values(spark, ("b", 2)))
+    pairs.replace(values(spark, ("b", 2)), "rewrite", keep_through=start.version)
+    (superseded,) = pairs.superseded()
+    remaining = [path.name for path in Path(pairs.path).iterdir() if str(path) != superseded]
+    with patch.object(Location, "names", return_value=remaining):
+        assert rows(pairs.read()) == [("a", 1), ("b", 2)]
+        assert pairs.appends_since(start.version, ignore=["rewrite"]) is None
+
+
+def test_of_two_overlapping_writes_the_slower_fails(spark, pairs):
+    pairs.replace(values(spark, ("a", 1)))
+    write_files = DataFrameWriter.parquet
+
+    def be_overtaken(writer, path):
+        write_files(writer, path)
+        with patch.object(DataFrameWriter, "parquet", write_files):
+            pairs.append(values(spark, ("faster", 3)))
+
+    with patch.object(DataFrameWriter, "parquet", be_overtaken):
+        with pytest.raises(RuntimeError, match="another job"):
+            pairs.append(values(spark, ("slower", 2)))
+    assert rows(pairs.read()) == [("a", 1), ("faster", 3)]
+
+
 def test_adopted_data_is_left_untouched(spark, pairs, tmp_path):
     source = str(tmp_path / "source")
     values(spark, ("a", 1)).write.parquet(source)
