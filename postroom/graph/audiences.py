@@ -35,27 +35,38 @@ def _senders(reached: DataFrame, min_mailboxes: int) -> DataFrame:
     )
 
 
-def _candidates(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of audiences, the smaller first, that share a mailbox early enough to be similar."""
+def _fronts(members: DataFrame, percent: int) -> DataFrame:
+    """The mailboxes early enough in an audience to be the first that a similar one shares.
+
+    `rest` counts the audience's mailboxes from this one on. In the smaller of two audiences the
+    shared mailbox must stand earlier still; such rows are `leading`, and `leaders` counts them.
+    """
     reach = F.expr("count(*) AS reach")
     counted = with_group_values(members, "mailbox", reach, spread_by="audience")
-    ranked = running(counted, ["audience"], ["reach", "mailbox"], F.sum, {"rank": F.lit(1)})
     fronts = materialize(
-        ranked.selectExpr("mailbox", "reach", "audience", "size", "size - rank + 1 AS rest").where(
-            f"reach > 1 AND rest * 100 >= size * {percent}"
-        )
+        running(counted, ["audience"], ["reach", "mailbox"], F.sum, {"rank": F.lit(1)})
+        .withColumn("rest", F.expr("size - rank + 1"))
+        .where(f"reach > 1 AND rest * 100 >= size * {percent}")
+        .withColumn("leading", F.expr(f"rest * {100 + percent} >= size * {2 * percent}"))
     )
+    leaders = F.count_if("leading").alias("leaders")
+    return with_group_values(fronts, "mailbox", leaders, spread_by="audience").where("leaders > 0")
+
+
+def _candidates(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of audiences, the smaller first, that share a mailbox early enough to be similar."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr("mailbox", "reach", f"struct(size, audience, rest) AS {name}")
+        return rows.selectExpr("mailbox", "leaders", f"struct(size, audience, rest) AS {name}")
 
+    fronts = _fronts(members, percent)
     pairs = sliced_join(
-        side(fronts.where(f"rest * {100 + percent} >= size * {2 * percent}"), "small"),
+        side(fronts.where(F.col("leading")), "small"),
         side(fronts, "large"),
         "mailbox",
         "inner",
         spread_by="small",
-        slices=F.ceil(F.col("reach") / ROWS_PER_SLICE),
+        slices=F.ceil(F.col("leaders") / ROWS_PER_SLICE),
     )
     enough_left = f"least(small.rest, large.rest) * {100 + percent} >= sizes * {percent}"
     return (

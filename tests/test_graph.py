@@ -105,6 +105,15 @@ def test_similar_senders_are_all_found(spark, monkeypatch, percent):
     assert rows(audiences.similar_senders(enriched(spark, emails), percent)) == expected
 
 
+def test_mailboxes_that_everyone_reaches_pair_nobody(spark):
+    # Pairing these senders would make five billion candidates.
+    emails = spark.range(100_000).selectExpr(
+        "id || '@x' AS from_addr",
+        "concat_ws(',', 'a@h,b@h,c@h', id || '@h', id || '@g') AS delivered_to",
+    )
+    assert audiences.similar_senders(emails).isEmpty()
+
+
 def test_identities_need_more_than_a_name(spark):
     # Made up for the test, the impersonators too.
     mail = [
