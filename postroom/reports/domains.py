@@ -135,10 +135,13 @@ def lookalike_domains(emails: DataFrame, min_known: int = 10) -> DataFrame:
         .count()
         .where("NOT domain RLIKE '^[0-9]'")
     )
-    known = _one_edit_patterns(domains.where(F.col("count") >= min_known))
-    others = _one_edit_patterns(domains).toDF("pattern", "lookalike", "lookalike_count")
+    known = domains.where(F.col("count") >= min_known)
+    longest_known = known.select(F.max(F.length("domain"))).scalar()
+    within_reach = domains.where(F.length("domain") <= longest_known + 1)
+    others = _one_edit_patterns(within_reach).toDF("pattern", "lookalike", "lookalike_count")
     return (
-        known.toDF("pattern", "known_domain", "known_count")
+        _one_edit_patterns(known)
+        .toDF("pattern", "known_domain", "known_count")
         # Spark's size estimate overlooks the many patterns per domain, so rule out a broadcast.
         .hint("merge")
         .join(others, "pattern")
