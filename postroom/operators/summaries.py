@@ -11,35 +11,35 @@ from postroom.sources.table import StoredTable
 
 @dataclass(frozen=True)
 class Summary:
-    """Per-key measures whose values for two sets of messages combine into those for both.
+    """Per-key measures whose values for two sets of rows combine into those for both.
 
-    `per_message` gives each message's key and measures, `measures` the aggregate that combines
+    `per_row` gives each input row's key and measures, `measures` the aggregate that combines
     each measure, and `present` any further columns that readers of the stored summary want.
     """
 
     key: tuple[str, ...]
-    per_message: Callable[[], dict[str, Column]]
+    per_row: Callable[[], dict[str, Column]]
     measures: dict[str, Callable[[str], Column]]
     present: Callable[[], dict[str, Column]] = dict
 
-    def of(self, emails: DataFrame) -> DataFrame:
-        """The summary of these messages."""
-        return self.combine(emails.withColumns(self.per_message()))
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The summary of these rows."""
+        return self.combine(rows.withColumns(self.per_row()))
 
     def aggregates(self) -> list[Column]:
         """The aggregates that combine the measures of several rows."""
         return [combine(name).alias(name) for name, combine in self.measures.items()]
 
     def combine(self, pieces: DataFrame) -> DataFrame:
-        """One row per key from summaries of disjoint sets of messages."""
+        """One row per key from summaries of disjoint sets of rows."""
         return pieces.groupBy(*self.key).agg(*self.aggregates())
 
     def store(self, table: StoredTable, whole: DataFrame, tag: str) -> None:
-        """Make the summary of all messages the table's content."""
+        """Make the summary of all rows the table's content."""
         table.replace(whole.withColumns(self.present()), tag)
 
     def fold(self, table: StoredTable, added: DataFrame, tag: str) -> None:
-        """Add the summary of new messages to the table, in one commit of the touched keys."""
+        """Add the summary of new rows to the table, in one commit of the touched keys."""
         stored = table.read().select(*added.columns)
         touched = self.combine(having_keys(stored, added, self.key).unionByName(added))
         table.merge(touched.withColumns(self.present()), tag)

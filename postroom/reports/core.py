@@ -64,14 +64,14 @@ def _span() -> dict[str, Column]:
 
 BY_DAY = Summary(
     key=("day",),
-    per_message=lambda: {"day": utc_day("date_ts"), "num_emails": F.lit(1)},
+    per_row=lambda: {"day": utc_day("date_ts"), "num_emails": F.lit(1)},
     measures={"num_emails": F.sum},
     present=lambda: {"date": F.expr("CAST(day AS STRING)")},
 )
 
 BY_SENDER = Summary(
     key=("email_from",),
-    per_message=lambda: {"email_from": F.col("from_addr"), **_activity()},
+    per_row=lambda: {"email_from": F.col("from_addr"), **_activity()},
     measures={"num_emails": F.sum, "earliest": F.min, "latest": F.min},
     present=lambda: {"num_senders": F.expr("1L"), **_span()},
 )
@@ -192,7 +192,7 @@ def recent_sender_stats(
     """The senders with recent mail. Only the count is recent; dates and subjects are all-time."""
     recent = "num_emails_last_6months"
     senders = (
-        emails.withColumns(BY_SENDER.per_message())
+        emails.withColumns(BY_SENDER.per_row())
         .groupBy("email_from")
         .agg(_count_recent(as_of_ms, days).alias(recent), *BY_SENDER.aggregates())
     )

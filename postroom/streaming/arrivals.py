@@ -15,68 +15,40 @@ from postroom.scale.filters import late_filter
 from postroom.scale.joins import not_stored, spread_join
 from postroom.sources.table import StoredTable
 from postroom.streaming.runner import start_committing
+from postroom.streaming.state import first_arrivals, keep_summary
 
 BURST_GAP_MS = 30 * MINUTE_MS
 
 
-def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
-    """Each key's row with the smallest `fetch_id`, in the one micro-batch that first has the key.
-
-    `dropDuplicates` would keep an arbitrary row of that micro-batch. This keeps an aggregate in
-    the state store instead, and knows a new key by its having been seen at one batch time only.
-    """
-    others = [name for name in rows.columns if name != key]
-    return (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            F.min_by(F.struct(*others), "fetch_id").alias("first"),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
-        )
-        .where("is_new")
-        .select(key, "first.*")
-    )
-
-
 def _flattened(fetches: DataFrame, *columns: str) -> DataFrame:
     rows = flatten_messages(identified(fetches), carry=["fetch_id"])
     return enrich_addresses(rows, ["from"]).select("fetch_id", "msg_id", *columns)
 
 
-def _keep_summary(
-    summary: Summary, messages: DataFrame, path: str, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    table = StoredTable(messages.sparkSession, path, summary.key)
-    return start_committing(
-        messages,
-        table,
-        lambda batch, tag: summary.store(table, summary.of(batch), tag),
-        lambda batch, tag: summary.fold(table, summary.of(batch), tag),
-        checkpoint,
-        interval,
-    )
+def _new_messages(fetches: DataFrame, *columns: str) -> DataFrame:
+    return first_arrivals(_flattened(fetches, *columns), "msg_id", order="fetch_id")
 
 
 def stream_daily_counts(
     fetches: DataFrame, report_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a stored daily report current, counting each message once however late it comes."""
-    messages = first_arrivals(_flattened(fetches, "date_ts"), "msg_id")
-    return _keep_summary(BY_DAY, messages, report_path, checkpoint, interval)
+    messages = _new_messages(fetches, "date_ts")
+    return keep_summary(BY_DAY, messages, report_path, checkpoint, interval)
 
 
 def stream_sender_stats(
     fetches: DataFrame, report_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a stored sender report current; a late old message can become a sender's first."""
-    messages = first_arrivals(_flattened(fetches, "from_addr", "date_ts", "raw_subject"), "msg_id")
-    return _keep_summary(BY_SENDER, messages, report_path, checkpoint, interval)
+    messages = _new_messages(fetches, "from_addr", "date_ts", "raw_subject")
+    return keep_summary(BY_SENDER, messages, report_path, checkpoint, interval)
 
 
 # A slot is as long as the longest pause within a burst, so a burst never ends inside one.
 _BY_SENDER_AND_SLOT = Summary(
     key=("from_addr", "slot"),
-    per_message=lambda: {
+    per_row=lambda: {
         "slot": F.floor(F.col("date_ts") / BURST_GAP_MS),
         "first_date_ts": F.col("date_ts"),
         "last_date_ts": F.col("date_ts"),
@@ -90,9 +62,9 @@ def stream_sender_activity(
     fetches: DataFrame, activity_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each sender's messages per half hour current, for `sender_bursts` to read."""
-    messages = first_arrivals(_flattened(fetches, "from_addr", "date_ts"), "msg_id")
+    messages = _new_messages(fetches, "from_addr", "date_ts")
     usable = messages.where("from_addr != '' AND date_ts IS NOT NULL")
-    return _keep_summary(_BY_SENDER_AND_SLOT, usable, activity_path, checkpoint, interval)
+    return keep_summary(_BY_SENDER_AND_SLOT, usable, activity_path, checkpoint, interval)
 
 
 def sender_bursts(spark: SparkSession, activity_path: str, min_emails: int = 3) -> DataFrame:
@@ -143,7 +115,7 @@ def stream_new_senders(
     rows = _flattened(fetches, "raw_subject", "from_addr", "from_2ld")
     table = StoredTable(spark, alerts_path)
     return start_committing(
-        first_arrivals(late_filter(rows, F.expr("from_addr != ''")), "from_addr"),
+        first_arrivals(late_filter(rows, F.expr("from_addr != ''")), "from_addr", order="fetch_id"),
         table,
         lambda batch, tag: table.replace(alerts_for(batch), tag),
         lambda batch, tag: table.append(alerts_for(batch), tag),

@@ -1,9 +1,12 @@
 """Streams that watch the ingest itself: failing fetches, and the lag behind the listings."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postroom.operators.summaries import Summary
 from postroom.schemas import BATCH
 from postroom.sources.responses import (
     ACCEPTED,
@@ -13,18 +16,28 @@ from postroom.sources.responses import (
     part_outcome,
     with_document,
 )
-from postroom.sources.table import StoredTable
-from postroom.streaming.runner import start_appending, start_committing
+from postroom.streaming.runner import start_appending
+from postroom.streaming.state import first_arrivals, keep_summary
 
 THROTTLED_STATUS = "429"
 MAX_LAG_MICROS = 3_600_000_000
 
+_COUNTS = ("num_batches", "num_accepted", "num_rejected", "num_throttled", "num_unreadable")
+_BY_SLIDING_HOUR = Summary(
+    key=("window_start_ms",),
+    per_row=lambda: {
+        "window_start_ms": F.unix_millis(F.window("landed_at", "1 hour", "15 minutes")["start"]),
+        "num_batches": F.lit(1),
+    },
+    measures=dict.fromkeys(_COUNTS, F.sum),
+)
+
 
-def fetch_errors(responses: DataFrame) -> DataFrame:
-    """Batches and the outcomes of their parts, in one-hour windows that start every 15 minutes."""
+def batch_outcomes(responses: DataFrame) -> DataFrame:
+    """Each batch response with the number of its parts by outcome."""
     parts = F.col("document.parts")
 
-    def count_parts(test) -> Column:
+    def count_parts(test: Callable[[Column], Column]) -> Column:
         return F.zeroifnull(F.array_size(F.filter(parts, test)))
 
     counts = {
@@ -33,24 +46,20 @@ def fetch_errors(responses: DataFrame) -> DataFrame:
         "num_throttled": count_parts(lambda part: part["statusCode"] == THROTTLED_STATUS),
         "num_unreadable": parts.isNull().cast("int"),
     }
-    return (
-        with_document(responses.where("landed_at IS NOT NULL"), BATCH)
-        .withColumns(counts)
-        .select("batch_id", "landed_at", *counts)
-        .dropDuplicates(["batch_id"])
-        .groupBy(F.window("landed_at", "1 hour", "15 minutes"))
-        .agg(F.expr("count(*) AS num_batches"), *(F.sum(name).alias(name) for name in counts))
-        .selectExpr("unix_millis(window.start) AS window_start_ms", "num_batches", *counts)
-    )
+    counted = with_document(responses, BATCH).withColumns(counts)
+    return counted.select("batch_id", "landed_at", *counts)
 
 
 def stream_fetch_errors(
     responses: DataFrame, report_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a stored `fetch_errors` report current; late batches correct their old windows."""
-    table = StoredTable(responses.sparkSession, report_path, ["window_start_ms"])
-    windows = fetch_errors(responses)
-    return start_committing(windows, table, table.replace, table.merge, checkpoint, interval)
+    """Keep a stored report of batches and outcomes per hour, an hour starting every 15 minutes.
+
+    Each batch counts once, and a late one corrects its old windows.
+    """
+    outcomes = batch_outcomes(responses.where("landed_at IS NOT NULL"))
+    batches = first_arrivals(outcomes, "batch_id", order="landed_at")
+    return keep_summary(_BY_SLIDING_HOUR, batches, report_path, checkpoint, interval)
 
 
 def fetch_lag(pages: DataFrame, responses: DataFrame) -> DataFrame:
