@@ -62,7 +62,8 @@ def append_new_messages(parts: DataFrame, table: StoredTable, enrich: bool = Fal
     """
     table.create()
     quarantine(parts, quarantine_of(table))
-    copies = flatten_messages(accepted(parts), carry=["batch_id", "pos"])
+    # Accepted ids are never null. Letting Spark know saves the joins below a second shuffle.
+    copies = flatten_messages(accepted(parts), carry=["batch_id", "pos"]).fillna({"msg_id": ""})
     unstored = not_stored(
         first_per_key(copies, table.key, ["batch_id", "pos"]), table.read(), table.key
     ).drop("pos")

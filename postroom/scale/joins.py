@@ -64,9 +64,13 @@ def with_group_values(rows: DataFrame, key: str, *values: Column, spread_by: str
 
 
 def _join_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    def same(name: str) -> str:
+        # Only plain equality can reuse a partitioning by the key, so it is used where it will do.
+        nulls_can_meet = rows.schema[name].nullable and other.schema[name].nullable
+        return f"`{name}` {'<=>' if nulls_can_meet else '='} `_other_{name}`"
+
     keys = other.select(*key).toDF(*(f"_other_{name}" for name in key))
-    same_key = " AND ".join(f"`{name}` <=> `_other_{name}`" for name in key)
-    return rows.join(keys, F.expr(same_key), how)
+    return rows.join(keys, F.expr(" AND ".join(map(same, key))), how)
 
 
 def having_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -80,10 +84,9 @@ def lacking_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
 
 
 def not_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows, one per non-null key, that a far larger table lacks.
+    """The incoming rows, one per key, that a far larger table lacks.
 
     A plain anti join would shuffle every stored key. Narrowing the table to the incoming keys
     first lets Spark broadcast those when they are few, and only scan the table.
     """
-    known = stored.select(*key).join(incoming.select(*key), list(key), "left_semi")
-    return incoming.join(known, list(key), "left_anti")
+    return lacking_keys(incoming, having_keys(stored, incoming, key), key)
