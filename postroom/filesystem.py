@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,10 +31,14 @@ class Location:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file in this folder. It appears whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file in this folder. It appears whole or not at all."""
         draft = self._child(f"{name}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._child(name)):
@@ -46,12 +52,30 @@ class Location:
         finally:
             stream.close()
 
-    def make_temporary(self) -> None:
-        """Create this folder and have it removed when the application ends.
 
-        An existing folder is refused, so only what this application made is ever removed.
-        """
+class TemporaryFolder(Location):
+    """A new folder that is removed when the application ends.
+
+    An existing folder is refused, so only what this application made is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        self._text = path
+        self._entries: set[str] = set()
+
+    def new_entry(self) -> str:
+        """An unused path in this folder."""
+        name = uuid.uuid4().hex
+        self._entries.add(name)
+        return f"{self._text}/{name}"
+
+    def remove_entry(self, path: str) -> None:
+        """Remove what lies at a path from `new_entry`. Any other path is refused."""
+        name = path.removeprefix(f"{self._text}/")
+        self._entries.remove(name)
+        self._files.delete(self._child(name), True)

@@ -1,16 +1,20 @@
 """Intermediate results that are computed once and survive the loss of any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.filesystem import Location
+from postroom.filesystem import TemporaryFolder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_folder_lock = threading.Lock()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,17 +31,21 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    application = spark.sparkContext.applicationId
+    with _folder_lock:
+        if application not in _application_folders:
+            path = f"{shared_folder(spark).rstrip('/')}/postroom-{uuid.uuid4().hex}"
+            _application_folders[application] = TemporaryFolder(spark, path)
+        return _application_folders[application]
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this application's own part of the shared folder.
 
     That part is made on first use and removed when the application ends.
     """
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = f"{shared_folder(spark).rstrip('/')}/postroom-{uuid.uuid4().hex}"
-        Location(spark, folder).make_temporary()
-        _application_folders[application] = folder
-    return f"{_application_folders[application]}/{uuid.uuid4().hex}"
+    return _application_folder(spark).new_entry()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,7 +57,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables from `materialize` that nothing will read again."""
+    for table in tables:
+        _application_folder(table.sparkSession).remove_entry(_table_paths.pop(table))
 
 
 def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:

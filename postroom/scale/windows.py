@@ -43,12 +43,13 @@ def running(
     values: Mapping[str, Column],
     *,
     include_current: bool = True,
+    slice_all: bool = False,
 ) -> DataFrame:
     """Add the running sum, minimum or maximum of each value, in order within each group.
 
-    Ordinary groups go through a window. Hot groups, or all rows if `group` is empty, are cut
-    into consecutive slices; each slice starts from one extra row that carries the aggregate of
-    the slices before it. `rows` is read more than once and should be cheap to compute.
+    Ordinary groups go through a window. Hot groups, or all rows with `slice_all` or no `group`,
+    are range-sorted into consecutive slices; each slice starts from one extra row that carries the
+    aggregate of the slices before it. `rows` is read more than once and should be cheap to compute.
     """
 
     def accumulate(part: DataFrame, window: WindowSpec, inclusive: bool) -> DataFrame:
@@ -73,7 +74,7 @@ def running(
         accumulated = accumulate(seeded, window, include_current)
         return accumulated.where(F.isnull(_CARRIED)).drop(_SLICE, _CARRIED)
 
-    if not group:
+    if slice_all or not group:
         return in_slices(rows)
     hot = find_hot_keys(rows, group)
     if hot is None:
