@@ -14,7 +14,7 @@ from postroom.llm.documents import document_key, shingles, unused_name, words
 from postroom.llm.pigeonhole import BITS, spanning_links
 from postroom.scale.joins import spread_join, with_group_values
 from postroom.scale.scratch import materialize, release
-from postroom.scale.windows import first_per_key
+from postroom.scale.windows import top_per_key
 
 # Votes are counted in 16 bits, for this many hashes at a time.
 _HASHES_AT_ONCE = (1 << 16) - 1
@@ -89,5 +89,6 @@ def drop_near_copies(
     name = unused_name(docs)
     grouped = _groups(docs, shingle_words, max_distance)
     staying = grouped.groupBy("group").agg(F.min("key").alias(name)).select(name)
-    distinct = first_per_key(docs.withColumn(name, document_key("text")), [name], [name])
-    return distinct.join(staying, name).drop(name)
+    keyed = docs.withColumn(name, document_key("text"))
+    place = unused_name(keyed)
+    return top_per_key(keyed, [name], [name], 1, place).join(staying, name).drop(name, place)
