@@ -1,4 +1,8 @@
-"""Epoch milliseconds as UTC days, times and spans, whatever the session's time zone is."""
+"""Epoch milliseconds as UTC days, times and spans, whatever the session's time zone is.
+
+Days and months are counted from 1970 as integers, so every 64-bit time has one, even far beyond
+Spark's own calendar. Years outside 0 to 9999 are written with a sign.
+"""
 
 import time
 
@@ -11,7 +15,9 @@ MINUTE_MS = 60_000
 DAY_MS = 86_400_000
 RECENT_DAYS = 180
 
-_LAST_MS = 2**63 // 1000
+# The calendar repeats itself every 400 years.
+_CYCLE_YEARS = 400
+_CYCLE_DAYS = 146_097
 # Month names as they stand in a Date header.
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 _DATE_HEADER = (
@@ -27,40 +33,62 @@ def whole_units(value: ColumnOrName, unit: int) -> Column:
     return F.call_function("div", value, F.lit(unit))
 
 
-def is_dated(epoch_ms: ColumnOrName = "date_ts") -> Column:
-    """Whether a time is known and within Spark's calendar of 292,000 years either way."""
-    return as_column(epoch_ms).between(-_LAST_MS, _LAST_MS)
+def floor_units(value: ColumnOrName, unit: int) -> Column:
+    """Exact integer division, rounding down."""
+    return whole_units(value, unit) - (as_column(value) % unit < 0).cast("int")
+
 
+def utc_day(epoch_ms: ColumnOrName) -> Column:
+    """The number of the UTC day, after cutting the time to whole seconds toward zero."""
+    return floor_units(whole_units(epoch_ms, 1000), DAY_MS // 1000)
 
-def utc_timestamp(epoch_ms: ColumnOrName) -> Column:
-    """The zone-less UTC time, cut to whole seconds toward zero; null beyond Spark's range."""
-    elapsed = F.try_multiply(F.expr("INTERVAL 1 SECOND"), whole_units(epoch_ms, 1000))
-    return F.try_add(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), elapsed)
 
+def hour_of_week(epoch_ms: ColumnOrName) -> Column:
+    """The whole hours since the last Monday began in UTC."""
+    return F.pmod(floor_units(whole_units(epoch_ms, 1000), 3600) + 3 * 24, F.lit(7 * 24))
+
+
+def _in_first_cycle(day: ColumnOrName) -> Column:
+    return F.date_from_unix_date(F.pmod(day, F.lit(_CYCLE_DAYS)).cast("int"))
+
+
+def _year(day: ColumnOrName) -> Column:
+    return F.year(_in_first_cycle(day)) + floor_units(day, _CYCLE_DAYS) * _CYCLE_YEARS
 
-def utc_day(epoch_ms: ColumnOrName) -> Column:
-    """The UTC calendar day, as a date."""
-    return utc_timestamp(epoch_ms).cast("date")
 
+def _year_text(year: Column) -> Column:
+    four_digits = F.when(year.between(0, 9999), F.lpad(year.cast("string"), 4, "0"))
+    return four_digits.when(F.isnotnull(year), F.format_string("%+05d", year))
 
-def utc_month(epoch_ms: ColumnOrName) -> Column:
-    """The first day of the UTC calendar month, as a date."""
-    return F.trunc(utc_day(epoch_ms), "month")
+
+def month_of(day: ColumnOrName) -> Column:
+    """The number of a numbered day's month."""
+    return (_year(day) - 1970) * 12 + F.month(_in_first_cycle(day)) - 1
+
+
+def day_text(day: ColumnOrName) -> Column:
+    """A numbered day as `yyyy-MM-dd`."""
+    return F.concat(_year_text(_year(day)), F.substring(_in_first_cycle(day).cast("string"), 5, 6))
+
+
+def month_text(month: ColumnOrName) -> Column:
+    """A numbered month as `yyyy-MM`."""
+    within_year = F.lpad((F.pmod(month, F.lit(12)) + 1).cast("string"), 2, "0")
+    return F.concat(_year_text(floor_units(month, 12) + 1970), F.lit("-"), within_year)
 
 
 def utc_date(epoch_ms: ColumnOrName) -> Column:
     """The UTC calendar day as `yyyy-MM-dd`."""
-    return utc_day(epoch_ms).cast("string")
+    return day_text(utc_day(epoch_ms))
 
 
 def utc_datetime(epoch_ms: ColumnOrName) -> Column:
     """The UTC time as `yyyy-MM-dd HH:mm:ss`."""
-    return utc_timestamp(epoch_ms).cast("string")
-
-
-def month_text(day: ColumnOrName) -> Column:
-    """A date's month as `yyyy-MM`. Unlike `date_format`, this never passes through a zone."""
-    return F.regexp_replace(as_column(day).cast("string"), r"-\d\d\z", "")
+    seconds, cycle_seconds = whole_units(epoch_ms, 1000), _CYCLE_DAYS * DAY_MS // 1000
+    elapsed = F.expr("INTERVAL 1 SECOND") * F.pmod(seconds, F.lit(cycle_seconds))
+    in_first_cycle = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed
+    year = F.year(in_first_cycle.cast("date")) + floor_units(seconds, cycle_seconds) * _CYCLE_YEARS
+    return F.concat(_year_text(year), F.substring(in_first_cycle.cast("string"), 5, 15))
 
 
 def days_span(latest_ms: ColumnOrName, earliest_ms: ColumnOrName) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.text import subject_template
-from postroom.functions.times import utc_timestamp
+from postroom.functions.times import hour_of_week
 
 # The address headers that must be enriched beforehand.
 FEATURE_HEADERS = ("from", "to", "delivered_to", "reply_to")
@@ -25,8 +25,8 @@ _TRAITS = {
     "copied": "raw_cc IS NOT NULL",
     "answer": "raw_subject RLIKE '(?i)^ *(re|fwd?):'",
     "size": "int(2 * log2(size_est))",
-    "hours": "hour(time) div 3",
-    "weekend": "weekday(CAST(time AS DATE)) > 4",
+    "hours": "week_hour % 24 div 3",
+    "weekend": "week_hour div 24 > 4",
 }
 
 
@@ -40,5 +40,5 @@ def with_tokens(emails: DataFrame) -> DataFrame:
     """Add `tokens`: one per trait of the message, missing ones too, and one per subject word."""
     subject = subject_template(F.expr("coalesce(raw_subject, '')"))
     words = F.regexp_extract_all(subject, F.lit(r"\p{L}++|\S"), 0)
-    timed = emails.withColumn("time", utc_timestamp("date_ts"))
-    return timed.withColumn("tokens", F.concat(_traits(), words)).drop("time")
+    timed = emails.withColumn("week_hour", hour_of_week("date_ts"))
+    return timed.withColumn("tokens", F.concat(_traits(), words)).drop("week_hour")

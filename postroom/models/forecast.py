@@ -28,7 +28,7 @@ def domain_volume_forecast(
     profile_decay = 0.5 ** (7 / PROFILE_HALF_LIFE_DAYS)
     # Weights change by whole weeks, so that they favour no weekday.
     daily = (
-        emails.withColumn("ahead", F.datediff(utc_day("date_ts"), F.lit(start)))
+        emails.withColumn("ahead", utc_day("date_ts") - (start - date(1970, 1, 1)).days)
         .where(F.col("ahead") < days)
         .groupBy("from_2ld", "ahead")
         .count()

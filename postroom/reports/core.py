@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postroom.functions.addresses import domain_list, host_list
-from postroom.functions.times import RECENT_DAYS, days_span, recent_cutoff, utc_datetime, utc_day
+from postroom.functions.times import (
+    RECENT_DAYS,
+    day_text,
+    days_span,
+    recent_cutoff,
+    utc_datetime,
+    utc_day,
+)
 from postroom.operators.summaries import Summary
 from postroom.scale.joins import spread_join
 from postroom.scale.scratch import materialize
@@ -66,7 +73,7 @@ BY_DAY = Summary(
     key=("day",),
     per_row=lambda: {"day": utc_day("date_ts"), "num_emails": F.lit(1)},
     measures={"num_emails": F.sum},
-    present=lambda: {"date": F.expr("CAST(day AS STRING)")},
+    present=lambda: {"date": day_text("day")},
 )
 
 BY_SENDER = Summary(

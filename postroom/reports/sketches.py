@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.text import distinct_items
-from postroom.functions.times import is_dated, month_text, utc_month
+from postroom.functions.times import month_of, month_text, utc_day
 
 # 2^14 registers give a standard error under 1%, in at most 16 kB. Small sets are kept exactly.
 HLL_LOG_REGISTERS = 14
@@ -36,8 +36,8 @@ def monthly_correspondent_sketches(emails: DataFrame) -> DataFrame:
     """Per month, its messages and a mergeable sketch of all who sent or received them."""
     correspondents = distinct_items("from_addr", "to_addr", "cc", "bcc")
     return (
-        emails.where(is_dated())
-        .withColumn("month", utc_month("date_ts"))
+        emails.where("date_ts IS NOT NULL")
+        .withColumn("month", month_of(utc_day("date_ts")))
         .select("month", F.posexplode_outer(correspondents).alias("pos", "address"))
         .groupBy("month")
         .agg(

@@ -10,59 +10,54 @@ from pyspark.sql import functions as F
 from postroom.functions.labels import has_label, is_received
 from postroom.functions.times import (
     RECENT_DAYS,
-    is_dated,
+    day_text,
+    hour_of_week,
+    month_of,
     month_text,
     utc_day,
-    utc_month,
-    utc_timestamp,
 )
 from postroom.scale.filters import late_filter
 from postroom.scale.scratch import materialize
+from postroom.scale.skew import shuffle_partitions
 from postroom.scale.windows import running
 
-_DAY_AS_TEXT = "CAST(date_from_unix_date(day) AS STRING) AS date"
-
 
 def _dated(emails: DataFrame) -> DataFrame:
-    """The dated messages with their `day`, counted from 1970-01-01."""
-    return emails.where(is_dated()).withColumn("day", F.unix_date(utc_day("date_ts")))
+    """The dated messages with the number of their `day`."""
+    return emails.where("date_ts IS NOT NULL").withColumn("day", utc_day("date_ts"))
 
 
 def _monthly(emails: DataFrame) -> DataFrame:
-    """The dated messages with the first day of their `month`."""
-    return emails.where(is_dated()).withColumn("month", utc_month("date_ts"))
+    """The dated messages with the number of their `month`."""
+    return _dated(emails).withColumn("month", month_of("day"))
 
 
 def daily_volume_trend(emails: DataFrame) -> DataFrame:
-    """Messages on every day from the first to the last, with a 7-day mean and a running total."""
-    calendar = Window.orderBy("day")
-    last_silent_day = F.coalesce(F.lead("day").over(calendar) - 1, "day")
+    """Messages on every day from the first to the last, with a 7-day mean and a running total.
+
+    One stray time can make the calendar very long, so it is made and summed in many tasks.
+    """
+    spark = emails.sparkSession
+    counts = materialize(_dated(emails).groupBy("day").count())
+    first, end = counts.selectExpr("coalesce(min(day), 0)", "coalesce(max(day) + 1, 0)").first()
+    calendar = spark.range(first, end, numPartitions=shuffle_partitions(spark))
+    weeks = counts.selectExpr("count", "posexplode(sequence(day, day + 6)) AS (age, day)")
     series = (
-        _dated(emails)
+        weeks.where(F.col("day") < end)
+        .selectExpr("day", "if(age = 0, count, 0) AS own", "count")
+        .union(calendar.selectExpr("id", "0", "0"))
         .groupBy("day")
-        .count()
-        .withColumn("until", last_silent_day)
-        .selectExpr("count", "posexplode(sequence(day, until)) AS (days_after, day)")
-        .selectExpr("day", "if(days_after = 0, count, 0) AS num_emails")
-    )
-    total = F.sum("num_emails")
-    return series.select(
-        F.expr(_DAY_AS_TEXT),
-        "num_emails",
-        (total.over(calendar.rowsBetween(-6, 0)) / 7).alias("mean_7d"),
-        total.over(calendar).alias("running_total"),
+        .agg(F.expr("sum(own) AS num_emails"), F.expr("sum(count) / 7 AS mean_7d"))
     )
+    summed = running(series, [], ["day"], F.sum, {"running_total": F.col("num_emails")})
+    return summed.select(day_text("day").alias("date"), "num_emails", "mean_7d", "running_total")
 
 
 def weekday_hour_profile(emails: DataFrame) -> DataFrame:
     """Mail sent and received in each of the week's 168 hours; Monday is day 1."""
-    counts = (
-        emails.withColumn("time", utc_timestamp("date_ts"))
-        .groupBy(F.expr("weekday(CAST(time AS DATE)) * 24 + hour(time) AS id"))
-        .agg(
-            F.count_if(has_label("SENT")).alias("num_sent"),
-            F.count_if(is_received()).alias("num_received"),
-        )
+    counts = emails.groupBy(hour_of_week("date_ts").alias("id")).agg(
+        F.count_if(has_label("SENT")).alias("num_sent"),
+        F.count_if(is_received()).alias("num_received"),
     )
     hours = emails.sparkSession.range(0, 7 * 24, numPartitions=1)
     return hours.join(counts, "id", "left").selectExpr(
@@ -87,13 +82,16 @@ def monthly_top_domains(emails: DataFrame, count: int = 10) -> DataFrame:
             "place",
             "from_2ld",
             "num_emails",
-            F.expr("if(add_months(before.month, 1) = month, before.place, NULL) AS previous_place"),
+            F.expr("if(before.month + 1 = month, before.place, NULL) AS previous_place"),
         )
     )
 
 
 def sender_cohorts(emails: DataFrame) -> DataFrame:
-    """Of the senders who first wrote in a month, how many wrote in each later month."""
+    """Of the senders who first wrote in a month, how many wrote in each later month.
+
+    `months_later` is null where it exceeds 32 bits, which takes 179 million years.
+    """
     active = _monthly(emails).select("from_addr", "month").distinct()
     return (
         late_filter(active, F.expr("from_addr != ''"))
@@ -102,9 +100,7 @@ def sender_cohorts(emails: DataFrame) -> DataFrame:
         .count()
         .select(
             month_text("cohort").alias("cohort_month"),
-            F.expr("12 * (year(month) - year(cohort)) + month(month) - month(cohort)").alias(
-                "months_later"
-            ),
+            F.expr("try_cast(month - cohort AS INT) AS months_later"),
             F.col("count").alias("num_active"),
             F.max("count").over(Window.partitionBy("cohort")).alias("cohort_size"),
         )
@@ -142,16 +138,11 @@ def rolling_active_senders(emails: DataFrame, days: int = RECENT_DAYS) -> DataFr
         *(F.sum(step).alias(step) for step in ("emails", "senders", "new_senders")),
         F.expr("any(has_mail) AS has_mail"),
     )
-    calendar = Window.orderBy("day")
+    totals = {"num_emails": F.col("emails"), "num_senders": F.col("senders")}
     return (
-        daily.withColumns({step: F.sum(step).over(calendar) for step in ("emails", "senders")})
+        running(materialize(daily), [], ["day"], F.sum, totals)
         .where("has_mail")
-        .selectExpr(
-            _DAY_AS_TEXT,
-            "emails AS num_emails",
-            "senders AS num_senders",
-            "new_senders AS num_new_senders",
-        )
+        .select(day_text("day").alias("date"), *totals, F.expr("new_senders AS num_new_senders"))
     )
 
 
@@ -159,7 +150,7 @@ def sender_cadence(emails: DataFrame, as_of_ms: int, min_days: int = 3) -> DataF
     """The usual and the longest pause of each regular sender, and the days since they wrote."""
     active = _dated(emails).select("from_addr", "day").distinct()
     previous = F.lag("day").over(Window.partitionBy("from_addr").orderBy("day"))
-    today = F.unix_date(utc_day(F.lit(as_of_ms)))
+    today = utc_day(F.lit(as_of_ms))
     return (
         late_filter(active, F.expr("from_addr != ''"))
         .withColumn("gap", F.col("day") - previous)
@@ -183,5 +174,5 @@ def domain_volume_spikes(emails: DataFrame, min_emails: int = 5, factor: int = 5
         .withColumn("previous_28d", F.zeroifnull(F.sum("num_emails").over(four_weeks)))
         .where(F.col("num_emails") >= min_emails)
         .where(F.col("num_emails") * 28 >= F.col("previous_28d") * factor)
-        .selectExpr("from_2ld", _DAY_AS_TEXT, "num_emails", "previous_28d")
+        .select("from_2ld", day_text("day").alias("date"), "num_emails", "previous_28d")
     )

@@ -56,7 +56,9 @@ def test_times_are_cut_toward_zero_and_never_fail(spark):
         -1: "1970-01-01 00:00:00",
         -1000: "1969-12-31 23:59:59",
         1710037800999: "2024-03-10 02:30:00",
-        2**63 - 1: None,
+        -62_167_219_201_000: "-0001-12-31 23:59:59",
+        2**63 - 1: "+292278994-08-17 07:12:55",
+        -(2**63): "-292275055-05-16 16:47:05",
         None: None,
     }
     check(spark, "bigint", times.utc_datetime, cases)
