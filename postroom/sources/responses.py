@@ -4,11 +4,13 @@ Nothing is salvaged from a response that is not one complete JSON object. Nothin
 here either: copies are far cheaper to drop once the bulky documents have become narrow rows.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from postroom.schemas import BATCH, LISTING, TEXT, THREAD, record
+from postroom.schemas import BATCH, EMAILS, LISTING, TEXT, THREAD, record
 
 ACCEPTED = "accepted"
 BAD_STATUS = "bad_status"
@@ -32,13 +34,23 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "faulty",
 }
 
+# No document can name this key, since it is drawn after the document was written.
+_FRAME_KEY = f"frame_{secrets.token_hex(16)}"
+
 
 def _framed(schema: StructType) -> Column:
-    # Spark ignores whatever follows the first JSON value. The closing field of this frame is
-    # reached only if the text is one whole value.
-    text = F.concat(F.lit('{"document":'), "doc", F.lit(',"whole":true}'))
-    frame = record(document=schema, whole=BooleanType(), faulty=TEXT)
-    return F.from_json(text, frame, _STRICT_JSON)
+    """The text parsed as the first value of a map whose second key closes the frame.
+
+    Spark ignores whatever follows the first JSON value. Within the frame, anything beyond one whole
+    value is an error, adds a key, or ends the map before its closing key.
+    """
+    opening, closing = f'{{"{_FRAME_KEY}":{{"document":', f',"{_FRAME_KEY}":null}}}}'
+    frame = record(**{_FRAME_KEY: MapType(TEXT, schema)}, faulty=TEXT)
+    return F.from_json(F.concat(F.lit(opening), "doc", F.lit(closing)), frame, _STRICT_JSON)
+
+
+def _is_whole(framed: Column) -> Column:
+    return F.map_keys(framed[_FRAME_KEY]) == F.expr(f"array('document', '{_FRAME_KEY}')")
 
 
 def _element_by_element(schema: StructType) -> Column:
@@ -47,22 +59,23 @@ def _element_by_element(schema: StructType) -> Column:
     framed = _framed(record(**{n: ArrayType(TEXT) if n in arrays else TEXT for n in schema.names}))
 
     def typed(field: StructField) -> Column:
-        value = framed["document"][field.name]
+        value = framed[_FRAME_KEY]["document"][field.name]
         if field.name in arrays:
             value = F.transform(value, lambda text: F.from_json(text, field.dataType.elementType))
         return value.alias(field.name)
 
-    return F.when(framed["whole"], F.struct(*map(typed, schema)))
+    return F.when(_is_whole(framed), F.struct(*map(typed, schema)))
 
 
 def with_document(responses: DataFrame, schema: StructType) -> DataFrame:
     """Add `document`: the text in `doc` under a schema, null unless it is a whole JSON object."""
-    fits_schema = F.expr("framed.whole AND framed.faulty IS NULL")
-    document = F.when(fits_schema, F.col("framed.document")).when(
+    framed = F.col("framed")
+    fits_schema = _is_whole(framed) & F.isnull("framed.faulty")
+    document = F.when(fits_schema, framed[_FRAME_KEY]["document"]).when(
         F.col("doc").rlike(r"\A\s*+\{"), _element_by_element(schema)
     )
-    framed = responses.withColumn("framed", _framed(schema))
-    return framed.withColumn("document", document).drop("framed")
+    parsed = responses.withColumn("framed", _framed(schema))
+    return parsed.withColumn("document", document).drop("framed")
 
 
 def _unnest(documents: DataFrame, array: str) -> DataFrame:
@@ -138,7 +151,7 @@ def accepted(unnested: DataFrame) -> DataFrame:
 
 def rejected(unnested: DataFrame) -> DataFrame:
     """The other rows, each once, with their reason and without the message's content."""
-    content = MESSAGE_FIELDS.keys() - {"msg_id"}
+    content = {*MESSAGE_FIELDS, *EMAILS.names} - {"msg_id"}
     return unnested.where(F.col("outcome") != ACCEPTED).drop(*content).distinct()
 
 

@@ -7,11 +7,20 @@ from datetime import timedelta
 from postroom.operators import listings
 from postroom.operators.messages import flatten_messages
 from postroom.schemas import EMAILS
-from postroom.sources.landing import BATCHES, LISTINGS
-from postroom.sources.responses import accepted, batch_parts
+from postroom.sources.landing import BATCHES, LISTINGS, THREADS
+from postroom.sources.responses import accepted, batch_parts, thread_messages
 from tests.samples import LANDED, batch, email, frame, listing_page, message, rows
 
 GOOD_PART = '{"statusCode": "200", "body": {"id": "ok"}}'
+TRAILERS = [
+    ',"x":1',
+    ',"x":{}',
+    ',"whole":true} junk',
+    ',"nextPageToken":"t2"',
+    ',"document":{"parts":[],"messages":[]}',
+    '},"x":{"document":{}',
+    "}}",
+]
 
 
 def parts_of(spark, *docs):
@@ -41,10 +50,22 @@ def test_nothing_is_salvaged_from_what_is_not_one_json_object(spark):
     whole = f'{{"parts": [{GOOD_PART}]}}'
     docs = [whole[:-1], whole + "}", whole * 2, f"[{whole}]", whole.replace('"', "'")]
     docs += [whole.replace("parts", "Parts"), '{"parts": {}}', "{}", "", None]
+    docs += [whole + trailer for trailer in TRAILERS]
     found = rows(parts_of(spark, *docs), "batch_id", "pos", "outcome", "doc")
     assert found == [(number, -1, "unreadable", doc) for number, doc in enumerate(docs)]
 
 
+def test_members_after_the_object_spoil_threads_and_listings_too(spark):
+    docs = ['{"messages":[{"id":"a"}]}' + trailer for trailer in TRAILERS]
+    threads = frame(spark, THREADS.schema, [{"doc_id": n, "doc": d} for n, d in enumerate(docs)])
+    assert rows(thread_messages(threads), "outcome") == [("unreadable",)] * len(docs)
+    listed = [listing_page(n, run_id=n, doc=doc) for n, doc in enumerate(docs)]
+    pages = frame(spark, LISTINGS.schema, listed)
+    assert rows(listings.listing_index(pages)) == []
+    audit = listings.listing_run_audit(pages)
+    assert rows(audit, "num_unreadable", "complete") == [(1, False)] * len(docs)
+
+
 def test_a_misshapen_part_spoils_no_other(spark):
     misshapen = {
         "7": "bad_status",
