@@ -1,15 +1,28 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Callable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path such that Spark's readers find no wildcards in it."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def path_of_url(url: str) -> str:
+    """A file's URL, as Spark reports it, in the form of `Location.plain`."""
+    return unquote(urlsplit(url).path)
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -19,11 +32,27 @@ class Location:
         """The path with its file system, valid from any working directory. It must exist."""
         return self._files.getFileStatus(self._path).getPath().toString()
 
+    def plain(self) -> str:
+        """The path from the root of its file system."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
     def names(self) -> list[str]:
         """Names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        entries = self._files.listStatus(self._path)
+        return [entries[number].getPath().getName() for number in range(len(entries))]
+
+    def files(self) -> list[str]:
+        """What follows this path in those of the files at or below it that Spark does not hide."""
+        listing, root, found = self._files.listFiles(self._path, True), self.plain(), []
+        while listing.hasNext():
+            found.append(listing.next().getPath().toUri().getPath().removeprefix(root))
+        return [file for file in found if not re.search("/[_.]", file)]
+
+    def size(self) -> int:
+        """The bytes stored at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def holds(self, name: str) -> bool:
         """Whether the relative path exists in this folder."""
@@ -35,13 +64,13 @@ class Location:
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file in this folder. It appears whole or not at all."""
-        draft = self._child(f"{name}.draft")
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
+        if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise OSError(f"could not create {name} in {self._path.toString()}")
 
     def read_text(self, name: str) -> str:
@@ -53,29 +82,27 @@ class Location:
             stream.close()
 
 
-class TemporaryFolder(Location):
-    """A new folder that is removed when the application ends.
+class NewFolder(Location):
+    """A folder that this process is about to make, and the only kind that it can remove.
 
-    An existing folder is refused, so only what this application made is ever removed.
+    An existing path is refused, so nothing that was there before is ever removed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         if self._files.exists(self._path):
             raise FileExistsError(path)
+
+    def make_temporary(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
-        self._text = path
-        self._entries: set[str] = set()
-
-    def new_entry(self) -> str:
-        """An unused path in this folder."""
-        name = uuid.uuid4().hex
-        self._entries.add(name)
-        return f"{self._text}/{name}"
-
-    def remove_entry(self, path: str) -> None:
-        """Remove what lies at a path from `new_entry`. Any other path is refused."""
-        name = path.removeprefix(f"{self._text}/")
-        self._entries.remove(name)
-        self._files.delete(self._child(name), True)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._files.delete(self._path, True)
+
+    def remove_files(self, unneeded: Callable[[str], bool]) -> None:
+        """Remove those of its `files` that pass the test."""
+        for file in filter(unneeded, self.files()):
+            self._files.delete(self._path.suffix(file), False)

@@ -19,32 +19,40 @@ def _is(*change_types: str) -> Column:
     return F.col("change_type").isin(*change_types)
 
 
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """Reduce the `last_changes` of several stretches of the log to those of all together."""
+    return changes.groupBy("msg_id", "label", "deletes").agg(
+        F.max("change_id").alias("change_id"), F.max_by("adds", "change_id").alias("adds")
+    )
+
+
 def last_changes(records: DataFrame) -> DataFrame:
-    """The newest change of each label of each message; works on a stream too.
+    """The newest change of each label of each message.
 
     Deletions, and changes that name no label, have a null `label`. However many records a message
     has, it is left with about one row per label.
     """
-    return (
-        records.where(F.isnotnull("msg_id") & _is(LABEL_ADDED, LABEL_REMOVED, MESSAGE_DELETED))
-        .withColumn("label", F.explode_outer(F.array_remove("label_ids", "")))
-        .groupBy("msg_id", "label", _is(MESSAGE_DELETED).alias("deletes"))
-        .agg(
-            F.max("history_id").alias("change_id"),
-            F.max_by(_is(LABEL_ADDED), "history_id").alias("adds"),
+    changes = records.where(F.isnotnull("msg_id") & _is(LABEL_ADDED, LABEL_REMOVED, MESSAGE_DELETED))
+    return newest_changes(
+        changes.select(
+            "msg_id",
+            F.explode_outer(F.array_remove("label_ids", "")).alias("label"),
+            _is(MESSAGE_DELETED).alias("deletes"),
+            F.col("history_id").alias("change_id"),
+            _is(LABEL_ADDED).alias("adds"),
         )
     )
 
 
-def changed_rows(emails: DataFrame, changes: DataFrame, since: str = "history_id") -> DataFrame:
+def changed_rows(emails: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored rows that `last_changes` affect, updated or marked `_deleted`, ready to merge.
 
-    A change applies if it is newer than the row's `since` column, or that is null.
+    A change applies if it is newer than the row's history id, or that is null.
     """
     per_message = changes.groupBy("msg_id").agg(
         F.collect_list(F.struct("label", "deletes", "change_id", "adds")).alias("changes")
     )
-    applying = F.expr(f"filter(changes, change -> {since} IS NULL OR change.change_id > {since})")
+    applying = F.expr("filter(changes, c -> history_id IS NULL OR c.change_id > history_id)")
     untouched = F.array_except(list_items("label_ids"), "changes.label")
     added = F.expr("filter(changes, change -> change.adds).label")
     return (
@@ -62,13 +70,13 @@ def changed_rows(emails: DataFrame, changes: DataFrame, since: str = "history_id
     )
 
 
-def label_intervals(records: DataFrame) -> DataFrame:
-    """When each message carried each label: the opening and closing change, and the time between.
+def label_spells(records: DataFrame) -> DataFrame:
+    """When each message carried each label, as the changes that `opened` and `closed` the interval.
 
     An addition ends at the label's next removal or the message's next deletion, whichever comes
     first. Additions with the same end form one interval, which the earliest of them opens.
     """
-    change = F.struct("history_id", F.unix_micros("changed_at").alias("micros"))
+    change = F.struct("history_id", F.unix_micros("changed_at").alias("micros"), "change_type")
 
     def with_next(rows: DataFrame, group: list[str], change_type: str, name: str) -> DataFrame:
         upcoming = {name: F.when(_is(change_type), change)}
@@ -86,13 +94,17 @@ def label_intervals(records: DataFrame) -> DataFrame:
         .where(_is(MESSAGE_ADDED, LABEL_ADDED))
         .groupBy("msg_id", "label_id", F.least("removal", "deletion").alias("closed"))
         .agg(F.min(change).alias("opened"))
-        .selectExpr(
-            "msg_id",
-            "label_id",
-            "opened.history_id AS opened_history_id",
-            "closed.history_id AS closed_history_id",
-            "closed.micros - opened.micros AS held_micros",
-        )
+    )
+
+
+def label_intervals(records: DataFrame) -> DataFrame:
+    """The `label_spells` by the numbers of their two changes, with the time between those."""
+    return label_spells(records).selectExpr(
+        "msg_id",
+        "label_id",
+        "opened.history_id AS opened_history_id",
+        "closed.history_id AS closed_history_id",
+        "closed.micros - opened.micros AS held_micros",
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postroom.operators.history import MESSAGE_DELETED
 from postroom.operators.threads import known_threads
-from postroom.scale.joins import spread_join
+from postroom.scale.joins import having_keys, not_stored, spread_join
 from postroom.scale.scratch import materialize
 from postroom.scale.windows import first_per_key
 from postroom.schemas import LISTING_STATUS
@@ -25,6 +25,11 @@ def _listed_messages(pages: DataFrame) -> DataFrame:
     return listed_ids(pages, "messages").withColumnRenamed("listed_id", "msg_id")
 
 
+def _unstored(listed: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    # Once written down, the listings are parsed only once and Spark knows if they fit a broadcast.
+    return not_stored(materialize(listed), stored, [key])
+
+
 def listing_index(pages: DataFrame) -> DataFrame:
     """Each listed thread and message id, with the number of pages naming it and the first one."""
     return (
@@ -43,19 +48,16 @@ def new_messages(
     first_listed = first_per_key(_listed_messages(pages), ["msg_id"], ["page_id", "pos"])
     # With its copies gone, a page holds no more ids than fit in one response.
     place = F.row_number().over(Window.partitionBy("page_id").orderBy("pos"))
-    return first_listed.join(emails, "msg_id", "left_anti").select(
+    return _unstored(first_listed, emails, "msg_id").select(
         "msg_id", "run_id", "page_id", ((place - 1) / batch_size).cast("int").alias("batch_no")
     )
 
 
 def new_threads(pages: DataFrame, emails: DataFrame) -> DataFrame:
-    """The listed threads of which no message is stored, with the page that first names them."""
-    return (
-        listed_ids(pages, "threads")
-        .groupBy(F.col("listed_id").alias("thread_id"))
-        .agg(F.min("page_id").alias("first_page_id"))
-        .join(known_threads(emails).toDF("thread_id"), "thread_id", "left_anti")
-    )
+    """The listed threads of which no message is stored, with the page and run that first name them."""
+    first_listed = first_per_key(listed_ids(pages, "threads"), ["listed_id"], ["page_id"])
+    threads = first_listed.selectExpr("listed_id AS thread_id", "page_id AS first_page_id", "run_id")
+    return _unstored(threads, known_threads(emails).toDF("thread_id"), "thread_id")
 
 
 def known_messages(pages: DataFrame, emails: DataFrame) -> DataFrame:
@@ -84,12 +86,10 @@ def ingest_summary(pages: DataFrame, emails: DataFrame, thread_emails: DataFrame
     stored = emails.selectExpr("'messages' AS kind", "msg_id AS listed_id").union(
         known_threads(thread_emails).selectExpr("'threads'", "msg_thread_id")
     )
-    looked_up = (
-        listed_ids(pages)
-        .select("run_id", "kind", "listed_id")
-        .distinct()
-        .join(stored.withColumn("known", F.lit(True)), ["kind", "listed_id"], "left")
-    )
+    key = ["kind", "listed_id"]
+    listed = materialize(listed_ids(pages).select("run_id", *key).distinct())
+    known = having_keys(stored, listed, key).withColumn("known", F.lit(True))
+    looked_up = listed.join(known, key, "left")
     every_run = pages.select("run_id", "kind")
     return (
         looked_up.unionByName(every_run, allowMissingColumns=True)
@@ -102,12 +102,12 @@ def ingest_summary(pages: DataFrame, emails: DataFrame, thread_emails: DataFrame
 def fetch_retry_list(pages: DataFrame, responses: DataFrame, emails: DataFrame) -> DataFrame:
     """The listed messages that are neither stored nor in an accepted part of any batch."""
     fetched = accepted(batch_parts(responses)).select("msg_id").distinct()
-    return (
+    listed = (
         _listed_messages(pages)
         .groupBy("msg_id")
         .agg(F.count_distinct("run_id").alias("num_runs"), F.max("page_id").alias("last_page_id"))
-        .join(emails.select("msg_id").union(fetched), "msg_id", "left_anti")
     )
+    return _unstored(listed, emails.select("msg_id").union(fetched), "msg_id")
 
 
 def listing_run_audit(pages: DataFrame) -> DataFrame:

@@ -110,7 +110,8 @@ def new_threads(spark: SparkSession, folder: str) -> DataFrame:
     """The written plan of the next thread fetch: listed threads with no stored message."""
     snapshot = Snapshot(spark, folder)
     pages = LISTINGS.read(spark, snapshot.land(LISTINGS))
-    return publish(listings.new_threads(pages, snapshot.emails(version=1)), scratch_path(spark))
+    planned = listings.new_threads(pages, snapshot.emails(version=1)).drop("run_id")
+    return publish(planned, scratch_path(spark))
 
 
 def known_messages(spark: SparkSession, folder: str) -> DataFrame:

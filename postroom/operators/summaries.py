@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from postroom.scale.joins import having_keys
-from postroom.sources.table import StoredTable
+from postroom.sources.table import Commit, StoredTable
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,8 @@ class Summary:
         """Make the summary of all rows the table's content."""
         table.replace(whole.withColumns(self.present()), tag)
 
-    def fold(self, table: StoredTable, added: DataFrame, tag: str) -> None:
+    def fold(self, table: StoredTable, added: DataFrame, tag: str, base: Commit) -> None:
         """Add the summary of new rows to the table, in one commit of the touched keys."""
-        stored = table.read().select(*added.columns)
+        stored = table.read(base).select(*added.columns)
         touched = self.combine(having_keys(stored, added, self.key).unionByName(added))
-        table.merge(touched.withColumns(self.present()), tag)
+        table.merge(touched.withColumns(self.present()), tag, base=base)

@@ -19,6 +19,12 @@ def _carries(messages: DataFrame, label: str) -> Column:
     return has_label(label)
 
 
+def matches(messages: DataFrame, condition: Column | None, label: str | None) -> Column:
+    """Whether a message has the label and meets the condition, as far as those are given."""
+    matched = F.lit(True) if condition is None else condition
+    return matched if label is None else _carries(messages, label) & matched
+
+
 def filter_threads(
     messages: DataFrame,
     condition: Column | None = None,
@@ -30,9 +36,7 @@ def filter_threads(
     Works on stored rows and on nested messages. The added column `matched` marks the messages
     that match themselves. A message without a thread id is a thread of its own.
     """
-    matched = F.lit(True) if condition is None else condition
-    if label is not None:
-        matched = _carries(messages, label) & matched
+    matched = matches(messages, condition, label)
     marked = messages.withColumn("matched", F.coalesce(matched, F.lit(False)))
     hits = messages.where(matched).select(thread).distinct().withColumn("_hit", F.lit(True))
     joined = spread_join(marked, hits, thread, "left", spread_by="msg_id")

@@ -12,8 +12,10 @@ from postroom.operators.summaries import Summary
 from postroom.plans.maintenance import ENRICH_TAG
 from postroom.reports.core import BY_DAY, BY_SENDER, domain_stats_of_senders
 from postroom.scale.scratch import materialize
-from postroom.sources.table import COMPACT_TAG, MAX_REPORT_COMMITS, StoredTable, publish
+from postroom.sources.table import COMPACT_TAG, StoredTable, publish
 
+# Where in a folder of reports the domain report's state is kept.
+SENDER_STATE = "sender_state"
 _THROUGH = "through"
 
 
@@ -27,18 +29,17 @@ def catch_up(summary: Summary, state: StoredTable, messages: StoredTable) -> Dat
     def summarise(emails: DataFrame) -> DataFrame:
         return summary.of(enrich_addresses(emails, ["from"]))
 
-    tag = f"{_THROUGH}{messages.live_commits()[-1].version}"
-    saved = state.latest()
-    appends = None
+    # One commit gives the tag, the appends and the rows, whatever is written meanwhile.
+    now, saved, appends = messages.current(), state.latest(), None
+    tag, emails = f"{_THROUGH}{now.version}", messages.read(now)
     if saved and saved.tag.startswith(_THROUGH):
         reflected = int(saved.tag.removeprefix(_THROUGH))
-        appends = messages.appends_since(reflected, ignore=(ENRICH_TAG, COMPACT_TAG))
+        appends = messages.appends_between(reflected, now, ignore=(ENRICH_TAG, COMPACT_TAG))
     if appends:
-        added = materialize(summarise(messages.read_commits(appends)))
-        state.compact(beyond=MAX_REPORT_COMMITS)
-        summary.fold(state, added, tag)
+        added = materialize(summarise(messages.read_segments(appends, emails.schema)))
+        summary.fold(state, added, tag, saved)
         return added
-    whole = summarise(messages.read())
+    whole = summarise(emails)
     if appends is None:
         summary.store(state, whole, tag)
     return whole.limit(0)

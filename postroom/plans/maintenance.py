@@ -8,8 +8,8 @@ from postroom.operators.messages import flatten_messages, latest_fetches
 from postroom.operators.reconcile import combine_versions
 from postroom.scale.sizes import use_idle_cores
 from postroom.schemas import DERIVED_COLUMNS
-from postroom.sources.datasets import read_as_current
-from postroom.sources.table import MAX_MESSAGE_COMMITS, StoredTable, publish
+from postroom.sources.datasets import ENRICHED, read_as_current, undeleted
+from postroom.sources.table import StoredTable, common_mark, publish
 
 ENRICH_TAG = "enrich"
 
@@ -17,25 +17,23 @@ ENRICH_TAG = "enrich"
 def enrich_table(table: StoredTable, everything: bool = False) -> None:
     """Fill the derived address columns of a table of either version.
 
-    If the table has only been appended to since it was last enriched, just those rows are read
-    and rewritten. Otherwise, or with `everything`, all rows are, which also compacts the table.
+    Only the rows added or replaced since they were last enriched are read and rewritten, unless
+    `everything` is asked for.
     """
-    live = table.live_commits()
-    last = max((commit.version for commit in live if commit.tag == ENRICH_TAG), default=0)
-    appends = None if everything or len(live) > MAX_MESSAGE_COMMITS else table.appends_since(last)
-    if appends is None:
-        table.replace(enrich_addresses(use_idle_cores(table.read())), ENRICH_TAG)
-    elif appends:
-        appended = use_idle_cores(table.read_commits(appends))
-        table.replace(enrich_addresses(appended), ENRICH_TAG, keep_through=last)
+    base = table.current()
+    pending = [segment for segment in base.holding() if everything or segment.mark != ENRICHED]
+    if pending:
+        rows = use_idle_cores(table.read_segments(pending, table.schema))
+        table.swap(pending, enrich_addresses(rows), ENRICH_TAG, base, ENRICHED)
 
 
-def compact_table(table: StoredTable) -> None:
-    """Rewrite a message table as one commit. An enriched table stays known as enriched."""
-    if table.live_commits()[-1].tag == ENRICH_TAG:
-        table.compact(tag=ENRICH_TAG)
-    else:
-        table.compact()
+def compact_table(table: StoredTable) -> list[str]:
+    """Rewrite a table's current rows as one commit, and free the space of all other rows.
+
+    Only files that this process wrote are removed. The others are returned, for you to remove.
+    """
+    table.compact()
+    return table.purge()
 
 
 def _refetched_rows(fetches: DataFrame) -> DataFrame:
@@ -45,19 +43,26 @@ def _refetched_rows(fetches: DataFrame) -> DataFrame:
 
 
 def upsert_emails(table: StoredTable, fetches: DataFrame) -> None:
-    """Insert each message's latest fetch, or replace its stored row whole, derived columns too."""
-    table.merge(_refetched_rows(fetches))
+    """Insert each message's latest fetch, or replace its stored row whole, derived columns too.
+
+    Messages that were deleted from the table stay deleted.
+    """
+    base = table.current()
+    table.merge(undeleted(_refetched_rows(fetches), table, base), base=base)
 
 
 def update_addresses(table: StoredTable, fetches: DataFrame) -> None:
     """Give stored messages the derived columns of their latest fetch, and change nothing else."""
+    base = table.current()
     parsed = enrich_addresses(_refetched_rows(fetches)).select("msg_id", *DERIVED_COLUMNS)
-    table.merge(table.read().drop(*DERIVED_COLUMNS).join(parsed, "msg_id"))
+    table.merge(table.read(base).drop(*DERIVED_COLUMNS).join(parsed, "msg_id"), base=base)
 
 
 def apply_history(table: StoredTable, records: DataFrame) -> None:
-    """Bring stored labels up to date from the change log, and remove deleted messages."""
-    table.merge(changed_rows(table.read(), last_changes(records)))
+    """Bring stored labels up to date from the change log, and remove deleted messages for good."""
+    base = table.current()
+    changed = changed_rows(table.read(base), last_changes(records))
+    table.merge(changed, base=base, mark=common_mark(base.holding()))
 
 
 def merge_datasets(newer: StoredTable, older: StoredTable, destination: str) -> DataFrame:

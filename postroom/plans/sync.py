@@ -1,4 +1,8 @@
-"""Ingest jobs. The table is their only state, so a stopped run is simply run again."""
+"""Ingest jobs. The table is their only state, so a stopped run is simply run again.
+
+The commit that stores a run's messages also notes the landed files that it has consumed. Later runs
+skip those, so their cost follows the new mail rather than all that ever landed.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -9,18 +13,29 @@ from pyspark.sql.types import StructField, StructType
 
 from postroom.operators.enrich import enrich_addresses
 from postroom.operators.messages import flatten_messages
-from postroom.operators.threads import filter_threads, known_threads
+from postroom.operators.threads import filter_threads, known_threads, matches
 from postroom.scale.joins import lacking_keys, not_stored, spread_join
 from postroom.scale.scratch import cached
 from postroom.scale.sizes import fits_broadcast
 from postroom.scale.windows import first_per_key
-from postroom.schemas import LONG
-from postroom.sources.landing import BATCHES, THREADS
-from postroom.sources.responses import accepted, batch_parts, rejected, thread_messages
-from postroom.sources.table import MAX_MESSAGE_COMMITS, Commit, StoredTable
+from postroom.schemas import EMAILS_V1, INSTANT, LONG, TEXT, record
+from postroom.sources.datasets import ENRICHED, known_ids, undeleted
+from postroom.sources.landing import BATCHES, THREADS, Feed
+from postroom.sources.responses import (
+    MESSAGE_FIELDS,
+    accepted,
+    batch_parts,
+    rejected,
+    thread_messages,
+)
+from postroom.sources.table import Commit, Ledgers, StoredTable
 
 log = logging.getLogger(__name__)
 
+# A file counts as new again if it has changed, or if it is read under another `selection`.
+_CONSUMED = "consumed"
+_CONSUMED_FILE = record(path=TEXT, length=LONG, modificationTime=INSTANT, selection=TEXT)
+
 
 @dataclass(frozen=True)
 class MessageSync:
@@ -47,33 +62,56 @@ def quarantine_of(table: StoredTable) -> StoredTable:
 
 def quarantine(unnested: DataFrame, rejects: StoredTable) -> None:
     """Add the rejected rows of unnested responses to a table, unless it has them already."""
-    rows = rejected(unnested)
-    if rejects.latest():
-        rejects.compact(beyond=MAX_MESSAGE_COMMITS)
+    rows, base = rejected(unnested), rejects.latest()
+    if base:
         response_number = rows.columns[0]
-        rows = lacking_keys(rows, rejects.read(), [response_number, "pos", "doc"])
-    rejects.append(rows)
-
-
-def append_new_messages(parts: DataFrame, table: StoredTable, enrich: bool = False) -> Commit:
-    """Quarantine rejected batch parts, and append the first copy of each unstored message.
-
-    `parts` is read several times and should be cached.
+        rows = lacking_keys(rows, rejects.read(base), [response_number, "pos", "doc"])
+    rejects.append(rows, base=base)
+
+
+def _unconsumed(
+    feed: Feed, landing: str, table: StoredTable, base: Commit, selection: str = ""
+) -> tuple[DataFrame, Ledgers]:
+    """The responses in files that the table has not consumed, and the entries that note them."""
+    # Without its content, this source opens no file. It lists the folder once, for both uses.
+    landed = table.spark.read.load(landing, "binaryFile").withColumn("selection", F.lit(selection))
+    files = landed.select(*_CONSUMED_FILE.names)
+    if noted := base.holding(_CONSUMED):
+        files = lacking_keys(files, table.read_segments(noted, _CONSUMED_FILE), files.columns)
+    paths = [path for path, in files.select("path").collect()]
+    return feed.read_files(table.spark, paths), {_CONSUMED: files}
+
+
+def as_table_rows(unnested: DataFrame, version: int = 2) -> DataFrame:
+    """Unnested responses with their messages flattened, which leaves a small part of their bulk."""
+    envelope = [name for name in unnested.columns if name not in MESSAGE_FIELDS]
+    return flatten_messages(unnested, version, carry=envelope)
+
+
+def append_new_messages(
+    parts: DataFrame,
+    table: StoredTable,
+    base: Commit,
+    enrich: bool = False,
+    ledgers: Ledgers | None = None,
+) -> Commit:
+    """Quarantine rejected batch parts, and append the first copy of each message never stored.
+
+    `parts` comes from `as_table_rows`. It is read several times and should be cached.
     """
-    table.create()
     quarantine(parts, quarantine_of(table))
     # Accepted ids are never null. Letting Spark know saves the joins below a second shuffle.
-    copies = flatten_messages(accepted(parts), carry=["batch_id", "pos"]).fillna({"msg_id": ""})
-    unstored = not_stored(
-        first_per_key(copies, table.key, ["batch_id", "pos"]), table.read(), table.key
-    ).drop("pos")
-    return table.append(enrich_addresses(unstored) if enrich else unstored)
+    copies = accepted(parts).select("batch_id", "pos", *table.schema.names).fillna({"msg_id": ""})
+    first_copies = first_per_key(copies, table.key, ["batch_id", "pos"]).drop("pos")
+    new = not_stored(first_copies, known_ids(table, base), table.key)
+    rows, mark = (enrich_addresses(new), ENRICHED) if enrich else (new, "")
+    return table.append(rows, base=base, mark=mark, ledgers=ledgers)
 
 
 def added_messages(table: StoredTable, commit: Commit) -> DataFrame:
     """The rows that one message sync appended, with the `batch_id` that each came from."""
     schema = StructType([*table.schema, StructField("batch_id", LONG)])
-    return table.read_commits([commit], schema)
+    return table.read_segments(commit.added, schema)
 
 
 def _count_each(**frames: DataFrame) -> dict[str, int]:
@@ -84,13 +122,16 @@ def _count_each(**frames: DataFrame) -> dict[str, int]:
 
 
 def sync_messages(landing: str, table: StoredTable) -> MessageSync:
-    """Add the messages of landed batches that the table lacks. Stored rows are left alone."""
-    with cached(batch_parts(BATCHES.read(table.spark, landing))) as parts:
-        commit = append_new_messages(parts, table)
+    """Add the messages of landed batches that are neither stored nor were deleted from the table."""
+    table.create()
+    base = table.current()
+    responses, consumed = _unconsumed(BATCHES, landing, table, base)
+    with cached(as_table_rows(batch_parts(responses))) as parts:
+        commit = append_new_messages(parts, table, base, ledgers=consumed)
         counts = _count_each(
             offered=accepted(parts).select("msg_id").distinct(),
-            new=table.read_commits([commit]),
-            total=table.read(),
+            new=added_messages(table, commit),
+            total=table.read(commit),
         )
     result = MessageSync(counts["offered"] - counts["new"], counts["new"], counts["total"], commit)
     log.info("%s: %s", table.path, result)
@@ -99,7 +140,7 @@ def sync_messages(landing: str, table: StoredTable) -> MessageSync:
 
 def _last_unskipped_copies(messages: DataFrame, known: DataFrame) -> DataFrame:
     origin, last_first = ["doc_thread_id", "doc_id", "pos"], [F.desc("doc_id"), F.desc("pos")]
-    copies = flatten_messages(messages, version=1, carry=origin)
+    copies = messages.select(*origin, *EMAILS_V1.names)
     if not fits_broadcast(known):
         # The join will shuffle, and no slicing could part the copies of one message.
         copies = first_per_key(copies, ["doc_thread_id", "msg_id"], last_first)
@@ -114,18 +155,24 @@ def sync_threads(
 
     With a label or a condition, only those documents count in which one message meets both. Of
     several copies of a message the last wins, and it replaces a stored row of the same id.
+    Messages that were deleted from the table stay deleted.
     """
     table.create()
-    with cached(thread_messages(THREADS.read(table.spark, landing))) as unnested:
-        quarantine(unnested, quarantine_of(table))
+    base = table.current()
+    documents, consumed = _unconsumed(THREADS, landing, table, base, repr((label, condition)))
+    nested = thread_messages(documents)
+    marked = nested.withColumn("wanted", matches(nested, condition, label))
+    with cached(as_table_rows(marked, version=1)) as unnested:
+        quarantine(unnested.drop("wanted"), quarantine_of(table))
         messages = accepted(unnested)
         if label is not None or condition is not None:
-            messages = filter_threads(messages, condition, label, thread="doc_id")
-        offered = messages.select("doc_thread_id").distinct()
-        stored = known_threads(table.read()).toDF("doc_thread_id")
-        with cached(stored.join(offered, "doc_thread_id", "left_semi")) as known:
+            messages = filter_threads(messages, F.col("wanted"), thread="doc_id")
+        offered = messages.selectExpr("doc_thread_id AS msg_thread_id").distinct()
+        stored = known_threads(table.read(base)).join(offered, "msg_thread_id", "left_semi")
+        with cached(stored.toDF("doc_thread_id")) as known:
             num_skipped = known.count()
-            commit = table.merge(_last_unskipped_copies(messages, known))
-    result = ThreadSync(num_skipped, table.read_commits([commit]).count())
+            rows = undeleted(_last_unskipped_copies(messages, known), table, base)
+            commit = table.merge(rows, base=base, ledgers=consumed)
+    result = ThreadSync(num_skipped, table.read_segments(commit.added, table.schema).count())
     log.info("%s: %s", table.path, result)
     return result

@@ -10,11 +10,11 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.filesystem import TemporaryFolder
+from postroom.filesystem import NewFolder
 
-_application_folders: dict[str, TemporaryFolder] = {}
+_application_folders: dict[str, str] = {}
 _folder_lock = threading.Lock()
-_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_table_folders: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,21 +31,18 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
-    application = spark.sparkContext.applicationId
-    with _folder_lock:
-        if application not in _application_folders:
-            path = f"{shared_folder(spark).rstrip('/')}/postroom-{uuid.uuid4().hex}"
-            _application_folders[application] = TemporaryFolder(spark, path)
-        return _application_folders[application]
-
-
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this application's own part of the shared folder.
 
     That part is made on first use and removed when the application ends.
     """
-    return _application_folder(spark).new_entry()
+    application = spark.sparkContext.applicationId
+    with _folder_lock:
+        if application not in _application_folders:
+            folder = f"{shared_folder(spark).rstrip('/')}/postroom-{uuid.uuid4().hex}"
+            NewFolder(spark, folder).make_temporary()
+            _application_folders[application] = folder
+    return f"{_application_folders[application]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,16 +53,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
+    folder = NewFolder(spark, path)
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    _table_paths[stored] = path
+    _table_folders[stored] = folder
     return stored
 
 
 def release(*tables: DataFrame) -> None:
     """Free the space of tables from `materialize` that nothing will read again."""
     for table in tables:
-        _application_folder(table.sparkSession).remove_entry(_table_paths.pop(table))
+        _table_folders.pop(table).remove()
 
 
 def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:

@@ -2,7 +2,7 @@
 
 The named queries read a snapshot and never change it. Those that stand for a job give it a trial
 run: the snapshot's rows go, as they are, to landing folders and tables in scratch space, and the
-job works on those.
+job works on those. The root of live message tables serves as a snapshot of just those tables.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postroom.filesystem import Location
 from postroom.operators.enrich import enrich_addresses
 from postroom.scale.scratch import scratch_path
 from postroom.schemas import EMAILS_BY_VERSION, MAIL_LABELS
@@ -38,8 +39,13 @@ class Snapshot:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
 
+    def _is_live(self, version: int) -> bool:
+        return not Location(self.spark, self.folder).holds(f"{_EMAIL_TABLES[version]}.parquet")
+
     def emails(self, version: int = 2) -> DataFrame:
         """The message table as stored; its derived columns are not to be trusted."""
+        if self._is_live(version):
+            return message_table(self.spark, self.folder, version=version).read()
         return self._read(_EMAIL_TABLES[version], EMAILS_BY_VERSION[version])
 
     def enriched(self, *headers: str) -> DataFrame:
@@ -57,7 +63,10 @@ class Snapshot:
     def trial_table(self, version: int = 2, root: str | None = None) -> StoredTable:
         """A message table in scratch space that starts with the snapshot's messages."""
         table = message_table(self.spark, root or scratch_path(self.spark), version=version)
-        table.adopt(self._path(_EMAIL_TABLES[version]))
+        if self._is_live(version):
+            table.replace(self.emails(version))
+        else:
+            table.adopt(self._path(_EMAIL_TABLES[version]))
         return table
 
     def land(self, feed: Feed) -> str:

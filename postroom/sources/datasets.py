@@ -6,10 +6,13 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postroom.scale.joins import not_stored
 from postroom.schemas import EMAILS, EMAILS_BY_VERSION
-from postroom.sources.table import StoredTable
+from postroom.sources.table import DELETED, Commit, StoredTable
 
 SCOPES = ("all", "inbox")
+# The mark of a message table's segments whose derived columns are filled and right.
+ENRICHED = "enriched"
 
 
 def message_table(
@@ -27,6 +30,16 @@ def read_as_current(table: StoredTable) -> DataFrame:
     return StoredTable(table.spark, table.path, table.key, EMAILS).read()
 
 
+def known_ids(table: StoredTable, at: Commit) -> DataFrame:
+    """The ids of the messages that need no fetch: those stored, and those deleted for good."""
+    return table.read(at).select("msg_id").union(table.deleted_keys(at))
+
+
+def undeleted(rows: DataFrame, table: StoredTable, at: Commit) -> DataFrame:
+    """The rows, one per message, without those that were deleted from the table."""
+    return not_stored(rows, table.deleted_keys(at), table.key) if at.holding(DELETED) else rows
+
+
 def ensure_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Create the tables that are missing, leave the others alone, and describe all four."""
     descriptions = []

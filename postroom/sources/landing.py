@@ -5,6 +5,7 @@ run, the time of arrival and, in `doc`, the response as text; a response that wa
 still has a number under which to quarantine it. Records that are typed already land as Parquet.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from postroom import schemas
+from postroom.filesystem import literal_path
 from postroom.scale.windows import running
 
 _MICROSECONDS_UTC = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -68,12 +70,18 @@ class Feed:
         """Everything that has landed in a folder."""
         return self._load(spark.read, folder)
 
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Some of the files that have landed."""
+        if not paths:
+            return spark.range(0).select().to(self.schema)
+        return self._load(spark.read, [literal_path(path) for path in paths])
+
     def stream(self, spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
         """A folder's files as they land, oldest first, up to `max_files` per micro-batch."""
         pacing = {} if max_files is None else {"maxFilesPerTrigger": max_files}
         return self._load(spark.readStream.options(**pacing), folder)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, folder: str | list) -> DataFrame:
         if self.file_format != "json":
             return reader.load(folder, self.file_format, self.schema)
         # A line whose very envelope is damaged goes on as an unreadable response.

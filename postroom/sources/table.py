@@ -1,62 +1,84 @@
 """Parquet tables that can be appended to, merged into and replaced without ever being broken.
 
-Plain Parquet has no transactions, so every write goes to a new numbered folder, a commit, which
-counts only once its manifest exists. A job that stops halfway leaves the table as it was. The
-folder's name says which earlier commit it builds on:
+Plain Parquet has no transactions, so every write goes to a new folder, a *segment*, and counts only
+once a numbered *commit* lists it among the table's segments:
 
-    commit=00000001-rows-on00000000-enrich       the whole table
-    commit=00000002-rows-on00000001-append       more rows
-    commit=00000003-changes-on00000002-merge     replaced and deleted rows, applied when reading
+    commit-00000001.json   commit-00000002.json   data-5f0c…/   data-91ab…/
 
-Nothing is overwritten or deleted here. A table takes one writer at a time: a write that finds
-itself overtaken fails, but that check is no lock.
+A job that stops halfway leaves the table as it was, and reading is always a plain scan. A commit
+can also extend *ledgers*, side tables such as the deleted keys, in step with the rows. A table takes
+one writer at a time: a write fails if the commit that it started from is no longer the newest.
 """
 
 import json
+import math
 import re
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from itertools import takewhile
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from postroom.filesystem import Location
-from postroom.scale.joins import lacking_keys
-from postroom.scale.windows import first_per_key
-from postroom.schemas import TEXT, record
+from postroom.filesystem import Location, NewFolder, literal_path, path_of_url
+from postroom.scale.joins import having_keys, lacking_keys
+from postroom.scale.scratch import cached
 
 DELETED = "_deleted"
 APPEND_TAG = "append"
 COMPACT_TAG = "compact"
 
-# Jobs that commit again and again compact their table beyond so many commits. Rewriting all
-# messages costs far more than rewriting a report, so it is put off far longer.
-MAX_REPORT_COMMITS = 32
-MAX_MESSAGE_COMMITS = 1000
+# So many segments of like size are folded into one, unless they are large already.
+FOLD_COUNT = 16
+LARGE_SEGMENT_BYTES = 1 << 30
+FILE_BYTES = 128 << 20
 
-_MANIFEST = "_manifest.json"
-_FOLDER = re.compile(r"commit=(\d+)-(rows|changes|link)-on(\d+)-(\w+)")
+_COMMIT_FILE = re.compile(r"commit-(\d+)\.json")
+# The segments that this process wrote, which are all that it may remove.
+_own_folders: dict[str, NewFolder] = {}
 
+Ledgers = Mapping[str, DataFrame]
 
-@dataclass(frozen=True, order=True)
+
+@dataclass(frozen=True)
+class Segment:
+    """A folder of the table's rows or of one `ledger`; of it only `files` count, if any are named.
+
+    `mark` is what the writer vouches for in all of these rows, such as that they are enriched.
+    """
+
+    folder: str
+    size: int
+    mark: str = ""
+    ledger: str = ""
+    files: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
 class Commit:
-    """One write to a table. `parent` is the version that it builds on, 0 for none."""
+    """One state of a table, with the segments of new or changed rows that led to it in `added`."""
 
     version: int
-    kind: str
-    parent: int
     tag: str
+    schema: dict
+    segments: Sequence[Segment]
+    added: Sequence[Segment]
+
+    def holding(self, ledger: str = "") -> list[Segment]:
+        """The segments of the rows, or of a ledger."""
+        return [segment for segment in self.segments if segment.ledger == ledger]
 
-    @property
-    def folder(self) -> str:
-        """The name of the commit's folder within the table."""
-        return f"commit={self.version:08d}-{self.kind}-on{self.parent:08d}-{self.tag}"
+
+NO_COMMIT = Commit(0, "", {}, (), ())
 
 
 class StoredTable:
-    """A table in a folder. `key` is needed to merge; `schema` defaults to the one written."""
+    """A table in a folder. `key` is needed to merge; `schema` defaults to the one written.
+
+    A write that depends on what was read takes the commit that was read as its `base`.
+    """
 
     def __init__(
         self,
@@ -72,154 +94,289 @@ class StoredTable:
         self._location = Location(spark, self.path)
 
     def latest(self) -> Commit | None:
-        """The newest finished commit; None if the table does not exist."""
-        return self._newest_finished(self._attempts())
-
-    def live_commits(self) -> list[Commit]:
-        """The commits that make up the table now, oldest first."""
-        attempts = self._attempts()
-        newest = self._newest_finished(attempts)
-        if newest is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        by_version = {commit.version: commit for commit in attempts}
-        chain = [newest]
-        while parent := chain[-1].parent:
-            if parent not in by_version:
-                raise FileNotFoundError(f"commit {parent} of {self.path} is missing")
-            chain.append(by_version[parent])
-        return chain[::-1]
-
-    def superseded(self) -> list[str]:
-        """Folders that the table no longer needs, oldest first, for a retention policy."""
-        live = self.live_commits()
-        dead = sorted(set(self._attempts()).difference(live))
-        return [f"{self.path}/{commit.folder}" for commit in dead if commit < live[-1]]
-
-    def read(self) -> DataFrame:
-        """The table as it is now. The result is unaffected by later writes."""
-        live = self.live_commits()
-        settled = list(takewhile(lambda commit: commit.kind != "changes", live))
-        rows = self.read_commits(settled)
-        pending = live[len(settled) :]
-        if not pending:
-            return rows
-        bookkeeping = record(**{DELETED: BooleanType()}, commit=TEXT)
-        changes = (
-            self.spark.read.schema(StructType(rows.schema.fields + bookkeeping.fields))
-            .option("basePath", self.path)
-            .parquet(*map(self._data_path, pending))
-        )
-        key = self._manifest(pending[0])["key"]
-        newest = first_per_key(changes, key, [F.desc("commit")]) if pending[1:] else changes
-        kept = newest.where(f"{DELETED} IS NOT TRUE").drop(*bookkeeping.names)
-        return lacking_keys(rows, changes, key).unionByName(kept)
-
-    def read_commits(
-        self, commits: Sequence[Commit], schema: StructType | None = None
-    ) -> DataFrame:
-        """The rows that these commits wrote, under the table's schema or the one given."""
-        schema = schema or self.schema or StructType.fromJson(self._manifest(commits[0])["schema"])
-        return self.spark.read.schema(schema).parquet(*map(self._data_path, commits))
-
-    def appends_since(self, version: int, ignore: Collection[str] = ()) -> list[Commit] | None:
-        """The appends after a version, or None if they do not tell all that has changed.
-
-        Commits tagged with one of `ignore` are taken to change nothing of interest. A gap in the
-        numbers is a removed folder, which may have been an append.
+        """The newest commit; None if the table does not exist."""
+        versions = self._versions()
+        return self._load(max(versions)) if versions else None
+
+    def current(self) -> Commit:
+        """The newest commit of a table that must exist."""
+        if commit := self.latest():
+            return commit
+        raise FileNotFoundError(f"no table at {self.path}")
+
+    def read(self, at: Commit | None = None) -> DataFrame:
+        """The table as it is now, or at a commit. The result is unaffected by later writes."""
+        at = at or self.current()
+        return self.read_segments(at.holding(), self._schema(at))
+
+    def read_segments(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
+        """The rows of some segments."""
+        return self._scan([path for segment in segments for path in self._paths(segment)], schema)
+
+    def deleted_keys(self, at: Commit) -> DataFrame:
+        """The keys that merges have deleted. Compaction does not forget them."""
+        schema = self._schema(at)
+        return self.read_segments(at.holding(DELETED), StructType([schema[k] for k in self.key]))
+
+    def appends_between(
+        self, version: int, until: Commit, ignore: Collection[str] = ()
+    ) -> list[Segment] | None:
+        """What was appended after a version, or None if that does not tell all that has changed.
+
+        Commits tagged with one of `ignore` are taken to change nothing of interest.
         """
-        attempts = [commit for commit in self._attempts() if commit.version >= version]
-        if not attempts or len(attempts) <= attempts[-1].version - version:
+        numbers = range(version + 1, until.version + 1)
+        if not self._versions().issuperset([version, *numbers]):
             return None
-        later = [c for c in attempts[1:] if c.tag not in ignore and self._is_finished(c)]
-        return later if all(commit.tag == APPEND_TAG for commit in later) else None
+        later = [commit for commit in map(self._load, numbers) if commit.tag not in ignore]
+        added = [segment for commit in later for segment in commit.added]
+        only_appends = all(commit.tag == APPEND_TAG for commit in later)
+        still_there = all(self._location.holds(segment.folder) for segment in added)
+        return added if only_appends and still_there else None
 
     def create(self) -> bool:
         """Create the table empty unless it exists; tell whether it had to be created."""
         if self.latest():
             return False
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
-        self.replace(self.spark.range(0).selectExpr(*nulls), tag="create")
+        self.replace(self._scan([], self.schema), "create", base=NO_COMMIT)
         return True
 
-    def require_empty(self) -> None:
-        """Raise if the table holds any rows."""
-        if self.latest() and not self.read().isEmpty():
+    def require_empty(self) -> Commit:
+        """Raise if the table holds any rows; else give the base for filling it."""
+        base = self.latest()
+        if base and not self.read(base).isEmpty():
             raise FileExistsError(f"the table at {self.path} has rows already")
+        return base or NO_COMMIT
 
     def adopt(self, parquet_path: str) -> Commit:
         """Start the table from existing Parquet data, which is neither copied nor changed."""
-        self.require_empty()
+        base, source = self.require_empty(), Location(self.spark, parquet_path)
         schema = self.schema or self.spark.read.parquet(parquet_path).schema
-        target = Location(self.spark, parquet_path).absolute()
-        return self._finish(self._next_commit("link", 0, "adopt"), schema, target=target)
+        segment = Segment(source.absolute(), source.size())
+        return self._finish(Commit(base.version + 1, "adopt", schema.jsonValue(), [segment], []))
 
-    def append(self, rows: DataFrame, tag: str = APPEND_TAG) -> Commit:
-        """Add rows whose keys are new. Extra columns are kept for `read_commits` only."""
-        latest = self.latest()
-        return self._write(rows, "rows", latest.version if latest else 0, tag)
+    def append(
+        self,
+        rows: DataFrame,
+        tag: str = APPEND_TAG,
+        *,
+        base: Commit | None = None,
+        mark: str = "",
+        ledgers: Ledgers | None = None,
+    ) -> Commit:
+        """Add rows whose keys are new. Extra columns are kept for `read_segments` only."""
+        return self.swap([], rows, tag, base or self.latest() or NO_COMMIT, mark, ledgers)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        tag: str = "replace",
+        *,
+        base: Commit | None = None,
+        ledgers: Ledgers | None = None,
+    ) -> Commit:
+        """Replace the table's rows, and the ledgers that are given.
+
+        Without a `base`, rows that were read from this table must come from its newest commit.
+        """
+        if base is None:
+            base = self.latest() or NO_COMMIT
+            self._refuse_stale(rows, base)
+        old = [segment for segment in base.segments if segment.ledger in ("", *(ledgers or ()))]
+        return self.swap(old, rows, tag, base, ledgers=ledgers)
 
-    def merge(self, changes: DataFrame, tag: str = "merge") -> Commit:
+    def swap(
+        self,
+        old: Sequence[Segment],
+        rows: DataFrame,
+        tag: str,
+        base: Commit,
+        mark: str = "",
+        ledgers: Ledgers | None = None,
+    ) -> Commit:
+        """Put rows in the place of some segments, leaving the others where they are."""
+        gone = {segment.folder for segment in old}
+        kept = [segment for segment in base.segments if segment.folder not in gone]
+        return self._commit(base, tag, rows.schema, kept, self._write_rows(rows, mark), ledgers)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        tag: str = "merge",
+        *,
+        base: Commit | None = None,
+        mark: str = "",
+        ledgers: Ledgers | None = None,
+    ) -> Commit:
         """Insert or replace whole rows, one per key; a true `_deleted` column removes the key.
 
-        Only the changes are written, however large the table is.
+        Only the table's keys are scanned, and only the files that hold a changed key are rewritten.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to merge by")
-        return self._write(changes, "changes", self.live_commits()[-1].version, tag)
-
-    def replace(self, rows: DataFrame, tag: str = "replace", keep_through: int = 0) -> Commit:
-        """Replace the table's rows, or only those added after the version `keep_through`."""
-        return self._write(rows, "rows", keep_through, tag)
+        base, deletions = base or self.current(), []
+        if DELETED in changes.columns:
+            with cached(changes):
+                added = self._write_rows(changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED), mark)
+                deletions = [self._write(changes.where(DELETED).select(*self.key), ledger=DELETED)]
+        else:
+            added = self._write_rows(changes, mark)
+        schema = self._schema(base)
+        keys = self.read_segments([added, *deletions], schema).select(*self.key)
+        return self._commit(base, tag, schema, self._without(keys, base) + deletions, added, ledgers)
+
+    def compact(self) -> Commit:
+        """Rewrite all current rows as one segment, unless they are one of the table's own already."""
+        base = self.current()
+        first, *others = segments = base.holding()
+        if not others and not first.files and "/" not in first.folder:
+            return base
+        return self.swap(segments, self.read(base), COMPACT_TAG, base, common_mark(segments))
 
-    def compact(self, beyond: int = 1, tag: str = COMPACT_TAG) -> None:
-        """Rewrite a table of more than `beyond` commits as one, making it a plain scan again."""
-        if len(self.live_commits()) > beyond:
-            self.replace(self.read(), tag)
-
-    def _attempts(self) -> list[Commit]:
-        matches = filter(None, map(_FOLDER.fullmatch, self._location.names()))
-        return sorted(Commit(int(m[1]), m[2], int(m[3]), m[4]) for m in matches)
-
-    def _is_finished(self, commit: Commit) -> bool:
-        return self._location.holds(f"{commit.folder}/{_MANIFEST}")
-
-    def _newest_finished(self, attempts: list[Commit]) -> Commit | None:
-        return next(filter(self._is_finished, reversed(attempts)), None)
-
-    def _manifest(self, commit: Commit) -> dict:
-        return json.loads(self._location.read_text(f"{commit.folder}/{_MANIFEST}"))
-
-    def _data_path(self, commit: Commit) -> str:
-        if commit.kind == "link":
-            return self._manifest(commit)["target"]
-        return f"{self.path}/{commit.folder}"
-
-    def _next_commit(self, kind: str, parent: int, tag: str) -> Commit:
-        version = max((commit.version for commit in self._attempts()), default=0) + 1
-        commit = Commit(version, kind, parent, tag)
-        if not _FOLDER.fullmatch(commit.folder):
-            raise ValueError(f"a tag is made of letters, digits and underscores, unlike {tag!r}")
-        return commit
+    def superseded(self) -> list[str]:
+        """The folders and files in the table's folder that its newest commit does not need.
 
-    def _write(self, rows: DataFrame, kind: str, parent: int, tag: str) -> Commit:
+        What a running job has not committed yet looks the same, so ask while none is writing.
+        """
+        live = {segment.folder: segment for segment in self.current().segments}
+        unneeded = []
+        for name in sorted(name for name in self._location.names() if name.startswith("data-")):
+            folder = f"{self.path}/{name}"
+            if name not in live:
+                unneeded.append(folder)
+            elif live[name].files:
+                retired = set(Location(self.spark, folder).files()).difference(live[name].files)
+                unneeded += [folder + file for file in sorted(retired)]
+        return unneeded
+
+    def purge(self) -> list[str]:
+        """Remove the superseded data that this process wrote, and name what others have left."""
+        unneeded = set(self.superseded())
+        for path, folder in list(_own_folders.items()):
+            if path in unneeded:
+                _own_folders.pop(path).remove()
+            elif path.startswith(f"{self.path}/"):
+                folder.remove_files(lambda file: path + file in unneeded)
+        return self.superseded()
+
+    def _versions(self) -> set[int]:
+        return {int(m[1]) for m in map(_COMMIT_FILE.fullmatch, self._location.names()) if m}
+
+    def _load(self, version: int) -> Commit:
+        fields = json.loads(self._location.read_text(f"commit-{version:08d}.json"))
+        lists = {name: [Segment(**s) for s in fields[name]] for name in ("segments", "added")}
+        return Commit(**fields | lists)
+
+    def _schema(self, commit: Commit) -> StructType:
+        return self.schema or StructType.fromJson(commit.schema)
+
+    def _folder(self, segment: Segment) -> str:
+        return segment.folder if "/" in segment.folder else f"{self.path}/{segment.folder}"
+
+    def _paths(self, segment: Segment) -> list[str]:
+        return [self._folder(segment) + file for file in segment.files or [""]]
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+        return self.spark.range(0).selectExpr(*nulls)
+
+    def _refuse_stale(self, rows: DataFrame, base: Commit) -> None:
+        if base is NO_COMMIT:
+            return
+        read, now = (set(map(path_of_url, r.inputFiles())) for r in (rows, self.read(base)))
+        inside = self._location.plain() + "/"
+        from_here = {path for path in read if path in now or path.startswith(inside)}
+        if from_here and from_here != now:
+            raise RuntimeError(f"another job wrote to {self.path} after these rows were read")
+
+    def _without(self, keys: DataFrame, base: Commit) -> list[Segment]:
+        """The segments after rewriting, without these keys, the files that hold any of them."""
+        if not base.holding():
+            return list(base.segments)
+        stored = self.read(base).select(*self.key, F.col("_metadata.file_path").alias("_file"))
+        found = having_keys(stored, keys, self.key).select("_file").distinct().collect()
+        touched = {path_of_url(file) for file, in found}
+        if not touched:
+            return list(base.segments)
+        kept, sources, paths = [s for s in base.segments if s.ledger], [], []
+        for segment in base.holding():
+            folder = Location(self.spark, self._folder(segment))
+            root = folder.plain()
+            hit = {path.removeprefix(root) for path in touched if f"{path}/".startswith(f"{root}/")}
+            if not hit:
+                kept.append(segment)
+                continue
+            sources.append(segment)
+            paths += self._paths(replace(segment, files=sorted(hit)))
+            if spared := sorted(set(segment.files or folder.files()) - hit):
+                kept.append(replace(segment, files=spared))
+        survivors = lacking_keys(self._scan(paths, self._schema(base)), keys, self.key)
+        return [*kept, self._write(survivors, common_mark(sources))]
+
+    def _write_rows(self, rows: DataFrame, mark: str) -> Segment:
         given = dict(rows.dtypes)
-        declared = {field.name: field.dataType.simpleString() for field in self.schema or ()}
-        unfit = [name for name, kind in declared.items() if given.get(name) != kind]
+        unfit = [f.name for f in self.schema or () if given.get(f.name) != f.dataType.simpleString()]
         if unfit:
             raise ValueError(f"columns missing or of the wrong type for {self.path}: {unfit}")
-        before, commit = self.latest(), self._next_commit(kind, parent, tag)
-        rows.write.parquet(self._data_path(commit))
-        if self.latest() != before:
-            raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")
-        return self._finish(commit, rows.schema)
+        return self._write(rows, mark)
+
+    def _write(self, rows: DataFrame, mark: str = "", ledger: str = "") -> Segment:
+        name = f"data-{uuid.uuid4().hex}"
+        folder = NewFolder(self.spark, f"{self.path}/{name}")
+        rows.write.parquet(f"{self.path}/{name}")
+        _own_folders[f"{self.path}/{name}"] = folder
+        return Segment(name, folder.size(), mark, ledger)
+
+    def _folded(self, segments: Sequence[Segment], schema: StructType) -> list[Segment]:
+        """The same data in fewer segments. Each fold multiplies a row's segment in size."""
+        alike = defaultdict(list)
+        for segment in segments:
+            tier = int(math.log(max(segment.size >> 20, 1), FOLD_COUNT))
+            alone = segment.folder if segment.size >= LARGE_SEGMENT_BYTES else None
+            alike[segment.mark, segment.ledger, tier, alone].append(segment)
+        result = []
+        for (mark, ledger, *_), group in alike.items():
+            if len(group) >= FOLD_COUNT:
+                first = literal_path(self._folder(group[0]))
+                own_schema = self.spark.read.parquet(first).schema if ledger else schema
+                num_files = math.ceil(sum(segment.size for segment in group) / FILE_BYTES)
+                rows = self.read_segments(group, own_schema).coalesce(num_files)
+                group = [self._write(rows, mark, ledger)]
+            result += group
+        return result
+
+    def _commit(
+        self,
+        base: Commit,
+        tag: str,
+        schema: StructType,
+        kept: Sequence[Segment],
+        added: Segment,
+        ledgers: Ledgers | None,
+    ) -> Commit:
+        if not re.fullmatch(r"\w+", tag):
+            raise ValueError(f"a tag is made of letters, digits and underscores, unlike {tag!r}")
+        schema = self.schema or schema
+        entries = [self._write(rows, ledger=name) for name, rows in (ledgers or {}).items()]
+        segments = [*self._folded(kept, schema), added, *entries]
+        return self._finish(Commit(base.version + 1, tag, schema.jsonValue(), segments, [added]))
 
-    def _finish(self, commit: Commit, schema: StructType, **details: str) -> Commit:
-        manifest = {"key": self.key, "schema": schema.jsonValue(), **details}
-        self._location.write_text(f"{commit.folder}/{_MANIFEST}", json.dumps(manifest))
+    def _finish(self, commit: Commit) -> Commit:
+        if max(self._versions(), default=0) != commit.version - 1:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")
+        self._location.write_text(f"commit-{commit.version:08d}.json", json.dumps(asdict(commit)))
         return commit
 
 
+def common_mark(segments: Sequence[Segment]) -> str:
+    """The mark that holds for rows taken from any of these segments."""
+    marks = {segment.mark for segment in segments}
+    return marks.pop() if len(marks) == 1 else ""
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the new content of the table at `path`, and return them as stored."""
     table = StoredTable(rows.sparkSession, path, schema=rows.schema)
-    return table.read_commits([table.replace(rows)])
+    return table.read(table.replace(rows))

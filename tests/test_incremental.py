@@ -3,11 +3,11 @@
 import pytest
 
 from postroom.functions.times import DAY_MS
-from postroom.plans import incremental
 from postroom.plans.incremental import refresh_domain_stats, restate_daily_counts
 from postroom.plans.maintenance import apply_history, enrich_table
 from postroom.plans.sync import sync_messages
 from postroom.reports import core
+from postroom.sources import table as table_module
 from postroom.sources.landing import BATCHES, HISTORY
 from postroom.sources.table import StoredTable
 from tests.failures import crash_at_commit
@@ -74,12 +74,12 @@ def test_deletions_rebuild_the_report(spark, table, report):
 
 
 def test_a_long_chain_of_commits_is_rewritten(spark, table, report, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_REPORT_COMMITS", 2)
+    monkeypatch.setattr(table_module, "FOLD_COUNT", 2)
     for number in range(4):
         add(table, email(f"m{number}", date_ts=number % 2 * DAY_MS))
         restate_daily_counts(table, report)
-    tags = [commit.tag for commit in StoredTable(spark, report).live_commits()]
-    assert tags == ["compact", "through4"]
+    newest = StoredTable(spark, report).current()
+    assert (newest.tag, len(newest.segments)) == ("through4", 2)
     assert_daily_report_is_current(table, report)
 
 
@@ -95,3 +95,18 @@ def test_the_domain_report_follows_backfill_across_enrichment(table, report, tmp
         ("x.test", 2, "older", 2),
         ("y.test", 1, None, 0),
     ]
+
+
+def test_mail_appended_while_a_report_catches_up_counts_once(table, report, monkeypatch):
+    add(table, email("m1", date_ts=0))
+    restate_daily_counts(table, report)
+    add(table, email("m2", date_ts=0))
+    latest, waiting = StoredTable.latest, [email("m3", date_ts=0)]
+
+    def append_meanwhile(stored):
+        if stored.path == report and waiting:
+            add(table, waiting.pop())
+        return latest(stored)
+
+    monkeypatch.setattr(StoredTable, "latest", append_meanwhile)
+    assert [rows(restate_daily_counts(table, report), "new_count") for _ in "12"] == [[(2,)], [(3,)]]

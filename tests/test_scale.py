@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from postroom.filesystem import TemporaryFolder
+from postroom.filesystem import NewFolder
 from postroom.scale.joins import not_stored, spread_join
 from postroom.scale.scratch import materialize, shared_folder
 from postroom.scale.skew import find_hot_keys
@@ -119,4 +119,4 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        TemporaryFolder(spark, str(tmp_path))
+        NewFolder(spark, str(tmp_path)).make_temporary()

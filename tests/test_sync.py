@@ -2,13 +2,15 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from postroom.plans import maintenance, scheduled, sync
+from postroom.plans import erasure, exports, maintenance, scheduled, sync
 from postroom.sources.datasets import message_table
-from postroom.sources.landing import BATCHES, FETCHES, HISTORY, THREADS
+from postroom.sources.landing import BATCHES, FETCHES, HISTORY, THREADS, Feed
 from postroom.sources.table import StoredTable
 from tests.failures import crash_at_commit
 from tests.samples import batch, change, email, fetch, frame, land, message, rows, thread_document
@@ -40,8 +42,9 @@ def store(table, *emails):
 def test_message_sync_adds_first_copies_once_and_quarantines_once(spark, table, landing):
     store(table, STORED)
     again = batch(2, message("m2", labelIds=["LATER"]), {"id": ""})
-    land(spark, BATCHES, landing, again, batch(1, *INCOMING), again, batch(3, doc='{"parts": ['))
+    responses = again, batch(1, *INCOMING), again, batch(3, doc='{"parts": [')
     for known, new in [(1, 3), (4, 0)]:
+        land(spark, BATCHES, landing, *responses)
         result = sync.sync_messages(landing, table)
         assert (result.num_known, result.num_new, result.num_total) == (known, new, 4)
         assert rows(table.read(), "msg_id", "label_ids", "from_addr") == [
@@ -82,6 +85,8 @@ def test_thread_sync_skips_known_threads_with_their_replies(spark, older, landin
     assert (first.num_skipped_threads, first.num_written) == (1, 2)
     assert rows(older.read(), "msg_id", "from_addr") == [("m1", "kept"), ("m3", ""), ("m4", "")]
     assert rows(sync.quarantine_of(older).read(), "doc_id", "outcome") == [(3, "no_id")]
+    assert sync.sync_threads(landing, older) == sync.ThreadSync(0, 0)
+    land(spark, THREADS, landing, *DOCUMENTS)
     second = sync.sync_threads(landing, older)
     assert (second.num_skipped_threads, second.num_written) == (2, 0)
 
@@ -115,7 +120,8 @@ def test_enrichment_rewrites_only_what_was_appended_since(spark, table):
     assert rows(table.read(), "from_addr") == [("b@b.example",), ("old@a.example",)]
 
     maintenance.compact_table(table)
-    (compacted,) = table.live_commits()
+    compacted = table.current()
+    assert len(compacted.holding()) == 1
     maintenance.enrich_table(table)
     assert table.latest() == compacted
 
@@ -156,3 +162,77 @@ def test_a_rerun_replaces_all_six_reports_and_their_counts_agree(spark, root, la
     for name in published.keys() - {"recent_sender_stats"}:
         report = StoredTable(spark, str(tmp_path / name)).read()
         assert sum(row[0] for row in report.collect()) == 4
+
+
+def test_a_sync_reads_only_files_that_are_new_or_have_grown(table, landing):
+    first, second = Path(landing, "first [1].json"), Path(landing, "second.json")
+    first.parent.mkdir()
+    with patch.object(Feed, "read_files", autospec=True, side_effect=Feed.read_files) as reading:
+        for number, files in enumerate([[first], [], [second], [first]]):
+            for file in files:
+                with file.open("a") as lines:
+                    print(json.dumps(batch(number, message(f"m{number}"), landed_at=None)), file=lines)
+            assert sync.sync_messages(landing, table).num_new == len(files)
+            assert reading.call_args.args[-1] == [f"file:{file}" for file in files]
+
+
+def test_an_upsert_and_its_enrichment_leave_other_files_in_place(spark, table):
+    emails = frame(spark, table.schema, [email(f"m{n}", "a@a.test") for n in range(30)])
+    table.replace(emails.repartitionByRange(3, "msg_id"))
+    maintenance.enrich_table(table)
+    before = set(table.read().inputFiles())
+    maintenance.upsert_emails(table, frame(spark, FETCHES.schema, [fetch(1, "m7", From="n@n.test")]))
+    merged = set(table.read().inputFiles())
+    maintenance.enrich_table(table)
+    after = set(table.read().inputFiles())
+    assert (len(before), len(before & after)) == (3, 2)
+    assert rows(spark.read.parquet(*after - merged), "msg_id", "from_addr") == [("m7", "n@n.test")]
+
+
+def test_deleted_mail_never_comes_back(spark, table, root, landing):
+    land(spark, BATCHES, landing, batch(1, message("m1"), message("m2")))
+    sync.sync_messages(landing, table)
+    deletion = frame(spark, HISTORY.schema, [change(1, "m1", "messageDeleted")])
+    maintenance.apply_history(table, deletion)
+    maintenance.enrich_table(table)
+    assert maintenance.compact_table(table) == []
+    land(spark, BATCHES, landing, batch(1, message("m1"), message("m2")))
+    assert scheduled.sync_and_enrich(spark, landing, root).num_known == 2
+    maintenance.upsert_emails(table, frame(spark, FETCHES.schema, [fetch(1, "m1")]))
+    assert rows(table.read(), "msg_id") == [("m2",)]
+
+
+def test_a_change_that_precedes_its_message_takes_effect_in_a_later_cycle(spark, table, root, landing):
+    land(spark, HISTORY, f"{landing}/history", change(4, "m1", "labelAdded", "EARLY"))
+    scheduled.mirror_cycle(spark, landing, root)
+    land(spark, BATCHES, f"{landing}/batches", batch(1, message("m1")))
+    with crash_at_commit(table.path, "merge"):
+        scheduled.mirror_cycle(spark, landing, root)
+    scheduled.mirror_cycle(spark, landing, root)
+    assert rows(table.read(), "label_ids", "from_2ld") == [("EARLY", "a.example")]
+
+
+def test_no_file_keeps_more_of_erased_mail_than_its_id(spark, table, root, landing, tmp_path):
+    def mail(msg_id, sender):
+        return message(msg_id, sender=sender, internalDate="0")
+
+    # Made up for the test: the second header and the second response are damaged on purpose.
+    gone = mail("m1", "Secret <EVE@a.test>"), mail("m2", "Secret <xeve@a.test")
+    responses = batch(1, *gone, mail("m3", "steve@a.test")), batch(2, doc='{"Secret Eve@a.test')
+    land(spark, BATCHES, landing, *responses)
+    scheduled.sync_and_enrich(spark, landing, root)
+    reports = str(tmp_path / "reports")
+    exports.publish_reports(table.read(), reports, as_of_ms=0)
+
+    with crash_at_commit(f"{reports}/sender_stats", "replace"):
+        erasure.erase_correspondents(table, ["Eve@a.test"], reports, as_of_ms=0)
+    assert erasure.erase_correspondents(table, ["Eve@a.test"], reports, as_of_ms=0) == []
+    stored = "".join(str(pq.read_table(file).to_pylist()) for file in tmp_path.rglob("*.parquet"))
+    assert "steve@" in stored and "Secret" not in stored and "'eve@" not in stored
+
+    land(spark, BATCHES, landing, *responses)
+    scheduled.sync_and_enrich(spark, landing, root)
+    assert rows(table.read(), "msg_id") == [("m3",)]
+    assert rows(StoredTable(spark, f"{reports}/message_count").read()) == [(1,)]
+    with pytest.raises(ValueError, match="whole addresses"):
+        erasure.erase_correspondents(table, [""], reports)

@@ -6,11 +6,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from postroom.filesystem import Location
+from postroom.sources import table as table_module
 from postroom.sources.datasets import ensure_datasets, message_table
 from postroom.sources.table import StoredTable, publish
 from tests.failures import crash_at_commit
-from tests.samples import email, frame, rows
+from tests.samples import email, frame, plan, rows
 
 
 @pytest.fixture
@@ -22,6 +22,10 @@ def values(spark, *content):
     return frame(spark, "key string, value int", content)
 
 
+def folders(segments):
+    return [segment.folder for segment in segments]
+
+
 def changes(spark, *content):
     return frame(spark, "key string, value int, _deleted boolean", content)
 
@@ -34,11 +38,66 @@ def test_later_commits_win_whatever_their_kind(spark, pairs):
     pairs.merge(changes(spark, ("d", 5, True)))
     expected = [(None, 3), ("a", 4), ("b", 3), ("c", 2)]
     assert rows(StoredTable(spark, pairs.path).read()) == expected
-    assert pairs.superseded() == []
 
-    pairs.compact()
+    compacted = pairs.compact()
     assert rows(pairs.read()) == expected
-    assert (len(pairs.live_commits()), len(pairs.superseded())) == (1, 5)
+    assert len(compacted.holding()) == 1 and pairs.compact().version == compacted.version
+    assert rows(pairs.deleted_keys(compacted)) == [("a",), ("d",)]
+
+
+def test_a_merge_rewrites_only_touched_files_and_leaves_a_plain_scan(spark, pairs, as_if_huge):
+    pairs.replace(spark.range(0, 40, numPartitions=4).selectExpr("string(id) key", "0 value"))
+    before = set(pairs.read().inputFiles())
+    pairs.merge(values(spark, ("7", 1), ("new", 1)))
+    assert len(before & set(pairs.read().inputFiles())) == 3
+    pairs.merge(changes(spark, ("39", 2, True), ("7", 2, False)))
+    assert len(before & set(pairs.read().inputFiles())) == 2
+    expected = {str(n): 0 for n in range(39)} | {"7": 2, "new": 1}
+    assert rows(pairs.read()) == sorted(expected.items())
+    assert not any("Exchange" in step or "Join" in step for step in plan(pairs.read()))
+
+
+def test_small_segments_are_folded_and_large_ones_left_alone(spark, pairs, monkeypatch):
+    monkeypatch.setattr(table_module, "FOLD_COUNT", 3)
+    monkeypatch.setattr(table_module, "LARGE_SEGMENT_BYTES", 20_000)
+    pairs.replace(spark.range(10_000).selectExpr("string(id) key", "0 value"))
+    large = set(pairs.read().inputFiles())
+    for number in range(1, 8):
+        commit = pairs.append(values(spark, (f"n{number}", number)), ledgers={"log": spark.range(1)})
+        assert len(commit.holding()) <= 4 and len(commit.holding("log")) <= 3
+    assert large < set(pairs.read().inputFiles())
+    assert rows(pairs.read().selectExpr("count(*)", "sum(value)")) == [(10_007, 28)]
+    assert pairs.read_segments(commit.holding("log"), spark.range(1).schema).count() == 7
+
+
+def test_a_plain_read_of_the_folder_fails_rather_than_doubling_rows(spark, pairs):
+    for value in (1, 2):
+        publish(values(spark, ("a", value)), pairs.path)
+    for reader in (spark.read, spark.read.schema("key string")):
+        with pytest.raises(Exception, match="commit-0000000"):
+            reader.parquet(pairs.path).collect()
+
+
+def test_rows_read_before_another_write_cannot_replace_the_table(spark, pairs):
+    base = pairs.replace(values(spark, ("a", 1)))
+    stale = pairs.read()
+    pairs.append(values(spark, ("b", 2)))
+    with pytest.raises(RuntimeError, match="another job"):
+        pairs.replace(stale)
+    with pytest.raises(RuntimeError, match="another job"):
+        pairs.merge(values(spark, ("a", 3)), base=base)
+    pairs.replace(pairs.read())
+    assert rows(pairs.read()) == [("a", 1), ("b", 2)]
+
+
+def test_purging_removes_only_what_this_process_wrote(spark, pairs):
+    with patch.dict(table_module._own_folders):
+        (foreign,) = pairs.replace(values(spark, ("old", 0))).segments
+    pairs.replace(spark.range(0, 2, numPartitions=2).selectExpr("string(id) key", "1 value"))
+    pairs.merge(values(spark, ("0", 2)))
+    assert pairs.purge() == [f"{pairs.path}/{foreign.folder}"]
+    on_disk = spark.read.parquet(*map(str, Path(pairs.path).glob("*/*.parquet")))
+    assert rows(on_disk) == [*rows(pairs.read()), ("old", 0)] == [("0", 2), ("1", 1), ("old", 0)]
 
 
 def test_a_read_is_unaffected_by_later_writes(spark, pairs):
@@ -55,27 +114,25 @@ def test_a_stopped_write_never_counts(spark, pairs, write):
     assert rows(pairs.read()) == [("a", 1)]
     retried = pairs.append(values(spark, ("b", 3)))
     assert rows(pairs.read()) == [("a", 1), ("b", 3)]
-    assert pairs.appends_since(1) == [retried]
+    assert folders(pairs.appends_between(1, retried)) == folders(retried.added)
 
 
 def test_appends_tell_all_only_if_nothing_else_happened(spark, pairs):
     start = pairs.replace(values(spark, ("a", 1)))
     added = pairs.append(values(spark, ("b", 2)))
-    pairs.compact()
-    assert pairs.appends_since(start.version) is None
-    assert pairs.appends_since(start.version, ignore=["compact"]) == [added]
-    assert pairs.appends_since(0, ignore=["replace", "compact"]) is None
+    now = pairs.compact()
+    assert pairs.appends_between(start.version, now) is None
+    assert folders(pairs.appends_between(start.version, now, ["compact"])) == folders(added.added)
+    assert pairs.appends_between(0, now, ignore=["replace", "compact"]) is None
 
 
 def test_appends_cannot_tell_all_once_retention_has_removed_one(spark, pairs):
     start = pairs.replace(values(spark, ("a", 1)))
-    pairs.append(values(spark, ("b", 2)))
-    pairs.replace(values(spark, ("b", 2)), "rewrite", keep_through=start.version)
-    (superseded,) = pairs.superseded()
-    remaining = [path.name for path in Path(pairs.path).iterdir() if str(path) != superseded]
-    with patch.object(Location, "names", return_value=remaining):
-        assert rows(pairs.read()) == [("a", 1), ("b", 2)]
-        assert pairs.appends_since(start.version, ignore=["rewrite"]) is None
+    appended = pairs.append(values(spark, ("b", 2)))
+    now = pairs.swap(appended.added, values(spark, ("b", 2)), "rewrite", appended)
+    assert len(pairs.superseded()) == 1 and pairs.purge() == []
+    assert rows(pairs.read()) == [("a", 1), ("b", 2)]
+    assert pairs.appends_between(start.version, now, ignore=["rewrite"]) is None
 
 
 def test_of_two_overlapping_writes_the_slower_fails(spark, pairs):
