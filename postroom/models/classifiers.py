@@ -1,21 +1,22 @@
 """Learning labels from past mail: spam, importance and category.
 
-All three are naive Bayes models over hashed tokens. Training is one pass with a small shuffle,
-scoring has none, and a model has a fixed size however much mail it has seen. The sender is one of
-the tokens, so a sender's record counts, and an unseen sender is judged by the other tokens.
+All three are naive Bayes models over tokens, trained in one pass. The sender is one of the tokens,
+so a sender's record counts, and an unseen sender is judged by the other tokens. A label's model
+hashes the tokens, so it has a fixed size and scores without a shuffle. The category model is a
+table of weights, so it can hold any number of categories and tokens.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.labels import has_label, is_received
 from postroom.models.features import with_tokens
+from postroom.scale.joins import spread_join
+from postroom.scale.scratch import materialize, release
 
 # The number of hash buckets. Raise it for archives with millions of regular senders.
 NUM_FEATURES = 1 << 16
@@ -23,51 +24,38 @@ SMOOTHING = 0.1
 # Tokens repeat one another's evidence, which naive Bayes takes for certainty. Dividing the log
 # odds by this keeps the ranking and stops scores from rounding to 0 and 1.
 OVERCONFIDENCE = 5
-MAX_CATEGORIES = 1000
 
 _CATEGORY_LABEL = "(?<![^,])CATEGORY_[^,]*+"
+_CATEGORY_MODEL = "token string, category string, weight double, weight_per_token double"
+# Every message has this token, whose weights are those of the category itself.
+_ANY_MESSAGE = ""
 
 
-def _train(
-    examples: DataFrame, target: Column, classes: Sequence[str], path: str, num_features: int
+def train_label_model(
+    emails: DataFrame, label: str, path: str, num_features: int = NUM_FEATURES
 ) -> None:
-    """Fit a model of `target`, whose values are among `classes`, and save it to a new folder."""
-    label = (F.array_position(F.lit(list(classes)), target) - 1).alias("label")
+    """Learn from enriched mail which messages carry a label, and save the model to a new folder."""
+    examples = with_tokens(emails).select("tokens", has_label(label).cast("long").alias("label"))
     # One example without tokens per class keeps a class in the model even if no mail shows it.
-    priors = examples.sparkSession.range(0, len(classes), numPartitions=1).select(F.array(), "id")
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(
-                inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True
-            ),
-            NaiveBayes(smoothing=SMOOTHING, probabilityCol=""),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes)),
-        ]
-    )
-    pipeline.fit(with_tokens(examples).select("tokens", label).union(priors)).save(path)
+    priors = emails.sparkSession.range(0, 2, numPartitions=1).select(F.array(), "id")
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
+    stages = [hashing.setBinary(True), NaiveBayes(smoothing=SMOOTHING, probabilityCol="")]
+    Pipeline(stages=stages).fit(examples.union(priors)).save(path)
 
 
-def _apply(emails: DataFrame, path: str) -> DataFrame:
-    return PipelineModel.load(path).transform(with_tokens(emails))
+class LabelModel:
+    """A saved model of one label, loaded."""
 
+    def __init__(self, path: str):
+        self._model = PipelineModel.load(path)
 
-def train_label_model(
-    emails: DataFrame, label: str, path: str, num_features: int = NUM_FEATURES
-) -> None:
-    """Learn from enriched mail which messages carry a label, and save the model."""
-    _train(emails, has_label(label).cast("string"), ["false", "true"], path, num_features)
-
-
-def score_label(emails: DataFrame, path: str) -> DataFrame:
-    """Add a saved label model's `score`: from 0 to 1, and higher where the label is likelier."""
-    return (
-        _apply(emails, path)
-        .withColumn("evidence", vector_to_array("rawPrediction"))
-        .selectExpr(
+    def score(self, emails: DataFrame, name: str = "score") -> DataFrame:
+        """Add a column from 0 to 1 that is higher where the label is likelier."""
+        judged = self._model.transform(with_tokens(emails))
+        return judged.withColumn("evidence", vector_to_array("rawPrediction")).selectExpr(
             *emails.columns,
-            f"1 / (1 + exp((evidence[0] - evidence[1]) / {OVERCONFIDENCE})) AS score",
+            f"1 / (1 + exp((evidence[0] - evidence[1]) / {OVERCONFIDENCE})) AS {name}",
         )
-    )
 
 
 def given_category() -> Column:
@@ -76,31 +64,55 @@ def given_category() -> Column:
     return F.when(F.size(found) == 1, found[0])
 
 
-def train_category_model(emails: DataFrame, path: str, num_features: int = NUM_FEATURES) -> bool:
-    """Learn the categories of enriched mail and save the model; false if no message has one."""
+def _token_rows(emails: DataFrame, owner: Column) -> DataFrame:
+    tokens = F.array_distinct(F.array_append("tokens", _ANY_MESSAGE)).alias("tokens")
+    distinct = with_tokens(emails).select(owner, tokens)
+    exploded = distinct.selectExpr("*", "size(tokens) - 1 AS length", "explode_outer(tokens) token")
+    return exploded.drop("tokens").fillna({"token": _ANY_MESSAGE})
+
+
+def train_category_model(emails: DataFrame, path: str) -> None:
+    """Learn the categories of enriched mail, and save the model to a new folder.
+
+    A token has a row only for the categories in which it was seen, with what it adds over an unseen
+    token. A category's own row has its prior, and the cost of an unseen token as `weight_per_token`.
+    """
     examples = emails.where(given_category().isNotNull())
-    seen = examples.select(given_category()).distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(seen) > MAX_CATEGORIES:
-        raise ValueError(f"a model cannot tell more than {MAX_CATEGORIES} categories apart")
-    if seen:
-        _train(examples, given_category(), sorted(row[0] for row in seen), path, num_features)
-    return bool(seen)
+    tokens = _token_rows(examples, given_category().alias("category"))
+    counts = materialize(tokens.groupBy("token", "category").count())
+    num_tokens, is_own = counts.select("token").distinct().count(), F.col("token") == _ANY_MESSAGE
+    seen = F.sum(F.when(~is_own, F.col("count"))) + SMOOTHING * num_tokens
+    own = counts.groupBy(F.lit(_ANY_MESSAGE).alias("token"), "category").agg(
+        F.log(F.sum(F.when(is_own, F.col("count")))).alias("weight"),
+        F.log(SMOOTHING / seen).alias("weight_per_token"),
+    )
+    others = counts.where(~is_own).selectExpr("token", "category", f"log1p(count / {SMOOTHING})", "0")
+    own.union(others).write.parquet(path)
+    release(counts)
 
 
 def predict_category(emails: DataFrame, path: str) -> DataFrame:
-    """Add a saved category model's `predicted_category`."""
-    return _apply(emails, path).selectExpr(*emails.columns, "predicted AS predicted_category")
+    """Add a saved category model's `predicted_category`; null if the model knows no category."""
+    model = emails.sparkSession.read.schema(_CATEGORY_MODEL).parquet(path)
+    evidence = spread_join(_token_rows(emails, F.col("msg_id")), model, "token", spread_by="msg_id")
+    # Whole millionths add up to the same in any order, so ties fall alike in every run.
+    score = F.expr("sum(bigint(1e6 * (weight + weight_per_token * length))) AS score")
+    likeliest = F.expr("min(struct(-score, category)).category AS predicted_category")
+    predictions = evidence.groupBy("msg_id", "category").agg(score).groupBy("msg_id").agg(likeliest)
+    return emails.join(predictions, "msg_id", "left")
 
 
 def _before(cutoff_ms: int) -> Column:
     return F.isnotnull("date_ts") & (F.col("date_ts") < cutoff_ms)
 
 
-def learn_and_score(emails: DataFrame, label: str, cutoff_ms: int, model_path: str) -> DataFrame:
+def learn_and_score(
+    emails: DataFrame, label: str, cutoff_ms: int, model_path: str, num_features: int = NUM_FEATURES
+) -> DataFrame:
     """Learn a label from the mail received before the cutoff, and score the rest, undated too."""
     received = emails.where(is_received())
-    train_label_model(received.where(_before(cutoff_ms)), label, model_path)
-    scored = score_label(received.where(~_before(cutoff_ms)), model_path)
+    train_label_model(received.where(_before(cutoff_ms)), label, model_path, num_features)
+    scored = LabelModel(model_path).score(received.where(~_before(cutoff_ms)))
     return scored.select("msg_id", has_label(label).alias(f"is_{label.lower()}"), "score")
 
 
@@ -111,8 +123,6 @@ def learn_and_categorise(emails: DataFrame, cutoff_ms: int, model_path: str) ->
     """
     received = emails.where(is_received()).withColumn("given_category", given_category())
     rest = received.where(~_before(cutoff_ms) | F.isnull("given_category"))
-    if train_category_model(received.where(_before(cutoff_ms)), model_path):
-        rest = predict_category(rest, model_path)
-    else:
-        rest = rest.withColumn("predicted_category", F.lit(None).cast("string"))
-    return rest.select("msg_id", "given_category", "predicted_category")
+    train_category_model(received.where(_before(cutoff_ms)), model_path)
+    predicted = predict_category(rest, model_path)
+    return predicted.select("msg_id", "given_category", "predicted_category")

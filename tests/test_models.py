@@ -10,6 +10,7 @@ from postroom.functions.times import DAY_MS
 from postroom.models import classifiers, forecast, queries, segments, suggestions
 from postroom.models.features import FEATURE_HEADERS
 from postroom.snapshot import Snapshot
+from postroom.streaming.queries import stream_triage
 from tests import quality
 from tests.samples import assert_same_rows, database, email, enriched, rows
 
@@ -47,10 +48,10 @@ def test_a_senders_record_and_the_subject_both_count(spark, tmp_path):
 def test_a_saved_model_scores_any_mail_without_looking_at_its_labels(spark, awkward, tmp_path):
     emails, path = Snapshot(spark, awkward).enriched(*FEATURE_HEADERS), str(tmp_path / "model")
     classifiers.train_label_model(emails, "SPAM", path)
-    scores = rows(classifiers.score_label(emails, path), "msg_id", "score")
+    scores = rows(classifiers.LabelModel(path).score(emails), "msg_id", "score")
     assert len(scores) == emails.count() and all(0 <= score <= 1 for _, score in scores)
     unlabelled = emails.drop("label_ids")
-    assert rows(classifiers.score_label(unlabelled, path), "msg_id", "score") == scores
+    assert rows(classifiers.LabelModel(path).score(unlabelled), "msg_id", "score") == scores
 
 
 def test_categories_are_predicted_for_new_and_uncategorised_mail(spark, archive):
@@ -140,3 +141,31 @@ def test_suggestions_fill_up_until_the_addresses_run_out(spark, as_if_huge):
     found = suggestions.recipient_suggestions(enriched(spark, emails), cutoff_ms=10)
     expected = enumerate(["often@h", "once@h", "caller@h", "popular@h"], start=1)
     assert rows(found) == [("me@h", place, address) for place, address in expected]
+
+
+def test_any_number_of_categories_is_learned(spark, tmp_path):
+    past = [email(f"p{n}", f"s{n}@h", label_ids=f"CATEGORY_{n}", date_ts=0) for n in range(1001)]
+    emails = enriched(spark, past + [email(str(n), f"s{n}@h") for n in (0, 1000, 500)])
+    found = classifiers.learn_and_categorise(emails, 1, str(tmp_path / "model"))
+    assert rows(found) == [(str(n), None, f"CATEGORY_{n}") for n in (0, 1000, 500)]
+
+
+def test_without_examples_no_category_is_predicted(spark, tmp_path):
+    found = classifiers.learn_and_categorise(enriched(spark, [email("m1")]), 1, f"{tmp_path}/model")
+    assert rows(found) == [("m1", None, None)]
+
+
+def test_saved_models_judge_each_arriving_message_once(spark, archive):
+    db = database(archive, stream_triage(spark, archive))
+    expected = f"""
+        SELECT msg_id, min(fetch_id) FROM ({sql_text("flatten_messages")})
+        ANTI JOIN emails USING (msg_id) GROUP BY msg_id
+        HAVING NOT string_split(arg_min(label_ids, fetch_id), ',') && ['SENT', 'DRAFT']
+    """
+    found = db.sql("SELECT msg_id, fetch_id FROM result").fetchall()
+    assert_same_rows(found, db.sql(expected).fetchall())
+    assert quality.category_accuracy(db) > 0.75
+    verdicts = db.sql("FROM result").df()
+    for truth, score, least in [("is_spam", "spam", 0.85), ("is_important", "importance", 0.7)]:
+        db.register("result", verdicts.rename(columns={f"{score}_score": "score"}))
+        assert quality.area_under_curve(db, truth) > least
