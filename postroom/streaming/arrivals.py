@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postroom.functions.times import MINUTE_MS
+from postroom.models.features import FEATURE_HEADERS
+from postroom.models.triage import TriageModels
 from postroom.operators.enrich import enrich_addresses
 from postroom.operators.messages import flatten_messages, identified
 from postroom.operators.summaries import Summary
@@ -14,8 +16,7 @@ from postroom.reports.core import BY_DAY, BY_SENDER
 from postroom.scale.filters import late_filter
 from postroom.scale.joins import not_stored, spread_join
 from postroom.sources.table import StoredTable
-from postroom.streaming.runner import start_committing
-from postroom.streaming.state import first_arrivals, keep_summary
+from postroom.streaming.state import FirstArrivals
 
 BURST_GAP_MS = 30 * MINUTE_MS
 
@@ -25,8 +26,13 @@ def _flattened(fetches: DataFrame, *columns: str) -> DataFrame:
     return enrich_addresses(rows, ["from"]).select("fetch_id", "msg_id", *columns)
 
 
-def _new_messages(fetches: DataFrame, *columns: str) -> DataFrame:
-    return first_arrivals(_flattened(fetches, *columns), "msg_id", order="fetch_id")
+def _new_messages(fetches: DataFrame, *columns: str) -> FirstArrivals:
+    return FirstArrivals(_flattened(fetches, *columns), ("msg_id",), "fetch_id")
+
+
+def _as_at_first_start(rows: DataFrame, path: str) -> DataFrame:
+    saved = StoredTable(rows.sparkSession, path, schema=rows.schema)
+    return saved.read(saved.latest() or saved.replace(rows))
 
 
 def stream_daily_counts(
@@ -34,7 +40,7 @@ def stream_daily_counts(
 ) -> StreamingQuery:
     """Keep a stored daily report current, counting each message once however late it comes."""
     messages = _new_messages(fetches, "date_ts")
-    return keep_summary(BY_DAY, messages, report_path, checkpoint, interval)
+    return messages.summarise_to(report_path, BY_DAY, checkpoint, interval)
 
 
 def stream_sender_stats(
@@ -42,7 +48,7 @@ def stream_sender_stats(
 ) -> StreamingQuery:
     """Keep a stored sender report current; a late old message can become a sender's first."""
     messages = _new_messages(fetches, "from_addr", "date_ts", "raw_subject")
-    return keep_summary(BY_SENDER, messages, report_path, checkpoint, interval)
+    return messages.summarise_to(report_path, BY_SENDER, checkpoint, interval)
 
 
 # A slot is as long as the longest pause within a burst, so a burst never ends inside one.
@@ -63,8 +69,8 @@ def stream_sender_activity(
 ) -> StreamingQuery:
     """Keep each sender's messages per half hour current, for `sender_bursts` to read."""
     messages = _new_messages(fetches, "from_addr", "date_ts")
-    usable = messages.where("from_addr != '' AND date_ts IS NOT NULL")
-    return keep_summary(_BY_SENDER_AND_SLOT, usable, activity_path, checkpoint, interval)
+    usable = "from_addr != '' AND date_ts IS NOT NULL"
+    return messages.summarise_to(activity_path, _BY_SENDER_AND_SLOT, checkpoint, interval, usable)
 
 
 def sender_bursts(spark: SparkSession, activity_path: str, min_emails: int = 3) -> DataFrame:
@@ -91,7 +97,8 @@ def _alerts(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     stored, arrived = (rows.select("from_2ld").distinct() for rows in (known, arrivals))
     familiar = stored.join(arrived, "from_2ld", "left_semi").withColumn("new_domain", F.lit(False))
     alerts = spread_join(strangers, familiar, "from_2ld", "left", spread_by="from_addr")
-    return alerts.fillna({"new_domain": True}).drop("from_2ld")
+    columns = "from_addr", "fetch_id", "msg_id", "raw_subject", "new_domain"
+    return alerts.fillna({"new_domain": True}).select(*columns)
 
 
 def stream_new_senders(
@@ -106,19 +113,33 @@ def stream_new_senders(
     The archive's senders are saved with the checkpoint at the first start, so the archive is read
     once, and a sync that stores the new mail meanwhile does not silence its alert.
     """
-    spark = fetches.sparkSession
     senders = emails.select("from_addr", "from_2ld").distinct()
-    known = StoredTable(spark, f"{checkpoint}/known_senders", schema=senders.schema)
-    if not known.latest():
-        known.replace(senders)
-    alerts_for = partial(_alerts, known.read())
+    known = _as_at_first_start(senders, f"{checkpoint}/known_senders")
     rows = _flattened(fetches, "raw_subject", "from_addr", "from_2ld")
-    table = StoredTable(spark, alerts_path)
-    return start_committing(
-        first_arrivals(late_filter(rows, F.expr("from_addr != ''")), "from_addr", order="fetch_id"),
-        table,
-        lambda batch, tag: table.replace(alerts_for(batch), tag),
-        lambda batch, tag: table.append(alerts_for(batch), tag),
-        checkpoint,
-        interval,
-    )
+    firsts = FirstArrivals(late_filter(rows, F.expr("from_addr != ''")), ("from_addr",), "fetch_id")
+    return firsts.append_to(alerts_path, partial(_alerts, known), checkpoint, interval)
+
+
+def stream_triage(
+    fetches: DataFrame,
+    emails: DataFrame,
+    models_path: str,
+    verdicts_path: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append the saved models' verdict on each received message that the archive `emails` lacks.
+
+    The archive's ids are saved with the checkpoint at the first start, so a sync that stores a
+    message meanwhile does not cost it its verdict.
+    """
+    models = TriageModels(models_path)
+    archived = _as_at_first_start(emails.select("msg_id"), f"{checkpoint}/archived")
+
+    def verdicts(arrivals: DataFrame) -> DataFrame:
+        new = not_stored(arrivals, archived, ["msg_id"])
+        return models.verdicts(enrich_addresses(new, FEATURE_HEADERS), carry=["fetch_id"])
+
+    rows = flatten_messages(identified(fetches), carry=["fetch_id"])
+    firsts = FirstArrivals(rows, ("msg_id",), "fetch_id")
+    return firsts.append_to(verdicts_path, verdicts, checkpoint, interval)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postroom.operators.summaries import Summary
+from postroom.scale.joins import spread_join
+from postroom.scale.scratch import cached
 from postroom.schemas import BATCH
 from postroom.sources.responses import (
     ACCEPTED,
@@ -16,12 +18,13 @@ from postroom.sources.responses import (
     part_outcome,
     with_document,
 )
-from postroom.streaming.runner import start_appending
-from postroom.streaming.state import first_arrivals, keep_summary
+from postroom.sources.table import NO_COMMIT, Commit, StoredTable
+from postroom.streaming.state import FirstArrivals
 
 THROTTLED_STATUS = "429"
 MAX_LAG_MICROS = 3_600_000_000
 
+_SIGHTINGS = "sightings"
 _COUNTS = ("num_batches", "num_accepted", "num_rejected", "num_throttled", "num_unreadable")
 _BY_SLIDING_HOUR = Summary(
     key=("window_start_ms",),
@@ -58,41 +61,83 @@ def stream_fetch_errors(
     Each batch counts once, and a late one corrects its old windows.
     """
     outcomes = batch_outcomes(responses.where("landed_at IS NOT NULL"))
-    batches = first_arrivals(outcomes, "batch_id", order="landed_at")
-    return keep_summary(_BY_SLIDING_HOUR, batches, report_path, checkpoint, interval)
+    batches = FirstArrivals(outcomes, ("batch_id",), "landed_at")
+    return batches.summarise_to(report_path, _BY_SLIDING_HOUR, checkpoint, interval)
 
 
-def fetch_lag(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each listing of a message paired with its run's fetches of it in the hour that follows.
+def _sightings(documents: DataFrame) -> DataFrame:
+    """Each message id once for every page that lists it and every batch that carries it."""
+    pages = documents.where("is_page").withColumn("kind", F.lit("messages"))
+    batches = documents.where("NOT is_page")
+    listed = listed_ids(pages.withColumnRenamed("number", "page_id"))
+    fetched = accepted(batch_parts(batches.withColumnRenamed("number", "batch_id")))
+    when = "run_id", "unix_micros(landed_at) AS micros"
+    return (
+        listed.selectExpr("true AS is_page", "page_id AS number", "listed_id AS msg_id", *when)
+        .union(fetched.selectExpr("false", "batch_id", "msg_id", *when))
+        .distinct()
+    )
 
-    The clock hour is part of the join key, so a message that is listed and fetched over and over
-    meets only its neighbours in time. A fetch is offered to its own hour and the one before.
-    """
 
-    def sightings(rows: DataFrame, number: str, time: str) -> DataFrame:
-        seen = rows.selectExpr("run_id", "msg_id", number, f"unix_micros(landed_at) AS {time}")
-        hour = F.floor(F.col(time) / MAX_LAG_MICROS)
-        return seen.dropDuplicates([number, "msg_id"]).withColumn("hour", hour)
+def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each listing with its run's fetches of the message in the next hour, if either is new.
 
-    timed = "landed_at IS NOT NULL"
-    listed = listed_ids(pages.where(timed), "messages").withColumnRenamed("listed_id", "msg_id")
-    listings = sightings(listed, "page_id", "listed_at")
-    fetches = sightings(accepted(batch_parts(responses.where(timed))), "batch_id", "fetched_at")
-    offered = fetches.withColumn("hour", F.expr("explode(array(hour - 1, hour))"))
+    The clock hour is part of the join key, so a message that is listed and fetched over and over
+    meets only its neighbours in time, and a crowded hour is spread over several tasks.
+    """
+    hour = f"floor(micros / {MAX_LAG_MICROS})"
+    offers = new.selectExpr(
+        "*", f"explode(array({hour}, {hour} + if(is_page, 1, -1))) AS hour"
+    ).selectExpr(
+        "struct(run_id, msg_id, hour, NOT is_page AS is_page) AS meeting",
+        "struct(number, micros) AS offer",
+    )
+    seen = earlier.unionByName(new.where("NOT is_page")).selectExpr(
+        "*", f"struct(run_id, msg_id, {hour} AS hour, is_page) AS meeting"
+    )
+    seen, offers = (rows.withColumn("meeting", F.to_json("meeting")) for rows in (seen, offers))
     return (
-        listings.join(offered, ["run_id", "msg_id", "hour"])
-        .withColumn("lag_micros", F.expr("fetched_at - listed_at"))
+        spread_join(seen, offers, "meeting", spread_by="number")
+        .selectExpr(
+            "if(is_page, number, offer.number) AS page_id",
+            "if(is_page, offer.number, number) AS batch_id",
+            "msg_id",
+            "run_id",
+            "if(is_page, offer.micros - micros, micros - offer.micros) AS lag_micros",
+        )
         .where(F.col("lag_micros").between(0, MAX_LAG_MICROS))
-        .select("page_id", "batch_id", "msg_id", "run_id", "lag_micros")
     )
 
 
 def stream_fetch_lag(
     pages: DataFrame,
     responses: DataFrame,
-    folder: str,
+    matches_path: str,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the pairs of `fetch_lag` to a Parquet folder as soon as both sides have arrived."""
-    return start_appending(fetch_lag(pages, responses), folder, checkpoint, interval)
+    """Append each listing's fetches within the hour to a table, once both sides have arrived.
+
+    The state store holds only the numbers of pages and batches. Their ids are kept in a ledger of
+    the table, of which a micro-batch reads the runs that it has news of, however old those are.
+    """
+
+    def documents(rows: DataFrame, number: str, is_page: bool) -> DataFrame:
+        usable = rows.where("landed_at IS NOT NULL AND run_id IS NOT NULL")
+        identity = f"{is_page} AS is_page", f"{number} AS number"
+        return usable.selectExpr(*identity, "run_id", "landed_at", "doc")
+
+    table = StoredTable(pages.sparkSession, matches_path)
+
+    def write(arrived: DataFrame, tag: str, base: Commit | None) -> None:
+        with cached(_sightings(arrived)) as new:
+            first_run, last_run = new.agg(F.min("run_id"), F.max("run_id")).first()
+            ledger = table.read_segments((base or NO_COMMIT).holding(_SIGHTINGS), new.schema)
+            pairs = _new_pairs(new, ledger.where(F.col("run_id").between(first_run, last_run)))
+            store = table.append if base else table.replace
+            store(pairs, tag, base=base, ledgers={_SIGHTINGS: new})
+
+    listings = documents(pages.where("kind = 'messages'"), "page_id", True)
+    both = listings.union(documents(responses, "batch_id", False))
+    firsts = FirstArrivals(both, ("is_page", "number"), "landed_at")
+    return firsts.commit_to(table, write, checkpoint, interval)

@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postroom.models.queries import TRAINING_CUTOFF_MS
+from postroom.models.triage import train_triage_models
 from postroom.reports.core import SENDER_COLUMNS
 from postroom.scale.scratch import scratch_path
 from postroom.scale.sizes import MIN_SCAN_BYTES, estimated_bytes
@@ -89,4 +91,14 @@ def stream_fetch_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How soon listed messages were fetched, from the streams of listings and batches."""
     matches = scratch_path(spark)
     _replay(Snapshot(spark, folder), [LISTINGS, BATCHES], health.stream_fetch_lag, matches)
-    return spark.read.parquet(matches)
+    return StoredTable(spark, matches).read()
+
+
+def stream_triage(
+    spark: SparkSession, folder: str, cutoff_ms: int = TRAINING_CUTOFF_MS
+) -> DataFrame:
+    """Spam score, importance and category of arriving mail, by models trained and saved before."""
+    snapshot, models, verdicts = Snapshot(spark, folder), scratch_path(spark), scratch_path(spark)
+    train_triage_models(snapshot.emails(), models, cutoff_ms)
+    _replay(snapshot, [FETCHES], arrivals.stream_triage, snapshot.emails(), models, verdicts)
+    return StoredTable(spark, verdicts).read()

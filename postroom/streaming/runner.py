@@ -4,11 +4,18 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from postroom.scale.scratch import cached
 from postroom.scale.skew import shuffle_partitions
-from postroom.sources.table import MAX_REPORT_COMMITS, StoredTable
+
+# No late row may be dropped, so state never expires and must be able to outgrow the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
@@ -25,22 +32,6 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def _paced(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-
-def start_appending(
-    rows: DataFrame, folder: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append a stream's rows to a Parquet folder, each exactly once.
-
-    With an `interval` such as "1 minute" the query keeps running. Without one it processes what
-    has landed and stops; the same holds for the other functions here.
-    """
-    return _paced(rows.writeStream, checkpoint, interval).start(folder, "parquet")
-
-
 def start_batches(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -49,8 +40,13 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand the new and updated rows of each micro-batch, cached, to a function.
 
-    After a failure a micro-batch comes again, so `handle` must be harmless to repeat.
+    With an `interval` such as "1 minute" the query keeps running. Without one it processes what
+    has landed and stops. After a failure a micro-batch comes again, so `handle` must be harmless
+    to repeat. State is kept in RocksDB unless the session has chosen a store.
     """
+    settings = rows.sparkSession.conf
+    for name, value in STATE_ON_DISK.items():
+        settings.set(name, settings.get(name, value))
 
     def with_cache(batch: DataFrame, number: int) -> None:
         # Coalescing drops the sort order left by stateful operators, with which caching can fail.
@@ -60,30 +56,6 @@ def start_batches(
             arrived.count()
             handle(arrived, number)
 
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = rows.writeStream.outputMode("update").foreachBatch(with_cache)
-    return _paced(writer, checkpoint, interval).start()
-
-
-def start_committing(
-    rows: DataFrame,
-    table: StoredTable,
-    first: Callable[[DataFrame, str], object],
-    later: Callable[[DataFrame, str], object],
-    checkpoint: str,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Turn each micro-batch into exactly one commit of a table that only this stream writes.
-
-    The functions get the rows and a tag for their commit, by which a repeated micro-batch is
-    known and skipped. `first` must replace the table: a new checkpoint reads all input again.
-    """
-
-    def commit(batch: DataFrame, number: int) -> None:
-        tag = f"batch{number}"
-        if number == 0:
-            first(batch, tag)
-        elif table.live_commits()[-1].tag != tag:
-            table.compact(beyond=MAX_REPORT_COMMITS)
-            later(batch, tag)
-
-    return start_batches(rows, commit, checkpoint, interval)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -1,44 +1,95 @@
 """Counting each thing in a stream once, and keeping a stored summary of those things."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postroom.operators.summaries import Summary
-from postroom.sources.table import StoredTable
-from postroom.streaming.runner import start_committing
+from postroom.scale.joins import having_keys
+from postroom.scale.scratch import cached
+from postroom.scale.windows import first_per_key
+from postroom.sources.table import Commit, StoredTable
+from postroom.streaming.runner import start_batches
 
 
-def first_arrivals(rows: DataFrame, key: str, order: str) -> DataFrame:
+@dataclass(frozen=True)
+class FirstArrivals:
     """Each key's first row by `order`, in the one micro-batch that first has the key.
 
-    `dropDuplicates` would keep an arbitrary row, and send all of a key's rows to one task. This
-    keeps an aggregate in the state store instead, and knows a new key by its having been seen at
-    one batch time only.
+    `dropDuplicates` would keep an arbitrary row, and send all of a key's rows to one task. Instead
+    an aggregate finds the new keys, which have been seen at one batch time only. The rows travel
+    beside it, so the state store holds nothing but keys and times.
     """
-    others = [name for name in rows.columns if name != key]
-    return (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            F.min_by(F.struct(*others), order).alias("first"),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
-        )
-        .where("is_new")
-        .select(key, "first.*")
-    )
-
-
-def keep_summary(
-    summary: Summary, rows: DataFrame, path: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Fold each micro-batch of new rows into the stored summary at `path`, exactly once."""
-    table = StoredTable(rows.sparkSession, path, summary.key)
-    return start_committing(
-        rows,
-        table,
-        lambda batch, tag: summary.store(table, summary.of(batch), tag),
-        lambda batch, tag: summary.fold(table, summary.of(batch), tag),
-        checkpoint,
-        interval,
-    )
+
+    rows: DataFrame
+    key: tuple[str, ...]
+    order: str
+
+    def _stream(self) -> DataFrame:
+        timed = self.rows.select(*self.key, F.current_timestamp().alias("batch_time"))
+        keys = timed.groupBy(*self.key).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        return self.rows.unionByName(keys.where("is_new"), allowMissingColumns=True)
+
+    def _firsts(self, batch: DataFrame) -> DataFrame:
+        rows = first_per_key(batch.where("is_new IS NULL"), self.key, [self.order])
+        return having_keys(rows, batch.where("is_new"), self.key).drop("is_new")
+
+    def commit_to(
+        self,
+        table: StoredTable,
+        write: Callable[[DataFrame, str, Commit | None], object],
+        checkpoint: str,
+        interval: str | None = None,
+    ) -> StreamingQuery:
+        """Turn each micro-batch into exactly one commit of a table that only this stream writes.
+
+        `write` gets the first arrivals, a tag by which a repeated micro-batch is known and skipped,
+        and the commit to build on. Given none it must replace the table, because a new checkpoint
+        reads all input again.
+        """
+
+        def commit(batch: DataFrame, number: int) -> None:
+            tag, base = f"batch{number}", table.current() if number else None
+            if base is None or base.tag != tag:
+                with cached(self._firsts(batch)) as firsts:
+                    write(firsts, tag, base)
+
+        return start_batches(self._stream(), commit, checkpoint, interval)
+
+    def append_to(
+        self,
+        path: str,
+        derive: Callable[[DataFrame], DataFrame],
+        checkpoint: str,
+        interval: str | None = None,
+    ) -> StreamingQuery:
+        """Append what `derive` makes of the first arrivals to the table at `path`, exactly once."""
+        table = StoredTable(self.rows.sparkSession, path)
+
+        def write(firsts: DataFrame, tag: str, base: Commit | None) -> None:
+            (table.append if base else table.replace)(derive(firsts), tag, base=base)
+
+        return self.commit_to(table, write, checkpoint, interval)
+
+    def summarise_to(
+        self,
+        path: str,
+        summary: Summary,
+        checkpoint: str,
+        interval: str | None = None,
+        where: str = "true",
+    ) -> StreamingQuery:
+        """Fold the first arrivals that meet a condition into the summary at `path`, exactly once."""
+        table = StoredTable(self.rows.sparkSession, path, summary.key)
+
+        def write(firsts: DataFrame, tag: str, base: Commit | None) -> None:
+            added = summary.of(firsts.where(where))
+            if base:
+                summary.fold(table, added, tag, base)
+            else:
+                summary.store(table, added, tag)
+
+        return self.commit_to(table, write, checkpoint, interval)

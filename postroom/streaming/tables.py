@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from postroom.operators.history import changed_rows, last_changes
-from postroom.plans.sync import append_new_messages
+from postroom.operators.history import changed_rows, last_changes, newest_changes
+from postroom.plans.sync import append_new_messages, as_table_rows
+from postroom.scale.joins import having_keys, lacking_keys
+from postroom.scale.scratch import cached
 from postroom.schemas import LONG, TEXT, record
 from postroom.sources.responses import batch_parts
-from postroom.sources.table import MAX_MESSAGE_COMMITS, StoredTable
+from postroom.sources.table import NO_COMMIT, Commit, StoredTable, common_mark
 from postroom.streaming.runner import start_batches
 
+_STARTS = "starts"
+_START = record(msg_id=TEXT, label_ids=TEXT, history_id=LONG)
+
 
 def sync_stream(
     responses: DataFrame, table: StoredTable, checkpoint: str, interval: str | None = None
@@ -18,12 +23,12 @@ def sync_stream(
 
     The table is the only state: input that comes again is found there and adds nothing.
     """
+    table.create()
 
     def append(parts: DataFrame, _: int) -> None:
-        append_new_messages(parts, table, enrich=True)
-        table.compact(beyond=MAX_MESSAGE_COMMITS)
+        append_new_messages(parts, table, table.current(), enrich=True)
 
-    return start_batches(batch_parts(responses), append, checkpoint, interval)
+    return start_batches(as_table_rows(batch_parts(responses)), append, checkpoint, interval)
 
 
 def stream_apply_history(
@@ -31,22 +36,28 @@ def stream_apply_history(
 ) -> StreamingQuery:
     """Merge label changes and deletions into the table, in whatever order they arrive.
 
-    The state store holds the newest change of every label, so each micro-batch states outcomes
-    rather than steps and is harmless to repeat. Changes are judged against the history ids that
-    the table had at the first start, which are saved with the checkpoint; a late change thus
-    still settles the labels that no newer one names.
+    A journal beside the checkpoint keeps the changes, and each message's labels and history id as
+    they were when the stream first touched it. A micro-batch is written there first. Its messages
+    are then rebuilt from their start and all their changes, so neither the order of arrival nor the
+    cut into micro-batches nor a repeat can affect the outcome.
     """
-    schema = record(msg_id=TEXT, start_history_id=LONG)
-    at_start = StoredTable(table.spark, f"{checkpoint}/history_ids", schema=schema)
-    if not at_start.latest():
-        reflected = table.read().where("history_id IS NOT NULL").select("msg_id", "history_id")
-        at_start.replace(reflected.toDF(*schema.names))
-
-    def merge(changes: DataFrame, _: int) -> None:
-        emails = table.read().join(changes, "msg_id", "left_semi")
-        starts = at_start.read().join(changes, "msg_id", "left_semi")
-        rows = changed_rows(emails.join(starts, "msg_id", "left"), changes, "start_history_id")
-        table.merge(rows.drop("start_history_id"))
-        table.compact(beyond=MAX_MESSAGE_COMMITS)
-
-    return start_batches(last_changes(records), merge, checkpoint, interval)
+    journal = StoredTable(table.spark, f"{checkpoint}/journal")
+
+    def merge(arrived: DataFrame, _: int) -> None:
+        base, earlier = table.current(), journal.latest() or NO_COMMIT
+        ids = arrived.select("msg_id").distinct()
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return having_keys(rows, ids, ["msg_id"])
+
+        def starts(at: Commit) -> DataFrame:
+            return touched(journal.read_segments(at.holding(_STARTS), _START))
+
+        with cached(touched(table.read(base))) as emails:
+            first_met = lacking_keys(emails.select(*_START.names), starts(earlier), ["msg_id"])
+            noted = journal.append(last_changes(arrived), base=earlier, ledgers={_STARTS: first_met})
+            as_started = emails.drop("label_ids", "history_id").join(starts(noted), "msg_id")
+            rows = changed_rows(as_started, newest_changes(touched(journal.read(noted))))
+            table.merge(rows, base=base, mark=common_mark(base.holding()))
+
+    return start_batches(records, merge, checkpoint, interval)

@@ -8,9 +8,10 @@ from postroom.functions.times import MINUTE_MS
 from postroom.operators.enrich import enrich_addresses
 from postroom.plans.sync import quarantine_of
 from postroom.schemas import EMAILS
+from postroom.sources import table as table_module
 from postroom.sources.landing import BATCHES, FETCHES, HISTORY, LISTINGS
 from postroom.sources.table import StoredTable
-from postroom.streaming import arrivals, health, runner, tables
+from postroom.streaming import arrivals, health, tables
 from tests.failures import crash_at_commit
 from tests.samples import (
     LANDED,
@@ -70,14 +71,14 @@ def test_a_repeated_micro_batch_counts_once(run, output, after):
 
 
 def test_compaction_between_micro_batches_changes_no_count(run, output, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_REPORT_COMMITS", 1)
+    monkeypatch.setattr(table_module, "FOLD_COUNT", 2)
     job = arrivals.stream_daily_counts, FETCHES, [output.path]
     run(*job, fetch(1, "m1"))
     run(*job, fetch(2, "m2"))
-    with crash_at_commit(output.path, "compact", after=True):
+    with crash_at_commit(output.path, "batch2"):
         run(*job, fetch(3, "m3"))
     run(*job)
-    assert [commit.tag for commit in output.live_commits()] == ["compact", "batch2"]
+    assert len(output.current().segments) == 2
     assert rows(output.read(), "date", "num_emails") == [(None, 3)]
 
 
@@ -165,4 +166,27 @@ def test_a_listing_that_arrives_after_its_fetch_is_matched_once(spark, tmp_path,
         land(spark, BATCHES, batches, in_time, too_late)
         streams = LISTINGS.stream(spark, pages), BATCHES.stream(spark, batches)
         health.stream_fetch_lag(*streams, output.path, str(tmp_path / "state")).awaitTermination()
-    assert rows(spark.read.parquet(output.path)) == [(2, 1, "m1", 1, health.MAX_LAG_MICROS)]
+    assert rows(output.read()) == [(2, 1, "m1", 1, health.MAX_LAG_MICROS)]
+
+
+def test_state_lives_in_rocksdb_and_holds_no_more_of_a_message_than_its_id(spark, run, output, tmp_path):
+    job = arrivals.stream_sender_stats, FETCHES, [output.path]
+    run(*job, fetch(1, "m1", 0, From="a@a.test", Subject="private"))
+    run(*job, fetch(2, "m1", 0, From="b@b.test"), fetch(3, "m2", 1, From="a@a.test"))
+    assert rows(output.read(), "email_from", "num_emails") == [("a@a.test", 2)]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/1").read_text()
+    state = str(spark.read.load(str(tmp_path / "checkpoint"), "statestore").collect())
+    assert "m1" in state and "private" not in state and "a.test" not in state
+
+
+@pytest.mark.parametrize("chunks", [[[0, 1, 2]], [[0], [1], [2]], [[2, 1], [0]]])
+def test_a_label_with_a_comma_does_not_depend_on_chunking(spark, run, table, chunks):
+    table.replace(frame(spark, EMAILS, [email("m1", label_ids="K")]))
+    log = [
+        change(1, "m1", "labelAdded", "Z,A", "Y,B"),
+        change(2, "m1", "labelRemoved", "Z,A"),
+        change(3, "m1", "labelRemoved", "B"),
+    ]
+    for chunk in chunks:
+        run(tables.stream_apply_history, HISTORY, [table], *(log[number] for number in chunk))
+    assert rows(table.read(), "label_ids", "history_id") == [("K,Y,B", 3)]
