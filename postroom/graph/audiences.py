@@ -1,11 +1,17 @@
-"""Senders that reach nearly the same mailboxes: an exact set similarity join.
+"""Senders that reach nearly the same mailboxes: a set similarity join.
 
 Candidates come from prefix and position filtering (Xiao et al., "Efficient Similarity Joins for
 Near Duplicate Detection", 2008). Each audience lists its mailboxes from rare to popular, and two
 similar audiences must share one near the front. The popular mailboxes, which would pair everyone
 with everyone, stand at the back and take no part.
+
+Where senders far outnumber mailboxes, even the rarest mailbox is crowded. Its audiences then meet
+only if they also agree in a MinHash band, which misses a few pairs near the threshold. Whatever is
+reported has been verified exactly, and equal audiences are never missed.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +24,11 @@ from postroom.scale.windows import running
 
 # In joins that are many-to-many by nature, a task takes about so many rows of a key's one side.
 ROWS_PER_SLICE = 500
+# A mailbox is crowded if it leads more audiences than this.
+CROWD = 24
+# The hashes in a MinHash band, and the chance that a pair right at the threshold shares no band.
+BAND_HASHES = 4
+MISS_RATE = 0.02
 
 
 def _senders(reached: DataFrame, min_mailboxes: int) -> DataFrame:
@@ -53,17 +64,42 @@ def _fronts(members: DataFrame, percent: int) -> DataFrame:
     return with_group_values(fronts, "mailbox", leaders, spread_by="audience").where("leaders > 0")
 
 
+def _bands(members: DataFrame, percent: int) -> DataFrame:
+    """Each audience with the `signature` of each of its MinHash bands."""
+    agreeing = min((percent / 100) ** BAND_HASHES, 1 - MISS_RATE)
+    num_bands = math.ceil(math.log(MISS_RATE) / math.log(1 - agreeing))
+    least = (F.min(F.xxhash64("mailbox", "band", F.lit(row))) for row in range(BAND_HASHES))
+    banded = members.selectExpr("*", f"explode(sequence(1, {num_bands})) AS band")
+    return banded.groupBy("audience", "band").agg(F.xxhash64(*least).alias("signature"))
+
+
+def _meetings(members: DataFrame, percent: int) -> DataFrame:
+    """The fronts with the `venue` where they meet: their mailbox, or one band of a crowded one."""
+    fronts = materialize(_fronts(members, percent))
+    quiet = fronts.where(F.col("leaders") <= CROWD).withColumn("venue", F.xxhash64("mailbox"))
+    crowded = fronts.where(F.col("leaders") > CROWD).drop("leaders")
+    if crowded.isEmpty():
+        return quiet
+    audiences = crowded.select("audience").distinct()
+    in_crowds = spread_join(members, audiences, "audience", "left_semi", spread_by="mailbox")
+    bands = materialize(_bands(in_crowds, percent))
+    split = spread_join(crowded, bands, "audience", spread_by="mailbox")
+    placed = materialize(split.select(*crowded.columns, F.expr("xxhash64(mailbox, signature) venue")))
+    leaders = F.count_if("leading").alias("leaders")
+    return quiet.unionByName(with_group_values(placed, "venue", leaders, spread_by="audience"))
+
+
 def _candidates(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of audiences, the smaller first, that share a mailbox early enough to be similar."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr("mailbox", "leaders", f"struct(size, audience, rest) AS {name}")
+        return rows.selectExpr("venue", "leaders", f"struct(size, audience, rest) AS {name}")
 
-    fronts = _fronts(members, percent)
+    fronts = _meetings(members, percent).where("leaders > 0")
     pairs = sliced_join(
         side(fronts.where(F.col("leading")), "small"),
         side(fronts, "large"),
-        "mailbox",
+        "venue",
         "inner",
         spread_by="small",
         slices=F.ceil(F.col("leaders") / ROWS_PER_SLICE),
@@ -118,7 +154,7 @@ def _sender_pairs(matches: DataFrame, senders: DataFrame) -> DataFrame:
 
 
 def similar_senders(emails: DataFrame, percent: int = 50, min_mailboxes: int = 5) -> DataFrame:
-    """Every pair of senders whose sets of mailboxes have a Jaccard similarity of `percent` or more.
+    """The pairs of senders whose sets of mailboxes have a Jaccard similarity of `percent` or more.
 
     Senders with equal audiences are compared with the rest only once, however many they are.
     """

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postroom.scale.joins import spread_join, with_group_values
-from postroom.scale.scratch import materialize, materialize_counted, materialize_measured
+from postroom.scale.scratch import materialize, materialize_counted, materialize_measured, release
 
-# Community detection stops when a pass promises less modularity than this.
+# Community detection stops once all nodes' best merges together promise less modularity than this.
 MIN_MODULARITY_GAIN = 0.005
 
 
@@ -44,7 +44,9 @@ def _groups(passes: list[DataFrame]) -> DataFrame:
     for leaders in reversed(passes[:-1]):
         above = final.selectExpr("node AS leader", "leader AS top")
         resolved = spread_join(leaders, above, "leader", "left", spread_by="node")
+        used = final, leaders
         final = materialize(resolved.selectExpr("node", "coalesce(top, leader) AS leader"))
+        release(*used)
     facts = F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
     named = with_group_values(final, "leader", *facts, spread_by="node")
     return named.select("node", "group_id", "group_size")
@@ -75,8 +77,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         passes.append(materialize(_nearby_leaders(edges, seed=len(passes))))
         contracted = _between_leaders(edges, passes[-1]).where("a != b").distinct()
-        edges, num_edges = materialize_counted(contracted)
+        larger, (edges, num_edges) = edges, materialize_counted(contracted)
+        if len(passes) > 1:
+            release(larger)
         if num_edges == 0:
+            release(edges)
             return _groups(passes)
 
 
@@ -93,7 +98,7 @@ def components_by_key(members: DataFrame) -> DataFrame:
 
 
 def _best_partners(edges: DataFrame, total_weight: float) -> DataFrame:
-    """Each node's `leader`, and the modularity that joining it would `gain`.
+    """The `leader` that each node wishes to join, and the modularity that this would `gain`.
 
     A node picks the neighbour with the greatest gain, but moves only if that one is the heavier
     of the two. Otherwise two nodes that pick each other would trade places rather than meet.
@@ -114,18 +119,39 @@ def _best_partners(edges: DataFrame, total_weight: float) -> DataFrame:
     )
 
 
-def communities(edges: DataFrame, max_passes: int = 20) -> DataFrame:
+def _granted(wishes: DataFrame, seed: int) -> DataFrame:
+    """Each node's `leader`: the one it wishes for if that one stays where it is, else itself.
+
+    A node that is wished for and has a wish of its own stays or not by the toss of a seeded coin.
+    """
+    wanted = wishes.where("leader != node").select(F.col("leader").alias("node")).distinct()
+    staying = wishes.where(f"leader = node OR xxhash64({seed}, node) < 0").join(wanted, "node")
+    anchors = materialize(staying.select("node"))
+    free = wishes.join(anchors.withColumn("stays", F.lit(True)), "node", "left")
+    welcoming = anchors.selectExpr("node AS leader", "true AS welcome")
+    judged = spread_join(free, welcoming, "leader", "left", spread_by="node", keys_from=wishes)
+    moves = "if(welcome AND stays IS NULL, leader, node) AS leader"
+    leaders = materialize(judged.selectExpr("node", moves))
+    release(anchors)
+    return leaders
+
+
+def communities(edges: DataFrame) -> DataFrame:
     """Each `node` on a `weight`ed edge, with the smallest node and size of its community.
 
-    Nodes are merged greedily for modularity, all at once in each pass. Edges within a community
-    stay as loops, which keeps its strength. The same edges always give the same communities.
+    Nodes are merged greedily for modularity, many at once in each pass, for as long as there is
+    something to gain. Edges within a community stay as loops, which keeps its strength. The same
+    edges always give the same communities.
     """
     edges, (total_weight,) = materialize_measured(edges.select("a", "b", "weight"), F.sum("weight"))
     passes: list[DataFrame] = []
     while True:
-        leaders, (gain,) = materialize_measured(_best_partners(edges, total_weight), F.sum("gain"))
-        passes.append(leaders)
-        if gain < MIN_MODULARITY_GAIN or len(passes) == max_passes:
+        wishes, (gain,) = materialize_measured(_best_partners(edges, total_weight), F.sum("gain"))
+        passes.append(_granted(wishes, seed=len(passes)))
+        used = wishes, edges
+        if gain < MIN_MODULARITY_GAIN:
+            release(*used)
             return _groups(passes)
-        merged = _between_leaders(edges, leaders, "weight").groupBy("a", "b")
+        merged = _between_leaders(edges, passes[-1], "weight").groupBy("a", "b")
         edges = materialize(merged.agg(F.expr("sum(weight) AS weight")))
+        release(*used)

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postroom.scale.joins import spread_join
-from postroom.scale.scratch import cached, materialize, materialize_counted, materialize_measured
+from postroom.scale.scratch import (
+    cached,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+)
 from postroom.scale.skew import min_hot_rows, shuffle_partitions
 
 DAMPING = 0.85
@@ -67,6 +73,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = DAMPING) -> Dat
     from_pool = everyone.selectExpr(str(_POOL), f"pmod(hash(id), {pool_slices})", "*", even)
     scores = everyone.withColumn("score", F.expr(even))
     next_score = f"{1 - damping}D * {even} + {damping}D * inflow AS score"
+    written: list[DataFrame] = []
     with cached(_placed(_numbered_edges(edges, nodes).union(from_pool), num_edges)) as transitions:
         for step in range(1, iterations + 1):
             scores = (
@@ -79,4 +86,6 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = DAMPING) -> Dat
             )
             if step % STEPS_PER_WRITE == 0 or step == iterations:
                 scores = materialize(scores)
+                release(*written)
+                written = [scores]
     return nodes.select("id", "node").join(scores, "id").select("node", "score")

@@ -2,13 +2,16 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
 from postroom.catalog import sql_text
 from postroom.graph import audiences, identities, queries, replies
 from postroom.graph.contraction import communities, connected_components
+from postroom.scale.scratch import scratch_path
 from postroom.schemas import FETCHED_MESSAGES
 from tests.quality import modularity, one_row
 from tests.samples import assert_same_rows, database, email, enriched, fetch, frame, rows
@@ -30,6 +33,21 @@ def test_loosely_linked_teams_are_the_communities(spark):
     assert rows(communities(edges)) == [(node, team[0], 6) for team in teams for node in team]
 
 
+def test_a_chain_of_rising_weights_converges_and_frees_its_scratch_space(spark):
+    links = [(node, node + 1, node + 2) for node in range(499)]
+    scratch = Path(urlparse(scratch_path(spark)).path).parent
+    before = set(scratch.iterdir())
+    found = communities(frame(spark, "a int, b int, weight int", links))
+    group, total = dict(rows(found, "node", "group_id")), sum(weight for *_, weight in links)
+    strengths = Counter()
+    for a, b, weight in links:
+        strengths[group[a]] += weight
+        strengths[group[b]] += weight
+    inside = sum(weight for a, b, weight in links if group[a] == group[b])
+    assert inside / total - sum((s / (2 * total)) ** 2 for s in strengths.values()) > 0.88
+    assert len(set(scratch.iterdir()) - before) == 1
+
+
 def assert_well_formed_communities(db):
     faults = f"""
         SELECT count(*) FROM (
@@ -86,8 +104,10 @@ def test_reply_trees_reach_any_depth_and_give_up_on_loops(spark):
 
 
 @pytest.mark.parametrize("percent", [50, 70])
-def test_similar_senders_are_all_found(spark, monkeypatch, percent):
+@pytest.mark.parametrize(("crowd", "recall"), [(1000, 1), (0, 0.9)])
+def test_similar_senders_are_found(spark, monkeypatch, percent, crowd, recall):
     monkeypatch.setattr(audiences, "ROWS_PER_SLICE", 4)
+    monkeypatch.setattr(audiences, "CROWD", crowd)
     random = Random(percent)
     sizes = [random.randint(3, 11) for _ in range(120)]
     reach = {f"s{n:03}@x": {0, *random.sample(range(16), size)} for n, size in enumerate(sizes)}
@@ -102,7 +122,17 @@ def test_similar_senders_are_all_found(spark, monkeypatch, percent):
         for (a, x), (b, y) in combinations(reach.items(), 2)
         if min(len(x), len(y)) >= 5 and 100 * len(x & y) >= percent * len(x | y)
     ]
-    assert rows(audiences.similar_senders(enriched(spark, emails), percent)) == expected
+    found = rows(audiences.similar_senders(enriched(spark, emails), percent))
+    assert {pair for pair in expected if pair[3] == 1} <= set(found) <= set(expected)
+    assert len(found) == len(set(found)) >= recall * len(expected)
+
+
+def test_many_senders_with_few_mailboxes_make_few_candidates(spark):
+    # Sharing a rare mailbox alone would pair these audiences a quarter of a million times.
+    random = Random(0)
+    reached = [(f"s{n}", f"b{box}", 10) for n in range(2000) for box in random.sample(range(200), 10)]
+    members = frame(spark, "audience string, mailbox string, size long", reached)
+    assert audiences._candidates(members, 50).count() < 25_000
 
 
 def test_mailboxes_that_everyone_reaches_pair_nobody(spark):
