@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postroom.catalog import named_queries
-from postroom.plans import exports, incremental, maintenance, scheduled, sync
+from postroom.models.classifiers import NUM_FEATURES
+from postroom.models.features import FEATURE_HEADERS
+from postroom.models.triage import TriageModels, train_triage_models
+from postroom.operators.enrich import enrich_addresses
+from postroom.plans import erasure, exports, fetching, incremental, maintenance, scheduled, sync
 from postroom.session import build_session
 from postroom.sources.csv_files import read_database_dump, write_csv
 from postroom.sources.datasets import SCOPES, ensure_datasets, message_table
-from postroom.sources.landing import BATCHES, FETCHES, HISTORY, THREADS
+from postroom.sources.landing import BATCHES, FETCHES, HISTORY, LISTINGS, THREADS
 from postroom.sources.table import StoredTable
 from postroom.streaming import arrivals, health, tables
 
@@ -24,6 +28,7 @@ _LIVE_REPORTS = {
     "sender-stats": (FETCHES, arrivals.stream_sender_stats),
     "fetch-errors": (BATCHES, health.stream_fetch_errors),
 }
+_RESPONSES = {"batches": BATCHES, "threads": THREADS, "listings": LISTINGS}
 _OPTIONS = {
     "--root": {"required": True, "help": "folder that holds the message tables"},
     "--scope": {"choices": SCOPES, "default": "all"},
@@ -42,13 +47,23 @@ _OPTIONS = {
     "--as-of-ms": {"type": int, "help": "epoch milliseconds to report as of; by default now"},
     "--everything": {"action": "store_true", "help": "also redo the rows enriched before"},
     "--keep-subject": {"action": "store_true", "help": "fill the SUBJECT column"},
-    "--snapshot": {"required": True, "help": "folder of Parquet tables"},
+    "--kind": {"choices": ("messages", "threads"), "default": "messages", "help": "of a listing"},
+    "--sender": {"help": "the address to look up"},
+    "--domain": {"help": "or the second-level domain"},
+    "--since-ms": {"type": int, "help": "only mail from this time on, in epoch milliseconds"},
+    "--until-ms": {"type": int, "help": "only mail before this time, in epoch milliseconds"},
+    "--models": {"required": True, "help": "folder of the saved models"},
+    "--features": {"type": int, "default": NUM_FEATURES, "help": "hash buckets of a label model"},
+    "--snapshot --root": {"required": True, "help": "folder of Parquet tables, or of live ones"},
     "--format": {"choices": ("parquet", "csv", "single-csv"), "default": "parquet"},
     "report": {"choices": list(_LIVE_REPORTS)},
     "statement": {"help": "Spark SQL, in which the table is called emails"},
-    "feed": {"choices": ("batches", "threads")},
+    "feed": {"choices": list(_RESPONSES)},
+    "addresses": {"nargs": "+"},
     "name": {"metavar": "name", "choices": list(named_queries()), "help": "see the list command"},
 }
+_NUMBERING = ("--run-id", "--first-number")
+_TIME_RANGE = ("--since-ms", "--until-ms")
 _TABLE = ("--root", "--scope", "--schema-version")
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -83,18 +98,30 @@ def _import(spark: SparkSession, args: Arguments) -> None:
     """Start a message table from existing Parquet data, or from a database's CSV dump."""
     table = _table(spark, args)
     if args.csv:
-        table.require_empty()
-        table.replace(read_database_dump(spark, args.source, table.schema))
+        dump = read_database_dump(spark, args.source, table.schema)
+        table.replace(dump, base=table.require_empty())
     else:
         table.adopt(args.source)
 
 
-@_command("land", "feed", "--source", "--landing", "--run-id", "--first-number", "--whole-files")
+@_command("land", "feed", "--source", "--landing", *_NUMBERING, "--kind", "--whole-files")
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Number bare JSON responses and add them to a landing folder."""
-    feed = {"batches": BATCHES, "threads": THREADS}[args.feed]
-    numbering = args.run_id, args.first_number
-    feed.land(feed.wrap(spark, args.source, *numbering, whole_files=args.whole_files), args.landing)
+    feed, numbering = _RESPONSES[args.feed], (args.run_id, args.first_number)
+    feed.land(feed.wrap(spark, args.source, *numbering, args.kind, args.whole_files), args.landing)
+
+
+@_command("plan", "--landing", "--root", "--scope", "--output")
+def _plan(spark: SparkSession, args: Arguments) -> None:
+    """Write the messages and threads of the landed listings that are still to be fetched."""
+    plan = fetching.plan_fetch(spark, args.landing, args.root, args.output, args.scope)
+    print(f"{plan.num_known} known, {plan.num_new} to fetch")
+
+
+@_command("mirror", "--landing", "--root", "--scope")
+def _mirror(spark: SparkSession, args: Arguments) -> None:
+    """Ingest the landing folder's batches, apply its history, and enrich the table."""
+    scheduled.mirror_cycle(spark, args.landing, args.root, args.scope)
 
 
 @_command("sync", "--landing", "--root", "--scope")
@@ -149,10 +176,15 @@ def _apply_history(spark: SparkSession, args: Arguments) -> None:
 
 @_command("compact", *_TABLE)
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a table as one commit, and print the folders that it no longer needs."""
+    """Rewrite a table as one commit, and print the paths that it no longer needs."""
+    print(*maintenance.compact_table(_table(spark, args)), sep="\n")
+
+
+@_command("erase", "addresses", *_TABLE, "--output", "--as-of-ms")
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase the addresses' mail from a table and its reports; print the paths left to remove."""
     table = _table(spark, args)
-    maintenance.compact_table(table)
-    print(*table.superseded(), sep="\n")
+    print(*erasure.erase_correspondents(table, args.addresses, args.output, args.as_of_ms), sep="\n")
 
 
 @_command("report", *_TABLE, "--output", "--as-of-ms", "--csv")
@@ -171,7 +203,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     table = _table(spark, args)
     incremental.restate_daily_counts(table, f"{args.output}/daily_counts")
     incremental.refresh_domain_stats(
-        table, f"{args.output}/sender_state", f"{args.output}/domain_stats"
+        table, f"{args.output}/{incremental.SENDER_STATE}", f"{args.output}/domain_stats"
     )
 
 
@@ -196,9 +228,37 @@ def _cluster(spark: SparkSession, args: Arguments) -> None:
     exports.cluster_emails(_table(spark, args).read(), args.output)
 
 
-@_command("query", "name", "--snapshot", "--output", "--format")
+@_command("lookup", "--source", "--sender", "--domain", *_TIME_RANGE, "--output", "--format")
+def _lookup(spark: SparkSession, args: Arguments) -> None:
+    """Write a sender's or a domain's mail, found in the copies that the cluster command wrote."""
+    wanted = {name: getattr(args, name) for name in ("sender", "domain", "since_ms", "until_ms")}
+    _write(exports.lookup_emails(spark, args.source, **wanted), args)
+
+
+@_command("train", *_TABLE, "--models", "--until-ms", "--features")
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Learn spam, importance and categories from a table, and save the models to a new folder."""
+    train_triage_models(_table(spark, args).read(), args.models, args.until_ms, args.features)
+
+
+@_command("score", *_TABLE, "--models", "--output", "--format")
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Write the saved models' verdicts on the received mail of a table."""
+    emails = enrich_addresses(_table(spark, args).read(), FEATURE_HEADERS)
+    _write(TriageModels(args.models).verdicts(emails), args)
+
+
+@_command("triage", "--landing", *_TABLE, "--models", "--output", "--checkpoint", "--interval")
+def _triage(spark: SparkSession, args: Arguments) -> None:
+    """Append the saved models' verdicts on the single messages that land and are not stored."""
+    fetches, emails = FETCHES.stream(spark, args.landing), _table(spark, args).read()
+    folders = args.models, args.output, args.checkpoint
+    arrivals.stream_triage(fetches, emails, *folders, args.interval).awaitTermination()
+
+
+@_command("query", "name", "--snapshot --root", "--output", "--format")
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query on a snapshot, and write its result to a new folder."""
+    """Run a named query on a snapshot or the live tables, and write its result to a new folder."""
     _write(named_queries()[args.name](spark, args.snapshot), args)
 
 
@@ -216,7 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, options) in _commands.items():
         subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
+            subparser.add_argument(*option.split(), **_OPTIONS[option])
     return parser
 
 

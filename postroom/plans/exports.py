@@ -7,12 +7,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postroom.functions.text import ascii_lower
 from postroom.operators.enrich import enrich_addresses
 from postroom.reports.core import standard_reports
 from postroom.scale.sizes import use_idle_cores
 from postroom.schemas import ADDRESS_HEADERS, LONG, TEXT, derived_columns, record
 from postroom.sources.csv_files import read_csv, write_csv
-from postroom.sources.table import publish
+from postroom.sources.table import StoredTable, publish
 
 # The message export's columns, in order, and their titles in its header.
 EXPORT_TITLES = {
@@ -105,3 +106,27 @@ def cluster_emails(emails: DataFrame, folder: str) -> dict[str, DataFrame]:
     by_sender = publish(enrich_addresses(sorted_rows, others), f"{folder}/by_sender")
     by_domain = publish(_arranged(by_sender, "from_2ld"), f"{folder}/by_domain")
     return {"by_sender": by_sender, "by_domain": by_domain}
+
+
+def lookup_emails(
+    spark: SparkSession,
+    folder: str,
+    *,
+    sender: str | None = None,
+    domain: str | None = None,
+    since_ms: int | None = None,
+    until_ms: int | None = None,
+) -> DataFrame:
+    """The mail of a sender or a sender domain, from the copies that `cluster_emails` wrote.
+
+    The time range includes its start but not its end, and undated mail lies in none. The conditions
+    reach Parquet, which reads no row group whose statistics rule them out.
+    """
+    if (sender is None) == (domain is None):
+        raise ValueError("look up either a sender or a domain")
+    copy, key = ("by_sender", "from_addr") if domain is None else ("by_domain", "from_2ld")
+    wanted = ascii_lower(F.lit(sender if domain is None else domain))
+    found = StoredTable(spark, f"{folder}/{copy}").read().where(F.col(key) == wanted)
+    if since_ms is not None:
+        found = found.where(F.col("date_ts") >= since_ms)
+    return found if until_ms is None else found.where(F.col("date_ts") < until_ms)

@@ -1,19 +1,45 @@
 """Named queries that give a batch job a trial run on a snapshot and return what it stored."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.plans import exports, incremental, maintenance, scheduled, sync
+from postroom.plans import erasure, exports, fetching, incremental, maintenance, scheduled, sync
 from postroom.reports import core
 from postroom.scale.scratch import scratch_path
 from postroom.snapshot import AS_OF_MS, Snapshot
 from postroom.sources.csv_files import read_csv, write_csv
 from postroom.sources.datasets import message_table
-from postroom.sources.landing import BATCHES, FETCHES, HISTORY, THREADS
+from postroom.sources.landing import BATCHES, FETCHES, HISTORY, LISTINGS, THREADS
 from postroom.sources.table import StoredTable
 
+# The time at which trial runs interrupt the input, to show how a job goes on.
+HALFWAY = "2024-07-08 00:00:00 UTC"
+ERASED = ("desk@home.example", "archive@home.example", "notify@mail.sogariko.example")
+FIRST_QUARTER_2024 = {"since_ms": 1_704_067_200_000, "until_ms": 1_711_929_600_000}
+LOOKUPS = {
+    "sender": {"sender": "desk@home.example"},
+    "domain": {"domain": "home.example"},
+    "domain_time": {"domain": "sogariko.example", **FIRST_QUARTER_2024},
+}
+
+# The key and the count of messages in each kind of stored row.
+_KEY_AND_COUNT = {
+    "emails": ("msg_id", "1L"),
+    "message_count": ("''", "num_emails"),
+    "daily_counts": ("date", "num_emails"),
+    "pair_stats": ("from_addr, to_addr", "msg_count"),
+    "sender_stats": ("email_from", "num_emails"),
+    "domain_stats": ("from_2ld", "num_emails"),
+    "recent_sender_stats": ("email_from", "num_emails_last_6months"),
+}
+
+
+def _before(column: str, time: str) -> Column:
+    return (F.col(column) < F.lit(time).cast("timestamp")).eqNullSafe(True)
+
 
 def sync_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The message table after ingesting the landed batches."""
@@ -30,14 +56,12 @@ def append_emails(spark: SparkSession, folder: str) -> DataFrame:
     return sync.added_messages(table, sync.sync_messages(snapshot.land(BATCHES), table).commit)
 
 
-def resume_message_sync(
-    spark: SparkSession, folder: str, stopped_at: str = "2024-07-08 00:00:00 UTC"
-) -> DataFrame:
+def resume_message_sync(spark: SparkSession, folder: str, stopped_at: str = HALFWAY) -> DataFrame:
     """Which attempt stored each message, when a sync stops early and is then run twice more."""
     snapshot = Snapshot(spark, folder)
     table, landing = snapshot.trial_table(), scratch_path(spark)
     responses = snapshot.feed(BATCHES)
-    early = (F.col("landed_at") < F.lit(stopped_at).cast("timestamp")).eqNullSafe(True)
+    early = _before("landed_at", stopped_at)
 
     def attempt(number: int) -> DataFrame:
         rows = sync.added_messages(table, sync.sync_messages(landing, table).commit)
@@ -165,3 +189,79 @@ def restate_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     incremental.restate_daily_counts(table, report)
     sync.sync_messages(snapshot.land(BATCHES), table)
     return incremental.restate_daily_counts(table, report)
+
+
+def mirror_mailbox(spark: SparkSession, folder: str, first_cycle_at: str = HALFWAY) -> DataFrame:
+    """The table after two cycles of sync, changes and enrichment, and a sync of old batches."""
+    snapshot, root, landing = Snapshot(spark, folder), scratch_path(spark), scratch_path(spark)
+    table = snapshot.trial_table(root=root)
+    feeds = (BATCHES, "landed_at", "batches"), (HISTORY, "changed_at", "history")
+    for early in (True, False):
+        for feed, time, subfolder in feeds:
+            arrived = snapshot.feed(feed).where(_before(time, first_cycle_at) == early)
+            feed.land(arrived, f"{landing}/{subfolder}")
+        scheduled.mirror_cycle(spark, landing, root)
+    scheduled.sync_and_enrich(spark, snapshot.land(BATCHES), root)
+    return table.read()
+
+
+def live_fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What the landed listings leave to fetch, before and after the responses are ingested."""
+    snapshot, root = Snapshot(spark, folder), scratch_path(spark)
+    newer, older = (snapshot.trial_table(version, root) for version in (2, 1))
+    listings = snapshot.land(LISTINGS)
+
+    def plan(number: int) -> DataFrame:
+        planned = fetching.plan_fetch(spark, listings, root, scratch_path(spark))
+        return planned.rows.select(F.lit(number).alias("plan_no"), "*")
+
+    first = plan(1)
+    sync.sync_messages(snapshot.land(BATCHES), newer)
+    sync.sync_threads(snapshot.land(THREADS), older)
+    return first.union(plan(2))
+
+
+def compact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The message table after a sync, an upsert and the change log, rewritten as one commit."""
+    snapshot = Snapshot(spark, folder)
+    table = snapshot.trial_table()
+    sync.sync_messages(snapshot.land(BATCHES), table)
+    maintenance.upsert_emails(table, snapshot.feed(FETCHES))
+    maintenance.apply_history(table, snapshot.feed(HISTORY))
+    maintenance.compact_table(table)
+    return table.read()
+
+
+def erase_correspondent(
+    spark: SparkSession, folder: str, addresses: Sequence[str] = ERASED, as_of_ms: int = AS_OF_MS
+) -> DataFrame:
+    """Every row of the table and its six reports after an erasure and a sync of old batches."""
+    snapshot, root, output = Snapshot(spark, folder), scratch_path(spark), scratch_path(spark)
+    table = snapshot.trial_table(root=root)
+    scheduled.sync_and_enrich(spark, snapshot.land(BATCHES), root)
+    reports = exports.publish_reports(table.read(), output, as_of_ms)
+    erasure.erase_correspondents(table, addresses, output, as_of_ms)
+    scheduled.sync_and_enrich(spark, snapshot.land(BATCHES), root)
+
+    def listed(name: str, stored: StoredTable) -> DataFrame:
+        rows, (key, count) = stored.read(), _KEY_AND_COUNT[name]
+        subjects = (
+            subject if subject in rows.columns else f"CAST(NULL AS STRING) AS {subject}"
+            for subject in ("last_raw_subject", "first_raw_subject")
+        )
+        row = f"'{name}' AS stored_in", f"concat_ws(' ', {key}) AS row_key"
+        return rows.selectExpr(*row, f"{count} AS num_emails", *subjects)
+
+    parts = (listed(name, StoredTable(spark, f"{output}/{name}")) for name in reports)
+    return reduce(DataFrame.union, parts, listed("emails", table))
+
+
+def lookup_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """The mail of a sender, of a domain, and of a domain in one quarter, from laid-out copies."""
+    copies = scratch_path(spark)
+    exports.cluster_emails(Snapshot(spark, folder).emails(), copies)
+    found = (
+        exports.lookup_emails(spark, copies, **lookup).select(F.lit(name).alias("lookup"), "*")
+        for name, lookup in LOOKUPS.items()
+    )
+    return reduce(DataFrame.union, found)

@@ -101,3 +101,41 @@ def test_every_named_query_is_listed_on_one_line(run, capsys):
 def test_a_failing_job_is_not_swallowed(run):
     with pytest.raises(AnalysisException):
         run("sync --landing ~/missing --root ~/root")
+
+
+def test_listings_are_landed_and_planned_against_the_live_table(spark, run, tmp_path, capsys):
+    (tmp_path / "page.json").write_text(json.dumps({"messages": [{"id": "m2"}, {"id": "m1"}]}))
+    (tmp_path / "threads.json").write_text(json.dumps({"threads": [{"id": "t1"}]}))
+    landing = "land listings --landing ~/listings --run-id 3"
+    run(f"{landing} --source ~/page.json --first-number 8")
+    run(f"{landing} --source ~/threads.json --first-number 9 --kind threads")
+    land(spark, BATCHES, f"{tmp_path}/landing/batches", batch(1, message("m1")))
+    run("mirror --landing ~/landing --root ~/root")
+    run("plan --landing ~/listings --root ~/root --output ~/plan")
+    assert "1 known, 2 to fetch" in capsys.readouterr().out
+    plan = spark.read.parquet(f"{tmp_path}/plan")
+    assert rows(plan) == [("messages", "m2", 3, 8, 0), ("threads", "t1", 3, 9, None)]
+
+
+def test_a_live_table_is_queried_searched_learned_from_and_erased(spark, run, tmp_path):
+    spam = message("m2", sender="win@b.test", labelIds=["SPAM", "CATEGORY_X"], internalDate="5")
+    land(spark, BATCHES, f"{tmp_path}/batches", batch(1, message("m1"), spam))
+    land(spark, FETCHES, f"{tmp_path}/fetches", fetch(1, "m1"), fetch(2, "m3", From="win@b.test"))
+    for command in [
+        "sync --landing ~/batches",
+        "query thread_stats --output ~/threads",
+        "cluster --output ~/copies",
+        "train --models ~/models",
+        "score --models ~/models --output ~/scores",
+        "triage --models ~/models --landing ~/fetches --output ~/verdicts --checkpoint ~/progress",
+        "erase win@b.test --output ~/reports",
+    ]:
+        run(f"{command} --root ~/root")
+    run("lookup --source ~/copies --domain B.test --since-ms 5 --until-ms 6 --output ~/found")
+    assert rows(spark.read.parquet(f"{tmp_path}/threads"), "num_emails") == [(2,)]
+    assert rows(spark.read.parquet(f"{tmp_path}/found"), "msg_id") == [("m2",)]
+    scores = spark.read.parquet(f"{tmp_path}/scores").selectExpr("msg_id", "spam_score > 0.5")
+    assert rows(scores) == [("m1", False), ("m2", True)]
+    verdicts = StoredTable(spark, f"{tmp_path}/verdicts").read()
+    assert rows(verdicts, "msg_id", "predicted_category") == [("m3", "CATEGORY_X")]
+    assert rows(message_table(spark, f"{tmp_path}/root").read(), "msg_id") == [("m1",)]
