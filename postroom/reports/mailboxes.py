@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.addresses import mailbox_list
-from postroom.functions.labels import has_label
-from postroom.functions.text import distinct_items
+from postroom.functions.labels import has_label, is_received
+from postroom.functions.text import distinct_items, is_single_item
+from postroom.scale.filters import late_filter
+from postroom.scale.joins import spread_join
+from postroom.scale.scratch import materialize
 
 
 def label_stats(emails: DataFrame, directory: DataFrame) -> DataFrame:
@@ -71,3 +74,35 @@ def recipient_stats(emails: DataFrame) -> DataFrame:
             F.expr("max(date_ts) AS last_date_ts"),
         )
     )
+
+
+def suggest_filters(
+    emails: DataFrame, directory: DataFrame, cutoff_ms: int, min_emails: int = 5, percent: int = 70
+) -> DataFrame:
+    """Filters that would give a sender's mail a user label, with how they fare on later mail.
+
+    A filter is suggested if enough, and `percent` or more, of what the sender sent us before the
+    cutoff was filed under the label. All other mail, undated included, only tests it.
+    """
+    received = late_filter(emails.where(is_received()), is_single_item("from_addr"))
+    earlier = F.coalesce(F.col("date_ts") < cutoff_ms, F.lit(False))
+    # No label is '', so that row of a sender counts all their mail.
+    labels = F.explode(F.array_append(distinct_items("label_ids"), "")).alias("label_id")
+    counts = materialize(
+        received.select("from_addr", "date_ts", labels)
+        .groupBy("from_addr", "label_id")
+        .agg(F.count_if(earlier).alias("num_earlier"), F.count_if(~earlier).alias("num_later"))
+    )
+    labelled = counts.where((F.col("label_id") != "") & (F.col("num_earlier") >= min_emails))
+    filters = (
+        labelled.toDF("from_addr", "label_id", "num_earlier_labelled", "num_later_labelled")
+        .join(counts.where("label_id = ''").drop("label_id"), "from_addr")
+        .where(f"100 * num_earlier_labelled >= {percent} * num_earlier")
+    )
+    user_labels = directory.where("label_type = 'user'")
+    return spread_join(filters, user_labels, "label_id", spread_by="from_addr").select(
+        "from_addr",
+        "label_id",
+        "label_name",
+        *(f"num_{time}{part}" for time in ("earlier", "later") for part in ("", "_labelled")),
+    )

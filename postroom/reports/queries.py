@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postroom.functions.times import RECENT_DAYS
+from postroom.functions.times import DAY_MS, RECENT_DAYS
 from postroom.reports import (
+    backlog,
     cleanup,
     conversations,
     core,
@@ -16,7 +17,7 @@ from postroom.reports import (
 from postroom.scale.scratch import scratch_path
 from postroom.schemas import PARTICIPANT_HEADERS
 from postroom.snapshot import AS_OF_MS, Snapshot
-from postroom.sources.landing import FETCHES
+from postroom.sources.landing import FETCHES, HISTORY
 from postroom.sources.table import publish
 
 
@@ -276,3 +277,17 @@ def approx_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_senders(spark: SparkSession, folder: str) -> DataFrame:
     """The senders with half a percent of all mail or more, with approximate counts."""
     return sketches.approx_heavy_senders(_with_senders(spark, folder))
+
+
+def inbox_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The inbox day by day: how much mail waits, how much is unread, and how soon it is read."""
+    snapshot = Snapshot(spark, folder)
+    return backlog.inbox_backlog(snapshot.emails(), snapshot.feed(HISTORY))
+
+
+def suggest_filters(
+    spark: SparkSession, folder: str, cutoff_ms: int = AS_OF_MS - RECENT_DAYS * DAY_MS
+) -> DataFrame:
+    """Mail filters derived from how each sender's mail was filed, each tested on newer mail."""
+    snapshot = Snapshot(spark, folder)
+    return mailboxes.suggest_filters(snapshot.enriched("from"), snapshot.labels(), cutoff_ms)
