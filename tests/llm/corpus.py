@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.samples import frame
+from tests.samples import frame, plan
 
 SCHEMA = "doc_id long, text string, source string"
 SYLLABLES = "ka lo mi ren tus ve dar o pli ñu schö é the and".split()
@@ -39,12 +39,13 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed: int, num_words: int, line_words: int = 12) -> str:
     rng = random.Random(seed)
     words = ["".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) for _ in range(num_words)]
-    return "\n".join(" ".join(words[at : at + line_words]) for at in range(0, num_words, line_words))
+    starts = range(0, num_words, line_words)
+    return "\n".join(" ".join(words[at : at + line_words]) for at in starts)
 
 
 def odd_rows() -> list[tuple]:
     """Odd texts, a very long one, copies, repeated rows, and ids that are null or taken twice."""
-    texts = [*ODD_TEXTS, prose(1, 70_000), *(prose(seed % 12, 30 + seed % 12) for seed in range(20))]
+    texts = [*ODD_TEXTS, prose(1, 70_000), *(prose(n % 12, 30 + n % 12) for n in range(20))]
     rows = [(3 * n - 7, text, ("web", "books", None)[n % 3]) for n, text in enumerate(texts)]
     nameless = [(None, prose(50, 25), "web"), (None, None, None), (None, None, None)]
     return [*rows, rows[-1], rows[-1], (rows[-2][0], prose(51, 40), "web"), *nameless]
@@ -73,4 +74,4 @@ def nulls_first(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def uses_python(result: DataFrame) -> bool:
-    return bool(re.search("Python|Arrow|Pandas", result._jdf.queryExecution().sparkPlan().toString()))
+    return any(re.search("Python|Arrow|Pandas", step) for step in plan(result))

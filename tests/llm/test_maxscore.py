@@ -43,7 +43,8 @@ def test_shards_and_blocks_merge_to_the_exact_answer(spark, as_if_huge):
     candidates = list(enumerate(vectors + [vectors[0]] * 150))
     asked = candidates[::10]
     tables = (with_clashes(frame(spark, VECTORS, given)) for given in (asked, candidates))
-    assert rows(top_matches(*tables, 7, block_components=120)) == plain_matches(asked, candidates, 7)
+    found = top_matches(*tables, 7, block_components=120)
+    assert rows(found) == plain_matches(asked, candidates, 7)
 
 
 def test_odd_vectors_have_defined_results(spark):
@@ -54,7 +55,8 @@ def test_odd_vectors_have_defined_results(spark):
         (1, 2, 4, 1),
         (1, 3, 3, 0),
     ]
-    assert rows(top_matches(table.where("vec_id = 4"), table, 1, skip_own_id=False)) == [(4, 1, 4, 82)]
+    itself = top_matches(table.where("vec_id = 4"), table, 1, skip_own_id=False)
+    assert rows(itself) == [(4, 1, 4, 82)]
     assert rows(top_matches(table.limit(0), table, 3)) == []
     assert rows(top_matches(table, table.limit(0), 3)) == []
 

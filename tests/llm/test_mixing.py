@@ -41,7 +41,8 @@ def assert_meets_targets(report: list, docs: list[tuple]) -> None:
         largest[source] = max(largest[source], repeats * len(words_of(text)))
     targets = plain_targets(sizes)
     for row in report:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.copies <= 3
         taken[row.source] += row.taken
     assert taken.total() <= sizes.total()
@@ -62,10 +63,12 @@ def test_every_prefix_has_the_proportions_of_the_targets(spark, as_if_huge):
         seen = Counter(source for source, *_ in turns[:length])
         assert all(abs(seen[name] - length * share / 140) <= 1.5 for name, share in targets.items())
     copies = Counter(n for *_, n in turns)
-    assert {(sources[n], k) for n, k in copies.items()} == {("big", 1), ("middling", 2), ("tiny", 3)}
+    epochs = {(sources[n], count) for n, count in copies.items()}
+    assert epochs == {("big", 1), ("middling", 2), ("tiny", 3)}
     assert Counter(n for n, in rows(mix.select(docs), "doc_id")) == copies
 
-    assert rows(mix_sources(docs.coalesce(1), weights, budget=280).schedule()) == rows(mix.schedule())
+    again = mix_sources(docs.coalesce(1), weights, budget=280)
+    assert rows(again.schedule()) == rows(mix.schedule())
     assert rows(mix_sources(docs, weights, budget=280, seed=1).schedule()) != rows(mix.schedule())
 
 

@@ -35,7 +35,7 @@ def test_cutting_a_passage_corrects_the_length(spark):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, name, stage):
-    docs = with_clashes(documents(spark, odd_rows())).withColumn("n_chars", F.lit(None).cast("long"))
+    docs = with_clashes(documents(spark, odd_rows())).withColumn("n_chars", F.expr("bigint(NULL)"))
     result = materialize(stage(spark, docs, ""))
     assert result.count() > 0
     assert stage(spark, docs.limit(0), "").count() == 0

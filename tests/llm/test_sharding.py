@@ -65,7 +65,8 @@ def test_a_shards_files_hold_its_slots_in_order(spark, tmp_path, as_if_huge):
     write_shards(assign_shards(docs, 3), str(tmp_path / "shards"))
     for shard in range(3):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
-        assert [n for file in files for n in pq.read_table(file)["slot"].to_pylist()] == [*range(30)]
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(30))
 
 
 def test_the_query_shards_the_sample_corpus_without_python(spark, archive, corpus):

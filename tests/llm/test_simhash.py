@@ -40,7 +40,8 @@ def components(nodes, edges) -> dict:
 
 def plain_groups(prints, max_distance: int = 3) -> dict:
     pairs = itertools.combinations(set(prints), 2)
-    return components(prints, (p for p in pairs if ((p[0] ^ p[1]) % 2**64).bit_count() <= max_distance))
+    near = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance)
+    return components(prints, near)
 
 
 def plain_components(docs: list[tuple]) -> list[tuple]:
@@ -94,7 +95,8 @@ def test_correlated_bits_share_a_part_which_is_then_skipped(spark):
     assert sorted(parts[0]) == list(range(0, 64, 4))
 
     rings = pigeonhole._piece_rings(table, 4000, parts, 3)
-    made = pigeonhole._Partitioning(parts, rings, 4000, 3).signatures(np.array(prints[:1], np.uint64))
+    partitioning = pigeonhole._Partitioning(parts, rings, 4000, 3)
+    made = partitioning.signatures(np.array(prints[:1], np.uint64))
     probes = Counter(row["part"] for batch in made for row in batch.to_pylist() if row["is_probe"])
     assert probes[0] == 0 and sorted(probes.values()) == [1, 1, 17]
 
