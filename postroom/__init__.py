@@ -1,3 +1,3 @@
 """Mail archive analytics on Spark: ingest message metadata, enrich its addresses, report on it."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -184,7 +184,8 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 def _erase(spark: SparkSession, args: Arguments) -> None:
     """Erase the addresses' mail from a table and its reports; print the paths left to remove."""
     table = _table(spark, args)
-    print(*erasure.erase_correspondents(table, args.addresses, args.output, args.as_of_ms), sep="\n")
+    left = erasure.erase_correspondents(table, args.addresses, args.output, args.as_of_ms)
+    print(*left, sep="\n")
 
 
 @_command("report", *_TABLE, "--output", "--as-of-ms", "--csv")

@@ -84,7 +84,8 @@ def _meetings(members: DataFrame, percent: int) -> DataFrame:
     in_crowds = spread_join(members, audiences, "audience", "left_semi", spread_by="mailbox")
     bands = materialize(_bands(in_crowds, percent))
     split = spread_join(crowded, bands, "audience", spread_by="mailbox")
-    placed = materialize(split.select(*crowded.columns, F.expr("xxhash64(mailbox, signature) venue")))
+    venue = F.xxhash64("mailbox", "signature").alias("venue")
+    placed = materialize(split.select(*crowded.columns, venue))
     leaders = F.count_if("leading").alias("leaders")
     return quiet.unionByName(with_group_values(placed, "venue", leaders, spread_by="audience"))
 

@@ -75,7 +75,7 @@ def train_category_model(emails: DataFrame, path: str) -> None:
     """Learn the categories of enriched mail, and save the model to a new folder.
 
     A token has a row only for the categories in which it was seen, with what it adds over an unseen
-    token. A category's own row has its prior, and the cost of an unseen token as `weight_per_token`.
+    token. A category's own row has its prior, and an unseen token's cost as `weight_per_token`.
     """
     examples = emails.where(given_category().isNotNull())
     tokens = _token_rows(examples, given_category().alias("category"))
@@ -86,8 +86,8 @@ def train_category_model(emails: DataFrame, path: str) -> None:
         F.log(F.sum(F.when(is_own, F.col("count")))).alias("weight"),
         F.log(SMOOTHING / seen).alias("weight_per_token"),
     )
-    others = counts.where(~is_own).selectExpr("token", "category", f"log1p(count / {SMOOTHING})", "0")
-    own.union(others).write.parquet(path)
+    gain = f"log1p(count / {SMOOTHING})"
+    own.union(counts.where(~is_own).selectExpr("token", "category", gain, "0")).write.parquet(path)
     release(counts)
 
 

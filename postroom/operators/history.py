@@ -32,9 +32,9 @@ def last_changes(records: DataFrame) -> DataFrame:
     Deletions, and changes that name no label, have a null `label`. However many records a message
     has, it is left with about one row per label.
     """
-    changes = records.where(F.isnotnull("msg_id") & _is(LABEL_ADDED, LABEL_REMOVED, MESSAGE_DELETED))
+    changes = records.where(_is(LABEL_ADDED, LABEL_REMOVED, MESSAGE_DELETED))
     return newest_changes(
-        changes.select(
+        changes.where("msg_id IS NOT NULL").select(
             "msg_id",
             F.explode_outer(F.array_remove("label_ids", "")).alias("label"),
             _is(MESSAGE_DELETED).alias("deletes"),

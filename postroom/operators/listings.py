@@ -54,9 +54,9 @@ def new_messages(
 
 
 def new_threads(pages: DataFrame, emails: DataFrame) -> DataFrame:
-    """The listed threads of which no message is stored, with the page and run that first name them."""
-    first_listed = first_per_key(listed_ids(pages, "threads"), ["listed_id"], ["page_id"])
-    threads = first_listed.selectExpr("listed_id AS thread_id", "page_id AS first_page_id", "run_id")
+    """The listed threads with no stored message, and the page and run that first name them."""
+    listed = first_per_key(listed_ids(pages, "threads"), ["listed_id"], ["page_id"])
+    threads = listed.selectExpr("listed_id AS thread_id", "page_id AS first_page_id", "run_id")
     return _unstored(threads, known_threads(emails).toDF("thread_id"), "thread_id")
 
 

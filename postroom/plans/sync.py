@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 
 # A file counts as new again if it has changed, or if it is read under another `selection`.
 _CONSUMED = "consumed"
-_CONSUMED_FILE = record(path=TEXT, length=LONG, modificationTime=INSTANT, selection=TEXT)
+_CONSUMED_FILE = record(path=TEXT, length=LONG, modified=INSTANT, selection=TEXT)
 
 
 @dataclass(frozen=True)
@@ -73,9 +73,13 @@ def _unconsumed(
     feed: Feed, landing: str, table: StoredTable, base: Commit, selection: str = ""
 ) -> tuple[DataFrame, Ledgers]:
     """The responses in files that the table has not consumed, and the entries that note them."""
-    # Without its content, this source opens no file. It lists the folder once, for both uses.
-    landed = table.spark.read.load(landing, "binaryFile").withColumn("selection", F.lit(selection))
-    files = landed.select(*_CONSUMED_FILE.names)
+    # This opens no file. The metadata is that of the listing, so a file that grows later is new.
+    files = table.spark.read.load(landing, "binaryFile").select(
+        "path",
+        F.col("_metadata.file_size").alias("length"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.lit(selection).alias("selection"),
+    )
     if noted := base.holding(_CONSUMED):
         files = lacking_keys(files, table.read_segments(noted, _CONSUMED_FILE), files.columns)
     paths = [path for path, in files.select("path").collect()]
@@ -122,7 +126,7 @@ def _count_each(**frames: DataFrame) -> dict[str, int]:
 
 
 def sync_messages(landing: str, table: StoredTable) -> MessageSync:
-    """Add the messages of landed batches that are neither stored nor were deleted from the table."""
+    """Add the messages of landed batches that the table lacks and has never deleted."""
     table.create()
     base = table.current()
     responses, consumed = _unconsumed(BATCHES, landing, table, base)

@@ -76,8 +76,8 @@ def _readings(log: DataFrame) -> DataFrame:
         & (F.col("opened.change_type") == MESSAGE_ADDED)
         & (F.col("closed.change_type") == LABEL_REMOVED)
     )
-    held = read.select(_day(F.col("closed.micros")), F.expr("closed.micros - opened.micros AS held"))
-    return exact_percentiles(held, "day", "held", {"median_read_micros": 50})
+    day, held = _day(F.col("closed.micros")), F.expr("closed.micros - opened.micros AS held")
+    return exact_percentiles(read.select(day, held), "day", "held", {"median_read_micros": 50})
 
 
 def inbox_backlog(emails: DataFrame, records: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ once a numbered *commit* lists it among the table's segments:
     commit-00000001.json   commit-00000002.json   data-5f0c…/   data-91ab…/
 
 A job that stops halfway leaves the table as it was, and reading is always a plain scan. A commit
-can also extend *ledgers*, side tables such as the deleted keys, in step with the rows. A table takes
-one writer at a time: a write fails if the commit that it started from is no longer the newest.
+can also extend *ledgers*, side tables such as the deleted keys, in step with the rows. A table
+takes one writer at a time: a write fails if the commit it started from is no longer the newest.
 """
 
 import json
@@ -217,16 +217,18 @@ class StoredTable:
         base, deletions = base or self.current(), []
         if DELETED in changes.columns:
             with cached(changes):
-                added = self._write_rows(changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED), mark)
+                staying = changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+                added = self._write_rows(staying, mark)
                 deletions = [self._write(changes.where(DELETED).select(*self.key), ledger=DELETED)]
         else:
             added = self._write_rows(changes, mark)
         schema = self._schema(base)
         keys = self.read_segments([added, *deletions], schema).select(*self.key)
-        return self._commit(base, tag, schema, self._without(keys, base) + deletions, added, ledgers)
+        kept = self._without(keys, base) + deletions
+        return self._commit(base, tag, schema, kept, added, ledgers)
 
     def compact(self) -> Commit:
-        """Rewrite all current rows as one segment, unless they are one of the table's own already."""
+        """Rewrite all current rows as one segment, unless the table has written them so already."""
         base = self.current()
         first, *others = segments = base.holding()
         if not others and not first.files and "/" not in first.folder:
@@ -260,7 +262,10 @@ class StoredTable:
         return self.superseded()
 
     def _versions(self) -> set[int]:
-        return {int(m[1]) for m in map(_COMMIT_FILE.fullmatch, self._location.names()) if m}
+        names = self._location.names()
+        if any(name.startswith("commit=") for name in names):
+            raise RuntimeError(f"{self.path} has the layout of release 0.1; see the README")
+        return {int(match[1]) for match in map(_COMMIT_FILE.fullmatch, names) if match}
 
     def _load(self, version: int) -> Commit:
         fields = json.loads(self._location.read_text(f"commit-{version:08d}.json"))
@@ -317,7 +322,8 @@ class StoredTable:
 
     def _write_rows(self, rows: DataFrame, mark: str) -> Segment:
         given = dict(rows.dtypes)
-        unfit = [f.name for f in self.schema or () if given.get(f.name) != f.dataType.simpleString()]
+        declared = {field.name: field.dataType.simpleString() for field in self.schema or ()}
+        unfit = [name for name, kind in declared.items() if given.get(name) != kind]
         if unfit:
             raise ValueError(f"columns missing or of the wrong type for {self.path}: {unfit}")
         return self._write(rows, mark)

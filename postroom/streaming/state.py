@@ -82,7 +82,7 @@ class FirstArrivals:
         interval: str | None = None,
         where: str = "true",
     ) -> StreamingQuery:
-        """Fold the first arrivals that meet a condition into the summary at `path`, exactly once."""
+        """Fold the first arrivals that meet a condition into a stored summary, exactly once."""
         table = StoredTable(self.rows.sparkSession, path, summary.key)
 
         def write(firsts: DataFrame, tag: str, base: Commit | None) -> None:

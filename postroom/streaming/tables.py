@@ -54,8 +54,8 @@ def stream_apply_history(
             return touched(journal.read_segments(at.holding(_STARTS), _START))
 
         with cached(touched(table.read(base))) as emails:
-            first_met = lacking_keys(emails.select(*_START.names), starts(earlier), ["msg_id"])
-            noted = journal.append(last_changes(arrived), base=earlier, ledgers={_STARTS: first_met})
+            unmet = lacking_keys(emails.select(*_START.names), starts(earlier), ["msg_id"])
+            noted = journal.append(last_changes(arrived), base=earlier, ledgers={_STARTS: unmet})
             as_started = emails.drop("label_ids", "history_id").join(starts(noted), "msg_id")
             rows = changed_rows(as_started, newest_changes(touched(journal.read(noted))))
             table.merge(rows, base=base, mark=common_mark(base.holding()))

@@ -104,7 +104,8 @@ class _Maker(Random):
             "history_id": self.choice([None, 150]),
             **dict.fromkeys(DERIVED_COLUMNS, self.often("", ["left@over.test"])),
         }
-        ignored = {"raw_from": "news@letter.test", "label_ids": self.often("UNREAD", [""], 0.9)}
+        filed = self.often("UNREAD,Label_1", [""], 0.9)
+        ignored = {"raw_from": "news@letter.test", "label_ids": filed}
         return self.often(row, [row | ignored], 0.95)
 
     def payload(self) -> dict | None:

@@ -130,7 +130,7 @@ def test_similar_senders_are_found(spark, monkeypatch, percent, crowd, recall):
 def test_many_senders_with_few_mailboxes_make_few_candidates(spark):
     # Sharing a rare mailbox alone would pair these audiences a quarter of a million times.
     random = Random(0)
-    reached = [(f"s{n}", f"b{box}", 10) for n in range(2000) for box in random.sample(range(200), 10)]
+    reached = [(f"s{n}", f"b{b}", 10) for n in range(2000) for b in random.sample(range(200), 10)]
     members = frame(spark, "audience string, mailbox string, size long", reached)
     assert audiences._candidates(members, 50).count() < 25_000
 

@@ -109,4 +109,5 @@ def test_mail_appended_while_a_report_catches_up_counts_once(table, report, monk
         return latest(stored)
 
     monkeypatch.setattr(StoredTable, "latest", append_meanwhile)
-    assert [rows(restate_daily_counts(table, report), "new_count") for _ in "12"] == [[(2,)], [(3,)]]
+    for count in (2, 3):
+        assert rows(restate_daily_counts(table, report), "new_count") == [(count,)]

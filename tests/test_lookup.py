@@ -15,8 +15,8 @@ def found_and_scanned(result) -> tuple[list[int], int]:
 
 def test_a_lookup_skips_data_of_other_keys_and_times(spark, tmp_path, as_if_huge):
     spark.conf.set("spark.sql.shuffle.partitions", 10)
-    emails = [email(str(n), f"s{n % 50}@{'ab'[n % 2]}.test", date_ts=n or None) for n in range(1000)]
-    cluster_emails(frame(spark, EMAILS, emails), str(tmp_path))
+    mail = [email(str(n), f"s{n % 50}@{'ab'[n % 2]}.test", date_ts=n or None) for n in range(1000)]
+    cluster_emails(frame(spark, EMAILS, mail), str(tmp_path))
     for wanted, expected in [
         ({"sender": "S0@a.test"}, range(0, 1000, 50)),
         ({"domain": "a.test", "until_ms": 8}, [2, 4, 6]),

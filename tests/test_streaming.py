@@ -169,7 +169,7 @@ def test_a_listing_that_arrives_after_its_fetch_is_matched_once(spark, tmp_path,
     assert rows(output.read()) == [(2, 1, "m1", 1, health.MAX_LAG_MICROS)]
 
 
-def test_state_lives_in_rocksdb_and_holds_no_more_of_a_message_than_its_id(spark, run, output, tmp_path):
+def test_state_lives_in_rocksdb_and_holds_only_ids(spark, run, output, tmp_path):
     job = arrivals.stream_sender_stats, FETCHES, [output.path]
     run(*job, fetch(1, "m1", 0, From="a@a.test", Subject="private"))
     run(*job, fetch(2, "m1", 0, From="b@b.test"), fetch(3, "m2", 1, From="a@a.test"))

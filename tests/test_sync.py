@@ -170,8 +170,9 @@ def test_a_sync_reads_only_files_that_are_new_or_have_grown(table, landing):
     with patch.object(Feed, "read_files", autospec=True, side_effect=Feed.read_files) as reading:
         for number, files in enumerate([[first], [], [second], [first]]):
             for file in files:
+                response = batch(number, message(f"m{number}"), landed_at=None)
                 with file.open("a") as lines:
-                    print(json.dumps(batch(number, message(f"m{number}"), landed_at=None)), file=lines)
+                    print(json.dumps(response), file=lines)
             assert sync.sync_messages(landing, table).num_new == len(files)
             assert reading.call_args.args[-1] == [f"file:{file}" for file in files]
 
@@ -181,7 +182,8 @@ def test_an_upsert_and_its_enrichment_leave_other_files_in_place(spark, table):
     table.replace(emails.repartitionByRange(3, "msg_id"))
     maintenance.enrich_table(table)
     before = set(table.read().inputFiles())
-    maintenance.upsert_emails(table, frame(spark, FETCHES.schema, [fetch(1, "m7", From="n@n.test")]))
+    refetched = frame(spark, FETCHES.schema, [fetch(1, "m7", From="n@n.test")])
+    maintenance.upsert_emails(table, refetched)
     merged = set(table.read().inputFiles())
     maintenance.enrich_table(table)
     after = set(table.read().inputFiles())
@@ -202,7 +204,7 @@ def test_deleted_mail_never_comes_back(spark, table, root, landing):
     assert rows(table.read(), "msg_id") == [("m2",)]
 
 
-def test_a_change_that_precedes_its_message_takes_effect_in_a_later_cycle(spark, table, root, landing):
+def test_a_change_that_precedes_its_message_takes_effect_later(spark, table, root, landing):
     land(spark, HISTORY, f"{landing}/history", change(4, "m1", "labelAdded", "EARLY"))
     scheduled.mirror_cycle(spark, landing, root)
     land(spark, BATCHES, f"{landing}/batches", batch(1, message("m1")))

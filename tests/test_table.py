@@ -62,8 +62,8 @@ def test_small_segments_are_folded_and_large_ones_left_alone(spark, pairs, monke
     monkeypatch.setattr(table_module, "LARGE_SEGMENT_BYTES", 20_000)
     pairs.replace(spark.range(10_000).selectExpr("string(id) key", "0 value"))
     large = set(pairs.read().inputFiles())
-    for number in range(1, 8):
-        commit = pairs.append(values(spark, (f"n{number}", number)), ledgers={"log": spark.range(1)})
+    for n in range(1, 8):
+        commit = pairs.append(values(spark, (f"n{n}", n)), ledgers={"log": spark.range(1)})
         assert len(commit.holding()) <= 4 and len(commit.holding("log")) <= 3
     assert large < set(pairs.read().inputFiles())
     assert rows(pairs.read().selectExpr("count(*)", "sum(value)")) == [(10_007, 28)]

@@ -53,7 +53,7 @@ LISTED = {
         PAGE,
         PAGE,
         listing_page(5, run_id=2, kind="threads", doc='{"threads": [{"id": "t9"}]}'),
-        listing_page(4, run_id=2, kind="threads", doc='{"threads": [{"id":"t1"}, {}, {"id":"t9"}]}'),
+        listing_page(4, run_id=2, kind="threads", doc='{"threads":[{"id":"t1"},{},{"id":"t9"}]}'),
         listing_page(6, run_id=3),
     ],
 }
@@ -69,7 +69,9 @@ THREADED = {
     ],
     "mail_labels": [("SENT", "Sent", "system"), ("Label_1", None, "user")],
 }
-CALENDAR = {"emails": [*on_days((A, 0), (A, 0), (None, 1), (A, 179), (B, 180)), mail("far", A, FAR)]}
+CALENDAR = {
+    "emails": [*on_days((A, 0), (A, 0), (None, 1), (A, 179), (B, 180)), mail("far", A, FAR)]
+}
 BOTH_TABLES = {
     "emails": [mail("same", A, from_addr="x"), mail("differs", A, subject=""), mail("new")],
     "emails_v1": [mail("same", A), mail("differs", B, labels="X"), mail("old", C)],
@@ -95,7 +97,8 @@ EXAMPLES = {
     "key_extremes": (
         TIES,
         "",
-        [("", 7, 7, "", ""), ("x.test", CUTOFF, CUTOFF - 1, None, "first"), ("y.test", *[None] * 4)],
+        [("", 7, 7, "", ""), ("x.test", CUTOFF, CUTOFF - 1, None, "first")]
+        + [("y.test", None, None, None, None)],
     ),
     "attach_extremes": (
         TIES,
@@ -119,7 +122,8 @@ EXAMPLES = {
     "update_addresses": (
         {
             "emails": [mail("m1", A, to_addr="old"), mail("m2", A, from_addr="left over")],
-            "fetched_messages": [fetch(2, "m1", From=C)] * 2 + [fetch(1, "m1", To=B), fetch(3, "m9")],
+            "fetched_messages": [fetch(2, "m1", From=C)] * 2
+            + [fetch(1, "m1", To=B), fetch(3, "m9")],
         },
         "msg_id raw_from from_addr from_2ld to_addr",
         [("m1", A, C, "y.test", ""), ("m2", A, "left over", "", "")],
@@ -303,7 +307,7 @@ EXAMPLES = {
             "fetched_messages": [
                 fetch(1, "m1", 1, From=A, List_Unsubscribe="<mailto:u@x>, <https://old>"),
                 fetch(2, "m2", 2, From=A, list_unsubscribe="<https://new>"),
-                fetch(3, "m3", 3, From=A, List_Unsubscribe="<https://no>") | {"label_ids": ["SPAM"]},
+                fetch(3, "m3", 3, From=A, List_Unsubscribe="<http://no>") | {"label_ids": ["SPAM"]},
                 fetch(4, "m4", 4, From=B, List_Unsubscribe="<ftp://no>"),
             ]
         },
@@ -316,7 +320,11 @@ EXAMPLES = {
         [("m2", "UNREAD", 1, 3, 3 * HOUR), ("m2", "INBOX", 1, 6, 51 * HOUR)]
         + [("m1", "UNREAD", 5, None, None)],
     ),
-    "label_dwell_times": (LOG, "", [("UNREAD", 1, *[3 * HOUR] * 3), ("INBOX", 1, *[51 * HOUR] * 3)]),
+    "label_dwell_times": (
+        LOG,
+        "",
+        [("UNREAD", 1, *[3 * HOUR] * 3), ("INBOX", 1, *[51 * HOUR] * 3)],
+    ),
     "inbox_backlog": (
         LOG,
         "",
@@ -342,11 +350,12 @@ EXAMPLES = {
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
-    """The coming rows of each example. Small queries are mostly planning, so several run at once."""
+    """The coming rows of each example. Several are planned side by side."""
 
     def run(name, folder):
         tables, columns, _ = EXAMPLES[name]
-        return rows(named_queries()[name](spark, write_snapshot(folder, **tables)), *columns.split())
+        result = named_queries()[name](spark, write_snapshot(folder, **tables))
+        return rows(result, *columns.split())
 
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in EXAMPLES}
