@@ -4,8 +4,10 @@ Texts are cut into units, which are normalised and hashed. Only the digests are
 corpus. The earliest occurrence of a unit, by document id and then by position, always stays.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from postroom.llm.batches import ship_library
-from postroom.llm.documents import attach, document_key, unused_name, words
-from postroom.scale.joins import spread_join
+from postroom.llm.documents import WORD, attach, document_key, unused_name, words
+from postroom.llm.occurrences import later_occurrences, repeated_runs
 from postroom.scale.scratch import materialize, release
 
 # Where the next unit begins. A unit includes its line end and the blank lines after it.
@@ -28,8 +30,14 @@ _CUT = pa.struct([("text", pa.string()), ("removed", pa.list_(_SPAN))])
 _DOCUMENTS_AT_ONCE = 256
 
 
-def _later_occurrences(docs: DataFrame, units: Column) -> DataFrame:
-    """Per document `key`, the `repeats`: its units that also occur earlier, in order."""
+class _Passage(NamedTuple):
+    start: int
+    end: int
+    first_doc_id: int | None
+
+
+def _repeated_units(docs: DataFrame, units: Column, min_words: int) -> DataFrame:
+    """Per document `key` with enough of them, the `repeats`: its units that occur earlier."""
     keyed = docs.select(document_key("text").alias("key"), "text")
     exploded = keyed.select("key", F.posexplode_outer(units).alias("unit", "raw"))
     tokens = exploded.select("key", "unit", words("raw").alias("words"))
@@ -40,67 +48,87 @@ def _later_occurrences(docs: DataFrame, units: Column) -> DataFrame:
             F.unhex(F.md5(F.lower(F.array_join("words", " ")))).alias("digest"),
         )
     )
-    grouped = hashed.where("n_words > 0").groupBy("digest")
-    firsts = grouped.agg(F.min("place").alias("first"), F.count("*").alias("occurrences"))
-    repeated = materialize(firsts.where("occurrences > 1").drop("occurrences"))
-    later = spread_join(hashed, repeated, "digest", spread_by="place").where("place != first")
+    later = later_occurrences(hashed.where("n_words > 0"))
     repeat = F.struct("place.unit", "n_words", F.col("first.key.doc_id").alias("first_doc_id"))
-    by_document = later.groupBy(F.col("place.key").alias("key"))
-    found = materialize(
-        by_document.agg(
-            F.sort_array(F.collect_list(repeat)).alias("repeats"), F.sum("n_words").alias("n_words")
-        )
+    by_document = later.groupBy(F.col("place.key").alias("key")).agg(
+        F.sort_array(F.collect_list(repeat)).alias("repeats"), F.sum("n_words").alias("n_words")
     )
-    release(hashed, repeated)
+    found = materialize(by_document.where(F.col("n_words") >= min_words).drop("n_words"))
+    release(hashed, later)
     return found
 
 
-def _cut(units: list[str], repeats: list[dict], min_words: int) -> dict:
-    """One text without its long runs of repeated units, and where those were."""
+def _of_units(units: list[str], repeats: list[dict], min_words: int) -> Iterator[_Passage]:
     starts = [0, *accumulate(map(len, units))]
-    gone, spans = set(), []
     for _, adjacent in groupby(enumerate(repeats), lambda item: item[1]["unit"] - item[0]):
         run = [repeat for _, repeat in adjacent]
-        n_words = sum(repeat["n_words"] for repeat in run)
-        if n_words >= min_words:
-            first, stop = run[0]["unit"], run[-1]["unit"] + 1
-            gone.update(range(first, stop))
-            spans.append((starts[first], starts[stop], n_words, run[0]["first_doc_id"]))
-    kept = (unit for number, unit in enumerate(units) if number not in gone)
-    return {"text": "".join(kept), "removed": spans}
+        if sum(repeat["n_words"] for repeat in run) >= min_words:
+            first, last = run[0], run[-1]
+            yield _Passage(starts[first["unit"]], starts[last["unit"] + 1], first["first_doc_id"])
+
+
+def _of_words(text: str, runs: list[dict]) -> Iterator[_Passage]:
+    """Each run with the blanks after it. A line end stays, so that no two lines are joined."""
+    spans = [match.span() for match in re.finditer(rf"{WORD}[ \t]*", text)] if runs else []
+    for run in runs:
+        yield _Passage(spans[run["first"]][0], spans[run["stop"] - 1][1], run["first_doc_id"])
+
+
+def _cut(units: list[str], found: dict, min_words: int) -> dict:
+    """One text without its repeated passages, and where those were. Overlapping ones are joined."""
+    text, joined = "".join(units), []
+    passages = [*_of_units(units, found["repeats"] or [], min_words)]
+    passages += _of_words(text, found.get("runs") or [])
+    passages.sort(key=lambda p: (p.start, p.first_doc_id is None, p.first_doc_id))
+    for passage in passages:
+        if joined and passage.start <= joined[-1].end:
+            joined[-1] = joined[-1]._replace(end=max(passage.end, joined[-1].end))
+        else:
+            joined.append(passage)
+    edges = [0, *(edge for passage in joined for edge in passage[:2]), len(text)]
+    return {
+        "text": "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])),
+        "removed": [(a, b, len(text[a:b].encode().split()), source) for a, b, source in joined],
+    }
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, unit: str = "line", min_words: int = 50
+    docs: DataFrame, *, unit: str = "line", min_words: int = 50, within_units: bool = True
 ) -> DataFrame:
     """Cut from each `text` the passages that occur earlier in the corpus or in the same text.
 
     A passage is a run of consecutive units, each of which has an earlier occurrence, with
     `min_words` or more in all. So a greeting that many texts share stays, while a licence of many
-    short lines goes; with `min_words=1` every repeated unit goes. Units are equal if they have the
-    same words in lower case.
+    short lines goes. Units are equal if they have the same words in lower case. `within_units` also
+    cuts the passages that begin or end inside a unit; without it and with `min_words=1`, exactly
+    the repeated units go.
 
     Adds `removed`, a list of the passages: `start` and `end` as offsets in code points into the
-    original text, `n_words`, and the `first_doc_id` where the passage's first unit remains. All
+    original text, `n_words`, and the `first_doc_id` where the passage's beginning occurs first. All
     other characters stay as they were, and so does every row, even if nothing of its text is left.
 
     Null and empty texts are unchanged, and long ones are read whole. Null ids rank last, and
     different texts with the same id rank by a hash. Rows equal in id and text are one document and
     all get the same result. No documents give no rows.
     """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
     ship_library()
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for all_units, all_repeats in batches:
+        for all_units, all_found in batches:
             for start in range(0, len(all_units), _DOCUMENTS_AT_ONCE):
                 some = slice(start, start + _DOCUMENTS_AT_ONCE)
-                pairs = zip(all_units[some].to_pylist(), all_repeats[some].to_pylist())
-                yield pa.array([_cut(u, r, min_words) if r else None for u, r in pairs], _CUT)
+                pairs = zip(all_units[some].to_pylist(), all_found[some].to_pylist())
+                yield pa.array([_cut(u, f, min_words) if f else None for u, f in pairs], _CUT)
 
     units, name = F.split("text", BOUNDARIES[unit]), unused_name(docs)
-    affected = _later_occurrences(docs, units).where(F.col("n_words") >= min_words)
-    marked = attach(docs, document_key("text"), affected.selectExpr("key", f"repeats AS {name}"))
+    affected = _repeated_units(docs, units, min_words)
+    if within_units:
+        affected = materialize(affected.join(repeated_runs(docs, min_words), "key", "full"))
+    findings = F.struct(*affected.drop("key").columns).alias(name)
+    marked = attach(docs, document_key("text"), affected.select("key", findings))
     # Only texts with something to lose are handed to Python.
     outcome = marked.withColumn(name, cut(F.when(F.isnotnull(name), units), name))
     results = {
