@@ -16,7 +16,7 @@ from postroom.plans import erasure, exports, fetching, incremental, maintenance,
 from postroom.session import build_session
 from postroom.sources.csv_files import read_database_dump, write_csv
 from postroom.sources.datasets import SCOPES, ensure_datasets, message_table
-from postroom.sources.landing import BATCHES, FETCHES, HISTORY, LISTINGS, THREADS
+from postroom.sources.landing import BATCHES, FETCHES, LISTINGS, THREADS
 from postroom.sources.table import StoredTable
 from postroom.streaming import arrivals, health, tables
 
@@ -170,8 +170,7 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
 @_command("apply-history", "--landing", "--root", "--scope")
 def _apply_history(spark: SparkSession, args: Arguments) -> None:
     """Merge the landed log of label changes and deletions."""
-    table = message_table(spark, args.root, args.scope)
-    maintenance.apply_history(table, HISTORY.read(spark, args.landing))
+    sync.sync_history(args.landing, message_table(spark, args.root, args.scope))
 
 
 @_command("compact", *_TABLE)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postroom.filesystem import Location
 from postroom.plans.exports import publish_reports
-from postroom.plans.maintenance import apply_history, enrich_table
-from postroom.plans.sync import MessageSync, sync_messages, sync_threads
+from postroom.plans.maintenance import enrich_table
+from postroom.plans.sync import MessageSync, sync_history, sync_messages, sync_threads
 from postroom.sources.datasets import message_table
-from postroom.sources.landing import HISTORY
 
 
 def sync_and_enrich(
@@ -24,14 +23,14 @@ def mirror_cycle(spark: SparkSession, landing: str, root: str, scope: str = "all
     """Bring a table in step with the mail service: new messages, then changes, then enrichment.
 
     Responses land in the subfolder `batches` and the change log in `history`; either may be absent.
-    The whole log is applied each time, so a change that came before its message is not lost.
+    Each step reads only what is new to it.
     """
     table, landed = message_table(spark, root, scope), Location(spark, landing)
     table.create()
     if landed.holds("batches"):
         sync_messages(f"{landing}/batches", table)
     if landed.holds("history"):
-        apply_history(table, HISTORY.read(spark, f"{landing}/history"))
+        sync_history(f"{landing}/history", table)
     enrich_table(table)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from postroom.operators.enrich import enrich_addresses
+from postroom.operators.history import changed_rows, last_changes, newest_changes
 from postroom.operators.messages import flatten_messages
 from postroom.operators.threads import filter_threads, known_threads, matches
 from postroom.scale.joins import lacking_keys, not_stored, spread_join
@@ -20,7 +21,7 @@ from postroom.scale.sizes import fits_broadcast
 from postroom.scale.windows import first_per_key
 from postroom.schemas import EMAILS_V1, INSTANT, LONG, TEXT, record
 from postroom.sources.datasets import ENRICHED, known_ids, undeleted
-from postroom.sources.landing import BATCHES, THREADS, Feed
+from postroom.sources.landing import BATCHES, HISTORY, THREADS, Feed
 from postroom.sources.responses import (
     MESSAGE_FIELDS,
     accepted,
@@ -28,13 +29,15 @@ from postroom.sources.responses import (
     rejected,
     thread_messages,
 )
-from postroom.sources.table import Commit, Ledgers, StoredTable
+from postroom.sources.table import Commit, Ledgers, StoredTable, common_mark
 
 log = logging.getLogger(__name__)
 
 # A file counts as new again if it has changed, or if it is read under another `selection`.
 _CONSUMED = "consumed"
 _CONSUMED_FILE = record(path=TEXT, length=LONG, modified=INSTANT, selection=TEXT)
+# The changes that came before their message.
+_EARLY = "early_changes"
 
 
 @dataclass(frozen=True)
@@ -180,3 +183,17 @@ def sync_threads(
     result = ThreadSync(num_skipped, table.read_segments(commit.added, table.schema).count())
     log.info("%s: %s", table.path, result)
     return result
+
+
+def sync_history(landing: str, table: StoredTable) -> None:
+    """Apply the landed label changes and deletions that the table has not consumed.
+
+    A change for a message that is not stored is kept, and takes effect in a run after it is.
+    """
+    base = table.current()
+    records, consumed = _unconsumed(HISTORY, landing, table, base)
+    with cached(last_changes(records)) as new:
+        changes = newest_changes(new.union(table.read_segments(base.holding(_EARLY), new.schema)))
+        ledgers = {**consumed, _EARLY: not_stored(new, known_ids(table, base), table.key)}
+        changed = changed_rows(table.read(base), changes)
+        table.merge(changed, base=base, mark=common_mark(base.holding()), ledgers=ledgers)

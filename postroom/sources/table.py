@@ -305,7 +305,7 @@ class StoredTable:
         touched = {path_of_url(file) for file, in found}
         if not touched:
             return list(base.segments)
-        kept, sources, paths = [s for s in base.segments if s.ledger], [], []
+        kept, paths_by_mark = [s for s in base.segments if s.ledger], defaultdict(list)
         for segment in base.holding():
             folder = Location(self.spark, self._folder(segment))
             root = folder.plain()
@@ -313,12 +313,13 @@ class StoredTable:
             if not hit:
                 kept.append(segment)
                 continue
-            sources.append(segment)
-            paths += self._paths(replace(segment, files=sorted(hit)))
+            paths_by_mark[segment.mark] += self._paths(replace(segment, files=sorted(hit)))
             if spared := sorted(set(segment.files or folder.files()) - hit):
                 kept.append(replace(segment, files=spared))
-        survivors = lacking_keys(self._scan(paths, self._schema(base)), keys, self.key)
-        return [*kept, self._write(survivors, common_mark(sources))]
+        for mark, paths in paths_by_mark.items():
+            survivors = lacking_keys(self._scan(paths, self._schema(base)), keys, self.key)
+            kept.append(self._write(survivors, mark))
+        return kept
 
     def _write_rows(self, rows: DataFrame, mark: str) -> Segment:
         given = dict(rows.dtypes)

@@ -104,8 +104,9 @@ class _Maker(Random):
             "history_id": self.choice([None, 150]),
             **dict.fromkeys(DERIVED_COLUMNS, self.often("", ["left@over.test"])),
         }
-        filed = self.often("UNREAD,Label_1", [""], 0.9)
-        ignored = {"raw_from": "news@letter.test", "label_ids": filed}
+        ignored = {"raw_from": "news@letter.test", "label_ids": self.often("UNREAD", [""], 0.9)}
+        if number < 8:
+            row |= {"raw_from": "pay@acm.test", "label_ids": "Label_1", "date_ts": number or None}
         return self.often(row, [row | ignored], 0.95)
 
     def payload(self) -> dict | None:
