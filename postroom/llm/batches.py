@@ -69,6 +69,11 @@ def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets(sizes), pa.int32()), values)
 
 
+def joined_lists(lists: pa.ListArray, sizes: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of lists, each run joined into one list."""
+    return as_lists(lists.flatten(), np.diff(offsets(lengths(lists))[offsets(sizes)]))
+
+
 def as_binaries(content: bytes, sizes: np.ndarray) -> pa.BinaryArray:
     """Consecutive runs of bytes as binary values."""
     bounds = offsets(sizes).tolist()

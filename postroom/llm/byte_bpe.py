@@ -1,44 +1,49 @@
 """Byte-level BPE by a tiktoken rank file, with the merges done by Spark's higher-order functions.
 
-Texts are split into words by a pattern. The distinct frequent words are merged once and joined back
-by a broadcast of bounded size; the remaining rare words go through the same expression where they
-stand. So no text or token is ever shuffled, only the word counts.
-
-A *piece* is a run of bytes. While merging, each byte is written as one Latin-1 character.
+A pattern splits the texts into words. Spark counts the distinct words and folds the ranked merges
+over the bytes of those that recur, which gives a lexicon of bounded size. A second pass looks each
+word up there, and the rare words that are left go through the same fold where they stand. So no
+text or token is ever shuffled, only word counts.
 """
 
 import base64
 import heapq
 import json
-import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.text import ColumnOrName
-from postroom.llm.batches import as_lists, lengths, offsets, ship_library
+from postroom.llm.batches import as_lists, joined_lists, lengths, offsets, portions, ship_library
 from postroom.llm.documents import let, or_empty
 from postroom.scale.scratch import materialize, release
 
-# The split pattern of the public 50k vocabularies. The flag makes Java's \s cover all of Unicode.
-SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The split pattern of the public 50k vocabularies.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Longer words are never broadcast, which bounds the size of a broadcast row.
+# Longer words stay out of the lexicon, which bounds the size of an entry.
 MAX_SHARED_BYTES = 32
 # A fold takes time in the square of a word's length, so longer words are merged with a heap.
 MAX_FOLDED_BYTES = 256
-# Spark searches a map from its start, so the rank map is split by hash into this many small maps.
-RANK_BUCKETS = 1 << 14
+# The text that a task splits at once.
+PORTION_BYTES = 4 << 20
+
+_IDS = pa.list_(pa.int32())
+_WORDS = pa.list_(pa.binary())
+_BUCKET_STRIDE = 1021
 
 
-def _state(pieces: Column, done: Column) -> Column:
-    return F.struct(pieces.alias("pieces"), done.alias("done"))
+def _constant(value: list, kind: str) -> Column:
+    """A large literal. It travels as JSON, which Spark parses once while planning."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
 class Vocabulary:
@@ -51,66 +56,63 @@ class Vocabulary:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must rank every single byte")
 
-    @cached_property
-    def _rank_map(self) -> Column:
-        """The ranks as a constant, which Spark parses once while planning."""
-        buckets: list[dict[str, int]] = [{} for _ in range(RANK_BUCKETS)]
-        for piece, rank in self.ranks.items():
-            written = piece.decode("latin-1")
-            buckets[zlib.crc32(written.encode()) % RANK_BUCKETS][written] = rank
-        return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
-
-    def _rank(self, piece: Column) -> Column:
-        bucket = F.crc32(piece.cast("binary")).bitwiseAND(RANK_BUCKETS - 1)
-        return self._rank_map[bucket][piece]
-
-    def _merge_best_pair(self, pieces: Column) -> Column:
-        """Join the leftmost of the pairs with the lowest rank, or note that none has a rank."""
-
-        def merge_at(place: Column) -> Column:
-            joined = F.array(F.concat(pieces[place - 1], pieces[place]))
-            rest = F.slice(pieces, place + 2, F.size(pieces))
-            merged = F.concat(F.slice(pieces, 1, place - 1), joined, rest)
-            return _state(F.coalesce(merged, pieces), done=F.isnull(place))
-
-        pairs = F.transform(pieces, lambda piece, place: F.concat(piece, F.get(pieces, place + 1)))
-        ranks = F.transform(pairs, lambda pair: self._rank(pair))
-        best = let(ranks, lambda ranks: F.array_position(ranks, F.array_min(ranks)).cast("int"))
-        return let(best, merge_at)
-
-    def split(self, text: ColumnOrName) -> Column:
-        """The words that are encoded separately; none for null."""
-        return F.regexp_extract_all(or_empty(text), F.lit(self.pattern), 0)
+    def _pair_ranks(self, ids: Column) -> Column:
+        """The rank of each piece joined with the next one; null where that is no piece.
 
-    def fold(self, word: Column) -> Column:
-        """The ids of one word: its own rank if it has one, else what merging its bytes leaves."""
+        Spark searches a map from its start, so the rank map is split into many small maps. A pair's
+        bucket and its left id together determine its right id, so the left id serves as the key.
+        """
+        mask = (1 << max(self.ranks.values()).bit_length()) - 1
+        buckets: list[dict[int, int]] = [{} for _ in range(mask + 1)]
+        for piece, joined in self.ranks.items():
+            for cut in range(1, len(piece)):
+                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    buckets[(left * _BUCKET_STRIDE + right) & mask][left] = joined
+        rank_map = _constant([bucket or None for bucket in buckets], "array<map<string, int>>")
+
+        def rank(left: Column, right: Column) -> Column:
+            return rank_map[(left * _BUCKET_STRIDE + right).bitwiseAND(mask)][left.cast("string")]
+
+        return F.zip_with(ids, F.slice(ids, 2, F.size(ids)), rank)
 
-        def step(state: Column, _: Column) -> Column:
-            return F.when(state["done"], state).otherwise(self._merge_best_pair(state["pieces"]))
+    def _merge_best_pair(self, ids: Column) -> Column:
+        """The ids with the leftmost pair of the lowest rank joined; null if no pair has a rank."""
 
-        def merged(whole: Column) -> Column:
-            singles = F.split(whole, "")
-            start = _state(singles, done=F.lit(False))
-            folded = F.aggregate(singles, start, step, lambda state: state["pieces"])
-            return F.when(F.isnull(self._rank(whole)), folded).otherwise(F.array(whole))
+        def merge(ranks: Column) -> Column:
+            def at(place: Column) -> Column:
+                before, after = F.slice(ids, 1, place - 1), F.slice(ids, place + 2, F.size(ids))
+                return F.concat(before, F.slice(ranks, place, 1), after)
 
-        pieces = let(F.decode(word.cast("binary"), "ISO-8859-1"), merged)
-        return F.transform(pieces, lambda piece: self._rank(piece))
+            return let(F.array_position(ranks, F.array_min(ranks)).cast("int"), at)
+
+        return let(self._pair_ranks(ids), merge)
+
+    def fold(self, word: Column) -> Column:
+        """The ids that remain of a word's bytes once no two neighbours can be merged."""
+
+        def step(states: Column, _: Column) -> Column:
+            # The newest state comes first, and is null once the one before it was final.
+            advanced = F.array(self._merge_best_pair(states[0]), states[0])
+            return F.when(F.isnull(states[0]), states).otherwise(advanced)
+
+        byte_ids = _constant([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        characters = F.split(F.decode(word, "ISO-8859-1"), "")
+        start = F.transform(characters, lambda character: byte_ids[F.ascii(character)])
+        steps = F.array_repeat(F.lit(0), F.length(word))
+        return F.aggregate(steps, F.array(start, F.lit(None)), step)[1]
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes of the ids. Null and unknown ids add nothing, and a null list gives null."""
         by_rank = {rank: base64.b64encode(piece).decode() for piece, rank in self.ranks.items()}
-        listed = json.dumps([by_rank.get(rank) for rank in range(max(by_rank) + 1)])
-        pieces = F.from_json(F.lit(listed), "array<binary>")
+        listed = [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
         # Casts between binary and string leave the bytes alone, even halves of characters.
-        parts = F.transform(ids, lambda token: F.get(pieces, token).cast("string"))
-        return F.array_join(parts, "").cast("binary")
+        pieces = _constant(listed, "array<binary>").cast("array<string>")
+        return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "").cast("binary")
 
 
 def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """What `Vocabulary.fold` gives, in time that grows only a little faster than the word."""
-    if word in ranks:
-        return [ranks[word]]
     end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     waiting: list[tuple[int, int, int, int]] = []
@@ -133,55 +135,118 @@ def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in end_of.items()]
 
 
-def _frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> DataFrame:
-    """No more than `most` of the distinct words, the most frequent ones, with their `ids`."""
-    words = docs.select(F.explode_outer(vocabulary.split("text")).alias("word"))
-    counts = words.where(F.octet_length("word") <= MAX_SHARED_BYTES).groupBy("word").count()
-    # A 64-bit count falls in one of 512 levels, which is all that is collected.
-    levelled = materialize(counts.select("word", F.floor(8 * F.log2("count")).alias("level")))
-    levels = sorted(levelled.groupBy("level").count().collect(), reverse=True)
+def _chunks(texts: pa.Array) -> pa.ListArray:
+    """Each text cut at places where no word of the standard pattern can go on.
+
+    Those are where an ASCII letter meets other ASCII, and where printable ASCII meets a space.
+    """
+    content, bounds = b"".join(texts.cast(pa.binary()).to_pylist()), offsets(lengths(texts))
+    values, is_cut = np.frombuffer(content, np.uint8), np.zeros(len(content) + 1, bool)
+    is_ascii, is_letter = values < 127, (values | 32) - ord("a") < 26
+    is_cut[1:-1] = is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]
+    is_cut[1:-1] |= is_ascii[:-1] & (values[:-1] > ord(" ")) & (values[1:] == ord(" "))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return as_lists(chunks, np.diff(np.searchsorted(cuts, bounds)))
+
+
+def _matches(texts: pa.Array, pattern: str) -> pa.ListArray:
+    return pa.array(map(regex.compile(pattern).findall, texts.to_pylist()), _WORDS)
+
+
+def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words of the texts, as bytes, and each text as a list of places among them.
+
+    The standard pattern is run only on the distinct chunks that are not plainly one word.
+    """
+    if pattern != SPLIT_PATTERN:
+        found = _matches(texts, pattern)
+        words = found.flatten().dictionary_encode()
+        return words.dictionary, as_lists(words.indices, lengths(found))
+    chunks = _chunks(texts)
+    distinct = chunks.flatten().dictionary_encode()
+    is_word = np.asarray(pc.match_substring_regex(distinct.dictionary, r"^ ?\pL+$"))
+    plain = distinct.dictionary.filter(is_word).cast(pa.binary())
+    others = _matches(distinct.dictionary.filter(~is_word), pattern)
+    found = pa.concat_arrays([as_lists(plain, np.ones(len(plain))), others])
+    found_at = np.where(is_word, is_word.cumsum(), len(plain) + (~is_word).cumsum()) - 1
+    words = found.flatten().dictionary_encode()
+    by_chunk = as_lists(words.indices, lengths(found)).take(found_at).take(distinct.indices)
+    return words.dictionary, joined_lists(by_chunk, lengths(chunks))
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[portion] for portion in portions(lengths(batch["text"]), PORTION_BYTES))
+
+
+@dataclass(frozen=True)
+class _Lexicon:
+    """Words with their ids. The pieces come first, since a word that is a piece is not merged."""
+
+    vocabulary: Vocabulary
+    folded: pa.Table
+
+    @cached_property
+    def _entries(self) -> pa.Table:
+        ranks = self.vocabulary.ranks
+        pieces = {"word": list(ranks), "ids": pa.array([[rank] for rank in ranks.values()], _IDS)}
+        own = pa.table(pieces)
+        return pa.concat_tables([own, self.folded.cast(own.schema)])
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words; null for those that are left to the fold."""
+        matches = pc.index_in(self._entries["word"], words)
+        found = self._entries["ids"].filter(matches.is_valid())
+        known, first = np.unique(matches.drop_null().to_numpy(), return_index=True)
+        long = np.setdiff1d(np.flatnonzero(lengths(words) > MAX_FOLDED_BYTES), known, True)
+        merged = [_merge_long_word(words[place].as_py(), self.vocabulary.ranks) for place in long]
+        ids = pa.concat_arrays([*found.chunks, pa.array([*merged, None], _IDS)])
+        places = np.full(len(words), len(ids) - 1)
+        places[known], places[long] = first, len(found) + np.arange(len(long))
+        return ids.take(places)
+
+    def look_up(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """Each text as its `rare` words, and the `runs` of ids before, between and after them."""
+        words, texts = _split(docs["text"], self.vocabulary.pattern)
+        ids, bounds = self._ids_of(words).take(texts.flatten()), offsets(lengths(texts))
+        gaps = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
+        num_gaps = np.diff(np.searchsorted(gaps, bounds))
+        runs = joined_lists(ids, np.diff(np.sort(np.concatenate([bounds, gaps]))))
+        return pa.record_batch(
+            {
+                "doc_id": docs["doc_id"],
+                "runs": as_lists(runs, num_gaps + 1),
+                "rare": as_lists(words.take(texts.flatten().take(gaps)), num_gaps),
+            }
+        )
+
+
+def _lexicon(texts: DataFrame, vocabulary: Vocabulary, most: int) -> _Lexicon:
+    """The pieces, and no more than `most` of the words that recur, the most frequent ones."""
+    pattern = vocabulary.pattern
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in _in_portions(batches):
+            words, places = _split(docs["text"], pattern)
+            counted = pa.record_batch({"word": words, "uses": np.bincount(places.flatten())})
+            yield counted.filter(lengths(words) <= MAX_SHARED_BYTES)
+
+    partial = texts.mapInArrow(count, "word binary, uses long")
+    # A 64-bit count falls in one of 512 levels, by which the bound is met without a sort.
+    levelled = partial.groupBy("word").agg(F.floor(8 * F.log2(F.sum("uses"))).alias("level"))
+    recurring = materialize(levelled.where("level > 0"))
+    levels = sorted(recurring.groupBy("level").count().collect(), reverse=True)
     totals = np.cumsum([size for _, size in levels])
     fitting = [level for (level, _), total in zip(levels, totals) if total <= most]
-    chosen = levelled.where(F.col("level").isin(fitting))
-    encoded = materialize(chosen.select("word", vocabulary.fold(F.col("word")).alias("ids")))
-    release(levelled)
-    return encoded
-
-
-def _word_ids(words: pa.RecordBatch, ranks: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a batch of words, and where each word's ids start and the last one's end."""
-    ids = words["ids"]
-    if words["long_word"].null_count < len(words):
-        both = zip(ids.to_pylist(), words["long_word"].to_pylist())
-        lists = [_merge_long_word(word, ranks.value) if word else known for known, word in both]
-        ids = pa.array(lists, ids.type)
-    return ids.flatten().to_numpy(), offsets(lengths(ids))
-
-
-def _documents(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Join up encoded words that come in the order of their texts."""
-
-    def finished(doc_ids: list, parts: list[np.ndarray]) -> pa.RecordBatch:
-        ids = as_lists(np.concatenate(parts), np.array([len(part) for part in parts]))
-        return pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "ids": ids})
-
-    open_id, open_parts = [], []
-    for words in batches:
-        ids, bounds = _word_ids(words, ranks)
-        firsts = np.flatnonzero(words["opens"].to_numpy(zero_copy_only=False))
-        continued, *opened = np.split(ids, bounds[firsts])
-        open_parts.append(continued)
-        if opened:
-            doc_ids = open_id + words["doc_id"].take(firsts).to_pylist()
-            parts = [np.concatenate(open_parts), *opened] if open_id else opened
-            if len(parts) > 1:
-                yield finished(doc_ids[:-1], parts[:-1])
-            open_id, open_parts = doc_ids[-1:], parts[-1:]
-    if open_id:
-        yield finished(open_id, [np.concatenate(open_parts)])
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, shared_words: int = 500_000) -> DataFrame:
+    chosen = recurring.where(F.col("level").isin(fitting))
+    folded = chosen.select("word", vocabulary.fold(F.col("word")).alias("ids")).toArrow()
+    release(recurring)
+    return _Lexicon(vocabulary, folded)
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, shared_words: int = 1_500_000) -> DataFrame:
     """Each row's `doc_id` and the `ids` of its whole `text`, without special tokens.
 
     At most `shared_words` words of `MAX_SHARED_BYTES` are broadcast; the number changes the speed
@@ -190,18 +255,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, shared_words: int = 500_0
     give no rows. Other columns are ignored.
     """
     ship_library()
-    known = _frequent_words(docs, vocabulary, shared_words)
-    words = docs.select(
-        F.col("doc_id").cast("long"),
-        F.posexplode_outer(vocabulary.split("text")).alias("place", "word"),
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    lexicon = docs.sparkSession.sparkContext.broadcast(_lexicon(texts, vocabulary, shared_words))
+    looked_up = texts.mapInArrow(
+        lambda batches: map(lexicon.value.look_up, _in_portions(batches)),
+        "doc_id long, runs array<array<int>>, rare array<binary>",
     )
-    word, foldable = F.col("word"), F.octet_length("word") <= MAX_FOLDED_BYTES
-    # A broadcast join leaves each text's words together and in order.
-    encoded = words.join(F.broadcast(known), "word", "left").select(
-        "doc_id",
-        (F.zeroifnull("place") == 0).alias("opens"),
-        F.coalesce("ids", F.when(foldable, vocabulary.fold(word))).alias("ids"),
-        F.when(~foldable, word.cast("binary")).alias("long_word"),
+    filled = F.zip_with(
+        "runs", "rare", lambda run, word: F.coalesce(F.concat(run, vocabulary.fold(word)), run)
     )
-    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    return encoded.mapInArrow(lambda rows: _documents(rows, ranks), "doc_id long, ids array<int>")
+    return looked_up.select("doc_id", F.flatten(filled).alias("ids"))

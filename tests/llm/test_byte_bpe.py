@@ -4,8 +4,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from postroom.llm import byte_bpe, queries
 from postroom.llm.tokenizing import vocabulary_file
@@ -45,6 +49,15 @@ def test_runs_and_words_of_any_length_merge_like_tiktoken(spark, name):
     assert found == list(enumerate(map(plain_encoder(vocabulary), texts)))
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aZst'd 1.\n\t\x1c\x7f\xa0é語٣@[`{", max_size=14), min_size=1))
+def test_splitting_by_chunks_equals_the_pattern(texts):
+    for pattern in (PATTERN, r"\S+|\s"):
+        words, places = byte_bpe._split(pa.array(texts), pattern)
+        found = [[words[place].as_py().decode() for place in text] for text in places.to_pylist()]
+        assert found == [regex.findall(pattern, text) for text in texts]
+
+
 def test_decoding_gives_bytes_even_for_half_a_character(spark, vocabulary):
     lists = [[vocabulary.ranks[b"\xc3"]], [None, -1, 10**6, vocabulary.ranks[b"a"]], [], None]
     decoded = frame(spark, "n int, ids array<int>", enumerate(lists))
@@ -53,8 +66,10 @@ def test_decoding_gives_bytes_even_for_half_a_character(spark, vocabulary):
 
 
 def test_no_more_words_are_shared_than_allowed(spark, vocabulary):
-    docs = numbered(spark, [" a" * 9 + " b" * 5 + " c d e" + f" {'x' * 40}" * 20])
-    assert rows(byte_bpe._frequent_words(docs, vocabulary, 4), "word") == [(" a",), (" b",)]
+    docs = numbered(spark, [" a" * 9 + " b" * 5 + " c d e" * 2 + f" {'x' * 40}" * 20])
+    byte_bpe.ship_library()
+    shared = byte_bpe._lexicon(docs, vocabulary, 4).folded["word"]
+    assert sorted(shared.to_pylist()) == [b" a", b" b"]
 
 
 def test_no_documents_give_no_rows(spark, vocabulary):
