@@ -9,6 +9,7 @@ text or token is ever shuffled, only word counts.
 import base64
 import heapq
 import json
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -38,12 +39,65 @@ PORTION_BYTES = 4 << 20
 
 _IDS = pa.list_(pa.int32())
 _WORDS = pa.list_(pa.binary())
-_BUCKET_STRIDE = 1021
+_RANK_BUCKETS = 1 << 15
+
+# While merging, a piece is written as one character, its symbol, because Spark splices strings far
+# faster than arrays. Symbols sort like the ranks.
+_FIRST_SYMBOL = 0x10000
+_NO_SYMBOL = chr(0x10FFFD)
+
+
+def _symbol(rank: int) -> str:
+    return chr(_FIRST_SYMBOL + rank)
 
 
 def _constant(value: list, kind: str) -> Column:
     """A large literal. It travels as JSON, which Spark parses once while planning."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), kind)
+
+
+def _concatenated(ids: ColumnOrName, pieces: dict[int, bytes]) -> Column:
+    listed = [base64.b64encode(pieces.get(n, b"")).decode() for n in range(max(pieces) + 1)]
+    # Casts between binary and string leave the bytes alone, even halves of characters.
+    by_id = _constant(listed, "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda token: F.get(by_id, token)), "").cast("binary")
+
+
+def _merges(pairs: Column, rank_map: Column) -> Column:
+    """One symbol for each pair: the one that it merges into, or else `_NO_SYMBOL`."""
+
+    def merge(pair: Column) -> Column:
+        return rank_map[F.crc32(pair.cast("binary")).bitwiseAND(_RANK_BUCKETS - 1)][pair]
+
+    return F.array_join(F.transform(pairs, merge), "", _NO_SYMBOL)
+
+
+def _state(symbols: Column, merges: Column) -> Column:
+    """A word's symbols between two `_NO_SYMBOL`s, and its pairs' `_merges`; null once done."""
+    return F.struct(symbols.alias("symbols"), merges.alias("merges"))
+
+
+def _first_state(symbols: Column, rank_map: Column) -> Column:
+    places = F.sequence(F.lit(1), F.length(symbols) - 1)
+    pairs = F.transform(places, lambda place: F.substring(symbols, place, 2))
+    return _state(symbols, _merges(pairs, rank_map))
+
+
+def _next_state(state: Column, rank_map: Column) -> Column:
+    """Apply the leftmost merge of the lowest rank, and look up the two pairs that this makes."""
+    symbols, merges = state["symbols"], state["merges"]
+
+    def after(merged: Column, place: Column) -> Column:
+        pairs = F.array(F.substring(merged, place - 1, 2), F.substring(merged, place, 2))
+        return _state(merged, F.overlay(merges, _merges(pairs, rank_map), place - 1, 3))
+
+    def merge_at(place: Column) -> Column:
+        merged = F.overlay(symbols, F.substring(merges, place, 1), place, 2)
+        # The first pair never merges, so it is the least only when no other does either.
+        going_on = F.when(place > 1, let(merged, lambda bound: after(bound, place)))
+        return going_on.otherwise(_state(symbols, F.lit(None).cast("string")))
+
+    return let(F.instr(merges, F.array_min(F.split(merges, ""))), merge_at)
 
 
 class Vocabulary:
@@ -56,59 +110,40 @@ class Vocabulary:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must rank every single byte")
 
-    def _pair_ranks(self, ids: Column) -> Column:
-        """The rank of each piece joined with the next one; null where that is no piece.
+    def _rank_map(self) -> Column:
+        """The symbol that each pair of symbols merges into, as a literal.
 
-        Spark searches a map from its start, so the rank map is split into many small maps. A pair's
-        bucket and its left id together determine its right id, so the left id serves as the key.
+        Spark searches a map from its start, so this one is split by hash into many small maps.
         """
-        mask = (1 << max(self.ranks.values()).bit_length()) - 1
-        buckets: list[dict[int, int]] = [{} for _ in range(mask + 1)]
-        for piece, joined in self.ranks.items():
+        buckets: list[dict[str, str]] = [{} for _ in range(_RANK_BUCKETS)]
+        for piece, rank in self.ranks.items():
             for cut in range(1, len(piece)):
-                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
-                if left is not None and right is not None:
-                    buckets[(left * _BUCKET_STRIDE + right) & mask][left] = joined
-        rank_map = _constant([bucket or None for bucket in buckets], "array<map<string, int>>")
-
-        def rank(left: Column, right: Column) -> Column:
-            return rank_map[(left * _BUCKET_STRIDE + right).bitwiseAND(mask)][left.cast("string")]
-
-        return F.zip_with(ids, F.slice(ids, 2, F.size(ids)), rank)
-
-    def _merge_best_pair(self, ids: Column) -> Column:
-        """The ids with the leftmost pair of the lowest rank joined; null if no pair has a rank."""
-
-        def merge(ranks: Column) -> Column:
-            def at(place: Column) -> Column:
-                before, after = F.slice(ids, 1, place - 1), F.slice(ids, place + 2, F.size(ids))
-                return F.concat(before, F.slice(ranks, place, 1), after)
-
-            return let(F.array_position(ranks, F.array_min(ranks)).cast("int"), at)
-
-        return let(self._pair_ranks(ids), merge)
+                if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
+                    pair = _symbol(self.ranks[piece[:cut]]) + _symbol(self.ranks[piece[cut:]])
+                    buckets[zlib.crc32(pair.encode()) % _RANK_BUCKETS][pair] = _symbol(rank)
+        return _constant(buckets, "array<map<string, string>>")
 
     def fold(self, word: Column) -> Column:
         """The ids that remain of a word's bytes once no two neighbours can be merged."""
-
-        def step(states: Column, _: Column) -> Column:
-            # The newest state comes first, and is null once the one before it was final.
-            advanced = F.array(self._merge_best_pair(states[0]), states[0])
-            return F.when(F.isnull(states[0]), states).otherwise(advanced)
-
-        byte_ids = _constant([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
-        characters = F.split(F.decode(word, "ISO-8859-1"), "")
-        start = F.transform(characters, lambda character: byte_ids[F.ascii(character)])
-        steps = F.array_repeat(F.lit(0), F.length(word))
-        return F.aggregate(steps, F.array(start, F.lit(None)), step)[1]
+        rank_map, end = self._rank_map(), F.lit(_NO_SYMBOL)
+        byte_symbols = [_symbol(self.ranks[bytes([byte])]) for byte in range(256)]
+        by_byte, octets = _constant(byte_symbols, "array<string>"), F.decode(word, "ISO-8859-1")
+        spelt = F.transform(F.split(octets, ""), lambda octet: by_byte[F.ascii(octet)])
+        folded = F.aggregate(
+            F.array_repeat(F.lit(0), F.length(word) - 1),
+            let(F.concat_ws("", end, spelt, end), lambda symbols: _first_state(symbols, rank_map)),
+            lambda state, _: _next_state(state, rank_map),
+        )
+        remaining = F.array_remove(F.split(folded["symbols"], ""), _NO_SYMBOL)
+        return F.transform(remaining, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes of the ids. Null and unknown ids add nothing, and a null list gives null."""
-        by_rank = {rank: base64.b64encode(piece).decode() for piece, rank in self.ranks.items()}
-        listed = [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
-        # Casts between binary and string leave the bytes alone, even halves of characters.
-        pieces = _constant(listed, "array<binary>").cast("array<string>")
-        return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "").cast("binary")
+        return _concatenated(ids, {rank: piece for piece, rank in self.ranks.items()})
+
+    def pack(self, ids: ColumnOrName) -> Column:
+        """The ids as little-endian unsigned 32-bit integers, with the same rules as `decode`."""
+        return _concatenated(ids, {n: n.to_bytes(4, "little") for n in self.ranks.values()})
 
 
 def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -138,13 +173,20 @@ def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 def _chunks(texts: pa.Array) -> pa.ListArray:
     """Each text cut at places where no word of the standard pattern can go on.
 
-    Those are where an ASCII letter meets other ASCII, and where printable ASCII meets a space.
+    Those are where an ASCII letter meets other ASCII, before white space that follows a visible
+    character, and after a line end that stands between two.
     """
     content, bounds = b"".join(texts.cast(pa.binary()).to_pylist()), offsets(lengths(texts))
     values, is_cut = np.frombuffer(content, np.uint8), np.zeros(len(content) + 1, bool)
-    is_ascii, is_letter = values < 127, (values | 32) - ord("a") < 26
-    is_cut[1:-1] = is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]
-    is_cut[1:-1] |= is_ascii[:-1] & (values[:-1] > ord(" ")) & (values[1:] == ord(" "))
+    is_letter = (values | 32) - ord("a") < 26
+    is_space, is_line_end = values == ord(" "), values == ord("\n")
+    # No character of two bytes from U+00C0 on is white space.
+    is_visible = values - 0xC3 <= 0xDF - 0xC3
+    is_visible[1:] |= is_visible[:-1]
+    is_visible |= values - ord("!") <= ord("~") - ord("!")
+    is_cut[1:-1] = is_letter[:-1] & (values[1:] < 128) & ~is_letter[1:]
+    is_cut[1:-1] |= is_visible[:-1] & (is_space | is_line_end)[1:]
+    is_cut[2:-1] |= is_visible[:-2] & is_line_end[1:-1] & is_visible[2:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
@@ -181,19 +223,31 @@ def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[portion] for portion in portions(lengths(batch["text"]), PORTION_BYTES))
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"part": [sink.getvalue().to_pybytes()]})
+
+
 @dataclass(frozen=True)
 class _Lexicon:
     """Words with their ids. The pieces come first, since a word that is a piece is not merged."""
 
     vocabulary: Vocabulary
-    folded: pa.Table
+    compressed: list[bytes]
+
+    @property
+    def folded(self) -> list[pa.Table]:
+        return [pa.ipc.open_stream(part).read_all() for part in self.compressed]
 
     @cached_property
     def _entries(self) -> pa.Table:
         ranks = self.vocabulary.ranks
         pieces = {"word": list(ranks), "ids": pa.array([[rank] for rank in ranks.values()], _IDS)}
         own = pa.table(pieces)
-        return pa.concat_tables([own, self.folded.cast(own.schema)])
+        return pa.concat_tables([own, *(part.cast(own.schema) for part in self.folded)])
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words; null for those that are left to the fold."""
@@ -241,9 +295,10 @@ def _lexicon(texts: DataFrame, vocabulary: Vocabulary, most: int) -> _Lexicon:
     totals = np.cumsum([size for _, size in levels])
     fitting = [level for (level, _), total in zip(levels, totals) if total <= most]
     chosen = recurring.where(F.col("level").isin(fitting))
-    folded = chosen.select("word", vocabulary.fold(F.col("word")).alias("ids")).toArrow()
+    folded = chosen.select("word", vocabulary.fold(F.col("word")).alias("ids"))
+    compressed = [part for part, in folded.mapInArrow(_compress, "part binary").collect()]
     release(recurring)
-    return _Lexicon(vocabulary, folded)
+    return _Lexicon(vocabulary, compressed)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, shared_words: int = 1_500_000) -> DataFrame:

@@ -31,7 +31,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
     Spark would compute an expression inside an array function's lambda anew for each element.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def shingles(words: Column, size: int) -> Column:

@@ -38,7 +38,7 @@ def encode_with_digests(docs: DataFrame) -> DataFrame:
     return byte_bpe.encode(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.pack("ids"), 256).alias("ids_sha256"),
         F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256"),
         "ids",
     )

@@ -35,7 +35,7 @@ def test_odd_rows_encode_and_decode(spark, vocabulary, shared_words):
     docs = with_clashes(documents(spark, odd_rows()))
     encoded = byte_bpe.encode(docs, vocabulary, shared_words=shared_words)
     expected = [(n, encode(text or ""), (text or "").encode()) for n, text, _ in odd_rows()]
-    assert rows(encoded.select("*", vocabulary.decode("ids"))) == nulls_first(expected)
+    assert rows(encoded.withColumn("bytes", vocabulary.decode("ids"))) == nulls_first(expected)
     assert not [step for step in plan(encoded) if step.startswith("Exchange hash")]
 
 
@@ -49,8 +49,8 @@ def test_runs_and_words_of_any_length_merge_like_tiktoken(spark, name):
     assert found == list(enumerate(map(plain_encoder(vocabulary), texts)))
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("aZst'd 1.\n\t\x1c\x7f\xa0é語٣@[`{", max_size=14), min_size=1))
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.text("aZst'd 1.\n\t\x1c\x7f\xa0\x85\u2003é×語٣@[`{", max_size=14), min_size=1))
 def test_splitting_by_chunks_equals_the_pattern(texts):
     for pattern in (PATTERN, r"\S+|\s"):
         words, places = byte_bpe._split(pa.array(texts), pattern)
@@ -61,14 +61,14 @@ def test_splitting_by_chunks_equals_the_pattern(texts):
 def test_decoding_gives_bytes_even_for_half_a_character(spark, vocabulary):
     lists = [[vocabulary.ranks[b"\xc3"]], [None, -1, 10**6, vocabulary.ranks[b"a"]], [], None]
     decoded = frame(spark, "n int, ids array<int>", enumerate(lists))
-    found = rows(decoded.select("n", vocabulary.decode("ids")))
+    found = rows(decoded.select("n", vocabulary.decode("ids").alias("bytes")))
     assert found == list(enumerate([b"\xc3", b"a", b"", None]))
 
 
 def test_no_more_words_are_shared_than_allowed(spark, vocabulary):
     docs = numbered(spark, [" a" * 9 + " b" * 5 + " c d e" * 2 + f" {'x' * 40}" * 20])
     byte_bpe.ship_library()
-    shared = byte_bpe._lexicon(docs, vocabulary, 4).folded["word"]
+    shared = pa.concat_tables(byte_bpe._lexicon(docs, vocabulary, 4).folded)["word"]
     assert sorted(shared.to_pylist()) == [b" a", b" b"]
 
 
