@@ -73,7 +73,7 @@ BY_DAY = Summary(
     key=("day",),
     per_row=lambda: {"day": utc_day("date_ts"), "num_emails": F.lit(1)},
     measures={"num_emails": F.sum},
-    present=lambda: {"date": day_text("day")},
+    present=cache(lambda: {"date": day_text("day")}),
 )
 
 BY_SENDER = Summary(
