@@ -8,7 +8,6 @@ text or token is ever shuffled, only word counts.
 
 import base64
 import heapq
-import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postroom.functions.text import ColumnOrName
@@ -40,6 +39,9 @@ PORTION_BYTES = 4 << 20
 _IDS = pa.list_(pa.int32())
 _WORDS = pa.list_(pa.binary())
 _RANK_BUCKETS = 1 << 15
+_SUBQUERIES_IN_LAMBDAS = (
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
+)
 
 # While merging, a piece is written as one character, its symbol, because Spark splices strings far
 # faster than arrays. Symbols sort like the ranks.
@@ -51,16 +53,25 @@ def _symbol(rank: int) -> str:
     return chr(_FIRST_SYMBOL + rank)
 
 
-def _constant(value: list, kind: str) -> Column:
-    """A large literal. It travels as JSON, which Spark parses once while planning."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), kind)
+def _constant(values: pa.Array, kind: str) -> Column:
+    """A large literal list, given to Spark as a one-row subquery.
+
+    Written into the expression, it would be printed into every description of the plan, megabytes
+    at a time. Spark lets higher-order functions take subqueries only on request, because correlated
+    ones can go wrong there; this one refers to nothing.
+    """
+    spark = SparkSession.active()
+    spark.conf.set(_SUBQUERIES_IN_LAMBDAS, "true")
+    row = spark.createDataFrame(pa.table({"value": as_lists(values, np.array([len(values)]))}))
+    return row.select(F.col("value").cast(kind)).scalar()
 
 
 def _concatenated(ids: ColumnOrName, pieces: dict[int, bytes]) -> Column:
-    listed = [base64.b64encode(pieces.get(n, b"")).decode() for n in range(max(pieces) + 1)]
+    listed = pa.array([pieces.get(token) for token in range(max(pieces) + 1)])
     # Casts between binary and string leave the bytes alone, even halves of characters.
-    by_id = _constant(listed, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(by_id, token)), "").cast("binary")
+    by_id = _constant(listed, "array<string>")
+    parts = let(by_id, lambda bound: F.transform(ids, lambda token: F.get(bound, token)))
+    return F.array_join(parts, "").cast("binary")
 
 
 def _merges(pairs: Column, rank_map: Column) -> Column:
@@ -121,19 +132,23 @@ class Vocabulary:
                 if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
                     pair = _symbol(self.ranks[piece[:cut]]) + _symbol(self.ranks[piece[cut:]])
                     buckets[zlib.crc32(pair.encode()) % _RANK_BUCKETS][pair] = _symbol(rank)
-        return _constant(buckets, "array<map<string, string>>")
+        maps = pa.array(buckets, pa.map_(pa.string(), pa.string()))
+        return _constant(maps, "array<map<string, string>>")
 
     def fold(self, word: Column) -> Column:
         """The ids that remain of a word's bytes once no two neighbours can be merged."""
-        rank_map, end = self._rank_map(), F.lit(_NO_SYMBOL)
-        byte_symbols = [_symbol(self.ranks[bytes([byte])]) for byte in range(256)]
-        by_byte, octets = _constant(byte_symbols, "array<string>"), F.decode(word, "ISO-8859-1")
+        byte_symbols = "".join(_symbol(self.ranks[bytes([byte])]) for byte in range(256))
+        by_byte, octets = F.split(F.lit(byte_symbols), ""), F.decode(word, "ISO-8859-1")
         spelt = F.transform(F.split(octets, ""), lambda octet: by_byte[F.ascii(octet)])
-        folded = F.aggregate(
-            F.array_repeat(F.lit(0), F.length(word) - 1),
-            let(F.concat_ws("", end, spelt, end), lambda symbols: _first_state(symbols, rank_map)),
-            lambda state, _: _next_state(state, rank_map),
-        )
+        symbols = F.concat_ws("", F.lit(_NO_SYMBOL), spelt, F.lit(_NO_SYMBOL))
+
+        def merged(rank_map: Column) -> Column:
+            steps = F.array_repeat(F.lit(0), F.length(word) - 1)
+            start = let(symbols, lambda bound: _first_state(bound, rank_map))
+            return F.aggregate(steps, start, lambda state, _: _next_state(state, rank_map))
+
+        # Binding the rank map keeps a second copy of it out of the plan.
+        folded = let(self._rank_map(), merged)
         remaining = F.array_remove(F.split(folded["symbols"], ""), _NO_SYMBOL)
         return F.transform(remaining, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
