@@ -19,13 +19,15 @@ def spread_join(
     *,
     spread_by: str,
     keys_from: DataFrame | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup with few rows per key, without overloading a task.
 
     A lookup within the broadcast limit is broadcast. Otherwise the rows of each hot key are dealt
     into slices by their `spread_by` column, and that key's lookup rows are repeated per slice.
     Finding hot keys reads the key column once more: of `rows`, or of `keys_from` if that has the
-    same keys at less cost. `how` may be any join that keeps no unmatched lookup rows.
+    same keys at less cost, or each key once with its number of rows in the column `count`. `how`
+    may be any join that keeps no unmatched lookup rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be spread")
@@ -33,7 +35,7 @@ def spread_join(
         raise TypeError(f"{on} must have the same type on both sides")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    hot = find_hot_keys(rows if keys_from is None else keys_from, [on])
+    hot = find_hot_keys(rows if keys_from is None else keys_from, [on], count)
     if hot is None:
         return rows.join(lookup, on, how)
     slices = F.when(hot.holds, hot.slices).otherwise(1)

@@ -29,17 +29,20 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, key: Sequence[str], count: str | None = None) -> HotKeys | None:
     """The keys with more than half of a task's fair share of the rows, if there are any.
 
     There cannot be more such keys than twice the shuffle partitions, and they are known by their
     64-bit hashes, so the result is small whatever the data. A cold key that shares a hot key's
-    hash is merely sliced without need.
+    hash is merely sliced without need. Where rows have been counted already, `count` names the
+    column that says how many each one stands for.
     """
     spark = rows.sparkSession
     most = 2 * shuffle_partitions(spark)
     key_hash = F.xxhash64(*key)
-    sizes = rows.select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    weight = F.col(count) if count else F.lit(1)
+    weighed = rows.select(key_hash.alias("key_hash"), weight.alias("weight"))
+    sizes = weighed.rollup("key_hash").agg(F.sum("weight").alias("count"))
     # The rollup's grand total has a null hash, and comes first.
     largest = sizes.orderBy(F.desc("count"), "key_hash").limit(most + 1).collect()
     if not largest:

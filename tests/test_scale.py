@@ -40,6 +40,12 @@ def test_hot_keys_are_found_null_included(skewed, as_if_huge):
     assert find_hot_keys(skewed, ["id"]) is None
 
 
+def test_counts_show_the_same_hot_keys_as_the_rows(skewed, as_if_huge):
+    hot = find_hot_keys(skewed.groupBy("key").count(), ["key"], "count")
+    assert rows(skewed.where(hot.holds).select("key").distinct()) == [(None,), (0,)]
+    assert hot.slices == 5
+
+
 def test_few_rows_are_never_hot(skewed):
     assert find_hot_keys(skewed, ["key"]) is None
 
