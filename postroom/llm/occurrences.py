@@ -174,6 +174,6 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     passage = f"array(place.start, place.start + {min_words})"
     runs = extended.union(others.selectExpr("place.key", "first.key", passage))
     run = F.expr("struct(run[0] AS first, run[1] AS stop, bigint(source.doc_id) AS first_doc_id)")
-    found = materialize(runs.groupBy("key").agg(F.collect_list(run).alias("runs")))
+    found = materialize(runs.groupBy("key").agg(F.collect_set(run).alias("runs")))
     release(compared, others)
     return found

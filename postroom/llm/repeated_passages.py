@@ -51,7 +51,7 @@ def _repeated_units(docs: DataFrame, units: Column, min_words: int) -> DataFrame
     later = later_occurrences(hashed.where("n_words > 0"))
     repeat = F.struct("place.unit", "n_words", F.col("first.key.doc_id").alias("first_doc_id"))
     by_document = later.groupBy(F.col("place.key").alias("key")).agg(
-        F.sort_array(F.collect_list(repeat)).alias("repeats"), F.sum("n_words").alias("n_words")
+        F.sort_array(F.collect_set(repeat)).alias("repeats"), F.sum("n_words").alias("n_words")
     )
     found = materialize(by_document.where(F.col("n_words") >= min_words).drop("n_words"))
     release(hashed, later)
