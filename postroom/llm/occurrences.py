@@ -5,6 +5,9 @@ a few runs of words per text serve as further units. They are chosen by winnowin
 2003), so that every long passage holds one, and the same one wherever it stands. A repeated
 unit is then extended word by word along its earliest occurrence. Passages around it that differ
 from there may still equal each other, so only those few are hashed one by one.
+
+What a text repeats of itself is found where the text is read and gives no units, so a text that
+says one phrase over and over shuffles no more than a short one.
 """
 
 from collections.abc import Iterator
@@ -63,20 +66,45 @@ def _run_digests(words: np.ndarray, size: int) -> np.ndarray:
     return (sums[size:] - sums[:-size]) * inverses[: max(len(sums) - size, 0)]
 
 
-def winnow(words: np.ndarray, unit_words: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and digests of those runs of hashed words that are least in some passage."""
+def _spans(flags: np.ndarray) -> np.ndarray:
+    """Where each run of true flags starts and stops."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+
+
+def winnow(
+    words: np.ndarray, unit_words: int, min_words: int, wanted: np.ndarray | bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and digests of the runs of hashed words that are least in a `wanted` passage."""
     if len(words) < min_words:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     digests = _run_digests(words, unit_words)
     width = min_words - unit_words + 1
     margin = np.zeros(width - 1, np.uint64)
-    least = np.concatenate([margin, _sliding(np.minimum, digests, width), margin])
+    least = np.concatenate([margin, _sliding(np.minimum, digests, width) * wanted, margin])
     starts = np.flatnonzero(digests == _sliding(np.maximum, least, width))
     return starts, digests[starts].view(np.int64)
 
 
+def own_runs_and_units(
+    words: np.ndarray, unit_words: int, min_words: int
+) -> tuple[list, np.ndarray, np.ndarray]:
+    """The runs that occur earlier in the same text, and the winnowed units of all other passages.
+
+    The first passage of such a run keeps its unit, which leads to the earliest text that has it.
+    """
+    starts, digests = winnow(words, unit_words, min_words)
+    if len(set(digests.tolist())) == len(digests):
+        return [], starts, digests
+    passages = _run_digests(words, min_words)
+    wanted = np.zeros(len(passages), bool)
+    wanted[np.unique(passages, return_index=True)[1]] = True
+    repeats = _spans(~wanted)
+    wanted[repeats[:, 0]] = True
+    return (repeats + [0, min_words - 1]).tolist(), *winnow(words, unit_words, min_words, wanted)
+
+
 def _sketches(docs: DataFrame, unit_words: int, min_words: int) -> DataFrame:
-    """Each row's `key` and `sketch`, and the `starts` and `digests` of its winnowed units."""
+    """Each row's `key`, `sketch` and own `runs`, and the `starts` and `digests` of its units."""
 
     def sketch(some: pa.RecordBatch) -> pa.RecordBatch:
         words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(some["text"]))
@@ -84,12 +112,13 @@ def _sketches(docs: DataFrame, unit_words: int, min_words: int) -> DataFrame:
         spellings = pc.utf8_lower(distinct.dictionary).cast(pa.binary())
         hashes = hash_array(np.asarray(spellings), categorize=False)[distinct.indices]
         texts = np.split(hashes, offsets(sizes)[1:-1])
-        starts, digests = zip(*(winnow(text, unit_words, min_words) for text in texts))
+        runs, starts, digests = zip(*(own_runs_and_units(t, unit_words, min_words) for t in texts))
         num_units = np.array([len(found) for found in starts])
         return pa.record_batch(
             {
                 "key": some["key"],
                 "sketch": as_binaries(hashes.astype(_SKETCH_WORD).tobytes(), 2 * sizes),
+                "runs": pa.array(runs, pa.list_(_LONGS)),
                 "starts": as_lists(np.concatenate(starts), num_units),
                 "digests": as_lists(np.concatenate(digests), num_units),
             }
@@ -101,7 +130,7 @@ def _sketches(docs: DataFrame, unit_words: int, min_words: int) -> DataFrame:
                 yield sketch(batch[portion])
 
     keyed = docs.select(document_key("text").alias("key"), or_empty("text").alias("text"))
-    columns = "sketch binary, starts array<long>, digests array<long>"
+    columns = "sketch binary, runs array<array<long>>, starts array<long>, digests array<long>"
     return keyed.mapInArrow(sketch_all, f"key {dict(keyed.dtypes)['key']}, {columns}")
 
 
@@ -118,7 +147,7 @@ def _compare(stretch: dict, min_words: int, slack: int) -> tuple[list, np.ndarra
     before = max(-low - stretch["shift"], 0)
     shared = min(len(own) - before, len(earlier))
     same[before : before + shared] = own[before : before + shared] == earlier[:shared]
-    runs = np.flatnonzero(np.diff(same, prepend=False, append=False)).reshape(-1, 2)
+    runs = _spans(same)
     runs = runs[runs[:, 1] - runs[:, 0] >= min_words]
     digests = _run_digests(own, min_words).view(np.int64)
     unsettled = np.zeros(len(digests), bool)
@@ -168,12 +197,13 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     units = later_occurrences(_places(sketches))
     outcomes = _stretches(units, sketches, min_words, slack).withColumn("both", compare("both"))
     compared = materialize(outcomes.select("key", "source", "both.*"))
-    release(sketches, units)
+    release(units)
     others = later_occurrences(_places(compared))
+    own = sketches.selectExpr("key", "key AS source", "explode(runs) AS run")
     extended = compared.selectExpr("key", "source", "explode(runs) AS run")
     passage = f"array(place.start, place.start + {min_words})"
-    runs = extended.union(others.selectExpr("place.key", "first.key", passage))
+    runs = own.union(extended).union(others.selectExpr("place.key", "first.key", passage))
     run = F.expr("struct(run[0] AS first, run[1] AS stop, bigint(source.doc_id) AS first_doc_id)")
     found = materialize(runs.groupBy("key").agg(F.collect_set(run).alias("runs")))
-    release(compared, others)
+    release(sketches, compared, others)
     return found
