@@ -43,8 +43,10 @@ def later_occurrences(hashed: DataFrame) -> DataFrame:
     The rows are read several times. The result is a scratch table.
     """
     firsts = hashed.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("uses"))
-    repeated = materialize(firsts.where("uses > 1").drop("uses"))
-    joined = spread_join(hashed, repeated, "digest", spread_by="place")
+    repeated = materialize(firsts.where("uses > 1"))
+    joined = spread_join(
+        hashed, repeated.drop("uses"), "digest", spread_by="place", keys_from=repeated, count="uses"
+    )
     later = materialize(joined.where("place != first").drop("digest"))
     release(repeated)
     return later
