@@ -171,7 +171,7 @@ def _stretches(later: DataFrame, sketches: DataFrame, min_words: int, slack: int
         F.expr(f"max(start) + {min_words} AS high"),
     )
     by_key = first_per_key(sketches.select("key", "sketch"), ["key"], ["key"])
-    sources = by_key.toDF("source", "sketch")
+    sources = by_key.toDF("source", "sketch").join(shifted.select("source").distinct(), "source")
     cut_out = "substring(sketch, int(2 * greatest({}, 0)) + 1, int(2 * (high - low)))".format
     return (
         spread_join(bounds, sources, "source", spread_by="key")
