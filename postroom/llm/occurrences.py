@@ -52,12 +52,12 @@ def later_occurrences(hashed: DataFrame) -> DataFrame:
     return later
 
 
-def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The least or greatest of every `width` consecutive values."""
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` consecutive values."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        values, covered = pick(values[:-step], values[step:]), covered + step
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
     return values
 
 
@@ -74,16 +74,21 @@ def _spans(flags: np.ndarray) -> np.ndarray:
 
 
 def winnow(
-    words: np.ndarray, unit_words: int, min_words: int, wanted: np.ndarray | bool = True
+    words: np.ndarray, unit_words: int, min_words: int, wanted: np.ndarray | slice = slice(None)
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and digests of the runs of hashed words that are least in a `wanted` passage."""
+    """The starts and digests of the units: the least run of hashed words in each `wanted` passage.
+
+    A periodic run recurs at many shifts, so runs that end on the word they begin with rank last,
+    and of equal runs only the leftmost is taken. The choice depends on the passage's words alone.
+    """
     if len(words) < min_words:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     digests = _run_digests(words, unit_words)
-    width = min_words - unit_words + 1
-    margin = np.zeros(width - 1, np.uint64)
-    least = np.concatenate([margin, _sliding(np.minimum, digests, width) * wanted, margin])
-    starts = np.flatnonzero(digests == _sliding(np.maximum, least, width))
+    circular = (words[: len(digests)] == words[unit_words - 1 :]).astype(np.uint64)
+    ranks = (circular << 31 | digests >> 33) << 32 | np.arange(len(digests), dtype=np.uint64)
+    least = _sliding_minimum(ranks, min_words - unit_words + 1)[wanted]
+    chosen = least.astype(np.uint32).astype(np.int64)
+    starts = chosen[np.diff(chosen, prepend=-1) > 0]
     return starts, digests[starts].view(np.int64)
 
 
