@@ -10,13 +10,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postroom.functions.labels import has_label, is_received
 from postroom.models.features import with_tokens
 from postroom.scale.joins import spread_join
 from postroom.scale.scratch import materialize, release
+from postroom.scale.sizes import broadcast_limit, fits_broadcast
+from postroom.scale.skew import shuffle_partitions
 
 # The number of hash buckets. Raise it for archives with millions of regular senders.
 NUM_FEATURES = 1 << 16
@@ -29,6 +31,10 @@ _CATEGORY_LABEL = "(?<![^,])CATEGORY_[^,]*+"
 _CATEGORY_MODEL = "token string, category string, weight double, weight_per_token double"
 # Every message has this token, whose weights are those of the category itself.
 _ANY_MESSAGE = ""
+# Whole millionths add up to the same in any order, so ties fall alike in every run.
+_SCORE = "bigint(1e6 * (weight + weight_per_token * length))"
+# Of a model beyond the broadcast limit, at most so many tokens are broadcast; the rest is joined.
+_MAX_COMMON_TOKENS = 50_000
 
 
 def train_label_model(
@@ -64,10 +70,13 @@ def given_category() -> Column:
     return F.when(F.size(found) == 1, found[0])
 
 
-def _token_rows(emails: DataFrame, owner: Column) -> DataFrame:
+def _token_lists(emails: DataFrame, owner: Column) -> DataFrame:
     tokens = F.array_distinct(F.array_append("tokens", _ANY_MESSAGE)).alias("tokens")
-    distinct = with_tokens(emails).select(owner, tokens)
-    exploded = distinct.selectExpr("*", "size(tokens) - 1 AS length", "explode_outer(tokens) token")
+    return with_tokens(emails).select(owner, tokens)
+
+
+def _token_rows(lists: DataFrame) -> DataFrame:
+    exploded = lists.selectExpr("*", "size(tokens) - 1 AS length", "explode_outer(tokens) token")
     return exploded.drop("tokens").fillna({"token": _ANY_MESSAGE})
 
 
@@ -78,7 +87,7 @@ def train_category_model(emails: DataFrame, path: str) -> None:
     token. A category's own row has its prior, and an unseen token's cost as `weight_per_token`.
     """
     examples = emails.where(given_category().isNotNull())
-    tokens = _token_rows(examples, given_category().alias("category"))
+    tokens = _token_rows(_token_lists(examples, given_category().alias("category")))
     counts = materialize(tokens.groupBy("token", "category").count())
     num_tokens, is_own = counts.select("token").distinct().count(), F.col("token") == _ANY_MESSAGE
     seen = F.sum(F.when(~is_own, F.col("count"))) + SMOOTHING * num_tokens
@@ -91,12 +100,54 @@ def train_category_model(emails: DataFrame, path: str) -> None:
     release(counts)
 
 
+def _common_weights(model: DataFrame) -> DataFrame:
+    """All rows of the most often seen tokens, for as many tokens as fit the broadcast limit."""
+    size = F.expr("sum(48 + octet_length(token) + octet_length(category)) AS size")
+    order = F.desc("weight"), "token"
+    tokens = model.groupBy("token").agg(F.max("weight").alias("weight"), size)
+    top = tokens.orderBy(*order).limit(_MAX_COMMON_TOKENS)
+    reached = top.withColumn("size", F.sum("size").over(Window.orderBy(*order)))
+    fitting = reached.where(F.col("size") <= broadcast_limit(model.sparkSession))
+    return model.join(F.broadcast(fitting), "token", "left_semi")
+
+
+def _evidence(emails: DataFrame, model: DataFrame) -> DataFrame:
+    """The `score` that each token of a message gives to each category in which it was seen.
+
+    Joining every token to a large model would shuffle a row per token and category. Only rare
+    tokens, such as most senders, go that way. The common ones stay in their message's row, and are
+    looked up in the task that adds up its scores.
+    """
+    lists = _token_lists(emails, F.col("msg_id"))
+    columns = "msg_id", "category", f"{_SCORE} AS score"
+    if fits_broadcast(model):
+        return _token_rows(lists).join(F.broadcast(model), "token").selectExpr(*columns)
+    if not fits_broadcast(emails):
+        # The lists are read three times, and tokenising is the costliest step.
+        lists = materialize(lists)
+    common = F.broadcast(_common_weights(model))
+    rare = _token_rows(lists).join(common, "token", "left_anti")
+    fetched = spread_join(rare, model, "token", spread_by="msg_id").selectExpr(*columns)
+    gathered = lists.unionByName(
+        fetched.toDF("msg_id", "rare_category", "rare_score"), allowMissingColumns=True
+    ).repartition(shuffle_partitions(lists.sparkSession), "msg_id")
+    return (
+        gathered.selectExpr("*", "size(tokens) - 1 AS length", "explode_outer(tokens) token")
+        .join(common, "token", "left")
+        .selectExpr(
+            "msg_id",
+            "coalesce(rare_category, category) AS category",
+            f"coalesce(rare_score, {_SCORE}) AS score",
+        )
+        .where("category IS NOT NULL")
+    )
+
+
 def predict_category(emails: DataFrame, path: str) -> DataFrame:
     """Add a saved category model's `predicted_category`; null if the model knows no category."""
     model = emails.sparkSession.read.schema(_CATEGORY_MODEL).parquet(path)
-    evidence = spread_join(_token_rows(emails, F.col("msg_id")), model, "token", spread_by="msg_id")
-    # Whole millionths add up to the same in any order, so ties fall alike in every run.
-    score = F.expr("sum(bigint(1e6 * (weight + weight_per_token * length))) AS score")
+    evidence = _evidence(emails, model)
+    score = F.sum("score").alias("score")
     likeliest = F.expr("min(struct(-score, category)).category AS predicted_category")
     predictions = evidence.groupBy("msg_id", "category").agg(score).groupBy("msg_id").agg(likeliest)
     return emails.join(predictions, "msg_id", "left")

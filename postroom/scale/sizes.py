@@ -1,6 +1,6 @@
 """Decisions that depend on how large Spark estimates some rows to be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark gives a scan task at least this much input, however many cores are idle.
 MIN_SCAN_BYTES = 4 << 20
@@ -13,9 +13,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a side of a join; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's broadcast limit."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def use_idle_cores(rows: DataFrame) -> DataFrame:
