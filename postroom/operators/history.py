@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postroom.functions.labels import join_labels
 from postroom.functions.text import list_items
+from postroom.scale.joins import narrowed
 from postroom.scale.scratch import materialize
 from postroom.scale.windows import exact_percentiles, running
 from postroom.sources.table import DELETED
@@ -56,7 +57,8 @@ def changed_rows(emails: DataFrame, changes: DataFrame) -> DataFrame:
     untouched = F.array_except(list_items("label_ids"), "changes.label")
     added = F.expr("filter(changes, change -> change.adds).label")
     return (
-        emails.join(per_message, "msg_id")
+        narrowed(emails, per_message, ["msg_id"])
+        .join(per_message, "msg_id")
         .withColumn("changes", applying)
         .where("size(changes) > 0")
         .withColumns(

@@ -6,6 +6,7 @@ from postroom.operators.enrich import enrich_addresses
 from postroom.operators.history import changed_rows, last_changes
 from postroom.operators.messages import flatten_messages, latest_fetches
 from postroom.operators.reconcile import combine_versions
+from postroom.scale.joins import narrowed
 from postroom.scale.sizes import use_idle_cores
 from postroom.schemas import DERIVED_COLUMNS
 from postroom.sources.datasets import ENRICHED, read_as_current, undeleted
@@ -55,7 +56,8 @@ def update_addresses(table: StoredTable, fetches: DataFrame) -> None:
     """Give stored messages the derived columns of their latest fetch, and change nothing else."""
     base = table.current()
     parsed = enrich_addresses(_refetched_rows(fetches)).select("msg_id", *DERIVED_COLUMNS)
-    table.merge(table.read(base).drop(*DERIVED_COLUMNS).join(parsed, "msg_id"), base=base)
+    stored = narrowed(table.read(base), parsed, ["msg_id"])
+    table.merge(stored.drop(*DERIVED_COLUMNS).join(parsed, "msg_id"), base=base)
 
 
 def apply_history(table: StoredTable, records: DataFrame) -> None:

@@ -199,9 +199,9 @@ def mirror_mailbox(spark: SparkSession, folder: str, first_cycle_at: str = HALFW
     for early in (True, False):
         for feed, time, subfolder in feeds:
             arrived = snapshot.feed(feed).where(_before(time, first_cycle_at) == early)
-            feed.land(arrived, f"{landing}/{subfolder}")
+            feed.land(arrived, f"{landing}/{subfolder}", compress=True)
         scheduled.mirror_cycle(spark, landing, root)
-    scheduled.sync_and_enrich(spark, snapshot.land(BATCHES), root)
+    scheduled.sync_and_enrich(spark, snapshot.land(BATCHES, compress=True), root)
     return table.read()
 
 

@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postroom.scale.sizes import fits_broadcast
+from postroom.scale.sizes import broadcast_limit, fits_broadcast
 from postroom.scale.skew import find_hot_keys, shuffle_partitions
 
 _SALT = "_salt"
+_SLOT = "_slot"
+_BITS = "_bits"
+_MAY_MATCH = "_may_match"
+# What Spark reckons for a row of two longs.
+_SLOT_BYTES = 24
 
 
 def spread_join(
@@ -85,10 +90,58 @@ def lacking_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return _join_keys(rows, other, key, "left_anti")
 
 
+def _screened(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """Add `_may_match`, true for every row whose key occurs in `other` and for few others.
+
+    The keys are hashed into a Bloom filter that fits the broadcast limit however many they are;
+    more keys only let more rows pass. None if `other` itself fits, if nothing may be broadcast, or
+    if the key's types differ between the sides, so that equal keys might hash differently.
+    """
+    keys, limit = other.select(*key), broadcast_limit(rows.sparkSession)
+    if limit < _SLOT_BYTES or fits_broadcast(other) or keys.dtypes != rows.select(*key).dtypes:
+        return None
+    hashed = f"xxhash64(`{'`, `'.join(key)}`)"
+    slot = F.expr(f"shiftrightunsigned({hashed}, 24) % {limit // _SLOT_BYTES}")
+    places = (f"int(shiftright({hashed}, {shift}) & 63)" for shift in range(0, 24, 6))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    slots = keys.groupBy(slot.alias(_SLOT)).agg(F.bit_or(bits).alias(_BITS))
+    return (
+        rows.join(F.broadcast(slots), slot == F.col(_SLOT), "left")
+        .withColumn(_MAY_MATCH, F.col(_BITS).bitwiseAND(bits).eqNullSafe(bits))
+        .drop(_SLOT, _BITS)
+    )
+
+
+def narrowed(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A large table without most of the rows that a join to the incoming rows would only shuffle.
+
+    Every row with an incoming key stays; null equals null. `incoming` is read once more.
+    """
+    screened = _screened(stored, incoming, key)
+    return stored if screened is None else screened.where(_MAY_MATCH).drop(_MAY_MATCH)
+
+
+def touched(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`having_keys` for a large table: only rows that may have an incoming key are shuffled."""
+    return having_keys(narrowed(stored, incoming.select(*key), key), incoming, key)
+
+
+def untouched(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`lacking_keys` for a large table: only rows that may have an incoming key are shuffled.
+
+    Both sides are read twice.
+    """
+    screened = _screened(stored, incoming.select(*key), key)
+    if screened is None:
+        return lacking_keys(stored, incoming, key)
+    cleared = lacking_keys(screened.where(_MAY_MATCH), incoming, key)
+    return screened.where(~F.col(_MAY_MATCH)).union(cleared).drop(_MAY_MATCH)
+
+
 def not_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows, one per key, that a far larger table lacks.
 
     A plain anti join would shuffle every stored key. Narrowing the table to the incoming keys
-    first lets Spark broadcast those when they are few, and only scan the table.
+    first leaves all others where they are scanned.
     """
-    return lacking_keys(incoming, having_keys(stored, incoming, key), key)
+    return lacking_keys(incoming, touched(stored, incoming, key), key)

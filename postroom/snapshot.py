@@ -69,10 +69,10 @@ class Snapshot:
             table.adopt(self._path(_EMAIL_TABLES[version]))
         return table
 
-    def land(self, feed: Feed) -> str:
+    def land(self, feed: Feed, compress: bool = False) -> str:
         """A landing folder in scratch space that holds all of a feed."""
         folder = scratch_path(self.spark)
-        feed.land(self.feed(feed), folder)
+        feed.land(self.feed(feed), folder, compress)
         return folder
 
     def land_in_halves(self, feed: Feed) -> Iterator[str]:

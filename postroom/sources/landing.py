@@ -18,6 +18,8 @@ from postroom.filesystem import literal_path
 from postroom.scale.windows import running
 
 _MICROSECONDS_UTC = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# A gzip file is read by one task, so each holds a bounded number of rows.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 5_000}
 
 
 @dataclass(frozen=True)
@@ -33,9 +35,11 @@ class Feed:
         """The column that numbers the feed's rows."""
         return self.schema.names[0]
 
-    def land(self, rows: DataFrame, folder: str) -> None:
-        """Add the rows to a landing folder as new files."""
+    def land(self, rows: DataFrame, folder: str, compress: bool = False) -> None:
+        """Add the rows to a landing folder as new files; with `compress`, JSON is gzipped."""
         writer = rows.select(*self.schema.names).write.options(**_MICROSECONDS_UTC)
+        if compress and self.file_format == "json":
+            writer = writer.options(**_COMPRESSED)
         writer.save(folder, self.file_format, mode="append")
 
     def wrap(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postroom.filesystem import Location, NewFolder, literal_path, path_of_url
-from postroom.scale.joins import having_keys, lacking_keys
+from postroom.scale.joins import touched, untouched
 from postroom.scale.scratch import cached
 
 DELETED = "_deleted"
@@ -301,15 +301,15 @@ class StoredTable:
         if not base.holding():
             return list(base.segments)
         stored = self.read(base).select(*self.key, F.col("_metadata.file_path").alias("_file"))
-        found = having_keys(stored, keys, self.key).select("_file").distinct().collect()
-        touched = {path_of_url(file) for file, in found}
-        if not touched:
+        found = touched(stored, keys, self.key).select("_file").distinct().collect()
+        stale = {path_of_url(file) for file, in found}
+        if not stale:
             return list(base.segments)
         kept, paths_by_mark = [s for s in base.segments if s.ledger], defaultdict(list)
         for segment in base.holding():
             folder = Location(self.spark, self._folder(segment))
             root = folder.plain()
-            hit = {path.removeprefix(root) for path in touched if f"{path}/".startswith(f"{root}/")}
+            hit = {path.removeprefix(root) for path in stale if f"{path}/".startswith(f"{root}/")}
             if not hit:
                 kept.append(segment)
                 continue
@@ -317,7 +317,7 @@ class StoredTable:
             if spared := sorted(set(segment.files or folder.files()) - hit):
                 kept.append(replace(segment, files=spared))
         for mark, paths in paths_by_mark.items():
-            survivors = lacking_keys(self._scan(paths, self._schema(base)), keys, self.key)
+            survivors = untouched(self._scan(paths, self._schema(base)), keys, self.key)
             kept.append(self._write(survivors, mark))
         return kept
 
