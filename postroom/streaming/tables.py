@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postroom.operators.history import changed_rows, last_changes, newest_changes
 from postroom.plans.sync import append_new_messages, as_table_rows
-from postroom.scale.joins import having_keys, lacking_keys
+from postroom.scale.joins import lacking_keys, touched
 from postroom.scale.scratch import cached
 from postroom.schemas import LONG, TEXT, record
 from postroom.sources.responses import batch_parts
@@ -47,17 +47,17 @@ def stream_apply_history(
         base, earlier = table.current(), journal.latest() or NO_COMMIT
         ids = arrived.select("msg_id").distinct()
 
-        def touched(rows: DataFrame) -> DataFrame:
-            return having_keys(rows, ids, ["msg_id"])
+        def affected(rows: DataFrame) -> DataFrame:
+            return touched(rows, ids, ["msg_id"])
 
         def starts(at: Commit) -> DataFrame:
-            return touched(journal.read_segments(at.holding(_STARTS), _START))
+            return affected(journal.read_segments(at.holding(_STARTS), _START))
 
-        with cached(touched(table.read(base))) as emails:
+        with cached(affected(table.read(base))) as emails:
             unmet = lacking_keys(emails.select(*_START.names), starts(earlier), ["msg_id"])
             noted = journal.append(last_changes(arrived), base=earlier, ledgers={_STARTS: unmet})
             as_started = emails.drop("label_ids", "history_id").join(starts(noted), "msg_id")
-            rows = changed_rows(as_started, newest_changes(touched(journal.read(noted))))
+            rows = changed_rows(as_started, newest_changes(affected(journal.read(noted))))
             table.merge(rows, base=base, mark=common_mark(base.holding()))
 
     return start_batches(records, merge, checkpoint, interval)

@@ -8,6 +8,7 @@ import pytest
 from postroom.plans import maintenance, sync
 from postroom.scale import joins
 from postroom.sources.landing import BATCHES, FETCHES, HISTORY
+from postroom.streaming.tables import stream_apply_history
 from tests.samples import batch, change, email, fetch, frame, land, message, rows
 from tests.shuffles import broadcasting_up_to, shuffled_bytes
 
@@ -35,6 +36,17 @@ def test_a_history_sync_does_not_shuffle_untouched_mail(spark, bulky, landing):
     assert rows(bulky.read(), "msg_id", "label_ids") == LABELS
 
 
+def test_a_history_stream_does_not_shuffle_untouched_mail(spark, bulky, landing, tmp_path):
+    land(spark, HISTORY, landing, *LOG)
+
+    def run():
+        changes = HISTORY.stream(spark, landing)
+        stream_apply_history(changes, bulky, str(tmp_path / "checkpoint")).awaitTermination()
+
+    assert shuffled_bytes(spark, run) < TABLE_BYTES / 4
+    assert rows(bulky.read(), "msg_id", "label_ids") == LABELS
+
+
 def test_an_address_update_does_not_shuffle_untouched_mail(spark, bulky):
     fetches = frame(spark, FETCHES.schema, [fetch(n, f"m{n}", From="n@n.test") for n in CHANGED])
     shuffled = shuffled_bytes(spark, lambda: maintenance.update_addresses(bulky, fetches))
