@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from postroom.functions.text import ascii_lower
 from postroom.operators.enrich import enrich_addresses
-from postroom.reports.core import standard_reports
+from postroom.reports.core import sender_summary, standard_reports
+from postroom.scale.scratch import cached
 from postroom.scale.sizes import use_idle_cores
 from postroom.schemas import ADDRESS_HEADERS, LONG, TEXT, derived_columns, record
 from postroom.sources.csv_files import read_csv, write_csv
@@ -36,14 +37,18 @@ def publish_reports(
 ) -> dict[str, DataFrame]:
     """Write the six standard reports of enriched mail, replacing earlier ones; return them.
 
-    They are submitted together, so that one's last small stages overlap with another's scan.
+    Four of them come from one summary per sender. All are submitted together, so that one's last
+    small stages overlap with another's scan.
     """
-    reports = standard_reports(emails, as_of_ms)
-    write = inheritable_thread_target(emails.sparkSession)(
-        lambda name: publish(reports[name], f"{folder}/{name}")
-    )
-    with ThreadPoolExecutor(len(reports)) as pool:
-        return dict(zip(reports, pool.map(write, reports)))
+    with cached(sender_summary(emails, as_of_ms)) as senders:
+        # Filled first, or reports that start together would each compute it.
+        senders.count()
+        reports = standard_reports(emails, as_of_ms, senders)
+        write = inheritable_thread_target(emails.sparkSession)(
+            lambda name: publish(reports[name], f"{folder}/{name}")
+        )
+        with ThreadPoolExecutor(len(reports)) as pool:
+            return dict(zip(reports, pool.map(write, reports)))
 
 
 def export_projection(emails: DataFrame, keep_subject: bool = False) -> DataFrame:

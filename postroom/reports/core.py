@@ -1,8 +1,9 @@
 """The six standard reports and their building blocks, over an enriched table of either version.
 
 Address lists are compared as joined text, and '' (a missing or invalid header) is a sender and a
-domain like any other. Each report reads the table once. Hosts and domains follow from addresses,
-so they are derived per group rather than read and shuffled per message.
+domain like any other. Each report reads the table once, or not at all if it is given the table's
+`sender_summary` as `senders`. Hosts and domains follow from addresses, so they are derived per
+group rather than read and shuffled per message.
 """
 
 from collections.abc import Sequence
@@ -33,6 +34,7 @@ SPAN_COLUMNS = (
 )
 SENDER_COLUMNS = ("num_emails", "num_senders", "email_from", *SPAN_COLUMNS)
 DOMAIN_COLUMNS = ("num_emails", "num_senders", "from_2ld", *SPAN_COLUMNS)
+_RECENT = "num_emails_last_6months"
 
 
 @cache
@@ -104,9 +106,11 @@ def limit_report(
     return report.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
 
-def message_count(emails: DataFrame) -> DataFrame:
+def message_count(emails: DataFrame, senders: DataFrame | None = None) -> DataFrame:
     """The number of stored messages, as one row."""
-    return emails.selectExpr("count(*) AS num_emails")
+    if senders is None:
+        return emails.selectExpr("count(*) AS num_emails")
+    return senders.selectExpr("coalesce(sum(num_emails), 0) AS num_emails")
 
 
 def daily_counts(emails: DataFrame) -> DataFrame:
@@ -136,13 +140,15 @@ def pair_stats(emails: DataFrame) -> DataFrame:
     )
 
 
-def _sender_rows(emails: DataFrame) -> DataFrame:
-    return BY_SENDER.of(emails).withColumns(BY_SENDER.present()).select(*SENDER_COLUMNS)
+def _sender_rows(emails: DataFrame, senders: DataFrame | None = None) -> DataFrame:
+    senders = BY_SENDER.of(emails) if senders is None else senders
+    return senders.withColumns(BY_SENDER.present()).select(*SENDER_COLUMNS)
 
 
-def sender_stats(emails: DataFrame) -> DataFrame:
+def sender_stats(emails: DataFrame, senders: DataFrame | None = None) -> DataFrame:
     """Each sender's volume, its first and last message and the span between, busiest first."""
-    return order_report(_sender_rows(emails), ["num_emails", "last_email_date"], ["email_from"])
+    busiest = ["num_emails", "last_email_date"]
+    return order_report(_sender_rows(emails, senders), busiest, ["email_from"])
 
 
 def top_senders(emails: DataFrame, count: int = 5) -> DataFrame:
@@ -170,9 +176,9 @@ def in_domain_order(report: DataFrame) -> DataFrame:
     return order_report(report, ["num_senders", "num_emails", "last_email_date"], ["from_2ld"])
 
 
-def domain_stats(emails: DataFrame) -> DataFrame:
+def domain_stats(emails: DataFrame, senders: DataFrame | None = None) -> DataFrame:
     """Each sender domain's volume, distinct senders, first and last message and span."""
-    return domain_stats_of_senders(BY_SENDER.of(emails))
+    return domain_stats_of_senders(BY_SENDER.of(emails) if senders is None else senders)
 
 
 def _count_recent(as_of_ms: int | None, days: int) -> Column:
@@ -193,33 +199,44 @@ def active_only(counts: DataFrame, column: str = "num_recent") -> DataFrame:
     return counts.where(F.col(column) > 0)
 
 
-def recent_sender_stats(
+def sender_summary(
     emails: DataFrame, as_of_ms: int | None = None, days: int = RECENT_DAYS
 ) -> DataFrame:
-    """The senders with recent mail. Only the count is recent; dates and subjects are all-time."""
-    recent = "num_emails_last_6months"
-    senders = (
+    """The `BY_SENDER` summary with the recent counts, for reports of the same time to share."""
+    return (
         emails.withColumns(BY_SENDER.per_row())
         .groupBy("email_from")
-        .agg(_count_recent(as_of_ms, days).alias(recent), *BY_SENDER.aggregates())
+        .agg(_count_recent(as_of_ms, days).alias(_RECENT), *BY_SENDER.aggregates())
     )
-    report = active_only(senders, recent).withColumns(_span())
+
+
+def recent_sender_stats(
+    emails: DataFrame,
+    as_of_ms: int | None = None,
+    days: int = RECENT_DAYS,
+    senders: DataFrame | None = None,
+) -> DataFrame:
+    """The senders with recent mail. Only the count is recent; dates and subjects are all-time."""
+    senders = sender_summary(emails, as_of_ms, days) if senders is None else senders
+    report = active_only(senders, _RECENT).withColumns(_span())
     return order_report(
-        report.select(recent, "email_from", *SPAN_COLUMNS),
-        [recent, "last_email_date"],
+        report.select(_RECENT, "email_from", *SPAN_COLUMNS),
+        [_RECENT, "last_email_date"],
         ["email_from"],
     )
 
 
-def standard_reports(emails: DataFrame, as_of_ms: int | None = None) -> dict[str, DataFrame]:
+def standard_reports(
+    emails: DataFrame, as_of_ms: int | None = None, senders: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """All six reports by name."""
     return {
-        "message_count": message_count(emails),
+        "message_count": message_count(emails, senders),
         "daily_counts": daily_counts(emails),
         "pair_stats": pair_stats(emails),
-        "sender_stats": sender_stats(emails),
-        "domain_stats": domain_stats(emails),
-        "recent_sender_stats": recent_sender_stats(emails, as_of_ms),
+        "sender_stats": sender_stats(emails, senders),
+        "domain_stats": domain_stats(emails, senders),
+        "recent_sender_stats": recent_sender_stats(emails, as_of_ms, senders=senders),
     }
 
 
