@@ -15,7 +15,7 @@ from postroom.operators.enrich import enrich_addresses
 from postroom.operators.history import changed_rows, last_changes, newest_changes
 from postroom.operators.messages import flatten_messages
 from postroom.operators.threads import filter_threads, known_threads, matches
-from postroom.scale.joins import lacking_keys, not_stored, spread_join
+from postroom.scale.joins import lacking_keys, narrowed, not_stored, spread_join
 from postroom.scale.scratch import cached
 from postroom.scale.sizes import fits_broadcast
 from postroom.scale.windows import first_per_key
@@ -193,7 +193,12 @@ def sync_history(landing: str, table: StoredTable) -> None:
     base = table.current()
     records, consumed = _unconsumed(HISTORY, landing, table, base)
     with cached(last_changes(records)) as new:
-        changes = newest_changes(new.union(table.read_segments(base.holding(_EARLY), new.schema)))
-        ledgers = {**consumed, _EARLY: not_stored(new, known_ids(table, base), table.key)}
-        changed = changed_rows(table.read(base), changes)
-        table.merge(changed, base=base, mark=common_mark(base.holding()), ledgers=ledgers)
+        # Filling the cache tells Spark the size by which to choose its joins.
+        new.count()
+        pending = new.union(table.read_segments(base.holding(_EARLY), new.schema))
+        with table.screened(pending, base) as stored:
+            known = known_ids(table, base, narrowed(stored, new, table.key))
+            ledgers = {**consumed, _EARLY: not_stored(new, known, table.key)}
+            changed = changed_rows(stored, newest_changes(pending))
+            mark = common_mark(base.holding())
+            table.merge(changed, base=base, mark=mark, ledgers=ledgers, screened=stored)

@@ -1,10 +1,12 @@
 """Joins that stay balanced when one key holds much of a side, and cheap when a side is small."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postroom.scale.scratch import cached
 from postroom.scale.sizes import broadcast_limit, fits_broadcast
 from postroom.scale.skew import find_hot_keys, shuffle_partitions
 
@@ -95,8 +97,11 @@ def _screened(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFram
 
     The keys are hashed into a Bloom filter that fits the broadcast limit however many they are;
     more keys only let more rows pass. None if `other` itself fits, if nothing may be broadcast, or
-    if the key's types differ between the sides, so that equal keys might hash differently.
+    if the key's types differ between the sides, so that equal keys might hash differently. Rows
+    from `screened_once` keep the column that they have.
     """
+    if _MAY_MATCH in rows.columns:
+        return rows
     keys, limit = other.select(*key), broadcast_limit(rows.sparkSession)
     if limit < _SLOT_BYTES or fits_broadcast(other) or keys.dtypes != rows.select(*key).dtypes:
         return None
@@ -112,6 +117,26 @@ def _screened(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFram
     )
 
 
+@contextmanager
+def screened_once(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str]
+) -> Iterator[DataFrame]:
+    """A large table, made ready for several joins to the incoming keys or to some of them.
+
+    The rows that may have such a key are flagged and cached. Given the result, `narrowed` and
+    `touched` read only that cache, and `untouched` scans the table once. `incoming` is read twice
+    and must give the same keys each time; cache and count it first, so that its size is known.
+    """
+    screened = _screened(stored, incoming.select(*key), key)
+    if screened is None:
+        near, rest = having_keys(stored, incoming, key), lacking_keys(stored, incoming, key)
+    else:
+        near, rest = screened.where(_MAY_MATCH), screened.where(~F.col(_MAY_MATCH))
+    with cached(near):
+        flagged = near.withColumn(_MAY_MATCH, F.lit(True))
+        yield flagged.union(rest.withColumn(_MAY_MATCH, F.lit(False)))
+
+
 def narrowed(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """A large table without most of the rows that a join to the incoming rows would only shuffle.
 

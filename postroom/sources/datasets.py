@@ -30,9 +30,13 @@ def read_as_current(table: StoredTable) -> DataFrame:
     return StoredTable(table.spark, table.path, table.key, EMAILS).read()
 
 
-def known_ids(table: StoredTable, at: Commit) -> DataFrame:
-    """The ids of the messages that need no fetch: those stored, and those deleted for good."""
-    return table.read(at).select("msg_id").union(table.deleted_keys(at))
+def known_ids(table: StoredTable, at: Commit, stored: DataFrame | None = None) -> DataFrame:
+    """The ids of the messages that need no fetch: those stored, and those deleted for good.
+
+    A caller that has read the `stored` rows of interest already spares the scan by giving them.
+    """
+    stored = table.read(at) if stored is None else stored
+    return stored.select("msg_id").union(table.deleted_keys(at))
 
 
 def undeleted(rows: DataFrame, table: StoredTable, at: Commit) -> DataFrame:

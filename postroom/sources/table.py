@@ -16,6 +16,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postroom.filesystem import Location, NewFolder, literal_path, path_of_url
-from postroom.scale.joins import touched, untouched
+from postroom.scale.joins import screened_once, touched, untouched
 from postroom.scale.scratch import cached
 
 DELETED = "_deleted"
@@ -35,6 +36,7 @@ FOLD_COUNT = 16
 LARGE_SEGMENT_BYTES = 1 << 30
 FILE_BYTES = 128 << 20
 
+_FILE = "_file"
 _COMMIT_FILE = re.compile(r"commit-(\d+)\.json")
 # The segments that this process wrote, which are all that it may remove.
 _own_folders: dict[str, NewFolder] = {}
@@ -113,6 +115,13 @@ class StoredTable:
         """The rows of some segments."""
         return self._scan([path for segment in segments for path in self._paths(segment)], schema)
 
+    def screened(self, incoming: DataFrame, at: Commit) -> AbstractContextManager[DataFrame]:
+        """The rows at a commit, each with its file, `screened_once` for the incoming keys.
+
+        A job that derives its changes from stored rows shares this scan with its `merge`.
+        """
+        return screened_once(self._with_files(at), incoming, self.key)
+
     def deleted_keys(self, at: Commit) -> DataFrame:
         """The keys that merges have deleted. Compaction does not forget them."""
         schema = self._schema(at)
@@ -207,14 +216,18 @@ class StoredTable:
         base: Commit | None = None,
         mark: str = "",
         ledgers: Ledgers | None = None,
+        screened: DataFrame | None = None,
     ) -> Commit:
         """Insert or replace whole rows, one per key; a true `_deleted` column removes the key.
 
         Only the table's keys are scanned, and only the files that hold a changed key are rewritten.
+        Given the base as `screened` for all of the changed keys, it needs no scan to find those.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to merge by")
         base, deletions = base or self.current(), []
+        if screened is not None:
+            changes = changes.drop(_FILE)
         if DELETED in changes.columns:
             with cached(changes):
                 staying = changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
@@ -224,7 +237,7 @@ class StoredTable:
             added = self._write_rows(changes, mark)
         schema = self._schema(base)
         keys = self.read_segments([added, *deletions], schema).select(*self.key)
-        kept = self._without(keys, base) + deletions
+        kept = self._without(keys, base, screened) + deletions
         return self._commit(base, tag, schema, kept, added, ledgers)
 
     def compact(self) -> Commit:
@@ -296,16 +309,20 @@ class StoredTable:
         if from_here and from_here != now:
             raise RuntimeError(f"another job wrote to {self.path} after these rows were read")
 
-    def _without(self, keys: DataFrame, base: Commit) -> list[Segment]:
+    def _with_files(self, at: Commit) -> DataFrame:
+        return self.read(at).withColumn(_FILE, F.col("_metadata.file_path"))
+
+    def _without(self, keys: DataFrame, base: Commit, screened: DataFrame | None) -> list[Segment]:
         """The segments after rewriting, without these keys, the files that hold any of them."""
         if not base.holding():
             return list(base.segments)
-        stored = self.read(base).select(*self.key, F.col("_metadata.file_path").alias("_file"))
-        found = touched(stored, keys, self.key).select("_file").distinct().collect()
-        stale = {path_of_url(file) for file, in found}
+        stored = self._with_files(base) if screened is None else screened
+        found = touched(stored, keys, self.key).select(_FILE).distinct().collect()
+        stale = {path_of_url(url): url for url, in found}
         if not stale:
             return list(base.segments)
-        kept, paths_by_mark = [s for s in base.segments if s.ledger], defaultdict(list)
+        kept = [segment for segment in base.segments if segment.ledger]
+        paths_by_mark, urls_by_mark = defaultdict(list), defaultdict(list)
         for segment in base.holding():
             folder = Location(self.spark, self._folder(segment))
             root = folder.plain()
@@ -314,11 +331,16 @@ class StoredTable:
                 kept.append(segment)
                 continue
             paths_by_mark[segment.mark] += self._paths(replace(segment, files=sorted(hit)))
+            urls_by_mark[segment.mark] += [stale[root + file] for file in sorted(hit)]
             if spared := sorted(set(segment.files or folder.files()) - hit):
                 kept.append(replace(segment, files=spared))
         for mark, paths in paths_by_mark.items():
-            survivors = untouched(self._scan(paths, self._schema(base)), keys, self.key)
-            kept.append(self._write(survivors, mark))
+            if screened is None:
+                rows = self._scan(paths, self._schema(base))
+            else:
+                # Spark applies this filter to the list of files, and opens no others.
+                rows = screened.where(F.col(_FILE).isin(urls_by_mark[mark])).drop(_FILE)
+            kept.append(self._write(untouched(rows, keys, self.key), mark))
         return kept
 
     def _write_rows(self, rows: DataFrame, mark: str) -> Segment:
