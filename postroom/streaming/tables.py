stream_apply_history: look up a micro-batch's mail once

Symptom: Each micro-batch scanned the table for its mail and again for that mail's files, read the journal twice, and worked out its distinct ids anew for every join.
Evidence: With 800,000 stored messages, the search for files read 1,659,488 and the second pass over the journal 230,763 of the query's 6,361,054 rows. Rebuilding the changed rows took 23 stages a micro-batch.
Fix: The ids and the stored rows that they may name are found once and shared by the journal, the rebuild and the merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1513 -> 1101 s, shuffle 0.71 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 4.39 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 112 -> 101 MB; at 6 GB of input CPU 4430 -> 3456 s, shuffle 5.38 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 37.20 -> 28.11 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 147 -> 147 MB; with hot keys, at 1 GB of input CPU 1576 -> 932 s, shuffle 0.64 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 4.18 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 112 -> 101 MB.

@@ -53,11 +53,15 @@ def stream_apply_history(
         def starts(at: Commit) -> DataFrame:
             return affected(journal.read_segments(at.holding(_STARTS), _START))
 
-        with cached(affected(table.read(base))) as emails:
-            unmet = lacking_keys(emails.select(*_START.names), starts(earlier), ["msg_id"])
-            noted = journal.append(last_changes(arrived), base=earlier, ledgers={_STARTS: unmet})
-            as_started = emails.drop("label_ids", "history_id").join(starts(noted), "msg_id")
-            rows = changed_rows(as_started, newest_changes(affected(journal.read(noted))))
-            table.merge(rows, base=base, mark=common_mark(base.holding()))
+        with cached(ids):
+            # Filling the cache tells Spark the size by which to choose its joins.
+            ids.count()
+            with table.screened(ids, base) as emails:
+                unmet = lacking_keys(affected(emails), starts(earlier), ["msg_id"])
+                ledgers = {_STARTS: unmet.select(*_START.names)}
+                noted = journal.append(last_changes(arrived), base=earlier, ledgers=ledgers)
+                as_started = emails.drop("label_ids", "history_id").join(starts(noted), "msg_id")
+                rows = changed_rows(as_started, newest_changes(affected(journal.read(noted))))
+                table.merge(rows, base=base, mark=common_mark(base.holding()), screened=emails)
 
     return start_batches(records, merge, checkpoint, interval)

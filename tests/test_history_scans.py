@@ -5,6 +5,7 @@ import pytest
 from postroom.plans import maintenance, sync
 from postroom.sources.datasets import ENRICHED, message_table
 from postroom.sources.landing import HISTORY
+from postroom.streaming.tables import stream_apply_history
 from tests.samples import change, email, frame, land, rows
 from tests.scans import rows_read
 from tests.shuffles import broadcasting_up_to
@@ -18,6 +19,11 @@ def synced(table, landing):
     sync.sync_history(landing, table)
 
 
+def streamed(table, landing):
+    records = HISTORY.stream(table.spark, landing)
+    stream_apply_history(records, table, f"{landing}_checkpoint").awaitTermination()
+
+
 def stored(spark, root, *files):
     table = message_table(spark, str(root))
     for mail, mark in zip(files, ("", ENRICHED), strict=True):
@@ -25,7 +31,7 @@ def stored(spark, root, *files):
     return table
 
 
-@pytest.mark.parametrize("job", [synced])
+@pytest.mark.parametrize("job", [synced, streamed])
 @pytest.mark.parametrize("limit", [FILTERED, BROADCAST])
 def test_a_touched_file_is_read_twice_and_any_other_once(spark, tmp_path, landing, job, limit):
     files = [[email(f"{name}{n}") for n in range(FILE_ROWS)] for name in "ab"]
@@ -73,3 +79,18 @@ def test_a_sync_of_an_empty_log_rewrites_no_file(spark, tmp_path, landing):
     synced(table, landing)
     assert set(before.inputFiles()) <= set(table.read().inputFiles())
     assert rows(table.read()) == rows(before)
+
+
+@pytest.mark.parametrize("limit", [SHUFFLED, FULL_FILTER, BROADCAST])
+def test_a_stream_spares_null_ids_and_changes_all_copies_of_an_id(spark, tmp_path, landing, limit):
+    table = stored(spark, tmp_path / "root", *ODD_FILES)
+    land(spark, HISTORY, landing, *ODD_LOG)
+    with broadcasting_up_to(spark, limit):
+        streamed(table, landing)
+    assert rows(table.read(), "msg_id", "label_ids", "history_id") == [
+        *[(None, "", None)] * 2,
+        ("", "B", 3),
+        *sorted((f"m{n}", "", None) for n in range(50)),
+        ("newer", "", 9),
+        *[("twice", "A", 1)] * 2,
+    ]
